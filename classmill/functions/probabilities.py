@@ -1,10 +1,14 @@
 """Expressions over arrays that hold one margin or probability per class."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from classmill.functions.columns import numeric_sql
+
+MAX_UNROLLED_CLASSES = 12
+
 
 def class_array(classes: Sequence[str]) -> Column:
     """A model's class names as an array literal."""
@@ -21,20 +25,43 @@ def decode_label(code: Column, classes: Column, base: int = 0) -> Column:
     return F.get(classes, code - base)
 
 
-def softmax(margins: str, n_classes: int | None = None) -> Column:
-    """Probabilities from margins, finite however extreme these are; null for null margins.
+def per_class_sql(entry: Callable[[int | str], str], n_classes: int) -> str:
+    """SQL for the array of ``entry(code)`` over the class codes.
+
+    With few classes it is spelt out, because higher-order functions leave generated code.
+    """
+    if n_classes <= MAX_UNROLLED_CLASSES:
+        return f"array({', '.join(map(entry, range(n_classes)))})"
+    return f"transform(sequence(0, {n_classes - 1}), _code -> {entry('_code')})"
+
+
+def sum_over_classes_sql(entry: Callable[[int | str], str], n_classes: int) -> str:
+    """SQL for the sum of ``entry(code)`` over the class codes."""
+    if n_classes <= MAX_UNROLLED_CLASSES:
+        return " + ".join(map(entry, range(n_classes)))
+    return f"aggregate(sequence(0, {n_classes - 1}), 0D, (_sum, _code) -> _sum + {entry('_code')})"
+
+
+def logit_margins(estimates: str, classes: str, features: Sequence[str], max_classes: int) -> Column:
+    """Each class's log-odds under the logit that a row carries; null if the row lacks an input.
 
-    Give ``n_classes`` where all rows have the same classes: the expression is then unrolled and
-    stays in generated code.
+    The ``estimates`` column lists, class by class, the intercept and a slope per feature, null for
+    a feature that is not used. Classes beyond its end, such as the baseline, have margin 0.
     """
-    if n_classes is None:
-        odds = f"transform({margins}, margin -> exp(margin - array_max({margins})))"
-        shares = f"total -> transform({odds}, odd -> odd / total)"
-        return F.expr(f"aggregate({odds}, 0D, (total, odd) -> total + odd, {shares})")
-    each = [f"exp({margins}[{code}] - array_max({margins}))" for code in range(n_classes)]
-    total = " + ".join(each)
-    shares = ", ".join(f"{odd} / ({total})" for odd in each)
-    return F.expr(f"IF(({total}) IS NULL, NULL, array({shares}))")
+    values = ["1D", *map(numeric_sql, features)]
+
+    def margin(code: int | str) -> str:
+        return " + ".join(
+            f"coalesce(get({estimates}, {code} * {len(values)} + {term}) * {value}, 0D)"
+            for term, value in enumerate(values)
+        )
+
+    has_inputs = " AND ".join(
+        f"(get({estimates}, {term}) IS NULL OR {value} IS NOT NULL)"
+        for term, value in enumerate(values)
+    )
+    length = f"IF({has_inputs}, array_size({classes}), NULL)"
+    return F.expr(f"slice({per_class_sql(margin, max_classes)}, 1, {length})")
 
 
 def confidence(probabilities: str) -> Column:

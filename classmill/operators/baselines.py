@@ -11,7 +11,7 @@ from classmill.functions import metrics
 from classmill.functions.probabilities import confidence, decode_label, has_no_gaps, likeliest_code
 from classmill.operators.lookups import lookup
 from classmill.operators.profiles import summarize_approx
-from classmill.operators.registry import latest_runs
+from classmill.operators.registry import latest_versions
 from classmill.sources.tracking import TrackingStore
 
 
@@ -96,9 +96,7 @@ def confidence_profile(scores: DataFrame, rank_error: float) -> DataFrame:
 def confusion_matrices(store: TrackingStore, scores: DataFrame) -> DataFrame:
     """True against predicted classes in every version's baseline; empty cells have no row."""
     runs = store.read("training_runs").select("run_id", "classes")
-    cells = with_class_names(_code_cells(scores).join(runs, "run_id")).where(
-        "label IS NOT NULL AND prediction IS NOT NULL"
-    )
+    cells = _named_cells(scores, runs)
     # A label has at most one cell per class, so these windows are small.
     share = F.col("n") / F.sum("n").over(Window.partitionBy("run_id", "label"))
     shares = cells.select("run_id", "label", "prediction", "n", share.alias("share_of_label"))
@@ -109,29 +107,22 @@ def confusion_matrices(store: TrackingStore, scores: DataFrame) -> DataFrame:
 
 def class_report(store: TrackingStore, scores: DataFrame) -> DataFrame:
     """Precision, recall and F1 of every class in the baseline of each name's latest version."""
-    # A run has at most one cell per pair of classes, so its cells fit in one row.
-    runs = store.read("training_runs").selectExpr("run_id", "array_size(classes) AS n_classes")
-    cells = (
-        _code_cells(scores)
-        .join(runs, "run_id")
-        .where("label_code BETWEEN 0 AND n_classes - 1 AND predicted_code < n_classes")
-        .groupBy("run_id")
-        .agg(F.expr("collect_list(struct(label_code, predicted_code, n)) AS cells"))
+    runs = store.read("training_runs").select("run_id", "classes")
+    # A cell counts once for its label and once for its prediction, and every class starts at 0.
+    shares = _named_cells(scores, runs).selectExpr(
+        "run_id",
+        """stack(2, label, n, 0L, IF(label = prediction, n, 0), prediction, 0L, n, 0L)
+           AS (class_name, n_label, n_predicted, n_right)""",
+    )
+    report = (
+        shares.union(runs.selectExpr("run_id", "explode(classes)", "0L", "0L", "0L"))
+        .groupBy("run_id", "class_name")
+        .agg(*(F.sum(name).alias(name) for name in ("n_label", "n_predicted", "n_right")))
     )
-    conditions = {
-        "n_label": "cell.label_code = code",
-        "n_predicted": "cell.predicted_code = code",
-        "n_right": "cell.label_code = code AND cell.predicted_code = code",
-    }
-    counts = [
-        f"coalesce(aggregate(cells, 0L, (n, cell) -> n + IF({condition}, cell.n, 0)), 0) AS {name}"
-        for name, condition in conditions.items()
-    ]
+    latest = latest_versions(store.read("model_versions")).select("registered_name", "run_id")
     return (
-        latest_runs(store)
-        .join(cells, "run_id", "left")
-        .selectExpr("registered_name", "cells", "posexplode(classes) AS (code, class_name)")
-        .selectExpr("registered_name", "class_name", *counts)
+        lookup(latest, report, ["run_id"], "inner")
+        .drop("run_id")
         .selectExpr(
             "*",
             "try_divide(n_right, n_predicted) AS class_precision",
@@ -141,6 +132,9 @@ def class_report(store: TrackingStore, scores: DataFrame) -> DataFrame:
     )
 
 
-def _code_cells(scores: DataFrame) -> DataFrame:
+def _named_cells(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, the number of scores of each label and prediction; codes are counted, then named."""
     cell = ("run_id", "label_code", "predicted_code")
-    return coded_scores(scores).groupBy(*cell).agg(F.expr("count(1) AS n"))
+    counts = coded_scores(scores).groupBy(*cell).agg(F.expr("count(1) AS n"))
+    named = with_class_names(counts.join(runs, "run_id"))
+    return named.where("label IS NOT NULL AND prediction IS NOT NULL")

@@ -7,8 +7,9 @@ on the small groups that meet in one task.
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
-from typing import Protocol, Self
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import Any, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.limits import MEBIBYTE, Limits
+from classmill.operators.partitioning import bucketed
 from classmill.sources.scratch import ScratchFolder
 
 Block = dict[str, np.ndarray]
-ToBlock = Callable[[pa.RecordBatch | pa.Table], Block]
+ToBlock = Callable[[pa.RecordBatch], Block]
 AddBlock = Callable[[np.ndarray, Block], None]
+Change = Callable[[Block], Block]
+Batches = Iterator[pa.RecordBatch]
 
 MIN_PARTITION_ROWS = 4_096
 PARTITION_BYTES = 128 * MEBIBYTE
-UPDATES_PER_SNAPSHOT = 5
+UPDATES_PER_SNAPSHOT = 6
 PIECE_LENGTH = MEBIBYTE // 8
 MERGE_FAN_IN = 64
 
 _BLOCKS = "block binary"
-_PARTIAL_SUMS = "source bigint, piece bigint, sums binary"
+_PARCELS = "key bigint, content binary"
 
 
 class Blocks(Protocol):
@@ -38,20 +42,35 @@ class Blocks(Protocol):
     def total(self, add: AddBlock, length: int) -> np.ndarray:
         """The vector of zeros of this length after ``add`` has added every block to it."""
 
-    def update(self, change: Callable[[Block], Block]) -> None:
+    def update(self, change: Change) -> None:
         """Replace every block by what ``change`` makes of it."""
 
 
+def totals(blocks: Blocks, adders: Sequence[AddBlock], lengths: Sequence[int]) -> list[np.ndarray]:
+    """Several sums in one pass. An adder whose vector is empty is not called."""
+    bounds = np.cumsum(lengths)[:-1]
+
+    def add_all(sums: np.ndarray, block: Block) -> None:
+        for add, part in zip(adders, np.split(sums, bounds)):
+            if len(part):
+                add(part, block)
+
+    return np.split(blocks.total(add_all, sum(lengths)), bounds)
+
+
 class TaskBlocks:
     """The rows that one task holds."""
 
-    def __init__(self, blocks: list[Block]):
+    def __init__(self, blocks: Iterable[Block]):
         self._blocks = blocks
 
     def total(self, add: AddBlock, length: int) -> np.ndarray:
-        return _add_up(self._blocks, add, length)
+        sums = np.zeros(length)
+        for block in self._blocks:
+            add(sums, block)
+        return sums
 
-    def update(self, change: Callable[[Block], Block]) -> None:
+    def update(self, change: Change) -> None:
         self._blocks = [change(block) for block in self._blocks]
 
 
@@ -63,10 +82,11 @@ class ClusterBlocks:
     """
 
     def __init__(self, frame: DataFrame, n_partitions: int):
+        self.n_partitions = n_partitions
         self._frame = frame
-        self._n_partitions = n_partitions
         self._collect_bytes = Limits.of(frame.sparkSession).collect_bytes
-        self._n_updates = 0
+        self._pending: tuple[Change, ...] = ()
+        self._n_unsaved = 0
         self._caches: list[DataFrame] = []
         self._snapshots: list[ScratchFolder] = []
 
@@ -87,61 +107,88 @@ class ClusterBlocks:
 
     def branch(self) -> "ClusterBlocks":
         """Blocks that start from the same cache and are updated independently."""
-        return ClusterBlocks(self._frame, self._n_partitions)
+        self._settle()
+        return ClusterBlocks(self._frame, self.n_partitions)
 
     def total(self, add: AddBlock, length: int) -> np.ndarray:
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = _add_up(_decode(batches), add, length)
-            pieces = np.split(sums, range(PIECE_LENGTH, length, PIECE_LENGTH))
-            yield pa.record_batch(
-                {"piece": range(len(pieces)), "sums": [piece.tobytes() for piece in pieces]}
-            )
-
-        partials = self._frame.mapInArrow(partial_sums, "piece bigint, sums binary")
-        collected = self._merged(partials, length).toArrow()
-        self._release(keep=1)
+        def partial_sums(batches: Batches) -> Batches:
+            sums = TaskBlocks(_decode((), batches)).total(add, length)
+            yield _wrap(enumerate(np.split(sums, range(PIECE_LENGTH, length, PIECE_LENGTH))))
 
+        self._settle()
         sums = np.zeros(length)
-        for piece, packed in zip(collected["piece"].to_pylist(), collected["sums"]):
-            sums[piece * PIECE_LENGTH :][:PIECE_LENGTH] += np.frombuffer(packed.as_buffer())
+        partials = self._merged(self._frame.mapInArrow(partial_sums, _PARCELS), length)
+        for piece, amounts in self._collect(partials):
+            sums[piece * PIECE_LENGTH :][:PIECE_LENGTH] += amounts
         return sums
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        changed = self._frame.mapInArrow(
-            lambda batches: _encode(map(change, _decode(batches))), _BLOCKS
-        )
-        self._n_updates += 1
-        if self._n_updates % UPDATES_PER_SNAPSHOT == 0:
-            changed = self._snapshot(changed)
-        self._frame = changed.persist()
-        self._caches.append(self._frame)
+    def update(self, change: Change) -> None:
+        self._pending += (change,)
+        self._n_unsaved += 1
+        if self._n_unsaved == UPDATES_PER_SNAPSHOT:
+            self._settle()
+
+    def exchange(
+        self,
+        scatter: Callable[[Block], Iterable[tuple[int, Any]]],
+        gather: Callable[[int, list], Any],
+        n_tasks: int,
+    ) -> dict[int, Any]:
+        """Shuffle the parcels of every block to numbered tasks, and return what each makes of its."""
+        decode = partial(_decode, self._pending)
+
+        def send(batches: Batches) -> Batches:
+            for block in decode(batches):
+                yield _wrap(scatter(block))
+
+        def receive(parcels: pa.Table) -> pa.Table:
+            task = parcels["key"][0].as_py()
+            return pa.table(_wrap([(task, gather(task, [parcel for _, parcel in _unwrap(parcels)]))]))
+
+        sent = bucketed(self._frame.mapInArrow(send, _PARCELS), F.col("key"), n_tasks)
+        return dict(self._collect(sent.applyInArrow(receive, _PARCELS)))
 
     def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *exception) -> None:
+    def __exit__(self, *exception: object) -> None:
         self._release(keep=0)
 
+    def _settle(self) -> None:
+        """Cache the pending updates, so that the passes to come do not each repeat them."""
+        if not self._pending:
+            return
+        decode = partial(_decode, self._pending)
+        frame = self._frame.mapInArrow(lambda batches: _encode(decode(batches)), _BLOCKS)
+        if self._n_unsaved == UPDATES_PER_SNAPSHOT:
+            frame, self._n_unsaved = self._snapshot(frame), 0
+        self._frame, self._pending = frame.persist(), ()
+        self._caches.append(self._frame)
+
+    def _snapshot(self, frame: DataFrame) -> DataFrame:
+        spark = frame.sparkSession
+        folder = ScratchFolder(spark)
+        self._snapshots.append(folder)
+        frame.write.parquet(folder.path)
+        return spark.read.schema(_BLOCKS).parquet(folder.path).coalesce(self.n_partitions)
+
     def _merged(self, partials: DataFrame, length: int) -> DataFrame:
         """Add up the tasks' sums on the executors until what is left is safe to collect."""
-        n_sources = self._n_partitions
-        source = F.spark_partition_id().cast("bigint")
+        n_sources = self.n_partitions
         while n_sources > 1 and n_sources * length * 8 > self._collect_bytes:
             n_sources = math.ceil(n_sources / MERGE_FAN_IN)
+            source = F.col("source") if "source" in partials.columns else F.spark_partition_id()
             partials = (
                 partials.withColumn("source", source % n_sources)
-                .groupBy("source", "piece")
-                .applyInArrow(_merge_piece, _PARTIAL_SUMS)
+                .groupBy("source", "key")
+                .applyInArrow(_merge_piece, f"{_PARCELS}, source int")
             )
-            source = F.col("source")
         return partials
 
-    def _snapshot(self, frame: DataFrame) -> DataFrame:
-        spark = frame.sparkSession
-        folder = ScratchFolder(spark)
-        self._snapshots.append(folder)
-        frame.write.parquet(folder.path)
-        return spark.read.schema(_BLOCKS).parquet(folder.path).coalesce(self._n_partitions)
+    def _collect(self, parcels: DataFrame) -> Iterator[tuple[int, Any]]:
+        collected = parcels.toArrow()
+        self._release(keep=1)
+        return _unwrap(collected)
 
     def _release(self, keep: int) -> None:
         while len(self._caches) > keep:
@@ -150,24 +197,32 @@ class ClusterBlocks:
             self._snapshots.pop(0).discard()
 
 
-def _add_up(blocks: Iterator[Block] | list[Block], add: AddBlock, length: int) -> np.ndarray:
-    sums = np.zeros(length)
-    for block in blocks:
-        add(sums, block)
-    return sums
-
-
-def _encode(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+def _encode(blocks: Iterable[Block]) -> Batches:
     for block in blocks:
         yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _decode(changes: Sequence[Change], batches: Batches) -> Iterator[Block]:
     for batch in batches:
         for packed in batch["block"]:
-            yield pickle.loads(packed.as_buffer())
+            block = pickle.loads(packed.as_buffer())
+            for change in changes:
+                block = change(block)
+            yield block
+
+
+def _wrap(parcels: Iterable[tuple[int, Any]]) -> pa.RecordBatch:
+    rows = [
+        {"key": key, "content": pickle.dumps(content, pickle.HIGHEST_PROTOCOL)} for key, content in parcels
+    ]
+    return pa.RecordBatch.from_pylist(rows, pa.schema({"key": pa.int64(), "content": pa.binary()}))
+
+
+def _unwrap(parcels: pa.Table) -> Iterator[tuple[int, Any]]:
+    for key, content in zip(parcels["key"].to_pylist(), parcels["content"]):
+        yield key, pickle.loads(content.as_buffer())
 
 
 def _merge_piece(partials: pa.Table) -> pa.Table:
-    sums = sum(np.frombuffer(packed.as_buffer()) for packed in partials["sums"])
-    return partials.select(["source", "piece"]).slice(0, 1).append_column("sums", [[sums.tobytes()]])
+    merged = _wrap([(partials["key"][0].as_py(), sum(amounts for _, amounts in _unwrap(partials)))])
+    return pa.table(merged).append_column("source", partials["source"].slice(0, 1))

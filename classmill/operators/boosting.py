@@ -19,10 +19,11 @@ from classmill.limits import Limits
 from classmill.operators.blocks import Block, Blocks, ClusterBlocks
 from classmill.operators.features import Roles, training_rows
 from classmill.operators.groups import fit_groups
-from classmill.operators.growth import HOLDOUT, TRAIN, BoostingSettings, Grower, GrownRound
+from classmill.operators.growth import HOLDOUT, TRAIN, Grower, GrownRound
 from classmill.operators.labels import training_classes
 from classmill.operators.models import BoostedModel
 from classmill.operators.profiles import ranked_values
+from classmill.operators.settings import BoostingSettings
 from classmill.session import concurrently
 from classmill.sources.schemas import NODES
 from classmill.sources.scratch import RowBuffer
@@ -75,14 +76,23 @@ class BinnedTable:
     features: tuple[str, ...]
     classes: tuple[str, ...]
     cuts: np.ndarray
+    n_rows: int
 
     @contextmanager
     def rounds(
         self, settings: BoostingSettings, first_round: int = 1
     ) -> Iterator[Iterator[GrownRound]]:
         """The rounds of one fit, each grown when it is asked for."""
-        budget = Limits.of(self.spark).histogram_bytes
-        grower = Grower(settings, self.features, self.cuts, len(self.classes), budget)
+        limits = Limits.of(self.spark)
+        grower = Grower(
+            settings,
+            self.features,
+            self.cuts,
+            len(self.classes),
+            limits.histogram_bytes,
+            limits.subtree_bytes,
+            self.n_rows,
+        )
         with self.blocks.branch() as blocks:
             yield grower.rounds(blocks, first_round)
 
@@ -133,7 +143,7 @@ def binned_table(
     rows = training_rows(df, roles, classes, *carried)
     to_block = partial(_to_block, cuts, len(classes))
     with ClusterBlocks.pack(rows, to_block, n_rows, _row_bytes(roles, classes)) as blocks:
-        yield BinnedTable(df.sparkSession, blocks, roles.features, classes, cuts)
+        yield BinnedTable(df.sparkSession, blocks, roles.features, classes, cuts, n_rows)
 
 
 def fit_boosted(

@@ -14,9 +14,6 @@ from classmill.operators.profiles import summarize_approx
 from classmill.operators.serving import LatestVersionScorer, predict_as_of
 from classmill.sources.tracking import TrackingStore
 
-# Sketches of 2**13 registers count distinct values with a standard error of about 1%.
-SITE_SKETCH_BITS = 13
-
 
 def feature_drift(requests: DataFrame, training: DataFrame, features: Sequence[str]) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance from the training table, per month and feature.
@@ -117,12 +114,11 @@ def live_accuracy_vs_baseline(
 def request_profile(requests: DataFrame, features: Sequence[str], rank_error: float) -> DataFrame:
     """Per name, month and feature: counts, extremes, and estimates of quartiles and of sites."""
     named = requests.where("registered_name IS NOT NULL")
-    n_sites = F.hll_sketch_estimate(F.hll_sketch_agg("site_id", SITE_SKETCH_BITS)).alias("n_sites")
     profile = summarize_approx(
         named.withColumn("request_month", month_of("requested_at")),
         features,
         ["registered_name", "request_month"],
         rank_error,
-        extras=[n_sites],
+        distinct_of="site_id",
     )
-    return profile.withColumnRenamed("column_name", "feature").drop("mean")
+    return profile.withColumnsRenamed({"column_name": "feature", "n_distinct": "n_sites"}).drop("mean")

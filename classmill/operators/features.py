@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, DataType, NumericType
 
 from classmill.functions.columns import column, is_complete, numeric_sql
 from classmill.functions.probabilities import class_array, code_of
+from classmill.sources.tables import BATCH
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,8 @@ class Roles:
 
     @classmethod
     def from_schema(cls, df: DataFrame, key: Sequence[str], label: str) -> "Roles":
-        """Take every other column as a feature, in table order."""
-        features = [field for field in df.schema if field.name not in (*key, label)]
+        """Take every other column as a feature, in table order; a table's batch id is none."""
+        features = [field for field in df.schema if field.name not in (*key, label, BATCH)]
         unusable = [field.name for field in features if not is_numeric(field.dataType)]
         if unusable:
             raise ValueError(f"Features must be numbers or booleans, unlike {unusable}")

@@ -1,8 +1,17 @@
-"""Growing softmax boosted trees from histograms, one level of all of a round's trees per pass."""
+"""Growing softmax boosted trees, all classes' trees of a round together.
+
+While nodes are large, each pass sums their histograms over the cluster and adds one level. Once
+every open node's rows fit in a task, they are shuffled there and the subtrees are finished side by
+side, as in PLANET (Panda et al., VLDB 2009). Both ways give the same trees.
+
+A block holds ``bins`` (feature, row), ``margins`` (class, row), and per row its ``label`` code,
+``group`` code, ``draw`` hash and ``is_train``.
+"""
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,64 +20,17 @@ import pyarrow as pa
 from classmill.functions import splits
 from classmill.functions.arrays import is_drawn, judge, softmax
 from classmill.functions.forests import Router, sided_matrix
-from classmill.functions.splits import TOP_BIN
-from classmill.operators.blocks import Block, Blocks
-from classmill.operators.early_stopping import PATIENCE
-from classmill.operators.sampling import SEED
-
-MAX_DEPTH = 30
-CELLS_PER_SEARCH = 1 << 14
+from classmill.operators.blocks import Block, Blocks, ClusterBlocks, TaskBlocks, totals
+from classmill.operators.settings import BoostingSettings
 
 HOLDOUT, TRAIN = 0, 1
 
 # What is summed over the rows of each group and side after a round.
-FIT = np.dtype([("n", np.float64), ("loss", np.float64), ("right", np.float64)])
-
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    """How a boosted model is trained.
-
-    Attributes:
-        eta: shrinkage of every leaf value.
-        max_depth: most splits between a tree's root and a leaf.
-        gamma: least gain for which a node is split.
-        subsample: share of the training rows that each tree sees.
-        colsample_bytree: share of the features that each tree sees.
-        rounds: most boosting rounds; each grows one tree per class.
-        patience: rounds in a row without a lower holdout loss that end training; None for never.
-        l2: penalty on squared leaf values.
-        min_child_cover: least sum of hessians on either side of a split.
-        seed: fixes the draws of rows and features.
-    """
+FIT = np.dtype([("n", float), ("loss", float), ("right", float)])
 
-    eta: float = 0.001
-    max_depth: int = 5
-    gamma: float = 3.0
-    subsample: float = 0.75
-    colsample_bytree: float = 1.0
-    rounds: int = 10_000
-    patience: int | None = PATIENCE
-    l2: float = 1.0
-    min_child_cover: float = 1.0
-    seed: int = SEED
-
-    def __post_init__(self) -> None:
-        is_valid = {
-            "eta": self.eta > 0,
-            "max_depth": 1 <= self.max_depth <= MAX_DEPTH,
-            "gamma": self.gamma >= 0,
-            "subsample": 0 < self.subsample <= 1,
-            "colsample_bytree": 0 < self.colsample_bytree <= 1,
-            "rounds": self.rounds >= 1,
-            "patience": self.patience is None or self.patience >= 1,
-            "l2": self.l2 > 0,
-            "min_child_cover": self.min_child_cover > 0,
-            "seed": self.seed >= 0,
-        }
-        faults = {name: getattr(self, name) for name, valid in is_valid.items() if not valid}
-        if faults:
-            raise ValueError(f"Boosting settings out of range: {faults}")
+# A shuffle of the rows costs about as much as three passes over them.
+MIN_LEVELS_FOR_SHUFFLE = 4
+CELLS_PER_SEARCH = 1 << 14
 
 
 class GrownRound(NamedTuple):
@@ -86,19 +48,51 @@ class GrownRound(NamedTuple):
     fit: np.ndarray
 
 
-class _Draws(NamedTuple):
-    """Per class, what its tree of this round sees: the salt of its rows, and its features."""
+@dataclass(frozen=True)
+class _Trees:
+    """A round's trees while they grow.
+
+    Attributes:
+        nodes: a node's ``feature`` counts among those drawn for its class.
+        frontier: positions of the nodes that may still be split, all at ``depth``.
+        max_rows: per frontier node, an upper bound of its rows.
+        salts: per class, what selects the rows of its tree.
+        drawn: per class, the features of its tree.
+    """
 
+    nodes: np.ndarray
+    frontier: np.ndarray
+    max_rows: np.ndarray
+    depth: int
     salts: np.ndarray
-    features: np.ndarray
+    drawn: np.ndarray
+
+    def table_features(self) -> np.ndarray:
+        """Each split's feature by its position in the table."""
+        return self.drawn[self.nodes["tree"] % len(self.drawn), self.nodes["feature"]]
+
+    def router(self, features: np.ndarray) -> Router:
+        return Router.of(features, self.nodes["missing_left"], self.nodes["cut"], self.nodes["left"])
+
+    def slots(self, positions: np.ndarray) -> np.ndarray:
+        """Per node, its index in ``positions`` or -1."""
+        slots = np.full(len(self.nodes), -1)
+        slots[positions] = np.arange(len(positions))
+        return slots
+
+
+# Gives, of a block, the rows that trees see: their ``node``, ``bins`` and ``derivatives``.
+_Reader = Callable[[Block], Iterable[Block]]
 
 
 @dataclass(frozen=True)
 class Grower:
     """Grows one model per group of rows.
 
-    A block holds ``bins`` (feature, row), ``margins`` (class, row), and per row its ``label`` code,
-    ``group`` code, ``draw`` hash and ``is_train``. Only sums leave the blocks.
+    Attributes:
+        histogram_bytes: most histogram memory of one pass.
+        subtree_bytes: most bytes of a node's rows that are shuffled to a task; 0 for never.
+        n_rows: an upper bound of the training rows.
     """
 
     settings: BoostingSettings
@@ -106,76 +100,133 @@ class Grower:
     cuts: np.ndarray
     n_classes: int
     histogram_bytes: int
+    subtree_bytes: int = 0
+    n_rows: float = math.inf
     n_groups: int = 1
 
     def rounds(self, blocks: Blocks, first_round: int = 1) -> Iterator[GrownRound]:
         """Grow round after round, updating the blocks' margins. The caller may stop at any time."""
-        settings = self.settings
-        roots = splits.roots(self.n_groups * self.n_classes)
-        draws = self._draws(first_round)
-        root_splits, _ = self._search(blocks, roots, np.arange(len(roots)), 0, draws)
-        for round_no in range(first_round, first_round + settings.rounds):
-            nodes, depth = self._grow(blocks, roots, root_splits, draws)
-            leaf_values = splits.leaf_values(nodes, settings.eta, settings.l2)
-            blocks.update(_MarginUpdate(_router(nodes), depth, leaf_values))
-            # The pass that measures this round also finds the root splits of the next.
-            draws = self._draws(round_no + 1)
-            root_splits, fit = self._search(blocks, roots, np.arange(len(roots)), 0, draws)
-            table = self._node_table(round_no, nodes, leaf_values)
-            yield GrownRound(round_no, table, nodes["tree"] // self.n_classes, fit)
-
-    def _grow(
-        self, blocks: Blocks, nodes: np.ndarray, best: np.ndarray, draws: _Draws
-    ) -> tuple[np.ndarray, int]:
-        frontier, depth = np.arange(len(nodes)), 0
-        while True:
-            first_child, depth = len(nodes), depth + 1
-            nodes = splits.apply_splits(nodes, frontier, best, self.settings.gamma)
-            can_split = nodes["sums"][first_child:].imag >= 2 * self.settings.min_child_cover
-            frontier = first_child + np.flatnonzero(can_split)
-            if depth == self.settings.max_depth or len(frontier) == 0:
-                return nodes, depth
-            best, _ = self._search(blocks, nodes, frontier, depth, draws)
-
-    def _search(
-        self, blocks: Blocks, nodes: np.ndarray, frontier: np.ndarray, depth: int, draws: _Draws
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best split of each frontier node, in as many passes as the histograms' size needs."""
-        node_shape = (draws.features.shape[1], self.cuts.shape[1] + 2)
-        node_cells = math.prod(node_shape)
-        found = []
-        for some in _pieces(frontier, self.histogram_bytes // (16 * node_cells)):
-            slot = np.full(len(nodes), -1)
-            slot[some] = np.arange(len(some))
-            shape = (len(some), *node_shape)
-            add = _Histograms(_router(nodes), depth, slot, shape, draws, self.settings.subsample, self.n_groups)
-            histograms, fit = add.views(blocks.total(add, add.length))
-            found += [
-                splits.best_splits(piece, self.settings.l2, self.settings.min_child_cover)
-                for piece in _pieces(histograms, CELLS_PER_SEARCH // node_cells)
-            ]
-        best = np.concatenate(found)
-        best["feature"] = draws.features[nodes["tree"][frontier] % self.n_classes, best["feature"]]
-        return best, fit
-
-    def _draws(self, round_no: int) -> _Draws:
+        last_round = first_round + self.settings.rounds - 1
+        upcoming, _ = self._step(blocks, self._seedlings(first_round))
+        for round_no in range(first_round, last_round + 1):
+            trees = upcoming
+            while len(trees.frontier):
+                trees, _ = self._step(blocks, trees)
+            leaf_values = splits.leaf_values(trees.nodes, self.settings.eta, self.settings.l2)
+            router = trees.router(trees.table_features())
+            blocks.update(partial(_with_new_margins, router, trees.depth, leaf_values))
+            if round_no < last_round:
+                # The first step of the next round also measures this one.
+                upcoming, fit = self._step(blocks, self._seedlings(round_no + 1))
+            else:
+                fit = blocks.total(_add_fit, self._fit_length)
+            yield GrownRound(
+                round_no,
+                self._node_table(round_no, trees, leaf_values),
+                trees.nodes["tree"] // self.n_classes,
+                fit.view(FIT).reshape(self.n_groups, 2),
+            )
+
+    @property
+    def _fit_length(self) -> int:
+        return self.n_groups * 2 * len(FIT)
+
+    def _seedlings(self, round_no: int) -> _Trees:
         random = np.random.default_rng([self.settings.seed, round_no])
-        n_features = len(self.features)
+        n_trees, n_features = self.n_groups * self.n_classes, len(self.features)
         n_drawn = max(1, int(n_features * self.settings.colsample_bytree))
         salts = random.integers(2**63, size=self.n_classes)
-        features = [np.sort(random.permutation(n_features)[:n_drawn]) for _ in salts]
-        return _Draws(salts, np.stack(features))
-
-    def _node_table(self, round_no: int, nodes: np.ndarray, leaf_values: np.ndarray) -> pa.Table:
+        drawn = np.sort([random.permutation(n_features)[:n_drawn] for _ in salts])
+        max_rows = np.full(n_trees, float(self.n_rows))
+        return _Trees(splits.roots(n_trees), np.arange(n_trees), max_rows, 0, salts, drawn)
+
+    def _step(self, blocks: Blocks, trees: _Trees) -> tuple[_Trees, np.ndarray]:
+        """Grow by one level or to the end. At the roots, also sum the fit of the margins."""
+        router = trees.router(trees.table_features())
+        read = partial(_drawn_rows, router, trees.depth, trees.salts, trees.drawn, self.settings.subsample)
+        node_bytes = trees.max_rows * (2 * trees.drawn.shape[1] + 20)
+        levels_left = self.settings.max_depth - trees.depth
+        if node_bytes.max() < self.subtree_bytes and levels_left >= MIN_LEVELS_FOR_SHUFFLE:
+            n_tasks = max(math.ceil(node_bytes.sum() / self.subtree_bytes), blocks.n_partitions)
+            return self._finish_in_tasks(blocks, trees, read, min(n_tasks, len(node_bytes)))
+        return self._add_level(blocks, trees, read, self._fit_length if trees.depth == 0 else 0)
+
+    def _add_level(
+        self, blocks: Blocks, trees: _Trees, read: _Reader, fit_length: int = 0
+    ) -> tuple[_Trees, np.ndarray]:
+        """Split the frontier, in as many passes as the size of its histograms needs."""
+        settings = self.settings
+        shape = (trees.drawn.shape[1], self.cuts.shape[1] + 2)
+        cells, best, sizes = math.prod(shape), [], []
+        for positions in _pieces(trees.frontier, self.histogram_bytes // (16 * cells)):
+            add = partial(_add_histograms, read, trees.slots(positions), shape)
+            sums, fit = totals(blocks, [add, _add_fit], [len(positions) * (2 * cells + 1), fit_length])
+            histograms, n_rows = _histograms_and_sizes(sums, shape)
+            sizes.append(n_rows)
+            for piece in _pieces(histograms, CELLS_PER_SEARCH // cells):
+                best.append(splits.best_splits(piece, settings.l2, settings.min_child_cover))
+
+        nodes = splits.apply_splits(trees.nodes, trees.frontier, np.concatenate(best), settings.gamma)
+        children = np.arange(len(trees.nodes), len(nodes))
+        parent_rows = np.concatenate(sizes)[nodes["feature"][trees.frontier] != splits.LEAF].repeat(2)
+        is_open = nodes["sums"][children].imag >= 2 * settings.min_child_cover
+        is_open &= trees.depth + 1 < settings.max_depth
+        grown = replace(
+            trees, nodes=nodes, frontier=children[is_open], max_rows=parent_rows[is_open], depth=trees.depth + 1
+        )
+        return grown, fit
+
+    def _finish_in_tasks(
+        self, blocks: ClusterBlocks, trees: _Trees, read: _Reader, n_tasks: int
+    ) -> tuple[_Trees, np.ndarray]:
+        """Deal the frontier out to tasks by size, and send each the rows of its nodes."""
+        by_size = trees.frontier[np.argsort(-trees.max_rows, kind="stable")]
+        slots = trees.slots(by_size)
+        fit_length = self._fit_length if trees.depth == 0 else 0
+
+        def scatter(block: Block) -> Iterator[tuple[int, Block | np.ndarray]]:
+            for rows in read(block):
+                rows = _at_slots(rows, slots)
+                own_slot, task = np.divmod(rows["node"].astype(np.int32), n_tasks)
+                for number in np.flatnonzero(np.bincount(task)):
+                    yield number, _take(rows | {"node": own_slot}, task == number)
+            if fit_length:
+                yield n_tasks, TaskBlocks([block]).total(_add_fit, fit_length)
+
+        def gather(task: int, parcels: list) -> np.ndarray:
+            if task == n_tasks:
+                return sum(parcels)
+            nodes = splits.detach(trees.nodes[by_size[task::n_tasks]])
+            return self._finish(replace(trees, nodes=nodes, frontier=np.arange(len(nodes))), parcels)
+
+        results = blocks.exchange(scatter, gather, n_tasks + 1)
+        fit, nodes = results.pop(n_tasks, np.zeros(fit_length)), trees.nodes
+        for task, subtrees in sorted(results.items()):
+            nodes = splits.graft(nodes, by_size[task::n_tasks], subtrees)
+        depth = int(nodes["node_no"].max()).bit_length() - 1
+        return replace(trees, nodes=nodes, frontier=np.arange(0), depth=depth), fit
+
+    def _finish(self, trees: _Trees, parcels: list[Block]) -> np.ndarray:
+        """Grow to the end in one task, where rows can remember the node that they have reached."""
+        rows = TaskBlocks(parcels)
+        while True:
+            trees, _ = self._add_level(rows, trees, lambda parcel: [parcel])
+            if not len(trees.frontier):
+                return trees.nodes
+            router = trees.router(trees.nodes["feature"])
+            rows.update(partial(_step_down, router, trees.slots(trees.frontier) >= 0))
+
+    def _node_table(self, round_no: int, trees: _Trees, leaf_values: np.ndarray) -> pa.Table:
+        nodes, features = trees.nodes, trees.table_features()
         is_leaf = nodes["feature"] == splits.LEAF
-        threshold = self.cuts[nodes["feature"], np.where(is_leaf, 0, nodes["cut"] - 1)]
+        thresholds = self.cuts[features, np.where(is_leaf, 0, nodes["cut"] - 1)]
         return pa.table(
             {
                 "round_no": np.full(len(nodes), round_no, np.int32),
                 "class_code": nodes["tree"] % self.n_classes,
                 "node_no": nodes["node_no"].copy(),
-                "feature": pa.array(self.features).take(pa.array(nodes["feature"].copy(), mask=is_leaf)),
-                "threshold": pa.array(threshold, mask=is_leaf),
+                "feature": pa.array(self.features).take(pa.array(features, mask=is_leaf)),
+                "threshold": pa.array(thresholds, mask=is_leaf),
                 "missing_left": pa.array(nodes["missing_left"].copy(), mask=is_leaf),
                 "gain": pa.array(nodes["gain"].copy(), mask=is_leaf),
                 "cover": nodes["sums"].imag.copy(),
@@ -184,82 +235,76 @@ class Grower:
         )
 
 
-@dataclass(frozen=True)
-class _Histograms:
-    """Sums gradients and hessians by frontier node, feature and bin, and at the roots the fit."""
-
-    router: Router
-    depth: int
-    slot: np.ndarray
-    shape: tuple[int, int, int]
-    draws: _Draws
-    subsample: float
-    n_groups: int
-
-    @property
-    def length(self) -> int:
-        return 2 * math.prod(self.shape) + 2 * self.n_groups * len(FIT)
-
-    def views(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        histograms, fit = np.split(sums, [2 * math.prod(self.shape)])
-        return histograms.view(np.complex128).reshape(self.shape), fit.view(FIT).reshape(-1, 2)
-
-    def __call__(self, sums: np.ndarray, block: Block) -> None:
-        histograms, fit = self.views(sums)
-        probabilities = softmax(block["margins"])
-        if self.depth == 0:
-            _add_fit(fit.ravel(), block, probabilities)
-
-        _, n_features, n_bins = self.shape
-        cells, sided = histograms.ravel(), _sided_bins(block)
-        first_root = block["group"] * len(probabilities)
-        for code, (salt, features) in enumerate(zip(*self.draws)):
-            rows = np.flatnonzero(block["is_train"] & is_drawn(block["draw"], salt, self.subsample))
-            reached = self.router.descend(sided, rows, first_root.take(rows) + code, self.depth)
-            slot = self.slot.take(reached)
-            open_rows = np.flatnonzero(slot >= 0)
-            rows, first_cell = rows.take(open_rows), slot.take(open_rows) * (n_features * n_bins)
-
-            p = probabilities[code].take(rows)
-            derivatives = np.empty(len(rows), np.complex128)
-            derivatives.real = p - (block["label"].take(rows) == code)
-            derivatives.imag = 2 * p * (1 - p)
-            for index, feature in enumerate(features):
-                bins = block["bins"][feature].take(rows)
-                np.add.at(cells[index * n_bins :], first_cell + bins, derivatives)
+def _drawn_rows(
+    router: Router, depth: int, salts: np.ndarray, drawn: np.ndarray, subsample: float, block: Block
+) -> Iterator[Block]:
+    """Per class, the rows that its tree sees, with the softmax loss's gradient and hessian."""
+    probabilities, sided = softmax(block["margins"]), _sided_bins(block)
+    first_root = block["group"] * len(salts)
+    for code, (salt, features) in enumerate(zip(salts, drawn)):
+        rows = np.flatnonzero(block["is_train"] & is_drawn(block["draw"], salt, subsample))
+        p = probabilities[code].take(rows)
+        derivatives = np.empty(len(rows), complex)
+        derivatives.real = p - (block["label"].take(rows) == code)
+        derivatives.imag = 2 * p * (1 - p)
+        yield {
+            "node": router.descend(sided, rows, first_root.take(rows) + code, depth),
+            "bins": block["bins"][features].take(rows, axis=1),
+            "derivatives": derivatives,
+        }
 
 
-@dataclass(frozen=True)
-class _MarginUpdate:
-    """Adds a finished round's leaves to the margins of all rows, drawn or not."""
+def _add_histograms(
+    read: _Reader, slots: np.ndarray, shape: tuple[int, int], sums: np.ndarray, block: Block
+) -> None:
+    histograms, n_rows = _histograms_and_sizes(sums, shape)
+    for rows in read(block):
+        rows = _at_slots(rows, slots)
+        splits.add_histograms(histograms, **rows)
+        n_rows += np.bincount(rows["node"], minlength=len(n_rows))
 
-    router: Router
-    depth: int
-    leaf_values: np.ndarray
 
-    def __call__(self, block: Block) -> Block:
-        margins, sided = block["margins"].copy(), _sided_bins(block)
-        n_classes, n_rows = margins.shape
-        rows, first_root = np.arange(n_rows), block["group"] * n_classes
-        for code in range(n_classes):
-            leaves = self.router.descend(sided, rows, first_root + code, self.depth)
-            margins[code] += self.leaf_values.take(leaves)
-        return block | {"margins": margins}
+def _histograms_and_sizes(sums: np.ndarray, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    n_nodes = len(sums) // (2 * math.prod(shape) + 1)
+    return sums[:-n_nodes].view(complex).reshape(n_nodes, *shape), sums[-n_nodes:]
 
 
-def _add_fit(fit: np.ndarray, block: Block, probabilities: np.ndarray) -> None:
-    cell = 2 * block["group"] + block["is_train"]
-    losses, is_right = judge(probabilities, block["label"])
+def _add_fit(sums: np.ndarray, block: Block) -> None:
+    fit, cell = sums.view(FIT), 2 * block["group"] + block["is_train"]
+    losses, is_right = judge(softmax(block["margins"]), block["label"])
     for field, amounts in (("n", None), ("loss", losses), ("right", is_right)):
         fit[field] += np.bincount(cell, amounts, len(fit))
 
 
-def _sided_bins(block: Block) -> np.ndarray:
-    return sided_matrix(block["bins"], block["bins"] == 0, TOP_BIN, 0)
+def _with_new_margins(router: Router, depth: int, leaf_values: np.ndarray, block: Block) -> Block:
+    """Add a finished round's leaves to the margins of all rows, drawn or not."""
+    margins, sided = block["margins"].copy(), _sided_bins(block)
+    n_classes, n_rows = margins.shape
+    rows, first_root = np.arange(n_rows), block["group"] * n_classes
+    for code in range(n_classes):
+        margins[code] += leaf_values.take(router.descend(sided, rows, first_root + code, depth))
+    return block | {"margins": margins}
+
 
+def _step_down(router: Router, is_open: np.ndarray, rows: Block) -> Block:
+    node = router.descend(_sided_bins(rows), np.arange(len(rows["node"])), rows["node"], 1)
+    return _take(rows | {"node": node}, is_open.take(node))
 
-def _router(nodes: np.ndarray) -> Router:
-    return Router.of(nodes["feature"], nodes["missing_left"], nodes["cut"], nodes["left"])
+
+def _at_slots(rows: Block, slots: np.ndarray) -> Block:
+    slot = slots.take(rows["node"])
+    return _take(rows | {"node": slot}, slot >= 0)
+
+
+def _take(rows: Block, is_kept: np.ndarray) -> Block:
+    if is_kept.all():
+        return rows
+    kept = np.flatnonzero(is_kept)
+    return {name: values.take(kept, axis=-1) for name, values in rows.items()}
+
+
+def _sided_bins(block: Block) -> np.ndarray:
+    return sided_matrix(block["bins"], block["bins"] == 0, splits.TOP_BIN, 0)
 
 
 def _pieces(array: np.ndarray, length: int) -> list[np.ndarray]:

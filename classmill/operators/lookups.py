@@ -22,13 +22,17 @@ class LookupTable:
 
     It is broadcast if it is small enough. Otherwise both sides are shuffled, and the rows of
     frequent keys are salted so that no task gets all of one key.
+
+    Attributes:
+        frame: the table's rows, from a checkpoint.
+        measure: the value of the SQL aggregate that was asked for, computed along with the size.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], measure: str = "count(1)"):
         self._keys = list(keys)
         self._limits = Limits.of(table.sparkSession)
-        self.frame, self._n_bytes = measured_checkpoint(
-            table, "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+        self.frame, (self._n_bytes, self.measure) = measured_checkpoint(
+            table, f"struct(coalesce(sum(octet_length(to_json(struct(*)))), 0), {measure})"
         )
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
@@ -38,9 +42,10 @@ class LookupTable:
 
         hot_keys = F.broadcast(checkpoint(self._hot_keys(rows)))
         n_salts = F.expr("coalesce(_n_salts, 1)")
-        salted = rows.join(hot_keys, self._keys, "left").withColumn(
-            "_salt", F.pmod(row_hash(rows), n_salts)
-        )
+        # A row with a null key matches nothing, so any task will do for it.
+        has_null_key = F.array_max(F.array(*(column(key).isNull() for key in self._keys)))
+        salt = F.when(has_null_key, row_hash(rows)).otherwise(F.pmod(row_hash(rows), n_salts))
+        salted = rows.join(hot_keys, self._keys, "left").withColumn("_salt", salt)
         copies = self.frame.join(hot_keys, self._keys, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
         )

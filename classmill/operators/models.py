@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.columns import is_complete, numeric_sql
-from classmill.functions.probabilities import class_array, softmax
-from classmill.operators.predictions import argmax_class
+from classmill.functions.probabilities import class_array, logit_margins
+from classmill.operators.predictions import predict_from_margins
 from classmill.operators.tree_scoring import TreeScorer
 from classmill.sources.schemas import INTERCEPT
 
@@ -33,9 +33,8 @@ class Model(ABC):
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``margins``, ``probabilities``, ``prediction`` and ``confidence``."""
-        probabilities = softmax("margins", len(self.classes))
-        scored = self.with_margins(df).withColumn("probabilities", probabilities)
-        return argmax_class(scored, class_array(self.classes))
+        classes = class_array(self.classes)
+        return predict_from_margins(self.with_margins(df), classes, len(self.classes))
 
 
 @dataclass(frozen=True)
@@ -104,14 +103,32 @@ class LogitModel(Model):
             for term, value in zip((INTERCEPT, *self.features), line)
         ]
 
-    def margins(self) -> Column:
-        """The log-odds of every class, the last being 0, as plain arithmetic on the features."""
+    def with_margins(self, df: DataFrame) -> DataFrame:
         terms = ["1", *map(numeric_sql, self.features)]
         log_odds = [
             " + ".join(f"({value!r}D) * {term}" for value, term in zip(line, terms))
             for line in self.estimates.tolist()
         ]
-        return F.when(is_complete(self.features), F.expr(f"array({', '.join([*log_odds, '0D'])})"))
+        margins = F.expr(f"array({', '.join([*log_odds, '0D'])})")
+        return df.withColumn("margins", F.when(is_complete(self.features), margins))
 
-    def with_margins(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("margins", self.margins())
+
+def predict_with_one_of(df: DataFrame, models: Sequence[LogitModel], choice: Column) -> DataFrame:
+    """Score each row with the logit at position ``choice``, adding that model's ``classes`` too.
+
+    The models must have the same features.
+    """
+    estimates = [
+        F.expr(f"array({', '.join(f'{value!r}D' for value in model.estimates.ravel().tolist())})")
+        for model in models
+    ]
+    max_classes = max(len(model.classes) for model in models)
+    chosen = df.withColumns(
+        {
+            "_estimates": F.get(F.array(*estimates), choice),
+            "classes": F.get(F.array(*(class_array(model.classes) for model in models)), choice),
+        }
+    )
+    margins = logit_margins("_estimates", "classes", models[0].features, max_classes)
+    scored = chosen.withColumn("margins", margins).drop("_estimates")
+    return predict_from_margins(scored, F.col("classes"), max_classes)

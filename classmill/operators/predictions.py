@@ -8,14 +8,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.columns import column
-from classmill.functions.probabilities import code_of, confidence, decode_label, likeliest_code
+from classmill.functions.probabilities import (
+    code_of,
+    confidence,
+    decode_label,
+    likeliest_code,
+    per_class_sql,
+    sum_over_classes_sql,
+)
 from classmill.sources.tables import BATCH
 
 FRAME_COLUMNS = ("prediction", "label", "model_version", BATCH)
 
 
+def predict_from_margins(df: DataFrame, classes: Column, max_classes: int) -> DataFrame:
+    """Add the softmax ``probabilities`` of ``margins``, with ``prediction`` and ``confidence``.
+
+    They are finite however extreme the margins are, and null where those are null. Each step has
+    its own column so that it is computed once per row, not once per class.
+    """
+    odds = per_class_sql(lambda code: f"exp(get(margins, {code}) - _top)", max_classes)
+    total = sum_over_classes_sql(lambda code: f"coalesce(get(_odds, {code}), 0D)", max_classes)
+    shares = per_class_sql(lambda code: f"get(_odds, {code}) * confidence", max_classes)
+    return (
+        df.withColumn("_top", F.array_max("margins"))
+        .withColumn("_odds", F.expr(odds))
+        .withColumn("confidence", F.expr(f"try_divide(1, {total})"))
+        .withColumn("probabilities", F.expr(f"slice({shares}, 1, array_size(margins))"))
+        .withColumn("prediction", decode_label(F.expr("int(array_position(_odds, 1D))"), classes, base=1))
+        .drop("_top", "_odds")
+    )
+
+
 def argmax_class(df: DataFrame, classes: Column) -> DataFrame:
-    """Add the ``prediction`` and ``confidence`` that each row's ``probabilities`` imply."""
+    """Add the ``prediction`` and ``confidence`` of given ``probabilities``, which may have gaps."""
     return df.withColumns(
         {
             "prediction": decode_label(likeliest_code("probabilities"), classes),

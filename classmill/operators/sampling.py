@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.columns import column
@@ -89,32 +89,37 @@ def _leading_shares(
     df: DataFrame, key: Sequence[str], shares: Sequence[Fraction], seed: int
 ) -> list[Column]:
     """Per share, a predicate that holds for the first ``floor(share * n)`` rows in hash order."""
-    parts = [column(name) for name in key]
-    position = F.struct(F.xxhash64(F.lit(seed), *parts).alias("_draw"), *parts)
-    positions = df.select(position.alias("position"))
+    draw, identity = F.xxhash64(F.lit(seed), *map(column, key)), F.struct(*map(column, key))
+    draws = df.select(draw.alias("draw"), identity.alias("identity"))
     task_rows = Limits.of(df.sparkSession).task_rows
 
     shift = HASH_BITS - BITS_PER_PASS
-    counts = _prefix_counts(positions, shift)
+    counts = _prefix_counts(draws, shift)
     n_rows = sum(counts.values())
     ranks = [math.floor(share * n_rows) for share in shares]
     places = {rank: _locate(counts, rank) for rank in ranks if rank > 0}
     while shift >= BITS_PER_PASS and any(place.n_rows > task_rows for place in places.values()):
-        nearby = positions.where(_prefix(shift).isin({place.prefix for place in places.values()}))
+        nearby = draws.where(_prefix(shift).isin({place.prefix for place in places.values()}))
         shift -= BITS_PER_PASS
         counts = _prefix_counts(nearby, shift)
         places = {rank: _narrow(counts, place) for rank, place in places.items()}
 
-    last = _positions_at(positions, shift, set(places.values())) if places else {}
-    return [position <= last[places[rank]] if rank > 0 else F.lit(False) for rank in ranks]
+    def up_to(last: Row) -> Column:
+        if not last.is_tied:
+            return draw <= last.draw
+        last_identity = F.struct(*map(F.lit, last.identity)).cast(draws.schema["identity"].dataType)
+        return (draw < last.draw) | ((draw == last.draw) & (identity <= last_identity))
+
+    found = _rows_at(draws, shift, set(places.values())) if places else {}
+    return [up_to(found[places[rank]]) if rank > 0 else F.lit(False) for rank in ranks]
 
 
 def _prefix(shift: int) -> Column:
-    return F.shiftright("position._draw", shift)
+    return F.shiftright("draw", shift)
 
 
-def _prefix_counts(positions: DataFrame, shift: int) -> dict[int, int]:
-    return dict(positions.groupBy(_prefix(shift)).count().collect())
+def _prefix_counts(draws: DataFrame, shift: int) -> dict[int, int]:
+    return dict(draws.groupBy(_prefix(shift)).count().collect())
 
 
 def _locate(counts: dict[int, int], rank: int) -> _Place:
@@ -130,17 +135,19 @@ def _narrow(counts: dict[int, int], place: _Place) -> _Place:
     return _locate(inside, place.rank)
 
 
-def _positions_at(positions: DataFrame, shift: int, places: set[_Place]) -> dict[_Place, Column]:
-    """Sort only the prefixes that hold the places, and return the rows found as literals."""
+def _rows_at(draws: DataFrame, shift: int, places: set[_Place]) -> dict[_Place, Row]:
+    """Sort only the prefixes that hold the places. ``is_tied`` if the next row has the same hash."""
     by_address = {f"{place.prefix}:{place.rank}": place for place in places}
-    rank = F.row_number().over(Window.partitionBy(_prefix(shift)).orderBy("position"))
+    in_order = Window.partitionBy("prefix").orderBy("draw", "identity")
     found = (
-        positions.where(_prefix(shift).isin({place.prefix for place in places}))
-        .select(F.concat_ws(":", _prefix(shift), rank).alias("address"), "position")
+        draws.withColumn("prefix", _prefix(shift))
+        .where(F.col("prefix").isin({place.prefix for place in places}))
+        .withColumns(
+            {
+                "address": F.concat_ws(":", "prefix", F.row_number().over(in_order)),
+                "is_tied": F.lead("draw").over(in_order) == F.col("draw"),
+            }
+        )
         .where(F.col("address").isin(set(by_address)))
     )
-    position_type = positions.schema["position"].dataType
-    return {
-        by_address[address]: F.struct(*map(F.lit, position)).cast(position_type)
-        for address, position in found.collect()
-    }
+    return {by_address[row.address]: row for row in found.collect()}

@@ -28,7 +28,11 @@ _OUTCOME = """
 
 def unique_requests(requests: DataFrame) -> DataFrame:
     """Drop redelivered copies, from a table or a stream."""
-    return requests.dropDuplicates(["request_id"])
+    if requests.isStreaming:
+        return requests.dropDuplicates(["request_id"])
+    # Copies agree in every column. With the texts in the key Spark hashes instead of sorting.
+    texts = [name for name, kind in requests.dtypes if kind == "string"]
+    return requests.dropDuplicates(["request_id", *texts])
 
 
 class LatestVersionScorer:
@@ -64,7 +68,7 @@ def compare_newest_versions(
     store: TrackingStore, requests: DataFrame, features: Sequence[str]
 ) -> DataFrame:
     """Per name, how its two newest loadable versions do on the labelled requests both can score."""
-    loadable = store.read("model_versions").join(stored_runs(store), "run_id", "left_semi")
+    loadable = lookup(store.read("model_versions"), stored_runs(store).select("run_id"), ["run_id"], "left_semi")
     pairs = LookupTable(
         top_per_group(loadable, ["registered_name"], [F.desc("model_version")], 2)
         .groupBy("registered_name")

@@ -6,12 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.columns import numeric_sql
-from classmill.functions.probabilities import softmax
+from classmill.functions.probabilities import logit_margins
 from classmill.operators.lookups import LookupTable
 from classmill.operators.models import BoostedModel, Coefficient, LogitModel, Model
 from classmill.operators.partitioning import union_all
-from classmill.operators.predictions import argmax_class
+from classmill.operators.predictions import predict_from_margins
 from classmill.operators.tree_scoring import TreeScorer
 from classmill.sources.schemas import INTERCEPT
 from classmill.sources.tracking import TrackingStore
@@ -41,7 +40,8 @@ def stored_runs(store: TrackingStore, model_type: str | None = None) -> DataFram
 def latest_stored_run(store: TrackingStore, registered_name: str, model_type: str) -> StoredRun | None:
     """The run behind a name's highest version that has a stored model of this type."""
     versions = store.read("model_versions").where(F.col("registered_name") == registered_name)
-    loadable = versions.join(stored_runs(store, model_type), "run_id")
+    per_run = versions.groupBy("run_id").agg(F.expr("max(model_version) AS model_version"))
+    loadable = per_run.join(stored_runs(store, model_type), "run_id")
     row = loadable.orderBy(F.desc("model_version")).select(*StoredRun._fields).first()
     return StoredRun(*row) if row else None
 
@@ -67,11 +67,12 @@ class RunScorer:
             stored_runs(store)
             .join(wanted.select("run_id").distinct(), "run_id", "left_semi")
             .join(_logit_estimates(store), ["run_id", "model_type"], "left")
-            .select("run_id", "classes", _logit_lines(self._features).alias("_lines"))
+            .select("run_id", "classes", _flat_estimates(self._features).alias("_estimates"))
         )
-        self._models = LookupTable(models, ["run_id"])
+        self._models = LookupTable(models, ["run_id"], "coalesce(max(size(classes)), 2)")
+        self._max_classes = self._models.measure
         nodes = store.read("tree_nodes")
-        own_nodes = self._models.attach(nodes, "inner").where("_lines IS NULL").select(nodes.columns)
+        own_nodes = self._models.attach(nodes, "inner").where("_estimates IS NULL").select(nodes.columns)
         self._trees = TreeScorer(own_nodes, features)
 
     @property
@@ -85,26 +86,11 @@ class RunScorer:
         All are null if ``run_id`` has no stored model, and all but the first if a logit lacks an
         input.
         """
-        started = self._models.attach(rows).withColumn("margins", self._first_margins()).drop("_lines")
+        # A boosted run has no estimates, so this gives the zeros to which its leaves are added.
+        margins = logit_margins("_estimates", "classes", self._features, self._max_classes)
+        started = self._models.attach(rows).withColumn("margins", margins).drop("_estimates")
         scored = self._trees.add_leaves(started, F.col("run_id"))
-        scored = scored.withColumn("probabilities", softmax("margins")).drop("margins")
-        return argmax_class(scored, F.col("classes"))
-
-    def _first_margins(self) -> Column:
-        """A logit's final margins, or the zeros to which a boosted model's leaves are added."""
-        slopes = [
-            f"IF(line[{index}] IS NULL, 0, line[{index}] * {numeric_sql(name)})"
-            for index, name in enumerate(self._features, 1)
-        ]
-        log_odds = f"transform(_lines, line -> {' + '.join(['line[0]', *slopes])})"
-        lacks_input = " OR ".join(
-            f"(_lines[0][{index}] IS NOT NULL AND {numeric_sql(name)} IS NULL)"
-            for index, name in enumerate(self._features, 1)
-        )
-        return F.expr(
-            f"""CASE WHEN _lines IS NULL THEN array_repeat(0D, array_size(classes))
-                     WHEN NOT ({lacks_input}) THEN array_append({log_odds}, 0D) END"""
-        )
+        return predict_from_margins(scored, F.col("classes"), self._max_classes).drop("margins")
 
 
 def _logit_estimates(store: TrackingStore) -> DataFrame:
@@ -117,7 +103,7 @@ def _logit_estimates(store: TrackingStore) -> DataFrame:
     )
 
 
-def _logit_lines(features: Sequence[str]) -> Column:
+def _flat_estimates(features: Sequence[str]) -> Column:
     """Per class but the last, the intercept and a slope per feature, null for an unused one."""
     terms, estimates = F.lit([INTERCEPT, *features]), F.col("estimates")
     lines = F.transform(
@@ -128,4 +114,4 @@ def _logit_lines(features: Sequence[str]) -> Column:
     )
     has_other_terms = F.size(F.array_except(F.map_keys(estimates)["term"], terms)) > 0
     complaint = F.raise_error(f"A stored logit has a term that is not among {list(features)}")
-    return F.when(has_other_terms, complaint).when(estimates.isNotNull(), lines)
+    return F.when(has_other_terms, complaint).when(estimates.isNotNull(), F.flatten(lines))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from classmill.operators.features import Roles
 from classmill.operators.models import Model
+from classmill.operators.partitioning import spread
 from classmill.operators.serving import unique_requests
 from classmill.operators.stored_models import StoredRun, latest_stored_run, load_model
 from classmill.plans.experiments import Experiment
@@ -25,6 +26,11 @@ def specimens(spark: SparkSession, folder: str) -> DataFrame:
     return read_folder_table(spark, folder, "specimens")
 
 
+def spread_specimens(spark: SparkSession, folder: str) -> DataFrame:
+    """The main training table for scoring, which should use every core even if it is one file."""
+    return spread(specimens(spark, folder))
+
+
 def leaf_scans(spark: SparkSession, folder: str) -> tuple[DataFrame, Roles]:
     """The wide training table, in which every column but key and label is a feature."""
     scans = read_folder_table(spark, folder, "leaf_scans")

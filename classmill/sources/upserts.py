@@ -32,20 +32,26 @@ class KeyedTable:
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            changes = checkpoint(changes)
-            before = self.read(changes.sparkSession, batch_id - 1)
-            kept = before.join(changes, list(self.key), "left_anti").withColumn(DELETED, F.lit(False))
-            changes = changes.unionByName(kept)
+            earlier = self._changes_up_to(changes.sparkSession, batch_id - 1)
+            merged = self._latest(earlier.unionByName(changes.withColumn(BATCH, F.lit(batch_id))))
+            # Spark does not write to a table in a query that reads it.
+            changes = checkpoint(merged)
         append_batch(changes, self.name, batch_id)
 
     def read(self, spark: SparkSession, as_of_batch: int | None = None) -> DataFrame:
         """The current rows, or those after an earlier batch."""
-        spark.catalog.refreshTable(self.name)
         if as_of_batch is None:
-            batches = spark.sql(f"SHOW PARTITIONS {self.name}")
-            (as_of_batch,) = batches.selectExpr("max(bigint(substring_index(partition, '=', -1)))").first()
-        last = as_of_batch or 0
-        rows = spark.table(self.name).where(F.col(BATCH).between(last - last % self.snapshot_every, last))
-        values = [name for name in rows.columns if name not in (*self.key, BATCH)]
-        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), BATCH).alias("latest"))
-        return latest.select(*self.key, "latest.*").where(f"NOT {DELETED}").drop(DELETED)
+            last = "coalesce(max(bigint(substring_index(partition, '=', -1))), 0)"
+            (as_of_batch,) = spark.sql(f"SHOW PARTITIONS {self.name}").selectExpr(last).first()
+        return self._latest(self._changes_up_to(spark, as_of_batch)).drop(DELETED)
+
+    def _changes_up_to(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        # A stream writes from a session of its own, unseen by this session's file listings.
+        spark.catalog.refreshTable(self.name)
+        snapshot = batch_id - batch_id % self.snapshot_every
+        return spark.table(self.name).where(F.col(BATCH).between(snapshot, batch_id))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in changes.columns if name not in (*self.key, BATCH)))
+        latest = changes.groupBy(*self.key).agg(F.max_by(values, BATCH).alias("latest"))
+        return latest.select(*self.key, "latest.*").where(f"NOT {DELETED}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from classmill.operators.features import Roles
-from classmill.operators.growth import BoostingSettings
+from classmill.operators.settings import BoostingSettings
 from classmill.operators.labels import TooFewClasses, unify_spellings
 from classmill.operators.sampling import split
 from classmill.operators.stored_models import stored_runs

@@ -22,20 +22,20 @@ def replay(
     Args:
         deliveries_per_start: how many deliveries the job takes in before each of its stops.
     """
-    folder = ScratchFolder(scan.sparkSession)
-    inbox, checkpoints = f"{folder.path}/inbox", f"{folder.path}/checkpoints"
+    inbox, checkpoints = ScratchFolder(scan.sparkSession), ScratchFolder(scan.sparkSession)
     n_deliveries = sum(deliveries_per_start)
     delivery = F.col("_metadata.row_index") % n_deliveries
     waiting = (scan.where(delivery == number).select(scan.columns) for number in range(n_deliveries))
 
     for n_taken in deliveries_per_start:
-        next(waiting).write.mode("append").parquet(inbox)
-        stream = scan.sparkSession.readStream.schema(scan.schema).parquet(inbox)
-        query = job(stream).option("checkpointLocation", checkpoints).start()
+        next(waiting).write.mode("append").parquet(inbox.path)
+        stream = scan.sparkSession.readStream.schema(scan.schema).parquet(inbox.path)
+        query = job(stream).option("checkpointLocation", checkpoints.path).start()
         try:
             query.processAllAvailable()
             for _ in range(n_taken - 1):
-                next(waiting).write.mode("append").parquet(inbox)
+                next(waiting).write.mode("append").parquet(inbox.path)
                 query.processAllAvailable()
         finally:
             query.stop()
+    inbox.discard()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from classmill.functions.metrics import percent
 from classmill.operators.serving import PREDICTION_COLUMNS, LatestVersionScorer, unique_requests
+from classmill.sources.scratch import checkpoint
 from classmill.sources.tables import append_batch
 from classmill.sources.tracking import TrackingStore
 from classmill.sources.upserts import KeyedTable
@@ -59,7 +60,7 @@ def track_daily_accuracy(
             totals = table.read(batch.sparkSession, batch_id - 1)
             before = totals.select(*DAILY_KEY, F.struct(*DAILY_COUNTS).alias("before"))
             added = [f"{name} + coalesce(before.{name}, 0) AS {name}" for name in DAILY_COUNTS]
-            days = days.join(before, list(DAILY_KEY), "left").selectExpr(*DAILY_KEY, *added)
+            days = checkpoint(days.join(before, list(DAILY_KEY), "left").selectExpr(*DAILY_KEY, *added))
         table.upsert(days.withColumn("accuracy", percent(F.col("n_right"), F.col("n_judged"))), batch_id)
 
     return unique_requests(requests.where("registered_name IS NOT NULL")).writeStream.foreachBatch(write)
