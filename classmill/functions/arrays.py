@@ -7,6 +7,9 @@ import pyarrow as pa
 
 from classmill.functions.metrics import PROBABILITY_FLOOR
 
+# Named arrays whose last axis runs over the same rows.
+Block = dict[str, np.ndarray]
+
 
 def matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Arrow columns of doubles as a (column, row) matrix in which nulls are NaN."""
@@ -27,11 +30,7 @@ def judge(probabilities: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def is_drawn(draws: np.ndarray, salt: int, fraction: float) -> np.ndarray:
-    """Sample rows by their 64-bit hashes; each salt gives an independent sample."""
+    """Sample rows by multiplicative hashing of their 64-bit draws; a random salt draws anew."""
     if fraction >= 1:
         return np.ones(len(draws), bool)
-    # The shifts and multipliers are those of the SplitMix64 finaliser.
-    mixed = draws.view(np.uint64) ^ np.uint64(salt)
-    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return mixed < np.uint64(fraction * 2**64)
+    return draws.view(np.uint64) * np.uint64(salt | 1) < np.uint64(fraction * 2**64)

@@ -1,5 +1,6 @@
 """Sending a batch of rows through decision trees."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +34,9 @@ class Router:
         line = 2 * np.maximum(feature, 0).astype(np.int64) + missing_left
         return cls(line, np.ascontiguousarray(threshold), np.ascontiguousarray(left))
 
-    def descend(self, sided: np.ndarray, rows: np.ndarray, nodes: np.ndarray, steps: int) -> np.ndarray:
+    def descend(
+        self, sided: np.ndarray, rows: np.ndarray, nodes: np.ndarray, steps: int
+    ) -> np.ndarray:
         """The nodes that ``rows`` reach from ``nodes`` in a number of steps."""
         for _ in range(steps):
             values = sided.take(self.line.take(nodes) * sided.shape[1] + rows)
@@ -41,7 +44,9 @@ class Router:
         return nodes
 
 
-def sided_matrix(values: np.ndarray, is_missing: np.ndarray, highest: float, lowest: float) -> np.ndarray:
+def sided_matrix(
+    values: np.ndarray, is_missing: np.ndarray, highest: float = np.inf, lowest: float = -np.inf
+) -> np.ndarray:
     """Lay out a (feature, row) matrix for a :class:`Router`."""
     sided = values.repeat(2, axis=0)
     sided[0::2][is_missing] = highest
@@ -80,7 +85,9 @@ class Forest:
         missing_left = nodes["missing_left"].fill_null(False).to_numpy()
         return cls(
             run_ids=runs.dictionary,
-            first_tree=np.searchsorted(runs.indices.to_numpy(), np.arange(len(runs.dictionary) + 1)),
+            first_tree=np.searchsorted(
+                runs.indices.to_numpy(), np.arange(len(runs.dictionary) + 1)
+            ),
             first_node=first_node,
             round_no=nodes["round_no"].to_numpy()[roots],
             class_code=nodes["class_code"].to_numpy()[roots],
@@ -89,11 +96,13 @@ class Forest:
             leaf_value=nodes["leaf_value"].fill_null(0.0).to_numpy(),
         )
 
-    def add_leaves(self, run_ids: pa.Array, values: np.ndarray, margins: pa.ListArray) -> pa.ListArray:
+    def add_leaves(
+        self, run_ids: pa.Array, values: np.ndarray, margins: pa.ListArray
+    ) -> pa.ListArray:
         """Add to each row's margins the leaves that it reaches in the trees of its own run."""
         model = pc.index_in(run_ids, self.run_ids).fill_null(-1).to_numpy()
         rows = np.flatnonzero((model >= 0) & margins.is_valid().to_numpy(zero_copy_only=False))
-        sided = sided_matrix(values, np.isnan(values), np.inf, -np.inf)
+        sided = sided_matrix(values, np.isnan(values))
         starts = margins.offsets.to_numpy()
         sums = margins.values.to_numpy(zero_copy_only=False).copy()
 
@@ -102,16 +111,11 @@ class Forest:
             own = rows[model[rows] == busy]
             for code, leaves in self._sum_by_class(busy, sided.take(own, axis=1)).items():
                 sums[starts[own] + code] += leaves
-
-        rows = rows[~is_busy[model[rows]]]
-        n_trees = self.first_tree[model[rows] + 1] - self.first_tree[model[rows]]
-        breaks = np.flatnonzero(np.diff(n_trees.cumsum() // MAX_PAIRS)) + 1
-        for some, counts in zip(np.split(rows, breaks), np.split(n_trees, breaks)):
-            row = some.repeat(counts)
-            tree = np.arange(len(row)) + (self.first_tree[model[some] + 1] - counts.cumsum()).repeat(counts)
+        for row, tree in self._pairs(rows[~is_busy[model[rows]]], model):
             steps = self.depth[tree].max(initial=0)
             leaves = self.router.descend(sided, row, self.first_node[tree], steps)
-            np.add.at(sums, starts[row] + self.class_code[tree], self.leaf_value[leaves])
+            cells = starts[row] + self.class_code[tree]
+            sums += np.bincount(cells, self.leaf_value[leaves], len(sums))
         return pa.ListArray.from_arrays(starts, sums, mask=margins.is_null())
 
     def leaves_reached(self, tree: int, sided: np.ndarray) -> np.ndarray:
@@ -122,6 +126,16 @@ class Forest:
         rows = np.arange(sided.shape[1])
         return self.leaf_value[self.router.descend(sided, rows, root, self.depth[tree])]
 
+    def _pairs(self, rows: np.ndarray, model: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Every row with every tree of its own model, a bounded number of pairs at a time."""
+        end_tree = self.first_tree[model[rows] + 1]
+        n_trees = end_tree - self.first_tree[model[rows]]
+        breaks = np.flatnonzero(np.diff(n_trees.cumsum() // MAX_PAIRS)) + 1
+        for some in np.split(np.arange(len(rows)), breaks):
+            counts = n_trees[some]
+            trees = np.arange(counts.sum()) + (end_tree[some] - counts.cumsum()).repeat(counts)
+            yield rows[some].repeat(counts), trees
+
     def _sum_by_class(self, model: int, sided: np.ndarray) -> dict[int, np.ndarray]:
         sums = {}
         for tree in range(*self.first_tree[model : model + 2]):

@@ -42,7 +42,9 @@ def sum_over_classes_sql(entry: Callable[[int | str], str], n_classes: int) -> s
     return f"aggregate(sequence(0, {n_classes - 1}), 0D, (_sum, _code) -> _sum + {entry('_code')})"
 
 
-def logit_margins(estimates: str, classes: str, features: Sequence[str], max_classes: int) -> Column:
+def logit_margins(
+    estimates: str, classes: str, features: Sequence[str], max_classes: int
+) -> Column:
     """Each class's log-odds under the logit that a row carries; null if the row lacks an input.
 
     The ``estimates`` column lists, class by class, the intercept and a slope per feature, null for

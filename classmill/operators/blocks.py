@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classmill.functions.arrays import Block
 from classmill.limits import MEBIBYTE, Limits
 from classmill.operators.partitioning import bucketed
 from classmill.sources.scratch import ScratchFolder
 
-Block = dict[str, np.ndarray]
 ToBlock = Callable[[pa.RecordBatch], Block]
 AddBlock = Callable[[np.ndarray, Block], None]
 Change = Callable[[Block], Block]
@@ -134,7 +134,7 @@ class ClusterBlocks:
         gather: Callable[[int, list], Any],
         n_tasks: int,
     ) -> dict[int, Any]:
-        """Shuffle the parcels of every block to numbered tasks, and return what each makes of its."""
+        """Shuffle the parcels of every block to numbered tasks, and return each task's result."""
         decode = partial(_decode, self._pending)
 
         def send(batches: Batches) -> Batches:
@@ -143,7 +143,9 @@ class ClusterBlocks:
 
         def receive(parcels: pa.Table) -> pa.Table:
             task = parcels["key"][0].as_py()
-            return pa.table(_wrap([(task, gather(task, [parcel for _, parcel in _unwrap(parcels)]))]))
+            return pa.table(
+                _wrap([(task, gather(task, [parcel for _, parcel in _unwrap(parcels)]))])
+            )
 
         sent = bucketed(self._frame.mapInArrow(send, _PARCELS), F.col("key"), n_tasks)
         return dict(self._collect(sent.applyInArrow(receive, _PARCELS)))
@@ -213,7 +215,8 @@ def _decode(changes: Sequence[Change], batches: Batches) -> Iterator[Block]:
 
 def _wrap(parcels: Iterable[tuple[int, Any]]) -> pa.RecordBatch:
     rows = [
-        {"key": key, "content": pickle.dumps(content, pickle.HIGHEST_PROTOCOL)} for key, content in parcels
+        {"key": key, "content": pickle.dumps(content, pickle.HIGHEST_PROTOCOL)}
+        for key, content in parcels
     ]
     return pa.RecordBatch.from_pylist(rows, pa.schema({"key": pa.int64(), "content": pa.binary()}))
 

@@ -1,7 +1,7 @@
 """Multiclass gradient-boosted trees, which MLlib lacks, trained with the rows left in Spark."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -12,14 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.arrays import matrix
+from classmill.functions.arrays import Block, matrix, softmax
 from classmill.functions.columns import column
+from classmill.functions.gradients import HOLDOUT, TRAIN
 from classmill.functions.splits import TOP_BIN, to_bins
 from classmill.limits import Limits
-from classmill.operators.blocks import Block, Blocks, ClusterBlocks
+from classmill.operators.blocks import Blocks, ClusterBlocks
 from classmill.operators.features import Roles, training_rows
 from classmill.operators.groups import fit_groups
-from classmill.operators.growth import HOLDOUT, TRAIN, Grower, GrownRound
+from classmill.operators.growth import Grower, GrownRound
 from classmill.operators.labels import training_classes
 from classmill.operators.models import BoostedModel
 from classmill.operators.profiles import ranked_values
@@ -67,6 +68,23 @@ class BoostedFit:
         return self.all_rounds.up_to(self.best.round_no)
 
 
+class RoundLog:
+    """Keeps a fit's rounds as they are finished. A fit goes on after the rounds that it finds."""
+
+    def __init__(self, spark: SparkSession):
+        self.history: list[RoundScore] = []
+        self._nodes = RowBuffer(spark, NODES)
+
+    def add(self, grown: GrownRound) -> None:
+        """Take a finished round."""
+        self.history.append(RoundScore.of(grown))
+        self._nodes.append(grown.nodes)
+
+    def nodes(self) -> DataFrame:
+        """The trees of all rounds in ``history``."""
+        return self._nodes.frame()
+
+
 @dataclass(frozen=True)
 class BinnedTable:
     """A table's labelled rows, binned and cached once for any number of fits."""
@@ -77,14 +95,25 @@ class BinnedTable:
     classes: tuple[str, ...]
     cuts: np.ndarray
     n_rows: int
-
-    @contextmanager
-    def rounds(
-        self, settings: BoostingSettings, first_round: int = 1
-    ) -> Iterator[Iterator[GrownRound]]:
-        """The rounds of one fit, each grown when it is asked for."""
+    next_round: int
+
+    def fit(self, settings: BoostingSettings, log: RoundLog) -> BoostedFit:
+        """Boost until the log holds ``settings.rounds`` rounds or the holdout loss has stalled."""
+        n_missing = settings.rounds - len(log.history)
+        if n_missing > 0 and not _has_stalled(log.history, settings.patience):
+            grower = self._grower(replace(settings, rounds=n_missing))
+            with self.blocks.branch() as blocks:
+                for grown in grower.rounds(blocks, self.next_round):
+                    log.add(grown)
+                    if _has_stalled(log.history, settings.patience):
+                        break
+        model = BoostedModel(self.features, self.classes, log.nodes())
+        best = _best_round(log.history, settings.patience)
+        return BoostedFit(settings, model, tuple(log.history), best)
+
+    def _grower(self, settings: BoostingSettings) -> Grower:
         limits = Limits.of(self.spark)
-        grower = Grower(
+        return Grower(
             settings,
             self.features,
             self.cuts,
@@ -93,57 +122,35 @@ class BinnedTable:
             limits.subtree_bytes,
             self.n_rows,
         )
-        with self.blocks.branch() as blocks:
-            yield grower.rounds(blocks, first_round)
-
-    def fit(self, settings: BoostingSettings) -> BoostedFit:
-        """Boost until the round limit, or until the holdout loss has stopped falling."""
-        nodes, history, best = RowBuffer(self.spark, NODES), [], None
-        with self.rounds(settings) as rounds:
-            for grown in rounds:
-                score = RoundScore.of(grown)
-                nodes.append(grown.nodes)
-                history.append(score)
-                is_watched = settings.patience is not None and score.holdout_loss is not None
-                if best is None or not is_watched or score.holdout_loss < best.holdout_loss:
-                    best = score
-                elif score.round_no - best.round_no == settings.patience:
-                    break
-        model = BoostedModel(self.features, self.classes, nodes.frame())
-        return BoostedFit(settings, model, tuple(history), best)
 
 
 @contextmanager
 def binned_table(
     df: DataFrame,
     roles: Roles,
-    is_train: Column | None = None,
-    thresholds: Iterable[float] | None = None,
-    start: BoostedModel | None = None,
+    is_train: Column | None,
+    thresholds: Sequence[float] | None,
+    start: BoostedModel | None,
 ) -> Iterator[BinnedTable]:
-    """Prepare a table for boosting. Rows with missing features stay in.
-
-    Args:
-        is_train: marks the rows to learn from; the others are only watched. All rows by default.
-        thresholds: candidate thresholds of every feature; by default each feature's quantiles.
-        start: a model to continue, whose classes are kept; rows of other classes are left out.
-    """
+    """Prepare a table for boosting; see :func:`fit_boosted` for the arguments."""
     df = df.withColumn("_is_train", F.lit(True) if is_train is None else is_train)
     carried = [F.col("_is_train").alias("is_train")]
     if start is None:
         sizes = training_classes(df, roles.label)
-        df, classes, n_rows = df.where(roles.is_labelled), tuple(sizes), sum(sizes.values())
+        df = scored = df.where(roles.is_labelled)
+        classes, n_rows, next_round = tuple(sizes), sum(sizes.values()), 1
     else:
-        df, classes = df.where(roles.class_name.isin(*start.classes)), start.classes
-        n_rows = df.count()
+        df = df.where(roles.class_name.isin(*start.classes))
+        scored, carried = start.with_margins(df), [*carried, F.col("margins")]
+        classes, n_rows, next_round = start.classes, df.count(), start.last_round() + 1
     cuts = _cuts(df.where("_is_train"), roles.features, thresholds)
-    if start is not None:
-        df, carried = start.with_margins(df), [*carried, F.col("margins")]
 
-    rows = training_rows(df, roles, classes, *carried)
+    rows = training_rows(scored, roles, classes, *carried)
     to_block = partial(_to_block, cuts, len(classes))
     with ClusterBlocks.pack(rows, to_block, n_rows, _row_bytes(roles, classes)) as blocks:
-        yield BinnedTable(df.sparkSession, blocks, roles.features, classes, cuts, n_rows)
+        yield BinnedTable(
+            df.sparkSession, blocks, roles.features, classes, cuts, n_rows, next_round
+        )
 
 
 def fit_boosted(
@@ -151,11 +158,26 @@ def fit_boosted(
     roles: Roles,
     settings: BoostingSettings = BoostingSettings(),
     is_train: Column | None = None,
-    thresholds: Iterable[float] | None = None,
+    thresholds: Sequence[float] | None = None,
+    start: BoostedModel | None = None,
+    log: RoundLog | None = None,
 ) -> BoostedFit:
-    """Fit one model; see :func:`binned_table` for the arguments."""
-    with binned_table(df, roles, is_train, thresholds) as table:
-        return table.fit(settings)
+    """Fit one model on a table's labelled rows. Rows with missing features stay in.
+
+    Args:
+        is_train: marks the rows to learn from; the others are only watched. All rows by default.
+        thresholds: candidate thresholds of every feature; by default each feature's quantiles.
+        start: a model to add rounds to. Rows of classes that it lacks are left out, and the result
+            holds only the added rounds.
+        log: takes the finished rounds, and may already hold those of a fit that was stopped.
+    """
+    log = log or RoundLog(df.sparkSession)
+    if log.history and start is None:
+        start = BoostedModel(roles.features, tuple(training_classes(df, roles.label)), log.nodes())
+    elif log.history:
+        start = start.with_rounds(log.nodes())
+    with binned_table(df, roles, is_train, thresholds, start) as table:
+        return table.fit(settings, log)
 
 
 def sweep(
@@ -163,11 +185,17 @@ def sweep(
     roles: Roles,
     settings: Sequence[BoostingSettings],
     is_train: Column | None = None,
-    thresholds: Iterable[float] | None = None,
+    logs: Sequence[RoundLog] | None = None,
 ) -> list[BoostedFit]:
     """Fit one model per entry of ``settings``, side by side over the same cached rows."""
-    with binned_table(df, roles, is_train, thresholds) as table:
-        return concurrently(df.sparkSession, [partial(table.fit, each) for each in settings])
+    spark = df.sparkSession
+    trials = list(zip(settings, logs or [RoundLog(spark) for _ in settings], strict=True))
+    if any(log.history for _, log in trials):
+        # Fits that were stopped each go on from margins of their own, so they share no cache.
+        resume = partial(fit_boosted, df, roles, is_train=is_train)
+        return concurrently(spark, [partial(resume, each, log=log) for each, log in trials])
+    with binned_table(df, roles, is_train, thresholds=None, start=None) as table:
+        return concurrently(spark, [partial(table.fit, *trial) for trial in trials])
 
 
 def fit_boosted_per_group(
@@ -175,7 +203,7 @@ def fit_boosted_per_group(
     roles: Roles,
     group: str,
     settings: BoostingSettings,
-    thresholds: Iterable[float] | None = None,
+    thresholds: Sequence[float] | None = None,
 ) -> DataFrame:
     """Fit a model on each non-null group's rows alone, with the whole table's classes.
 
@@ -214,16 +242,30 @@ def quantile_cuts(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     return cuts
 
 
-def _cuts(df: DataFrame, features: Sequence[str], thresholds: Iterable[float] | None) -> np.ndarray:
+def _best_round(history: Sequence[RoundScore], patience: int | None) -> RoundScore:
+    """The earliest round with the lowest holdout loss, or the last if that is not watched."""
+    if patience is None or history[-1].holdout_loss is None:
+        return history[-1]
+    return min(history, key=lambda score: score.holdout_loss)
+
+
+def _has_stalled(history: Sequence[RoundScore], patience: int | None) -> bool:
+    if not history or patience is None:
+        return False
+    return history[-1].round_no - _best_round(history, patience).round_no >= patience
+
+
+def _cuts(df: DataFrame, features: Sequence[str], thresholds: Sequence[float] | None) -> np.ndarray:
     if thresholds is None:
         return quantile_cuts(df, features)
-    shared = np.unique(np.fromiter(thresholds, float))
+    shared = np.unique(np.array(thresholds, float))
     if not 0 < len(shared) < TOP_BIN - 1:
         raise ValueError(f"Give between 1 and {TOP_BIN - 2} thresholds, not {len(shared)}")
     return np.tile(shared, (len(features), 1))
 
 
 def _row_bytes(roles: Roles, classes: Sequence[str]) -> int:
+    """A bin per feature, a probability per class, and the row's label, group and hash."""
     return 2 * len(roles.features) + 8 * (len(classes) + 3)
 
 
@@ -235,7 +277,8 @@ def _to_block(cuts: np.ndarray, n_classes: int, batch: pa.RecordBatch) -> Block:
     margins = np.zeros((n_classes, len(batch)))
     if "margins" in batch.column_names:
         margins += batch["margins"].flatten().to_numpy().reshape(-1, n_classes).T
-    return block | {"bins": to_bins(matrix(batch["values"].flatten()), cuts), "margins": margins}
+    bins = to_bins(matrix(batch["values"].flatten()), cuts)
+    return block | {"bins": bins, "probabilities": softmax(margins)}
 
 
 def _boost_groups(grower: Grower, blocks: Blocks, n_groups: int) -> pa.Table:

@@ -23,9 +23,8 @@ def feature_drift(requests: DataFrame, training: DataFrame, features: Sequence[s
     table's values therefore need not be repeated for every month.
     """
     values = F.expr(f"posexplode(array({', '.join(map(numeric_sql, features))})) AS (index, value)")
-    observed = requests.select(month_of("requested_at").alias("request_month"), "*").select(
-        "request_month", values
-    )
+    observed = requests.select(month_of("requested_at").alias("request_month"), values)
+    of_month = "IF(request_month IS NULL, NULL, struct(request_month, n))"
     counts = (
         observed.unionByName(training.select(values), allowMissingColumns=True)
         .groupBy("index", "value", "request_month")
@@ -33,12 +32,16 @@ def feature_drift(requests: DataFrame, training: DataFrame, features: Sequence[s
         .groupBy("index", "value")
         .agg(
             F.expr("sum(IF(request_month IS NULL, n, 0)) AS training_at"),
-            F.expr("collect_list(struct(request_month, n)) FILTER (WHERE request_month IS NOT NULL) AS months"),
+            F.expr(f"collect_list({of_month}) AS months"),
         )
     )
     training_at, n = F.col("training_at"), F.col("n")
     against_training = with_preceding(
-        counts, ["index"], ["value"], sums={"training_below": training_at}, totals={"n_training": training_at}
+        counts,
+        ["index"],
+        ["value"],
+        sums={"training_below": training_at},
+        totals={"n_training": training_at},
     )
     steps = with_preceding(
         against_training.selectExpr("*", "inline(months)").drop("months"),
@@ -47,11 +50,11 @@ def feature_drift(requests: DataFrame, training: DataFrame, features: Sequence[s
         sums={"below": n},
         totals={"n_requests": n},
     )
-    gap_below = "try_divide(below, n_requests) - try_divide(training_below, n_training)"
-    gap_at = "try_divide(below + n, n_requests) - try_divide(training_below + training_at, n_training)"
+    gap = "abs(try_divide({}, n_requests) - try_divide({}, n_training))".format
+    gaps = f"{gap('below', 'training_below')}, {gap('below + n', 'training_below + training_at')}"
     feature = F.get(F.lit(list(features)), F.col("index")).alias("feature")
     return steps.groupBy("request_month", feature, "n_requests", "n_training").agg(
-        F.expr(f"max(greatest(abs({gap_below}), abs({gap_at}))) AS distance")
+        F.expr(f"max(greatest({gaps})) AS distance")
     )
 
 
@@ -63,7 +66,12 @@ def prediction_drift(
         LatestVersionScorer(store, features)
         .predict(requests)
         .where("prediction IS NOT NULL")
-        .groupBy("registered_name", "run_id", month_of("requested_at").alias("request_month"), "prediction")
+        .groupBy(
+            "registered_name",
+            "run_id",
+            month_of("requested_at").alias("request_month"),
+            "prediction",
+        )
         .agg(F.expr("count(1) AS n"))
     )
     baselines = (
@@ -74,7 +82,9 @@ def prediction_drift(
         .where("predicted_code < array_size(classes)")
         .groupBy("run_id")
         .agg(
-            F.expr("map_from_entries(collect_list(struct(classes[predicted_code], count))) AS baseline"),
+            F.expr(
+                "map_from_entries(collect_list(struct(classes[predicted_code], count))) AS baseline"
+            ),
             F.expr("sum(count) AS n_baseline"),
         )
     )
@@ -87,7 +97,9 @@ def prediction_drift(
         .groupBy("registered_name", "request_month", "n_requests")
         .agg(
             F.expr("coalesce(max(n_baseline), 0) AS n_baseline"),
-            F.expr(f"IF(max(n_baseline) > 0, least(sum(greatest({excess}, 0)), 1), NULL) AS distance"),
+            F.expr(
+                f"IF(max(n_baseline) > 0, least(sum(greatest({excess}, 0)), 1), NULL) AS distance"
+            ),
         )
     )
 
@@ -102,7 +114,9 @@ def live_accuracy_vs_baseline(
         .groupBy("registered_name", "model_version")
         .agg(F.count(is_right).alias("n_live"), metrics.accuracy(is_right).alias("live_accuracy"))
     )
-    baseline = accuracy_by_run(scores).selectExpr("run_id", "n AS n_baseline", "accuracy AS baseline_accuracy")
+    baseline = accuracy_by_run(scores).selectExpr(
+        "run_id", "n AS n_baseline", "accuracy AS baseline_accuracy"
+    )
     return (
         lookup(store.read("model_versions"), baseline, ["run_id"])
         .join(live, ["registered_name", "model_version"], "left")
@@ -121,4 +135,5 @@ def request_profile(requests: DataFrame, features: Sequence[str], rank_error: fl
         rank_error,
         distinct_of="site_id",
     )
-    return profile.withColumnsRenamed({"column_name": "feature", "n_distinct": "n_sites"}).drop("mean")
+    names = {"column_name": "feature", "n_distinct": "n_sites"}
+    return profile.withColumnsRenamed(names).drop("mean")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classmill.functions.columns import numeric
-from classmill.sources.schemas import HOLDOUT_DATASET
+from classmill.sources.schemas import HOLDOUT_DATASET, TRAIN_DATASET
 
 PATIENCE = 10
 
 
-def holdout_losses(eval_log: DataFrame) -> DataFrame:
-    """The logged holdout ``loss`` per run and round, null where it is missing."""
-    logged = eval_log.where(F.col("dataset") == HOLDOUT_DATASET)
+def logged_losses(eval_log: DataFrame, dataset: str = HOLDOUT_DATASET) -> DataFrame:
+    """One dataset's ``loss`` per run and round, null where it is missing."""
+    logged = eval_log.where(F.col("dataset") == dataset)
     return logged.select("run_id", "round_no", numeric("mlogloss").alias("loss"))
 
 
@@ -29,7 +29,9 @@ def stopping_rounds(losses: DataFrame, patience: int = PATIENCE) -> DataFrame:
     last_improvement = F.expr("max(IF(improves, position, 0))").over(so_far)
     rounds = (
         losses.distinct()
-        .withColumns({"position": F.row_number().over(in_order), "lowest": F.min("loss").over(earlier)})
+        .withColumns(
+            {"position": F.row_number().over(in_order), "lowest": F.min("loss").over(earlier)}
+        )
         .withColumn("improves", F.expr("coalesce(loss < lowest, loss IS NOT NULL)"))
         .withColumn("is_stop", F.col("position") - last_improvement == patience)
         .withColumn("stop_round", F.expr("min(IF(is_stop, round_no, NULL))").over(whole))
@@ -41,3 +43,17 @@ def stopping_rounds(losses: DataFrame, patience: int = PATIENCE) -> DataFrame:
         F.expr(f"min(loss) FILTER (WHERE {counts}) AS best_loss"),
         F.expr("max(stop_round) AS stop_round"),
     )
+
+
+def overfitting(eval_log: DataFrame, patience: int = PATIENCE) -> DataFrame:
+    """Per run with a best round, how far its holdout loss lay above its training loss there."""
+    best = stopping_rounds(logged_losses(eval_log), patience).where("best_round IS NOT NULL")
+    training = logged_losses(eval_log, TRAIN_DATASET).withColumnRenamed("round_no", "best_round")
+    key = ["run_id", "best_round"]
+    return best.join(training.dropDuplicates(key), key, "left").selectExpr(
+        "run_id",
+        "best_round",
+        "loss AS train_loss",
+        "best_loss AS holdout_loss",
+        "best_loss - loss AS gap",
+    )

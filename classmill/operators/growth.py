@@ -3,9 +3,6 @@
 While nodes are large, each pass sums their histograms over the cluster and adds one level. Once
 every open node's rows fit in a task, they are shuffled there and the subtrees are finished side by
 side, as in PLANET (Panda et al., VLDB 2009). Both ways give the same trees.
-
-A block holds ``bins`` (feature, row), ``margins`` (class, row), and per row its ``label`` code,
-``group`` code, ``draw`` hash and ``is_train``.
 """
 
 import math
@@ -17,20 +14,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from classmill.functions import splits
-from classmill.functions.arrays import is_drawn, judge, softmax
-from classmill.functions.forests import Router, sided_matrix
-from classmill.operators.blocks import Block, Blocks, ClusterBlocks, TaskBlocks, totals
+from classmill.functions import gradients, splits
+from classmill.functions.arrays import Block
+from classmill.functions.forests import Router
+from classmill.operators.blocks import Blocks, ClusterBlocks, TaskBlocks, totals
 from classmill.operators.settings import BoostingSettings
 
-HOLDOUT, TRAIN = 0, 1
-
-# What is summed over the rows of each group and side after a round.
-FIT = np.dtype([("n", float), ("loss", float), ("right", float)])
-
 # A shuffle of the rows costs about as much as three passes over them.
 MIN_LEVELS_FOR_SHUFFLE = 4
-CELLS_PER_SEARCH = 1 << 14
+
+# With more tasks, a block would fall into parcels too small to be worth sending.
+MAX_SUBTREE_TASKS = 128
+
+# Histograms are searched in pieces that stay in the processor's cache.
+SEARCH_BYTES = 1 << 18
 
 
 class GrownRound(NamedTuple):
@@ -72,7 +69,9 @@ class _Trees:
         return self.drawn[self.nodes["tree"] % len(self.drawn), self.nodes["feature"]]
 
     def router(self, features: np.ndarray) -> Router:
-        return Router.of(features, self.nodes["missing_left"], self.nodes["cut"], self.nodes["left"])
+        return Router.of(
+            features, self.nodes["missing_left"], self.nodes["cut"], self.nodes["left"]
+        )
 
     def slots(self, positions: np.ndarray) -> np.ndarray:
         """Per node, its index in ``positions`` or -1."""
@@ -81,7 +80,7 @@ class _Trees:
         return slots
 
 
-# Gives, of a block, the rows that trees see: their ``node``, ``bins`` and ``derivatives``.
+# Gives the tree rows of a block.
 _Reader = Callable[[Block], Iterable[Block]]
 
 
@@ -105,7 +104,7 @@ class Grower:
     n_groups: int = 1
 
     def rounds(self, blocks: Blocks, first_round: int = 1) -> Iterator[GrownRound]:
-        """Grow round after round, updating the blocks' margins. The caller may stop at any time."""
+        """Grow round after round, updating the blocks. The caller may stop at any time."""
         last_round = first_round + self.settings.rounds - 1
         upcoming, _ = self._step(blocks, self._seedlings(first_round))
         for round_no in range(first_round, last_round + 1):
@@ -114,22 +113,22 @@ class Grower:
                 trees, _ = self._step(blocks, trees)
             leaf_values = splits.leaf_values(trees.nodes, self.settings.eta, self.settings.l2)
             router = trees.router(trees.table_features())
-            blocks.update(partial(_with_new_margins, router, trees.depth, leaf_values))
+            blocks.update(partial(gradients.with_leaves_added, router, trees.depth, leaf_values))
             if round_no < last_round:
                 # The first step of the next round also measures this one.
                 upcoming, fit = self._step(blocks, self._seedlings(round_no + 1))
             else:
-                fit = blocks.total(_add_fit, self._fit_length)
+                fit = blocks.total(gradients.add_fit, self._fit_length)
             yield GrownRound(
                 round_no,
                 self._node_table(round_no, trees, leaf_values),
                 trees.nodes["tree"] // self.n_classes,
-                fit.view(FIT).reshape(self.n_groups, 2),
+                fit.view(gradients.FIT).reshape(self.n_groups, 2),
             )
 
     @property
     def _fit_length(self) -> int:
-        return self.n_groups * 2 * len(FIT)
+        return self.n_groups * 2 * len(gradients.FIT)
 
     def _seedlings(self, round_no: int) -> _Trees:
         random = np.random.default_rng([self.settings.seed, round_no])
@@ -141,68 +140,83 @@ class Grower:
         return _Trees(splits.roots(n_trees), np.arange(n_trees), max_rows, 0, salts, drawn)
 
     def _step(self, blocks: Blocks, trees: _Trees) -> tuple[_Trees, np.ndarray]:
-        """Grow by one level or to the end. At the roots, also sum the fit of the margins."""
+        """Grow by one level or to the end. At the roots, also sum how well the rows fit."""
         router = trees.router(trees.table_features())
-        read = partial(_drawn_rows, router, trees.depth, trees.salts, trees.drawn, self.settings.subsample)
-        node_bytes = trees.max_rows * (2 * trees.drawn.shape[1] + 20)
-        levels_left = self.settings.max_depth - trees.depth
-        if node_bytes.max() < self.subtree_bytes and levels_left >= MIN_LEVELS_FOR_SHUFFLE:
+        sample = (trees.salts, trees.drawn, self.settings.subsample)
+        read = partial(gradients.tree_rows, router, trees.depth, *sample)
+        fit_length = self._fit_length if trees.depth == 0 else 0
+        node_bytes = trees.max_rows * gradients.tree_row_bytes(trees.drawn.shape[1])
+        if (
+            self.settings.max_depth - trees.depth >= MIN_LEVELS_FOR_SHUFFLE
+            and node_bytes.max() < self.subtree_bytes
+            and node_bytes.sum() < self.subtree_bytes * MAX_SUBTREE_TASKS
+        ):
             n_tasks = max(math.ceil(node_bytes.sum() / self.subtree_bytes), blocks.n_partitions)
-            return self._finish_in_tasks(blocks, trees, read, min(n_tasks, len(node_bytes)))
-        return self._add_level(blocks, trees, read, self._fit_length if trees.depth == 0 else 0)
+            shares = _even_shares(trees, min(n_tasks, MAX_SUBTREE_TASKS))
+            return self._finish_in_tasks(blocks, trees, read, fit_length, shares)
+        return self._add_level(blocks, trees, read, fit_length)
 
     def _add_level(
         self, blocks: Blocks, trees: _Trees, read: _Reader, fit_length: int = 0
     ) -> tuple[_Trees, np.ndarray]:
         """Split the frontier, in as many passes as the size of its histograms needs."""
-        settings = self.settings
+        settings, best, sizes = self.settings, [], []
         shape = (trees.drawn.shape[1], self.cuts.shape[1] + 2)
-        cells, best, sizes = math.prod(shape), [], []
-        for positions in _pieces(trees.frontier, self.histogram_bytes // (16 * cells)):
-            add = partial(_add_histograms, read, trees.slots(positions), shape)
-            sums, fit = totals(blocks, [add, _add_fit], [len(positions) * (2 * cells + 1), fit_length])
-            histograms, n_rows = _histograms_and_sizes(sums, shape)
+        node_bytes = np.dtype((complex, shape)).itemsize
+        for positions in _pieces(trees.frontier, self.histogram_bytes // node_bytes):
+            level = _Level(read, trees.slots(positions), (len(positions), *shape))
+            adders = [level.add_block, gradients.add_fit]
+            sums, fit = totals(blocks, adders, [level.length, fit_length])
+            histograms, n_rows = level.unpack(sums)
             sizes.append(n_rows)
-            for piece in _pieces(histograms, CELLS_PER_SEARCH // cells):
+            for piece in _pieces(histograms, SEARCH_BYTES // node_bytes):
                 best.append(splits.best_splits(piece, settings.l2, settings.min_child_cover))
-
-        nodes = splits.apply_splits(trees.nodes, trees.frontier, np.concatenate(best), settings.gamma)
-        children = np.arange(len(trees.nodes), len(nodes))
-        parent_rows = np.concatenate(sizes)[nodes["feature"][trees.frontier] != splits.LEAF].repeat(2)
-        is_open = nodes["sums"][children].imag >= 2 * settings.min_child_cover
-        is_open &= trees.depth + 1 < settings.max_depth
-        grown = replace(
-            trees, nodes=nodes, frontier=children[is_open], max_rows=parent_rows[is_open], depth=trees.depth + 1
-        )
-        return grown, fit
+        return self._split(trees, np.concatenate(best), np.concatenate(sizes)), fit
+
+    def _split(self, trees: _Trees, best: np.ndarray, n_rows: np.ndarray) -> _Trees:
+        """Make the worthwhile splits; children that could be split again are the new frontier."""
+        nodes = splits.apply_splits(trees.nodes, trees.frontier, best, self.settings.gamma)
+        children, depth = np.arange(len(trees.nodes), len(nodes)), trees.depth + 1
+        is_parent = nodes["feature"][trees.frontier] != splits.LEAF
+        is_open = nodes["sums"][children].imag >= 2 * self.settings.min_child_cover
+        is_open &= depth < self.settings.max_depth
+        frontier, max_rows = children[is_open], n_rows[is_parent].repeat(2)[is_open]
+        return replace(trees, nodes=nodes, frontier=frontier, max_rows=max_rows, depth=depth)
 
     def _finish_in_tasks(
-        self, blocks: ClusterBlocks, trees: _Trees, read: _Reader, n_tasks: int
+        self,
+        blocks: ClusterBlocks,
+        trees: _Trees,
+        read: _Reader,
+        fit_length: int,
+        shares: list[np.ndarray],
     ) -> tuple[_Trees, np.ndarray]:
-        """Deal the frontier out to tasks by size, and send each the rows of its nodes."""
-        by_size = trees.frontier[np.argsort(-trees.max_rows, kind="stable")]
-        slots = trees.slots(by_size)
-        fit_length = self._fit_length if trees.depth == 0 else 0
+        """Send each task the rows of its share of the frontier; one more task sums the fit."""
+        fit_task = len(shares)
+        task_of, slot_of = np.full(len(trees.nodes), -1), np.zeros(len(trees.nodes), np.int32)
+        for task, share in enumerate(shares):
+            task_of[share], slot_of[share] = task, np.arange(len(share))
 
         def scatter(block: Block) -> Iterator[tuple[int, Block | np.ndarray]]:
             for rows in read(block):
-                rows = _at_slots(rows, slots)
-                own_slot, task = np.divmod(rows["node"].astype(np.int32), n_tasks)
-                for number in np.flatnonzero(np.bincount(task)):
-                    yield number, _take(rows | {"node": own_slot}, task == number)
+                tasks, renumbered = task_of[rows["node"]], rows | {"node": slot_of[rows["node"]]}
+                for task in np.flatnonzero(np.bincount(tasks + 1)[1:]):
+                    yield task, gradients.keep_rows(renumbered, tasks == task)
             if fit_length:
-                yield n_tasks, TaskBlocks([block]).total(_add_fit, fit_length)
+                yield fit_task, TaskBlocks([block]).total(gradients.add_fit, fit_length)
 
         def gather(task: int, parcels: list) -> np.ndarray:
-            if task == n_tasks:
+            if task == fit_task:
                 return sum(parcels)
-            nodes = splits.detach(trees.nodes[by_size[task::n_tasks]])
-            return self._finish(replace(trees, nodes=nodes, frontier=np.arange(len(nodes))), parcels)
+            roots = splits.detach(trees.nodes[shares[task]])
+            return self._finish(
+                replace(trees, nodes=roots, frontier=np.arange(len(roots))), parcels
+            )
 
-        results = blocks.exchange(scatter, gather, n_tasks + 1)
-        fit, nodes = results.pop(n_tasks, np.zeros(fit_length)), trees.nodes
+        results = blocks.exchange(scatter, gather, len(shares) + 1)
+        fit, nodes = results.pop(fit_task, np.zeros(fit_length)), trees.nodes
         for task, subtrees in sorted(results.items()):
-            nodes = splits.graft(nodes, by_size[task::n_tasks], subtrees)
+            nodes = splits.graft(nodes, shares[task], subtrees)
         depth = int(nodes["node_no"].max()).bit_length() - 1
         return replace(trees, nodes=nodes, frontier=np.arange(0), depth=depth), fit
 
@@ -214,7 +228,7 @@ class Grower:
             if not len(trees.frontier):
                 return trees.nodes
             router = trees.router(trees.nodes["feature"])
-            rows.update(partial(_step_down, router, trees.slots(trees.frontier) >= 0))
+            rows.update(partial(gradients.step_down, router, trees.slots(trees.frontier) >= 0))
 
     def _node_table(self, round_no: int, trees: _Trees, leaf_values: np.ndarray) -> pa.Table:
         nodes, features = trees.nodes, trees.table_features()
@@ -235,76 +249,36 @@ class Grower:
         )
 
 
-def _drawn_rows(
-    router: Router, depth: int, salts: np.ndarray, drawn: np.ndarray, subsample: float, block: Block
-) -> Iterator[Block]:
-    """Per class, the rows that its tree sees, with the softmax loss's gradient and hessian."""
-    probabilities, sided = softmax(block["margins"]), _sided_bins(block)
-    first_root = block["group"] * len(salts)
-    for code, (salt, features) in enumerate(zip(salts, drawn)):
-        rows = np.flatnonzero(block["is_train"] & is_drawn(block["draw"], salt, subsample))
-        p = probabilities[code].take(rows)
-        derivatives = np.empty(len(rows), complex)
-        derivatives.real = p - (block["label"].take(rows) == code)
-        derivatives.imag = 2 * p * (1 - p)
-        yield {
-            "node": router.descend(sided, rows, first_root.take(rows) + code, depth),
-            "bins": block["bins"][features].take(rows, axis=1),
-            "derivatives": derivatives,
-        }
-
+def _even_shares(trees: _Trees, n_shares: int) -> list[np.ndarray]:
+    """Cut the frontier into at most so many runs of similar size, keeping each tree's together."""
+    order = np.argsort(trees.nodes["tree"][trees.frontier], kind="stable")
+    sizes = trees.max_rows[order] + 1
+    share = (sizes.cumsum() - sizes / 2) * n_shares // sizes.sum()
+    return np.split(trees.frontier[order], np.flatnonzero(np.diff(share)) + 1)
 
-def _add_histograms(
-    read: _Reader, slots: np.ndarray, shape: tuple[int, int], sums: np.ndarray, block: Block
-) -> None:
-    histograms, n_rows = _histograms_and_sizes(sums, shape)
-    for rows in read(block):
-        rows = _at_slots(rows, slots)
-        splits.add_histograms(histograms, **rows)
-        n_rows += np.bincount(rows["node"], minlength=len(n_rows))
 
+class _Level(NamedTuple):
+    """The sums of one pass: a (feature, bin) histogram per node, then each node's row count."""
 
-def _histograms_and_sizes(sums: np.ndarray, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    n_nodes = len(sums) // (2 * math.prod(shape) + 1)
-    return sums[:-n_nodes].view(complex).reshape(n_nodes, *shape), sums[-n_nodes:]
+    read: _Reader
+    slots: np.ndarray
+    shape: tuple[int, int, int]
 
-
-def _add_fit(sums: np.ndarray, block: Block) -> None:
-    fit, cell = sums.view(FIT), 2 * block["group"] + block["is_train"]
-    losses, is_right = judge(softmax(block["margins"]), block["label"])
-    for field, amounts in (("n", None), ("loss", losses), ("right", is_right)):
-        fit[field] += np.bincount(cell, amounts, len(fit))
-
-
-def _with_new_margins(router: Router, depth: int, leaf_values: np.ndarray, block: Block) -> Block:
-    """Add a finished round's leaves to the margins of all rows, drawn or not."""
-    margins, sided = block["margins"].copy(), _sided_bins(block)
-    n_classes, n_rows = margins.shape
-    rows, first_root = np.arange(n_rows), block["group"] * n_classes
-    for code in range(n_classes):
-        margins[code] += leaf_values.take(router.descend(sided, rows, first_root + code, depth))
-    return block | {"margins": margins}
-
-
-def _step_down(router: Router, is_open: np.ndarray, rows: Block) -> Block:
-    node = router.descend(_sided_bins(rows), np.arange(len(rows["node"])), rows["node"], 1)
-    return _take(rows | {"node": node}, is_open.take(node))
-
-
-def _at_slots(rows: Block, slots: np.ndarray) -> Block:
-    slot = slots.take(rows["node"])
-    return _take(rows | {"node": slot}, slot >= 0)
-
-
-def _take(rows: Block, is_kept: np.ndarray) -> Block:
-    if is_kept.all():
-        return rows
-    kept = np.flatnonzero(is_kept)
-    return {name: values.take(kept, axis=-1) for name, values in rows.items()}
-
-
-def _sided_bins(block: Block) -> np.ndarray:
-    return sided_matrix(block["bins"], block["bins"] == 0, splits.TOP_BIN, 0)
+    @property
+    def length(self) -> int:
+        return 2 * math.prod(self.shape) + self.shape[0]
+
+    def unpack(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        histograms, n_rows = np.split(sums, [-self.shape[0]])
+        return histograms.view(complex).reshape(self.shape), n_rows
+
+    def add_block(self, sums: np.ndarray, block: Block) -> None:
+        histograms, n_rows = self.unpack(sums)
+        for rows in self.read(block):
+            slot = self.slots.take(rows["node"])
+            wanted = gradients.keep_rows(rows | {"node": slot}, slot >= 0)
+            splits.add_histograms(histograms, **wanted)
+            n_rows += np.bincount(wanted["node"], minlength=len(n_rows))
 
 
 def _pieces(array: np.ndarray, length: int) -> list[np.ndarray]:

@@ -26,7 +26,9 @@ def feature_importance(nodes: DataFrame) -> DataFrame:
         for name in ("gain", "cover", "frequency")
     ]
     by_gain = run.orderBy(F.round("gain_share", RANKING_DECIMALS).desc(), "feature")
-    return totals.select("run_id", "feature", *shares).withColumn("place", F.row_number().over(by_gain))
+    return totals.select("run_id", "feature", *shares).withColumn(
+        "place", F.row_number().over(by_gain)
+    )
 
 
 def importance_shift(versions: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def importance_shift(versions: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
     def share_in(entries: str) -> str:
-        return f"IF(array_contains({entries}.feature, feature), map_from_entries({entries})[feature], 0)"
+        is_used = f"array_contains({entries}.feature, feature)"
+        return f"IF({is_used}, map_from_entries({entries})[feature], 0)"
 
     features = F.expr("explode(array_union(shares.feature, previous.shares.feature))")
     return paired.withColumn("feature", features).selectExpr(

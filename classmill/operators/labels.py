@@ -68,7 +68,9 @@ def training_classes(df: DataFrame, label: str, at_least: int = 2) -> dict[str,
     counts = _label_counts(df, label).selectExpr("string(label) AS label", "n")
     sizes = dict(counts.orderBy("label").take(MAX_CLASSES + 1))
     if len(sizes) < at_least:
-        raise TooFewClasses(f"Training needs at least {at_least} classes, and {label} has {len(sizes)}")
+        raise TooFewClasses(
+            f"Training needs at least {at_least} classes, and {label} has {len(sizes)}"
+        )
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values and cannot be a class label")
     return sizes

@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.columns import is_complete, numeric_sql
+from classmill.functions.columns import column, is_complete, numeric_sql
 from classmill.functions.probabilities import class_array, logit_margins
+from classmill.operators.lookups import LookupTable
 from classmill.operators.predictions import predict_from_margins
 from classmill.operators.tree_scoring import TreeScorer
 from classmill.sources.schemas import INTERCEPT
@@ -18,6 +19,9 @@ from classmill.sources.schemas import INTERCEPT
 # The run id under which a single model's trees and rows are matched.
 SOLE_RUN = ""
 
+# The SQL aggregate that tells how many margins a table of models can give a row.
+MOST_CLASSES = "coalesce(max(size(classes)), 1)"
+
 
 @dataclass(frozen=True)
 class Model(ABC):
@@ -48,6 +52,10 @@ class BoostedModel(Model):
         """The model as it was after a round."""
         return replace(self, nodes=self.nodes.where(F.col("round_no") <= round_no))
 
+    def with_rounds(self, nodes: DataFrame) -> "BoostedModel":
+        """The model with the trees of further rounds."""
+        return replace(self, nodes=self.nodes.unionByName(nodes))
+
     def last_round(self) -> int:
         """The number of the model's last round."""
         return self.nodes.agg(F.max("round_no")).first()[0]
@@ -113,6 +121,23 @@ class LogitModel(Model):
         return df.withColumn("margins", F.when(is_complete(self.features), margins))
 
 
+def predict_per_group(
+    df: DataFrame, models: DataFrame, group: str, features: Sequence[str]
+) -> DataFrame:
+    """Score each row with its own group's model, from the stored result of a per-group fit."""
+    is_boosted = "nodes" in models.columns
+    estimates = "CAST(NULL AS array<double>)" if is_boosted else "coefficients.estimate"
+    described = models.select(column(group), "classes", F.expr(f"{estimates} AS _estimates"))
+    table = LookupTable(described, [group], MOST_CLASSES)
+    margins = logit_margins("_estimates", "classes", features, table.measure)
+    rows = table.attach(df).withColumn("margins", margins).drop("_estimates")
+    if is_boosted:
+        run_id = column(group).cast("string")
+        trees = TreeScorer(models.select(run_id.alias("run_id"), F.inline("nodes")), features)
+        rows = trees.add_leaves(rows, run_id)
+    return predict_from_margins(rows, F.col("classes"), table.measure)
+
+
 def predict_with_one_of(df: DataFrame, models: Sequence[LogitModel], choice: Column) -> DataFrame:
     """Score each row with the logit at position ``choice``, adding that model's ``classes`` too.
 

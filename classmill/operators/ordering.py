@@ -63,7 +63,9 @@ def with_preceding(
     )
 
 
-def with_rank(df: DataFrame, by: Sequence[str], order: Order, name: str, first: int = 1) -> DataFrame:
+def with_rank(
+    df: DataFrame, by: Sequence[str], order: Order, name: str, first: int = 1
+) -> DataFrame:
     """Number each group's rows without gaps in an order that is unique within the group."""
     counted = with_preceding(df, by, order, sums={name: F.lit(1)})
     return counted.withColumn(name, F.col(name) + first)

@@ -35,7 +35,9 @@ def predict_from_margins(df: DataFrame, classes: Column, max_classes: int) -> Da
         .withColumn("_odds", F.expr(odds))
         .withColumn("confidence", F.expr(f"try_divide(1, {total})"))
         .withColumn("probabilities", F.expr(f"slice({shares}, 1, array_size(margins))"))
-        .withColumn("prediction", decode_label(F.expr("int(array_position(_odds, 1D))"), classes, base=1))
+        .withColumn(
+            "prediction", decode_label(F.expr("int(array_position(_odds, 1D))"), classes, base=1)
+        )
         .drop("_top", "_odds")
     )
 
@@ -62,9 +64,10 @@ def class_columns(classes: Sequence[str], key: Sequence[str] = ()) -> list[str]:
     or column, gets a suffix that depends on nothing but its exact name.
     """
     uses = Counter(name.casefold() for name in (*classes, *key, *FRAME_COLUMNS, ""))
+    digests = (hashlib.sha256(name.encode()).hexdigest()[:8] for name in classes)
     return [
-        name if uses[name.casefold()] == 1 else f"{name}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
-        for name in classes
+        name if uses[name.casefold()] == 1 else f"{name}_{digest}"
+        for name, digest in zip(classes, digests)
     ]
 
 
@@ -79,7 +82,9 @@ def prediction_frame(
     return scored.select(*map(column, key), *named, "prediction", label.alias("label"))
 
 
-def with_probability_list(frame: DataFrame, classes: Sequence[str], key: Sequence[str]) -> DataFrame:
+def with_probability_list(
+    frame: DataFrame, classes: Sequence[str], key: Sequence[str]
+) -> DataFrame:
     """Gather the class columns of a :func:`prediction_frame` into ``probabilities`` again."""
     names = class_columns(classes, key)
     others = [column(name) for name in frame.columns if name not in names]

@@ -42,17 +42,21 @@ def next_versions(store: TrackingStore) -> DataFrame:
     winners = (
         best_runs(with_accuracy(runs, store.read("run_metrics")))
         .join(store.read("experiments"), "experiment_id")
-        .select(in_experiment_schema("model_name").alias("registered_name"), "experiment_id", "run_id")
+        .select(
+            in_experiment_schema("model_name").alias("registered_name"), "experiment_id", "run_id"
+        )
     )
     queued = with_rank(winners, ["registered_name"], ["experiment_id"], "place")
-    highest = latest_versions(store.read("model_versions")).select("registered_name", "model_version")
+    highest = latest_versions(store.read("model_versions")).select(
+        "registered_name", "model_version"
+    )
     return lookup(queued, highest, ["registered_name"]).selectExpr(
         "registered_name", "coalesce(model_version, 0) + place AS model_version", "run_id"
     )
 
 
 def audit_registry(store: TrackingStore) -> DataFrame:
-    """Flag versions that cannot be loaded, or whose run was already beaten when it was registered."""
+    """Flag versions that cannot be loaded, or whose run was beaten before it was registered."""
     measured = with_accuracy(store.read("training_runs"), store.read("run_metrics"))
     stored = stored_runs(store).selectExpr("run_id", "true AS is_stored")
     runs = LookupTable(

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classmill.functions.columns import numeric
 from classmill.operators.ordering import top_per_group, with_rank
 
 # The names under which metrics are logged.
@@ -26,9 +27,9 @@ def current_metrics(metrics: DataFrame, names: Mapping[str, str]) -> DataFrame:
     The entry logged last counts. If its value is null or NaN the column is null, so a withdrawn
     measurement is never replaced by an earlier one.
     """
-    entry = F.struct("logged_at", "entry_id", "metric_value")
+    entry = F.struct("logged_at", "entry_id", numeric("metric_value").alias("value"))
     latest = [
-        F.nanvl(F.max(F.when(F.col("metric") == metric, entry))["metric_value"], F.lit(None)).alias(name)
+        F.max(F.when(F.col("metric") == metric, entry))["value"].alias(name)
         for name, metric in names.items()
     ]
     return metrics.where(F.col("metric").isin(*names.values())).groupBy("run_id").agg(*latest)
@@ -46,11 +47,12 @@ def param(name: str) -> Column:
 
 
 def search_runs(runs: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Every run with its parameters, current metrics and ``place`` by accuracy in its experiment."""
+    """Every run with its parameters, metrics and ``place`` by accuracy in its experiment."""
     current = current_metrics(metrics, {"accuracy": ACCURACY, "aic": AIC, "res_ss": RES_SS})
     params = [param(name).alias(name) for name in (*TUNED_PARAMS, WEIGHTING_PARAM)]
-    listed = runs.select("run_id", "experiment_id", "status", *params).join(current, "run_id", "left")
-    return with_rank(listed, ["experiment_id"], [F.desc_nulls_last("accuracy"), "run_id"], "place")
+    listed = runs.select("run_id", "experiment_id", "status", *params)
+    order = [F.desc_nulls_last("accuracy"), "run_id"]
+    return with_rank(listed.join(current, "run_id", "left"), ["experiment_id"], order, "place")
 
 
 def best_runs(measured: DataFrame, metric: str = "accuracy", ascending: bool = False) -> DataFrame:
@@ -90,9 +92,13 @@ def hyperparameter_summary(runs: DataFrame, metrics: DataFrame) -> DataFrame:
         F.when(param(name).rlike(UNSIGNED_NUMBER), param(name)).cast("double").alias(name)
         for name in TUNED_PARAMS
     ]
-    measured = with_accuracy(runs.select("run_id", "experiment_id", "model_type", *settings), metrics)
+    measured = with_accuracy(
+        runs.select("run_id", "experiment_id", "model_type", *settings), metrics
+    )
     winners = best_runs(measured).select(measured.columns)
-    entries = measured.withColumn("is_win", F.lit(False)).union(winners.withColumn("is_win", F.lit(True)))
+    entries = measured.withColumn("is_win", F.lit(False)).union(
+        winners.withColumn("is_win", F.lit(True))
+    )
     return (
         entries.where("model_type = 'boosted'")
         .groupBy(*TUNED_PARAMS)

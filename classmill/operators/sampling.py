@@ -136,7 +136,7 @@ def _narrow(counts: dict[int, int], place: _Place) -> _Place:
 
 
 def _rows_at(draws: DataFrame, shift: int, places: set[_Place]) -> dict[_Place, Row]:
-    """Sort only the prefixes that hold the places. ``is_tied`` if the next row has the same hash."""
+    """Sort only the prefixes that hold the places; ``is_tied`` if the next hash is the same."""
     by_address = {f"{place.prefix}:{place.rank}": place for place in places}
     in_order = Window.partitionBy("prefix").orderBy("draw", "identity")
     found = (

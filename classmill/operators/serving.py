@@ -61,14 +61,18 @@ def predict_as_of(store: TrackingStore, requests: DataFrame, features: Sequence[
         value="version",
     )
     routed = in_force.select("*", "version.*").drop("version")
-    return RunScorer(store, versions, features).predict(routed).withColumn("outcome", F.expr(_OUTCOME))
+    return RunScorer(store, versions, features).predict(routed).withColumn(
+        "outcome", F.expr(_OUTCOME)
+    )
 
 
 def compare_newest_versions(
     store: TrackingStore, requests: DataFrame, features: Sequence[str]
 ) -> DataFrame:
     """Per name, how its two newest loadable versions do on the labelled requests both can score."""
-    loadable = lookup(store.read("model_versions"), stored_runs(store).select("run_id"), ["run_id"], "left_semi")
+    loadable = lookup(
+        store.read("model_versions"), stored_runs(store).select("run_id"), ["run_id"], "left_semi"
+    )
     pairs = LookupTable(
         top_per_group(loadable, ["registered_name"], [F.desc("model_version")], 2)
         .groupBy("registered_name")
@@ -81,7 +85,9 @@ def compare_newest_versions(
         .where("new_version > old_version"),
         ["registered_name"],
     )
-    scorer = RunScorer(store, pairs.frame.selectExpr("explode(array(new_run, old_run)) AS run_id"), features)
+    scorer = RunScorer(
+        store, pairs.frame.selectExpr("explode(array(new_run, old_run)) AS run_id"), features
+    )
     rows = pairs.attach(requests.where("confirmed_species IS NOT NULL"), "inner")
     for age in ("new", "old"):
         scored = scorer.predict(rows.withColumn("run_id", F.col(f"{age}_run")))
@@ -96,7 +102,9 @@ def compare_newest_versions(
     counts = (
         rows.where("new_prediction IS NOT NULL AND old_prediction IS NOT NULL")
         .groupBy("registered_name")
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()))
+        .agg(
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+        )
     )
     return (
         pairs.frame.select("registered_name", "new_version", "old_version")
@@ -105,8 +113,10 @@ def compare_newest_versions(
     )
 
 
-def validate_requests(store: TrackingStore, requests: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add a ``verdict`` against the signature of the latest version, and the first ``bad_input``."""
+def validate_requests(
+    store: TrackingStore, requests: DataFrame, features: Sequence[str]
+) -> DataFrame:
+    """Add a ``verdict`` against the latest version's signature, and the first ``bad_input``."""
     signatures = latest_runs(store).select(
         "registered_name", "model_version", signature_inputs("signature").alias("inputs")
     )
@@ -127,9 +137,13 @@ def validate_requests(store: TrackingStore, requests: DataFrame, features: Seque
 def unseen_labels(store: TrackingStore, requests: DataFrame) -> DataFrame:
     """Confirmed labels that a name's latest version has no class for, and their share."""
     classes = latest_runs(store).where("classes IS NOT NULL").select("registered_name", "classes")
-    labelled = lookup(requests.where("confirmed_species IS NOT NULL"), classes, ["registered_name"], "inner")
+    labelled = lookup(
+        requests.where("confirmed_species IS NOT NULL"), classes, ["registered_name"], "inner"
+    )
     # Known labels fall together in one row per name, which only adds to the name's total.
-    label = F.expr("IF(array_contains(classes, confirmed_species), NULL, confirmed_species) AS label")
+    label = F.expr(
+        "IF(array_contains(classes, confirmed_species), NULL, confirmed_species) AS label"
+    )
     counts = labelled.groupBy("registered_name", label).agg(
         F.expr("count(1) AS n"), F.expr("date(min(requested_at)) AS first_requested_on")
     )

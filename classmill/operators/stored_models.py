@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.probabilities import logit_margins
 from classmill.operators.lookups import LookupTable
-from classmill.operators.models import BoostedModel, Coefficient, LogitModel, Model
+from classmill.operators.models import MOST_CLASSES, BoostedModel, Coefficient, LogitModel, Model
 from classmill.operators.partitioning import union_all
 from classmill.operators.predictions import predict_from_margins
 from classmill.operators.tree_scoring import TreeScorer
@@ -37,7 +37,9 @@ def stored_runs(store: TrackingStore, model_type: str | None = None) -> DataFram
     return runs.join(union_all(with_rows).distinct(), ["run_id", "model_type"], "left_semi")
 
 
-def latest_stored_run(store: TrackingStore, registered_name: str, model_type: str) -> StoredRun | None:
+def latest_stored_run(
+    store: TrackingStore, registered_name: str, model_type: str
+) -> StoredRun | None:
     """The run behind a name's highest version that has a stored model of this type."""
     versions = store.read("model_versions").where(F.col("registered_name") == registered_name)
     per_run = versions.groupBy("run_id").agg(F.expr("max(model_version) AS model_version"))
@@ -69,11 +71,11 @@ class RunScorer:
             .join(_logit_estimates(store), ["run_id", "model_type"], "left")
             .select("run_id", "classes", _flat_estimates(self._features).alias("_estimates"))
         )
-        self._models = LookupTable(models, ["run_id"], "coalesce(max(size(classes)), 2)")
+        self._models = LookupTable(models, ["run_id"], MOST_CLASSES)
         self._max_classes = self._models.measure
         nodes = store.read("tree_nodes")
-        own_nodes = self._models.attach(nodes, "inner").where("_estimates IS NULL").select(nodes.columns)
-        self._trees = TreeScorer(own_nodes, features)
+        of_boosted_runs = self._models.attach(nodes, "inner").where("_estimates IS NULL")
+        self._trees = TreeScorer(of_boosted_runs.select(nodes.columns), features)
 
     @property
     def run_ids(self) -> DataFrame:

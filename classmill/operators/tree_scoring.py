@@ -114,7 +114,8 @@ class TreeScorer:
 
         # No run has more slices than there are buckets, so no bucket gets the same trees twice.
         n_buckets = max(
-            math.ceil((n_rows + n_nodes) / task_rows), rows.sparkSession.sparkContext.defaultParallelism
+            math.ceil((n_rows + n_nodes) / task_rows),
+            rows.sparkSession.sparkContext.defaultParallelism,
         )
         number = F.hash("_run") + F.col("_slice")
         meeting = bucketed(sliced, number, n_buckets).cogroup(bucketed(copies, number, n_buckets))

@@ -1,6 +1,7 @@
 """Filling baseline tables from the raw holdout scores that runs have left."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,24 +36,28 @@ def append_version_baselines(
     if first is None:
         return []
 
-    def frame(chosen: DataFrame) -> DataFrame:
-        by_class = [
-            F.nanvl(F.get("probabilities", code_of(F.lit(name), F.col("classes"))), F.lit(None)).alias(column)
-            for name, column in zip(first.classes, class_columns(first.classes, ["score_id"]))
-        ]
-        named = _named_scores(scores, chosen)
-        return named.select("score_id", *by_class, "prediction", "label", "model_version")
+    def append(chosen: DataFrame) -> None:
+        append_table(
+            _with_class_columns(_named_scores(scores, chosen), first.classes), baseline_table
+        )
 
-    append_table(frame(versions.where(F.col("model_version") == first.model_version)), baseline_table)
+    append(versions.where(F.col("model_version") == first.model_version))
     later = versions.where(F.col("model_version") > first.model_version)
     has_same_classes = F.sort_array("classes") == class_array(sorted(first.classes))
-    append_table(frame(later.where(has_same_classes)), baseline_table)
+    append(later.where(has_same_classes))
     if n_refused := later.where(~has_same_classes).count():
-        log.warning("Refused %d versions of %s whose classes are not %s", n_refused, registered_name, first.classes)
+        log.warning(
+            "Refused %d versions of %s whose classes are not %s",
+            n_refused,
+            registered_name,
+            first.classes,
+        )
     return first.classes
 
 
-def append_monitored_baselines(store: TrackingStore, scores: DataFrame, baseline_store: str) -> None:
+def append_monitored_baselines(
+    store: TrackingStore, scores: DataFrame, baseline_store: str
+) -> None:
     """Append the baseline of every monitored experiment's latest version to one shared table.
 
     Rows carry their ``target_table`` and are sorted by it, so a monitor reads only its own, and
@@ -82,9 +87,23 @@ def append_monitored_baselines(store: TrackingStore, scores: DataFrame, baseline
     append_table(rows.sortWithinPartitions("target_table"), baseline_store)
 
 
+def _with_class_columns(named: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """A column per class, filled from wherever that class stands in the row's own ``classes``."""
+    entries = (F.get("probabilities", code_of(F.lit(name), F.col("classes"))) for name in classes)
+    by_class = [
+        F.nanvl(entry, F.lit(None)).alias(name)
+        for entry, name in zip(entries, class_columns(classes, ["score_id"]))
+    ]
+    return named.select("score_id", *by_class, "prediction", "label", "model_version")
+
+
 def _named_scores(scores: DataFrame, versions: DataFrame) -> DataFrame:
     """Each version's scores, once each, with the names that its ``classes`` give them."""
     versions = LookupTable(versions, ["run_id"])
-    rows = versions.attach(versions.attach(scores, "left_semi").dropDuplicates(["score_id"]), "inner")
+    rows = versions.attach(
+        versions.attach(scores, "left_semi").dropDuplicates(["score_id"]), "inner"
+    )
     classes = F.col("classes")
-    return argmax_class(rows, classes).withColumn("label", decode_label(F.col("label_code"), classes))
+    return argmax_class(rows, classes).withColumn(
+        "label", decode_label(F.col("label_code"), classes)
+    )

@@ -66,7 +66,9 @@ def open_experiment(store: TrackingStore, experiment: Experiment) -> int:
     if row:
         return row.experiment_id
     digest = hashlib.sha256(experiment.experiment_name.encode()).hexdigest()[:15]
-    added = literal_frame(store.spark, [(int(digest, 16), *astuple(experiment))], SCHEMAS["experiments"])
+    added = literal_frame(
+        store.spark, [(int(digest, 16), *astuple(experiment))], SCHEMAS["experiments"]
+    )
     store.append("experiments", added, digest)
     return int(digest, 16)
 

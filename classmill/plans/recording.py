@@ -41,7 +41,7 @@ class Run:
 
     @classmethod
     def of_boosted(cls, fit: BoostedFit, metrics: Mapping[str, float] | None = None) -> "Run":
-        """Only the trees up to the best round are kept, so whoever reloads them scores with those."""
+        """A boosted run. Only the trees up to the best round are kept, so only they ever score."""
         own = {
             ACCURACY: fit.best.holdout_accuracy,
             LOG_LOSS: fit.best.holdout_loss,
@@ -52,7 +52,9 @@ class Run:
     @classmethod
     def of_logit(cls, fit: LogitFit, metrics: Mapping[str, float] | None = None) -> "Run":
         """A logit's run, with its weighting and AIC."""
-        return cls(fit.model, {WEIGHTING_PARAM: fit.weighting}, {AIC: fit.aic} | dict(metrics or {}))
+        return cls(
+            fit.model, {WEIGHTING_PARAM: fit.weighting}, {AIC: fit.aic} | dict(metrics or {})
+        )
 
 
 class Execution:
@@ -62,7 +64,9 @@ class Execution:
     finishes its work without adding anything twice.
     """
 
-    def __init__(self, store: TrackingStore, experiment: Experiment, execution_id: str | None = None):
+    def __init__(
+        self, store: TrackingStore, experiment: Experiment, execution_id: str | None = None
+    ):
         self.store = store
         self.experiment = experiment
         self.id = execution_id or new_execution_id()
@@ -89,10 +93,17 @@ class Execution:
             partial(self.store.append, table, rows, self.batch_id)
             for table, rows in _details(spark, by_id).items()
         ]
-        experiment_id, *_ = concurrently(spark, [partial(open_experiment, self.store, self.experiment), *writes])
+        experiment_id, *_ = concurrently(
+            spark, [partial(open_experiment, self.store, self.experiment), *writes]
+        )
         rows = [self._run_row(experiment_id, run_id, run) for run_id, run in by_id.items()]
-        self.store.append("training_runs", literal_frame(spark, rows, SCHEMAS["training_runs"]), self.batch_id)
-        return [StoredRun(run_id, run.model.model_type, run.model.classes) for run_id, run in by_id.items()]
+        self.store.append(
+            "training_runs", literal_frame(spark, rows, SCHEMAS["training_runs"]), self.batch_id
+        )
+        return [
+            StoredRun(run_id, run.model.model_type, run.model.classes)
+            for run_id, run in by_id.items()
+        ]
 
     def _run_row(self, experiment_id: int, run_id: str, run: Run) -> tuple:
         return (
@@ -109,13 +120,15 @@ class Execution:
         )
 
 
-def loss_rows(run_id: str, history: Sequence[RoundScore]) -> list[tuple]:
+def _loss_rows(run_id: str, history: Sequence[RoundScore]) -> list[tuple]:
     """A run's losses as rows of ``eval_log``."""
     now = utc_now()
     return [
         (run_id, score.round_no, dataset, loss, now)
         for score in history
-        for dataset, loss in ((TRAIN_DATASET, score.train_loss), (HOLDOUT_DATASET, score.holdout_loss))
+        for dataset, loss in (
+            (TRAIN_DATASET, score.train_loss), (HOLDOUT_DATASET, score.holdout_loss)
+        )
         if loss is not None
     ]
 
@@ -124,8 +137,10 @@ def _details(spark: SparkSession, runs: Mapping[str, Run]) -> dict[str, DataFram
     """What the runs add to each table but ``training_runs``."""
     now, trees, metrics, losses, coefficients = utc_now(), [], [], [], []
     for run_id, run in runs.items():
-        metrics += [(run_id, name, value, now) for name, value in run.metrics.items() if value is not None]
-        losses += loss_rows(run_id, run.history)
+        metrics += [
+            (run_id, name, value, now) for name, value in run.metrics.items() if value is not None
+        ]
+        losses += _loss_rows(run_id, run.history)
         if isinstance(run.model, LogitModel):
             coefficients += [(run_id, *row) for row in run.model.coefficients()]
         elif isinstance(run.model, BoostedModel):
@@ -136,7 +151,9 @@ def _details(spark: SparkSession, runs: Mapping[str, Run]) -> dict[str, DataFram
         "eval_log": losses,
         "logit_coefficients": coefficients,
     }
-    details = {table: literal_frame(spark, rows, SCHEMAS[table]) for table, rows in listed.items() if rows}
+    details = {
+        table: literal_frame(spark, rows, SCHEMAS[table]) for table, rows in listed.items() if rows
+    }
     if trees:
         details["tree_nodes"] = union_all(trees)
         details["feature_importance"] = feature_importance(details["tree_nodes"])

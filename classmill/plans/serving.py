@@ -17,7 +17,7 @@ from classmill.sources.tracking import TrackingStore
 def score_requests(
     store: TrackingStore, requests: DataFrame, features: Sequence[str], predictions_table: str
 ) -> None:
-    """Create or replace the table of predictions; a request that gets none stays, with the reason."""
+    """Create or replace the predictions table; a request that gets none stays, with the reason."""
     scored = LatestVersionScorer(store, features).predict(unique_requests(requests))
     overwrite_table(scored.select(*PREDICTION_COLUMNS), predictions_table)
 

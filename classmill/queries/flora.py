@@ -1,5 +1,7 @@
 """The plant classification project: its main model, its training tables and a place to try jobs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.operators.features import Roles
@@ -7,7 +9,7 @@ from classmill.operators.models import Model
 from classmill.operators.partitioning import spread
 from classmill.operators.serving import unique_requests
 from classmill.operators.stored_models import StoredRun, latest_stored_run, load_model
-from classmill.plans.experiments import Experiment
+from classmill.plans.experiments import Experiment, find_experiment
 from classmill.plans.recording import Execution
 from classmill.sources.schemas import MEASUREMENTS
 from classmill.sources.scratch import scratch_schema
@@ -57,12 +59,24 @@ def working_copy(spark: SparkSession, folder: str) -> TrackingStore:
     return TrackingStore(spark, scratch_schema(spark), folder)
 
 
+def stored_main_experiment(store: TrackingStore, monitoring_mode: str) -> Experiment | None:
+    """The main experiment of a working copy, with its baseline table moved into that copy."""
+    stored = find_experiment(store, MAIN_EXPERIMENT.experiment_name)
+    if stored is None:
+        return None
+    return replace(
+        stored, baseline_table=f"{store.schema}.baseline", monitoring_mode=monitoring_mode
+    )
+
+
 def trial(spark: SparkSession) -> Execution:
     """An execution of the main experiment in an empty scratch store."""
     return Execution(TrackingStore(spark, scratch_schema(spark)), MAIN_EXPERIMENT)
 
 
-def main_model(spark: SparkSession, folder: str, model_type: str) -> tuple[StoredRun, Model] | tuple[None, None]:
+def main_model(
+    spark: SparkSession, folder: str, model_type: str
+) -> tuple[StoredRun, Model] | tuple[None, None]:
     """The run and the reloaded model of the main model's newest loadable version of a type."""
     store = history(spark, folder)
     run = latest_stored_run(store, MAIN_EXPERIMENT.registered_name, model_type)

@@ -40,14 +40,16 @@ def fit_logit_wide(spark: SparkSession, folder: str) -> DataFrame:
 def fit_logit_per_site(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store a logit for every site, and report how well each fits."""
     table = f"{scratch_schema(spark)}.site_logits"
-    overwrite_table(logit.fit_logit_per_group(specimens(spark, folder), SPECIMEN_ROLES, "site_id"), table)
+    overwrite_table(
+        logit.fit_logit_per_group(specimens(spark, folder), SPECIMEN_ROLES, "site_id"), table
+    )
     return read_table(spark, table).selectExpr(
         "site_id", "n_rows", "size(classes) AS n_classes", "log_likelihood", "aic"
     )
 
 
 def logit_drop_one_aic(spark: SparkSession, folder: str) -> DataFrame:
-    """The AIC of the full logit and of the four that each lack one measurement, on the same rows."""
+    """The AIC of the full logit and of the four that each lack a measurement, on the same rows."""
     variants = {
         dropped: logit.Variant(tuple(name for name in MEASUREMENTS if name != dropped))
         for dropped in ("none", *MEASUREMENTS)
@@ -71,7 +73,9 @@ def logit_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def logit_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable specimen's species as predicted by the logit of the other three folds."""
     judged = cross_validate_logit(trial(spark), specimens(spark, folder), SPECIMEN_ROLES, n_folds=4)
-    return judged.selectExpr("specimen_id", "fold", "species AS label", "prediction", "label_probability")
+    return judged.selectExpr(
+        "specimen_id", "fold", "species AS label", "prediction", "label_probability"
+    )
 
 
 def document_language_logit(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,16 +88,22 @@ def document_language_logit(spark: SparkSession, folder: str) -> DataFrame:
         for letter, name in zip(TELLING_LETTERS, roles.features)
     ]
     documents = read_folder_table(spark, folder, "documents")
-    return _split_fit_predict(checkpoint(documents.selectExpr("doc_id", "lang", *percentages)), roles)
+    return _split_fit_predict(
+        checkpoint(documents.selectExpr("doc_id", "lang", *percentages)), roles
+    )
 
 
 def _stored_coefficients(spark: SparkSession, folder: str, weighting: str) -> DataFrame:
     execution = trial(spark)
-    execution.record([Run.of_logit(logit.fit_logit(specimens(spark, folder), SPECIMEN_ROLES, weighting))])
+    execution.record(
+        [Run.of_logit(logit.fit_logit(specimens(spark, folder), SPECIMEN_ROLES, weighting))]
+    )
     return execution.store.read("logit_coefficients").drop("run_id")
 
 
 def _split_fit_predict(df: DataFrame, roles: Roles) -> DataFrame:
     rows = split(df, roles.key)
     scored = logit.fit_logit(rows.where("is_train"), roles).model.predict(rows)
-    return scored.select(*roles.key, "is_train", F.col(roles.label).alias("label"), "prediction", "confidence")
+    return scored.select(
+        *roles.key, "is_train", F.col(roles.label).alias("label"), "prediction", "confidence"
+    )

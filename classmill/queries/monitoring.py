@@ -17,7 +17,10 @@ def append_baseline_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the main model's baseline table from its versions; show a row per score and class."""
     table = f"{scratch_schema(spark)}.baseline"
     classes = append_version_baselines(
-        history(spark, folder), holdout_scores(spark, folder), MAIN_EXPERIMENT.registered_name, table
+        history(spark, folder),
+        holdout_scores(spark, folder),
+        MAIN_EXPERIMENT.registered_name,
+        table,
     )
     if not classes:
         return literal_frame(
@@ -30,7 +33,12 @@ def append_baseline_table(spark: SparkSession, folder: str) -> DataFrame:
         with_probability_list(read_table(spark, table), classes, ["score_id"])
         .select("*", F.posexplode(class_array(classes)).alias("code", "class_name"))
         .selectExpr(
-            "model_version", "score_id", "class_name", "probabilities[code] AS probability", "prediction", "label"
+            "model_version",
+            "score_id",
+            "class_name",
+            "probabilities[code] AS probability",
+            "prediction",
+            "label",
         )
     )
 

@@ -55,7 +55,7 @@ def class_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Each specimen's class code, from 0 for boosting and from 1 for the logit, and its decoding."""
+    """Each specimen's class code, from 0 for boosting and 1 for the logit, and its decoding."""
     table = specimens(spark, folder).select("specimen_id", "species")
     levels = labels.class_levels(table, "species")
     encoded = labels.encode_label(table, "species", levels, name="boosted_code")

@@ -39,4 +39,6 @@ def unseen_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def champion_challenger(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's two newest stored versions, compared on the same labelled requests."""
-    return serving.compare_newest_versions(history(spark, folder), requests(spark, folder), MEASUREMENTS)
+    return serving.compare_newest_versions(
+        history(spark, folder), requests(spark, folder), MEASUREMENTS
+    )

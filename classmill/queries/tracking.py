@@ -13,7 +13,7 @@ def search_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Each experiment's most accurate run with the location of its model, and its least accurate."""
+    """Each experiment's most accurate run with its model's location, and its least accurate."""
     store = history(spark, folder)
     located = store.read("training_runs").select("run_id", "experiment_id", "artifact_uri")
     return (
@@ -54,10 +54,15 @@ def registry_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def early_stopping_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Where each logged run should have stopped with patience 10, and which round was best."""
-    losses = early_stopping.holdout_losses(history(spark, folder).read("eval_log"))
+    losses = early_stopping.logged_losses(history(spark, folder).read("eval_log"))
     return early_stopping.stopping_rounds(losses)
 
 
+def overfitting_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The gap between holdout and training loss at each logged run's best round."""
+    return early_stopping.overfitting(history(spark, folder).read("eval_log"))
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored boosted model's features, ranked by their share of gain."""
     return importance.feature_importance(history(spark, folder).read("tree_nodes"))

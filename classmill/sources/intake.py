@@ -29,7 +29,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     names = ", ".join(f"'{field}'" for field in FIELDS)
     opened = files.selectExpr(
-        "file_id", r"split(nullif(csv_text, ''), r'\r?\n') AS lines", "split(lines[0], ',') AS header"
+        "file_id",
+        r"split(nullif(csv_text, ''), r'\r?\n') AS lines",
+        "split(lines[0], ',') AS header",
     ).selectExpr(
         "file_id",
         "lines",

@@ -45,7 +45,11 @@ SCHEMAS = {
         "run_id string, round_no int, dataset string, mlogloss double, logged_at timestamp_ntz"
     ),
     "tree_nodes": f"run_id string, {NODES}",
-    "saved_rounds": f"run_id string, {NODES}",
+    "saved_trees": f"run_id string, {NODES}",
+    "saved_rounds": (
+        "run_id string, round_no int, train_loss double, holdout_loss double, "
+        "holdout_accuracy double"
+    ),
     "logit_coefficients": f"run_id string, {COEFFICIENTS}",
     "feature_importance": (
         "run_id string, feature string, gain_share double, cover_share double, "

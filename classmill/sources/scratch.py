@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.limits import Limits
+from classmill.sources.tables import literal_frame
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -74,12 +75,14 @@ class RowBuffer:
         self._n_bytes += piece.nbytes
 
     def frame(self) -> DataFrame:
-        """All rows so far, of which there must be at least one piece."""
+        """All rows so far."""
         if self._folder is None:
             return self._held()
         return self._spark.read.schema(self._ddl).parquet(self._folder.path).union(self._held())
 
     def _held(self) -> DataFrame:
+        if not self._pieces:
+            return literal_frame(self._spark, [], self._ddl)
         held = pa.concat_tables(self._pieces).combine_chunks()
         return self._spark.createDataFrame(held, self._ddl).coalesce(1)
 

@@ -76,7 +76,9 @@ def append_batch(df: DataFrame, name: str, batch_id: str | int) -> None:
     spark = df.sparkSession
     batch_type = "bigint" if isinstance(batch_id, int) else "string"
     columns = f"{df.schema.toNullable().toDDL()}, {BATCH} {batch_type}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({BATCH})")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({BATCH})"
+    )
     _require_columns(spark, name, [*df.columns, BATCH])
     partition = f"PARTITION ({BATCH} = '{batch_id}')"
     spark.sql(f"INSERT OVERWRITE {name} {partition} BY NAME SELECT * FROM {{rows}}", rows=df)

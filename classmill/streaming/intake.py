@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from classmill.operators.features import Roles
-from classmill.operators.settings import BoostingSettings
 from classmill.operators.labels import TooFewClasses, unify_spellings
 from classmill.operators.sampling import split
+from classmill.operators.settings import BoostingSettings
 from classmill.operators.stored_models import stored_runs
 from classmill.plans.experiments import Experiment
 from classmill.plans.promotion import promote
@@ -69,12 +69,16 @@ def retrain_and_promote(
             log.warning("Batch %d is loaded but not trained on: %s", batch_id, reason)
             return
         holdout = rows.where("NOT is_train")
-        promote(execution, stored_runs(execution.store), holdout, LINE_ROLES, allow_new_classes=True)
+        promote(
+            execution, stored_runs(execution.store), holdout, LINE_ROLES, allow_new_classes=True
+        )
 
     return unique_files(files).writeStream.foreachBatch(handle)
 
 
-def _append_lines(training_table: str, quarantine_table: str, files: DataFrame, batch_id: int) -> None:
+def _append_lines(
+    training_table: str, quarantine_table: str, files: DataFrame, batch_id: int
+) -> None:
     with cached(parse_files(files)) as parsed:
         append_batch(accepted_lines(parsed), training_table, batch_id)
         append_batch(rejected_lines(parsed), quarantine_table, batch_id)

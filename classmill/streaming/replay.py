@@ -1,4 +1,4 @@
-"""Replaying a stored table through a streaming job, to backfill its tables or rehearse a restart."""
+"""Replaying a stored table through a streaming job, as a backfill or to rehearse a restart."""
 
 from collections.abc import Callable, Sequence
 
@@ -25,7 +25,9 @@ def replay(
     inbox, checkpoints = ScratchFolder(scan.sparkSession), ScratchFolder(scan.sparkSession)
     n_deliveries = sum(deliveries_per_start)
     delivery = F.col("_metadata.row_index") % n_deliveries
-    waiting = (scan.where(delivery == number).select(scan.columns) for number in range(n_deliveries))
+    waiting = (
+        scan.where(delivery == number).select(scan.columns) for number in range(n_deliveries)
+    )
 
     for n_taken in deliveries_per_start:
         next(waiting).write.mode("append").parquet(inbox.path)

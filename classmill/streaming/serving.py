@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from classmill.functions.metrics import percent
+from classmill.operators.lookups import LookupTable
 from classmill.operators.serving import PREDICTION_COLUMNS, LatestVersionScorer, unique_requests
 from classmill.sources.scratch import checkpoint
 from classmill.sources.tables import append_batch
@@ -53,14 +54,22 @@ def track_daily_accuracy(
         days = (
             scorer.predict(batch)
             .groupBy("registered_name", F.expr("date(requested_at) AS request_date"))
-            .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in DAILY_COUNTS.items()))
+            .agg(
+                *(
+                    F.expr(f"count_if({condition}) AS {name}")
+                    for name, condition in DAILY_COUNTS.items()
+                )
+            )
         )
         if batch_id > 0:
-            # Adding to the totals of the previous batch, not the current ones, makes a retry harmless.
-            totals = table.read(batch.sparkSession, batch_id - 1)
-            before = totals.select(*DAILY_KEY, F.struct(*DAILY_COUNTS).alias("before"))
-            added = [f"{name} + coalesce(before.{name}, 0) AS {name}" for name in DAILY_COUNTS]
-            days = checkpoint(days.join(before, list(DAILY_KEY), "left").selectExpr(*DAILY_KEY, *added))
-        table.upsert(days.withColumn("accuracy", percent(F.col("n_right"), F.col("n_judged"))), batch_id)
+            # Adding to the totals as of the previous batch makes a retry harmless.
+            touched = LookupTable(days, DAILY_KEY)
+            before = touched.attach(table.read(batch.sparkSession, batch_id - 1), "left_semi")
+            both = touched.frame.unionByName(before.drop("accuracy")).groupBy(*DAILY_KEY)
+            days = checkpoint(both.agg(*(F.sum(name).alias(name) for name in DAILY_COUNTS)))
+        table.upsert(
+            days.withColumn("accuracy", percent(F.col("n_right"), F.col("n_judged"))), batch_id
+        )
 
-    return unique_requests(requests.where("registered_name IS NOT NULL")).writeStream.foreachBatch(write)
+    named = requests.where("registered_name IS NOT NULL")
+    return unique_requests(named).writeStream.foreachBatch(write)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from classmill.operators.early_stopping import PATIENCE, holdout_losses, stopping_rounds
+from classmill.operators.early_stopping import PATIENCE, logged_losses, stopping_rounds
 from classmill.operators.lookups import LookupTable
 from classmill.operators.registry import latest_versions
 from classmill.operators.runs import ACCURACY, best_runs, current_metrics
@@ -56,7 +56,9 @@ def stop_signal_table(name: str) -> KeyedTable:
     return KeyedTable(name, ("run_id",))
 
 
-def signal_early_stops(eval_log: DataFrame, table: KeyedTable, patience: int = PATIENCE) -> DataStreamWriter:
+def signal_early_stops(
+    eval_log: DataFrame, table: KeyedTable, patience: int = PATIENCE
+) -> DataStreamWriter:
     """Keep a row for every run whose holdout loss has stopped improving.
 
     A late round can move or withdraw a signal, so a run's losses stay in state; there are no more
@@ -69,5 +71,5 @@ def signal_early_stops(eval_log: DataFrame, table: KeyedTable, patience: int = P
         table.upsert(signals.withColumn(DELETED, F.col("stop_round").isNull()), batch_id)
 
     losses = F.expr("collect_set(struct(round_no, loss)) AS losses")
-    per_run = holdout_losses(eval_log).groupBy("run_id").agg(losses)
+    per_run = logged_losses(eval_log).groupBy("run_id").agg(losses)
     return per_run.writeStream.outputMode("update").foreachBatch(write)

@@ -39,7 +39,9 @@ def boost(
                     left, right = rows[goes_left], rows[~goes_left]
                     if h[left].sum() >= 1 and h[right].sum() >= 1:
                         gain = score(left) + score(right) - score(rows)
-                        candidates.append((gain, feature, float(threshold), missing_left, left, right))
+                        candidates.append(
+                            (gain, feature, float(threshold), missing_left, left, right)
+                        )
 
         top = max((candidate[0] for candidate in candidates), default=-1)
         if top < gamma:

@@ -36,7 +36,8 @@ CSV_TEXTS = [
     f"{HEADER.replace('Petal.Width', 'Species')}\n1,2,3,alba,alba",
     f"{HEADER}\r\n1,2.5,-3,04.50,alba\r\n\r\n,NA,,NA,\r\n1,2,3,4,NA\r\n1,2,3",
     f"{HEADER}\n1.,2,3,4,a\n.5,2,3,4,a\n1e1,2,3,4,a\n 1,2,3,4,a\n١,2,3,4,a\nna,2,3,4,a\n \n,,,,,\n",
-    "Species,Petal.Width,Sepal.Length,Sepal.Width,Petal.Length\nalba ,1,2,3,4\nalba ,1,2,3,4\nb,1,2,3,4\r",
+    "Species,Petal.Width,Sepal.Length,Sepal.Width,Petal.Length\n"
+    "alba ,1,2,3,4\nalba ,1,2,3,4\nb,1,2,3,4\r",
 ]
 
 
@@ -123,13 +124,17 @@ def _specimen(draw: random.Random, number: int) -> tuple:
 
 def _scan(draw: random.Random, number: int) -> tuple:
     band, veins = draw.choice([None, NAN, draw.random()]), draw.choice([None, 0, 0, 7])
-    return (number, band, None, veins, draw.choice([None, True, False]), draw.choice([None, *SPECIES]))
+    return (
+        number, band, None, veins, draw.choice([None, True, False]), draw.choice([None, *SPECIES])
+    )
 
 
 def _run(draw: random.Random, number: int) -> tuple:
     """The first eight runs are the main experiment's; six share their classes in varying order."""
     is_main = number < 8
-    classes = draw.sample(SPECIES[:5], 5) if number < 6 else draw.sample(SPECIES, draw.randint(2, 6))
+    classes = draw.sample(SPECIES[:5], 5) if number < 6 else draw.sample(
+        SPECIES, draw.randint(2, 6)
+    )
     texts = ["1e-04", "0.0001", "3", "3.0", "NA", " 3", "3\n", "-3", "3.", "1d", None]
     names = draw.sample(["eta", "max_depth", "gamma", "sample_weighting", "Eta"], 3)
     return (
@@ -167,9 +172,13 @@ def _trees(draw: random.Random, run: tuple) -> list[tuple]:
 
     def nodes(node_no: int) -> list[tuple]:
         if node_no >= 8 or draw.random() < 0.5:
-            return [(node_no, None, None, None, None, 1.0, draw.choice([None, -0.5, 0.25, 0.25, 1.0]))]
+            return [
+                (node_no, None, None, None, None, 1.0, draw.choice([None, -0.5, 0.25, 0.25, 1.0]))
+            ]
         decision = (draw.choice([None, 1.0, 2.0, 3.0]), draw.choice([None, True, False]))
-        split = (node_no, draw.choice(MEASUREMENTS), *decision, draw.choice([None, 2.0, 4.0]), 3.0, None)
+        split = (
+            node_no, draw.choice(MEASUREMENTS), *decision, draw.choice([None, 2.0, 4.0]), 3.0, None
+        )
         return [split, *nodes(2 * node_no), *nodes(2 * node_no + 1)]
 
     if run[2] == "logit" and draw.random() < 0.8:
@@ -191,7 +200,10 @@ def _coefficients(draw: random.Random, run: tuple) -> list[tuple]:
 
 
 def _versions(draw: random.Random) -> list[tuple]:
-    main = [(MAIN, version, _run_id(run)) for version, run in zip((2, 3, 5, 7, 9, 10), (0, 1, 6, 0, 3, 2))]
+    main = [
+        (MAIN, version, _run_id(run))
+        for version, run in zip((2, 3, 5, 7, 9, 10), (0, 1, 6, 0, 3, 2))
+    ]
     others = [
         (name, version, draw.choice([None, *(_run_id(draw.randrange(8, 38)) for _ in range(7))]))
         for name in NAMES[1:]
@@ -212,4 +224,12 @@ def _request(draw: random.Random, number: int) -> tuple:
     requested_at = _time(draw)
     received_at = requested_at + timedelta(hours=24, microseconds=draw.choice([-1, 0, 1]))
     species = draw.choice([None, "élan", "alba ", *SPECIES])
-    return (number, name, draw.choice([None, 1, 2]), requested_at, received_at, *_measurements(draw), species)
+    return (
+        number,
+        name,
+        draw.choice([None, 1, 2]),
+        requested_at,
+        received_at,
+        *_measurements(draw),
+        species,
+    )

@@ -17,7 +17,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def queries_with_sql() -> list[Query]:
     """The query that belongs to each SQL file."""
-    modules = [import_module(f"{queries.__name__}.{info.name}") for info in iter_modules(queries.__path__)]
+    modules = [
+        import_module(f"{queries.__name__}.{info.name}") for info in iter_modules(queries.__path__)
+    ]
     defined = {
         name: value
         for module in modules
@@ -51,7 +53,9 @@ def assert_same_rows(
 
 def _agrees(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
-        return len(got) == len(wanted) and all(_agrees(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(
+            _agrees(*pair, tolerance) for pair in zip(got, wanted)
+        )
     if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 1000)
     return got == wanted

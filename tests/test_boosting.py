@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.arrays import is_drawn
 from classmill.operators import blocks
-from classmill.operators.boosting import binned_table, fit_boosted, quantile_cuts
+from classmill.operators.boosting import RoundLog, fit_boosted, quantile_cuts
 from classmill.operators.evaluation import predict_and_judge, quality_measures
 from classmill.operators.features import Roles
 from classmill.operators.labels import TooFewClasses
@@ -49,8 +49,9 @@ def test_one_round_by_hand(spark):
     table = literal_frame(spark, rows, "id int, x double, label string")
     settings = BoostingSettings(eta=1, max_depth=1, subsample=1, rounds=1)
     fit = fit_boosted(table, ONE_FEATURE, settings, thresholds=range(1, 12))
+    nodes = fit.model.nodes.select("class_code", "node_no", "threshold", "gain", "leaf_value")
     assert_same_rows(
-        fit.model.nodes.select("class_code", "node_no", "threshold", "gain", "leaf_value").collect(),
+        nodes.collect(),
         [
             (0, 1, 4.0, 4.120976, None),
             (0, 2, None, None, 0.96),
@@ -68,17 +69,23 @@ def test_one_round_by_hand(spark):
 
 
 @pytest.mark.parametrize("limits", PLANS.values(), ids=PLANS)
-def test_trees_equal_those_of_a_brute_force_fit(spark, small_folder, set_limits, several_partitions, limits):
+def test_trees_equal_those_of_a_brute_force_fit(
+    spark, small_folder, set_limits, several_partitions, limits
+):
     set_limits(**limits)
     table = read_pandas(small_folder, "specimens")
     classes = sorted(table.species.dropna().unique())
     values, label = labelled_arrays(table, classes)
     margins = np.zeros((len(label), len(classes)))
-    expected = brute_force.boost(values, label, margins, MEASUREMENTS, QUARTER_CENTIMETRES, range(1, 4), 0.001)
+    expected = brute_force.boost(
+        values, label, margins, MEASUREMENTS, QUARTER_CENTIMETRES, range(1, 4), 0.001
+    )
     assert_same_rows(boosting.fit_boosted_trees(spark, small_folder).collect(), expected)
 
 
-def test_sampled_deep_trees_depend_neither_on_plan_nor_on_layout(spark, small_folder, set_limits, request):
+def test_sampled_deep_trees_depend_neither_on_plan_nor_on_layout(
+    spark, small_folder, set_limits, request
+):
     settings = BoostingSettings(eta=0.5, max_depth=8, gamma=0.5, colsample_bytree=0.5, rounds=2)
     table = flora.specimens(spark, small_folder)
     expected = fit_boosted(table, SPECIMEN_ROLES, settings).model.nodes.toPandas()
@@ -96,14 +103,22 @@ def test_a_restarted_continuation_equals_a_brute_force_one(spark, request, folde
     folder = request.getfixturevalue(folder_name)
     _, source = flora.main_model(spark, folder, "boosted")
     values, label = labelled_arrays(read_pandas(folder, "specimens"), list(source.classes))
-    margins = brute_force.tree_margins(source.nodes.collect(), values, MEASUREMENTS, len(source.classes))
+    margins = brute_force.tree_margins(
+        source.nodes.collect(), values, MEASUREMENTS, len(source.classes)
+    )
     added = range(source.last_round() + 1, source.last_round() + 3)
-    expected = brute_force.boost(values, label, margins, MEASUREMENTS, QUARTER_CENTIMETRES, added, 0.01)
+    expected = brute_force.boost(
+        values, label, margins, MEASUREMENTS, QUARTER_CENTIMETRES, added, 0.01
+    )
     assert_same_rows(boosting.fit_boosted_resume(spark, folder).collect(), expected)
 
 
-@pytest.mark.parametrize(("folder_name", "task_rows"), [("small_folder", 100), ("odd_folder", 1_000)])
-def test_each_site_gets_the_model_of_its_own_rows(spark, request, set_limits, folder_name, task_rows):
+@pytest.mark.parametrize(
+    ("folder_name", "task_rows"), [("small_folder", 100), ("odd_folder", 1_000)]
+)
+def test_each_site_gets_the_model_of_its_own_rows(
+    spark, request, set_limits, folder_name, task_rows
+):
     set_limits(task_rows=task_rows, models_per_pass=3)
     folder = request.getfixturevalue(folder_name)
     table, expected = read_pandas(folder, "specimens").dropna(subset="species"), []
@@ -111,7 +126,9 @@ def test_each_site_gets_the_model_of_its_own_rows(spark, request, set_limits, fo
     for site, own in table.groupby("site_id"):
         values, label = labelled_arrays(own, classes)
         margins = np.zeros((len(label), len(classes)))
-        nodes = brute_force.boost(values, label, margins, MEASUREMENTS, QUARTER_CENTIMETRES, range(3), 0.3)
+        nodes = brute_force.boost(
+            values, label, margins, MEASUREMENTS, QUARTER_CENTIMETRES, range(3), 0.3
+        )
         n_splits = sum(node[3] is not None for node in nodes)
         expected.append((int(site), len(own), n_splits, brute_force.log_loss(margins, label)))
     assert_same_rows(boosting.fit_boosted_per_site(spark, folder).collect(), expected)
@@ -139,20 +156,25 @@ def test_the_kept_model_scores_as_its_best_round_was_measured(spark, odd_folder)
     assert len(fit.history) == fit.all_rounds.last_round() == fit.best.round_no + 2
     judged = predict_and_judge(fit.model, table.where(~is_train), SPECIMEN_ROLES)
     quality = judged.agg(*quality_measures()).first()
-    assert (quality.accuracy, quality.mlogloss) == pytest.approx((fit.best.holdout_accuracy, fit.best.holdout_loss))
+    assert (quality.accuracy, quality.mlogloss) == pytest.approx(
+        (fit.best.holdout_accuracy, fit.best.holdout_loss)
+    )
+
 
+@pytest.mark.parametrize("max_depth", [2, 4])
+def test_a_fit_outlives_the_loss_of_its_cached_blocks(spark, odd_folder, monkeypatch, max_depth):
+    class LosingEveryCache(RoundLog):
+        def add(self, grown):
+            super().add(grown)
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
 
-def test_a_fit_outlives_the_loss_of_its_cached_blocks(spark, odd_folder, monkeypatch):
     monkeypatch.setattr(blocks, "UPDATES_PER_SNAPSHOT", 2)
-    settings = BoostingSettings(eta=0.3, max_depth=2, gamma=0, rounds=6)
-    with binned_table(flora.specimens(spark, odd_folder), SPECIMEN_ROLES) as table:
-        undisturbed, disturbed = table.fit(settings).model.nodes.collect(), []
-        with table.rounds(settings) as rounds:
-            for grown in rounds:
-                disturbed += [tuple(node.values()) for node in grown.nodes.to_pylist()]
-                for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-                    cached.unpersist(True)
-    assert_same_rows(disturbed, undisturbed)
+    table = flora.specimens(spark, odd_folder)
+    settings = BoostingSettings(eta=0.3, max_depth=max_depth, gamma=0, rounds=6)
+    undisturbed = fit_boosted(table, SPECIMEN_ROLES, settings)
+    disturbed = fit_boosted(table, SPECIMEN_ROLES, settings, log=LosingEveryCache(spark))
+    assert_same_rows(disturbed.model.nodes.collect(), undisturbed.model.nodes.collect())
 
 
 def test_a_fit_leaves_nothing_cached(spark, odd_folder):
@@ -178,15 +200,18 @@ def test_wide_table_is_predicted_well(spark, medium_folder):
 
 
 def test_cuts_are_all_values_if_few_and_quantiles_if_many(spark):
-    table = spark.range(1, 2551).selectExpr("id", "IF(id = 9, 5, 0) AS rare", "double(NULL) AS blank")
+    table = spark.range(1, 2551).selectExpr(
+        "id", "IF(id = 9, 5, 0) AS rare", "double(NULL) AS blank"
+    )
     many, few, none = quantile_cuts(table, table.columns)
     assert list(many) == list(range(10, 2551, 10))
     assert set(few) == {0, 5} and len(set(none)) == 1
 
 
 def test_row_samples_have_their_share_and_are_independent():
-    draws = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
-    first, second = is_drawn(draws, 1, 0.75), is_drawn(draws, 2, 0.75)
+    random = np.random.default_rng(0)
+    draws = random.integers(-(2**63), 2**63, 100_000)
+    first, second = (is_drawn(draws, salt, 0.75) for salt in random.integers(2**63, size=2))
     assert first.mean() == pytest.approx(0.75, abs=0.01)
     assert (first & second).mean() == pytest.approx(0.75**2, abs=0.01)
 

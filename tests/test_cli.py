@@ -7,7 +7,8 @@ def test_load_train_promote_and_score(spark, schema, small_folder, capsys):
     store = f"--tracking-schema {schema}"
     model = (
         f"{store} --table {schema}.plants --key file_id line_no --label species --experiment /cli "
-        f"--catalog prod --schema flora --model-name species_model --baseline-table {schema}.baseline"
+        f"--catalog prod --schema flora --model-name species_model "
+        f"--baseline-table {schema}.baseline"
     )
     commands = [
         f"load --files {small_folder}/intake_files.parquet --training-table {schema}.plants "
@@ -15,7 +16,8 @@ def test_load_train_promote_and_score(spark, schema, small_folder, capsys):
         f"train-logit {model}",
         f"train-boosted {model} --rounds 1 --monitoring-mode disabled",
         f"promote {model}",
-        f"score {store} --requests {small_folder}/scoring_requests.parquet --predictions-table {schema}.scores",
+        f"score {store} --requests {small_folder}/scoring_requests.parquet "
+        f"--predictions-table {schema}.scores",
     ]
     for command in commands:
         main(command.split())

@@ -34,8 +34,21 @@ def forest_of(runs: dict[str, list[tuple]]) -> Forest:
 def random_tree(random: np.random.Generator, split_chance: float, node_no: int = 1) -> list[tuple]:
     if node_no >= 2**8 or random.random() > split_chance:
         return [(node_no, None, None, None, random.normal())]
-    split = (node_no, FEATURES[random.integers(2)], float(random.integers(4)), random.random() < 0.5, None)
-    return [split, *(node for side in (0, 1) for node in random_tree(random, split_chance, 2 * node_no + side))]
+    split = (
+        node_no,
+        FEATURES[random.integers(2)],
+        float(random.integers(4)),
+        random.random() < 0.5,
+        None,
+    )
+    return [
+        split,
+        *(
+            node
+            for side in (0, 1)
+            for node in random_tree(random, split_chance, 2 * node_no + side)
+        ),
+    ]
 
 
 @settings(max_examples=25, deadline=None, database=None)
@@ -58,15 +71,21 @@ def test_each_row_gets_the_leaves_of_its_own_run(seed, split_chance, n_rows):
     margins = forest_of(runs).add_leaves(pa.array(run_ids), values.T, start)
 
     for run in set(run_ids):
-        added = brute_force.tree_margins(runs.get(run, []), values[run_ids == run], FEATURES, n_classes[run])
-        np.testing.assert_allclose(margins.filter(run_ids == run).to_pylist(), 1 + added, atol=1e-12)
+        added = brute_force.tree_margins(
+            runs.get(run, []), values[run_ids == run], FEATURES, n_classes[run]
+        )
+        np.testing.assert_allclose(
+            margins.filter(run_ids == run).to_pylist(), 1 + added, atol=1e-12
+        )
 
 
 def test_a_chain_of_the_greatest_depth_is_followed_to_its_end():
     nodes = [(1, 0, 2**depth, "a", 1.0, True, None) for depth in range(62)]
     nodes += [(1, 0, 2**depth + 1, None, None, None, 0.0) for depth in range(1, 63)]
     nodes.append((1, 0, 2**62, None, None, None, 7.0))
-    margins = forest_of({"r": nodes}).add_leaves(pa.array(["r"]), np.zeros((2, 1)), pa.array([[0.0]]))
+    margins = forest_of({"r": nodes}).add_leaves(
+        pa.array(["r"]), np.zeros((2, 1)), pa.array([[0.0]])
+    )
     assert margins.to_pylist() == [[7.0]]
 
 

@@ -12,17 +12,19 @@ from classmill.operators.features import Roles
 from classmill.operators.labels import TooFewClasses
 from classmill.operators.logit import INVERSE_FREQUENCY
 from classmill.operators.runs import best_runs, current_metrics
+from classmill.operators.sampling import holdout
 from classmill.operators.serving import LatestVersionScorer
 from classmill.operators.settings import BoostingSettings
 from classmill.operators.stored_models import StoredRun, load_model, stored_runs
 from classmill.plans import promotion, training
-from classmill.plans.comparison import cross_validate_logit
+from classmill.plans.comparison import compare_group_models, cross_validate_logit
 from classmill.plans.experiments import Experiment, find_experiment
 from classmill.plans.recording import Execution
 from classmill.plans.resuming import Continuation
 from classmill.queries import jobs, preparation
 from classmill.sources.schemas import MEASUREMENTS
 from classmill.sources.tables import ColumnMismatch, append_batch, literal_frame, overwrite_table
+from classmill.sources.tracking import TrackingStore
 from tests import brute_force
 from tests.support import assert_same_rows, read_pandas
 
@@ -71,7 +73,9 @@ def test_boosted_job_records_registers_and_writes_a_baseline(spark, store, exper
     baseline = spark.table(experiment.qualified_baseline_table)
     assert baseline.columns[:7] == ["id", "a b", "c.d", "é", "prediction", "label", "model_version"]
 
-    requests = job.split_rows.where("NOT is_train").withColumn("registered_name", F.lit(winner.registered_name))
+    requests = job.split_rows.where("NOT is_train").withColumn(
+        "registered_name", F.lit(winner.registered_name)
+    )
     served = LatestVersionScorer(store, ROLES.features).predict(requests)
     assert_same_rows(
         baseline.select("id", "prediction", "`c.d`").collect(),
@@ -79,7 +83,9 @@ def test_boosted_job_records_registers_and_writes_a_baseline(spark, store, exper
     )
 
 
-def test_a_job_killed_in_its_baseline_is_finished_once(spark, store, experiment, table, monkeypatch):
+def test_a_job_killed_in_its_baseline_is_finished_once(
+    spark, store, experiment, table, monkeypatch
+):
     def write_part_and_stop(rows, name, batch_id):
         append_batch(rows.limit(7), name, batch_id)
         raise Stopped
@@ -105,7 +111,9 @@ def test_a_baseline_of_other_classes_is_refused(spark, store, experiment, table)
 
 
 @pytest.mark.parametrize("job", [training.train_boosted, training.train_logit])
-def test_a_table_of_one_class_is_refused_and_nothing_is_recorded(spark, store, experiment, table, job):
+def test_a_table_of_one_class_is_refused_and_nothing_is_recorded(
+    spark, store, experiment, table, job
+):
     overwrite_table(spark.table(table).where("kind = 'é'"), f"{table}_one")
     with pytest.raises(TooFewClasses):
         job(Execution(store, experiment), f"{table}_one", ROLES)
@@ -117,41 +125,108 @@ def test_weighted_logit_job_on_training_rows_writes_no_baseline(spark, store, ex
     job = training.train_logit(Execution(store, experiment), table, roles, INVERSE_FREQUENCY, True)
     assert job.fit.n_rows < job.report.n_train
     assert job.log_likelihood == pytest.approx(job.fit.log_likelihood)
-    assert [(row.min, row.max) for row in job.report.summary if row.column_name == "kind"] == [(1, 3)]
+    (encoded,) = [row for row in job.report.summary if row.column_name == "kind"]
+    assert (encoded.min, encoded.max) == (1, 3)
 
     logged = current_metrics(store.read("run_metrics"), {"aic": "AIC", "res_ss": "ResSS"})
     assert logged.collect() == [(job.run_id, job.aic, job.res_ss)]
-    assert dict(store.read("training_runs").first().params) == {"sample_weighting": INVERSE_FREQUENCY}
+    assert dict(store.read("training_runs").first().params) == {
+        "sample_weighting": INVERSE_FREQUENCY
+    }
     assert store.read("model_versions").first()[:3] == (experiment.registered_name, 1, job.run_id)
     assert not spark.catalog.tableExists(experiment.qualified_baseline_table)
 
 
 def test_a_continued_model_equals_one_trained_in_one_go(spark, store, experiment, table):
-    rows, settings = spark.table(table).withColumn("is_train", F.lit(True)), BoostingSettings(eta=0.3, gamma=0)
+    rows = spark.table(table).withColumn("is_train", F.lit(True))
+    settings = BoostingSettings(eta=0.3, gamma=0)
     first = Execution(store, experiment)
-    short, long = training.record_sweep(first, rows, ROLES, [replace(settings, rounds=n) for n in (1, 3)])
+    short, long = training.record_sweep(
+        first, rows, ROLES, [replace(settings, rounds=n) for n in (1, 3)]
+    )
     source = StoredRun(first.run_id(1), "boosted", short.model.classes)
 
-    more = Continuation(Execution(store, experiment), source, rows, ROLES, replace(settings, rounds=2))
+    more = Continuation(
+        Execution(store, experiment), source, rows, ROLES, replace(settings, rounds=2)
+    )
     continued = more.finish()
-    assert list(more.remaining_rounds()) == [] and more.finish() == continued
+    assert more.finish() == continued
     for run, fit in ((continued, long), (source, short)):
-        assert_same_rows(load_model(store, run, ROLES.features).nodes.collect(), fit.model.nodes.collect())
+        assert_same_rows(
+            load_model(store, run, ROLES.features).nodes.collect(), fit.model.nodes.collect()
+        )
     assert stored_runs(store).count() == 3
 
 
+def test_a_sweep_killed_while_saving_goes_on_from_its_last_save(
+    spark, store, experiment, table, monkeypatch
+):
+    append, saves = TrackingStore.append, []
+
+    def stop_in_the_second_save(self, name, rows, batch_id):
+        if name == "saved_rounds":
+            saves.append([row.round_no for row in rows.collect()])
+            if len(saves) == 2:
+                raise Stopped
+        append(self, name, rows, batch_id)
+
+    rows = spark.table(table).withColumn("is_train", F.col("id") % 4 > 0)
+    settings = [BoostingSettings(eta=0.3, gamma=0, rounds=5)]
+    (whole,) = training.record_sweep(Execution(store, experiment), rows, ROLES, settings)
+    monkeypatch.setattr(training, "ROUNDS_PER_SAVE", 2)
+    monkeypatch.setattr(TrackingStore, "append", stop_in_the_second_save)
+    with pytest.raises(Stopped):
+        training.record_sweep(Execution(store, experiment, "long"), rows, ROLES, settings)
+    (resumed,) = training.record_sweep(Execution(store, experiment, "long"), rows, ROLES, settings)
+
+    assert saves == [[1, 2], [3, 4], [3, 4]]
+    assert_same_rows(resumed.history, whole.history)
+    assert_same_rows(resumed.model.nodes.collect(), whole.model.nodes.collect())
+
+
 def test_a_class_that_the_other_folds_lack_has_probability_zero(spark, store, experiment, table):
     rows = spark.table(table).withColumn("kind", F.expr("IF(id = 1, 'Rare', kind)"))
-    judged = cross_validate_logit(Execution(store, experiment), rows, replace(ROLES, features=("weight",)), 3)
+    judged = cross_validate_logit(
+        Execution(store, experiment), rows, replace(ROLES, features=("weight",)), 3
+    )
     assert judged.where("label_probability = 0").select("id").collect() == [(1,)]
     assert store.read("run_metrics").where("metric IN ('accuracy', 'mlogloss')").count() == 6
 
 
+def test_own_models_win_where_groups_contradict_each_other(spark):
+    """Site 1 names its classes the other way round than the larger site 0."""
+    rows = spark.range(600).selectExpr(
+        "id",
+        "CASE WHEN id % 50 = 0 THEN NULL WHEN id % 3 = 0 THEN 1 ELSE 0 END AS site",
+        "IF(id % 41 = 0, NULL, id % 2) AS x",
+        "IF(id % 2 = site, 'a', 'b') AS kind",
+    )
+    roles = replace(ROLES, features=("x",))
+    report = compare_group_models(rows, roles, "site", QUICK[0])
+    sizes = dict(holdout(rows, roles.key).dropna().groupBy("site").count().collect())
+    assert_same_rows(
+        report.collect(), [(0, sizes[0], 100.0, 100.0, 100.0), (1, sizes[1], 0.0, 100.0, 100.0)]
+    )
+
+
+def test_sites_without_training_rows_have_no_own_accuracy(spark, small_folder):
+    sites = jobs.compare_site_models(spark, small_folder).toPandas().set_index("site_id")
+    drawn = preparation.train_holdout_split(spark, small_folder).toPandas()
+    usable = read_pandas(small_folder, "specimens").merge(drawn).dropna(
+        subset=[*MEASUREMENTS, "species"]
+    )
+    assert sites.n.to_dict() == usable[~usable.is_train].site_id.value_counts().to_dict()
+    has_model = sites.index.isin(usable[usable.is_train].site_id)
+    assert (sites.own_logit_accuracy.notna() == has_model).all()
+    assert np.average(sites.shared_logit_accuracy, weights=sites.n) >= 87
+
+
 @pytest.mark.parametrize(("ascending", "winner"), [(False, "r2"), (True, "r1")])
 def test_missing_metrics_do_not_compete_and_ties_go_to_the_lowest_id(spark, ascending, winner):
     values = {"r1": 90.0, "r3": 95.0, "r2": 95.0, "r4": None, "r5": math.nan}
-    runs = literal_frame(spark, values.items(), "run_id string, score double").withColumn("experiment_id", F.lit(1))
-    assert best_runs(runs, "score", ascending).select("run_id", "n_competing").collect() == [(winner, 3)]
+    runs = literal_frame(spark, values.items(), "run_id string, score double")
+    best = best_runs(runs.withColumn("experiment_id", F.lit(1)), "score", ascending)
+    assert best.select("run_id", "n_competing").collect() == [(winner, 3)]
 
 
 @pytest.mark.parametrize("folder_name", ["small_folder", "odd_folder"])

@@ -37,7 +37,10 @@ def test_quartiles_interpolate_between_sorted_values(spark):
     table = literal_frame(spark, rows, "`x.y` double, note string")
     assert_same_rows(
         profiles.summarize(table, ["x.y", "note"]).collect(),
-        [("x.y", "double", 6, 2, 1.0, 1.75, 2.5, 4.0, 4.75, 10.0), ("note", "string", 6, 1, *6 * [None])],
+        [
+            ("x.y", "double", 6, 2, 1.0, 1.75, 2.5, 4.0, 4.75, 10.0),
+            ("note", "string", 6, 1, *6 * [None]),
+        ],
     )
 
 
@@ -76,8 +79,8 @@ def test_request_estimates(spark, folder):
 def test_confidence_estimates(spark, folder):
     confidences = {}
     for score in read_pandas(folder, "holdout_scores").drop_duplicates("score_id").itertuples():
-        entries = score.probabilities
-        if entries is not None and not np.isnan(entries).any() and 0 <= score.label_code < len(entries):
+        entries = [] if score.probabilities is None else score.probabilities
+        if not np.isnan(entries).any() and 0 <= score.label_code < len(entries):
             group = (score.run_id, entries.argmax() == score.label_code)
             confidences.setdefault(group, []).append(entries.max())
     rows = monitoring.baseline_confidence_approx(spark, folder).collect()

@@ -45,12 +45,20 @@ def test_sliced_running_aggregates_equal_a_window(skewed, set_limits, plain_shuf
     set_limits(task_rows=100)
     amount, order = F.col("amount"), [F.desc_nulls_last("amount"), "id"]
     result = with_preceding(
-        skewed, ["key"], order, sums={"sum": amount}, maxima={"max": F.col("id")}, totals={"all": amount}
+        skewed,
+        ["key"],
+        order,
+        sums={"sum": amount},
+        maxima={"max": F.col("id")},
+        totals={"all": amount},
     )
     group = Window.partitionBy("key")
     before = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select(
-        "*", F.zeroifnull(F.sum(amount).over(before)), F.max("id").over(before), F.sum(amount).over(group)
+        "*",
+        F.zeroifnull(F.sum(amount).over(before)),
+        F.max("id").over(before),
+        F.sum(amount).over(group),
     )
     assert_same_rows(result.collect(), expected.collect())
     assert largest_task_share(result) < 0.25
@@ -74,11 +82,15 @@ def test_as_of_lookup_equals_comparing_all_pairs(spark, monkeypatch, page_size):
         (draw.choice(keys), draw.choice([None, *5 * [time]]), draw.choice([None, time, time - 9]))
         for time in draw.choices(range(5, 40), k=90)
     ]
-    rows = [(key, time) for key in ("busy", "quiet", "unknown", None) for time in (None, *range(45))]
+    rows = [
+        (key, time) for key in ("busy", "quiet", "unknown", None) for time in (None, *range(45))
+    ]
 
     def answer(key, time):
         known = [event for event in events if None not in (*event, time)]
-        return max((value for own, since, value in known if own == key and since <= time), default=None)
+        return max(
+            (value for own, since, value in known if own == key and since <= time), default=None
+        )
 
     result = greatest_as_of(
         literal_frame(spark, rows, "name string, asked int"),

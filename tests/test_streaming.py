@@ -3,7 +3,6 @@
 from datetime import datetime
 from pathlib import Path
 
-import pytest
 from pyspark.sql import SparkSession
 
 from classmill.operators.settings import BoostingSettings
@@ -46,9 +45,12 @@ def csv_file(file_id: int, *species: str) -> tuple:
 
 
 def test_requests_are_scored_and_counted_once(spark, schema, odd_folder, tmp_path):
-    store, days = TrackingStore(spark, history=odd_folder), serving.daily_accuracy_table(f"{schema}.days")
+    store = TrackingStore(spark, history=odd_folder)
+    days = serving.daily_accuracy_table(f"{schema}.days")
     jobs = {
-        "scores": lambda rows: serving.score_requests(rows, store, MEASUREMENTS, f"{schema}.scores"),
+        "scores": lambda rows: serving.score_requests(
+            rows, store, MEASUREMENTS, f"{schema}.scores"
+        ),
         "days": lambda rows: serving.track_daily_accuracy(rows, store, MEASUREMENTS, days),
     }
     requests = read_folder_table(spark, odd_folder, "scoring_requests").collect()
@@ -62,13 +64,17 @@ def test_requests_are_scored_and_counted_once(spark, schema, odd_folder, tmp_pat
         "stream_daily_accuracy": days.read(spark).drop("n_right"),
     }
     for name, result in results.items():
-        assert_same_rows(result.collect(), duckdb_over(odd_folder).sql(expected_sql(name)).fetchall())
+        assert_same_rows(
+            result.collect(), duckdb_over(odd_folder).sql(expected_sql(name)).fetchall()
+        )
 
 
 def test_a_correction_unseats_and_then_removes_a_leader(spark, schema, tmp_path):
     runs = literal_frame(spark, [("a", 1), ("b", 1)], "run_id string, experiment_id bigint")
     leaders = tracking.leader_table(f"{schema}.leaders")
-    feed = Feed(spark, tmp_path, "run_metrics", lambda rows: tracking.track_best_runs(rows, runs, leaders))
+    feed = Feed(
+        spark, tmp_path, "run_metrics", lambda rows: tracking.track_best_runs(rows, runs, leaders)
+    )
 
     feed.deliver([(1, "a", "accuracy", 95.0, EARLY), (2, "b", "accuracy", 90.0, LATE)])
     assert leaders.read(spark).collect() == [(1, 2, "a", 95.0)]
@@ -80,7 +86,9 @@ def test_a_correction_unseats_and_then_removes_a_leader(spark, schema, tmp_path)
 
 def test_a_late_round_withdraws_a_stop_signal(spark, schema, tmp_path):
     signals = tracking.stop_signal_table(f"{schema}.signals")
-    feed = Feed(spark, tmp_path, "eval_log", lambda rows: tracking.signal_early_stops(rows, signals, 2))
+    feed = Feed(
+        spark, tmp_path, "eval_log", lambda rows: tracking.signal_early_stops(rows, signals, 2)
+    )
 
     feed.deliver([("r", round_no, "val2", 0.5, EARLY) for round_no in (1, 2, 2, 4)])
     assert signals.read(spark).collect() == [("r", 4, 1, 0.5)]
@@ -95,7 +103,9 @@ def test_retraining_adds_one_version_per_useful_batch(spark, schema, store, tmp_
         spark,
         tmp_path,
         "intake_files",
-        lambda files: intake.retrain_and_promote(files, lines, rejects, store, experiment, settings),
+        lambda files: intake.retrain_and_promote(
+            files, lines, rejects, store, experiment, settings
+        ),
     )
     one_class = csv_file(1, *30 * ["fern"], "FERN", "fern ")
     # No measurement tells the second class from the first; the third is easy, so its run wins.
@@ -109,12 +119,14 @@ def test_retraining_adds_one_version_per_useful_batch(spark, schema, store, tmp_
         ["fern", "moss"],
     ]
     assert store.read("model_versions").count() == 2
-    stamped = f"SELECT model_version, count(*), count(liverwort) FROM {experiment.qualified_baseline_table} GROUP BY 1"
+    baseline = experiment.qualified_baseline_table
+    stamped = f"SELECT model_version, count(*), count(liverwort) FROM {baseline} GROUP BY 1"
     assert_same_rows(spark.sql(stamped).collect(), [(1, 16, 0), (2, 66, 66)])
 
 
 def test_the_main_model_is_promoted_after_every_delivery(spark, small_folder):
-    versions = streams.stream_retrain_and_promote(spark, small_folder).toPandas().sort_values("model_version")
+    versions = streams.stream_retrain_and_promote(spark, small_folder).toPandas()
+    versions = versions.sort_values("model_version")
     assert list(versions.model_version) == [11, 12, 13]
     assert versions.accuracy.is_monotonic_increasing
     n_lines = len(duckdb_over(small_folder).sql(expected_sql("create_training_table")).fetchall())

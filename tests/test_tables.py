@@ -17,8 +17,10 @@ from tests.support import assert_same_rows
 
 def test_overwriting_replaces_rows_and_makes_dotted_names_plain(spark, schema):
     for length in (1.0, 2.0):
-        tables.overwrite_table(literal_frame(spark, [(length,)], "`Sepal.Length` double"), f"{schema}.t")
-    assert [row.asDict() for row in read_table(spark, f"{schema}.t").collect()] == [{"Sepal_Length": 2.0}]
+        tables.overwrite_table(
+            literal_frame(spark, [(length,)], "`Sepal.Length` double"), f"{schema}.t"
+        )
+    assert read_table(spark, f"{schema}.t").toArrow().to_pylist() == [{"Sepal_Length": 2.0}]
 
 
 def test_appending_matches_columns_by_name_and_refuses_others(spark, schema):
@@ -34,7 +36,9 @@ def test_a_retried_batch_replaces_only_its_own_attempt(spark, schema):
     name = f"{schema}.t"
     for batch_id, values in [("first", [1]), ("second", [2]), ("second", [2, 3])]:
         tables.append_batch(literal_frame(spark, zip(values), "x int"), name, batch_id)
-    assert_same_rows(read_table(spark, name).collect(), [(1, "first"), (2, "second"), (3, "second")])
+    assert_same_rows(
+        read_table(spark, name).collect(), [(1, "first"), (2, "second"), (3, "second")]
+    )
     with pytest.raises(ValueError, match="batch id"):
         tables.append_batch(literal_frame(spark, [], "x int"), name, "it's")
 
@@ -50,17 +54,22 @@ def test_widening_keeps_earlier_rows(spark, schema):
 
 def test_upserts_survive_retries_deletions_and_snapshots(spark, schema):
     table, expected = KeyedTable(f"{schema}.t", ["key"], snapshot_every=2), {}
-    batches = [{"a": 1, "b": 1, None: 1}, {"a": 2, "c": 2}, {"b": None, None: 3}, {}, {"b": 5, "a": None}]
+    batches = [
+        {"a": 1, "b": 1, None: 1}, {"a": 2, "c": 2}, {"b": None, None: 3}, {}, {"b": 5, "a": None}
+    ]
     for batch_id, changes in enumerate(batches):
         rows = [(key, value, value is None) for key, value in changes.items()]
         for _ in range(2):
-            table.upsert(literal_frame(spark, rows, "key string, value int, is_deleted boolean"), batch_id)
+            table.upsert(
+                literal_frame(spark, rows, "key string, value int, is_deleted boolean"), batch_id
+            )
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert_same_rows(table.read(spark).collect(), expected.items())
 
 
 def test_a_store_adds_to_its_history_without_changing_it(spark, schema, odd_folder):
-    history, working = TrackingStore(spark, history=odd_folder), TrackingStore(spark, schema, odd_folder)
+    history = TrackingStore(spark, history=odd_folder)
+    working = TrackingStore(spark, schema, odd_folder)
     n_versions = history.read("model_versions").count()
     working.append("model_versions", history.read("model_versions").limit(1), "one")
     assert working.read("model_versions").count() == n_versions + 1
@@ -84,7 +93,8 @@ def test_a_scratch_folder_discards_only_itself(spark):
         assert folder.path.startswith(shared_folder(spark).rstrip("/"))
         spark.range(1).write.parquet(folder.path)
     discarded.discard()
-    assert [Path(urlparse(folder.path).path).exists() for folder in (kept, discarded)] == [True, False]
+    assert Path(urlparse(kept.path).path).exists()
+    assert not Path(urlparse(discarded.path).path).exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
