@@ -1,6 +1,6 @@
 """Expressions over the columns of a user's table, whatever those are called."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,15 @@ def is_complete(features: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{numeric_sql(name)} IS NOT NULL" for name in features) or "true")
 
 
+def all_of_apart(conditions: Iterable[str]) -> str:
+    """SQL for a conjunction that keeps its projection out of whole-stage code generation.
+
+    There, long arithmetic beside it would end up in a method too large for the JVM to compile and
+    run ten times slower. A projection on its own is split into small methods.
+    """
+    return f"forall(array({', '.join(conditions)}), _holds -> _holds)"
+
+
 def month_of(timestamp: str) -> Column:
     """A timestamp's month as ``yyyy-MM``."""
     return F.expr(f"date_format(CAST({quoted(timestamp)} AS DATE), 'yyyy-MM')")

@@ -6,12 +6,11 @@ from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.columns import column, is_complete, numeric_sql
-from classmill.functions.probabilities import class_array, logit_margins
-from classmill.operators.lookups import LookupTable
+from classmill.functions.columns import all_of_apart, is_complete, numeric_sql
+from classmill.functions.probabilities import class_array
 from classmill.operators.predictions import predict_from_margins
 from classmill.operators.tree_scoring import TreeScorer
 from classmill.sources.schemas import INTERCEPT
@@ -19,8 +18,8 @@ from classmill.sources.schemas import INTERCEPT
 # The run id under which a single model's trees and rows are matched.
 SOLE_RUN = ""
 
-# The SQL aggregate that tells how many margins a table of models can give a row.
-MOST_CLASSES = "coalesce(max(size(classes)), 1)"
+# The arithmetic of a larger logit gets a projection of its own.
+MAX_INLINED_PARAMS = 30
 
 
 @dataclass(frozen=True)
@@ -118,42 +117,7 @@ class LogitModel(Model):
             for line in self.estimates.tolist()
         ]
         margins = F.expr(f"array({', '.join([*log_odds, '0D'])})")
-        return df.withColumn("margins", F.when(is_complete(self.features), margins))
-
-
-def predict_per_group(
-    df: DataFrame, models: DataFrame, group: str, features: Sequence[str]
-) -> DataFrame:
-    """Score each row with its own group's model, from the stored result of a per-group fit."""
-    is_boosted = "nodes" in models.columns
-    estimates = "CAST(NULL AS array<double>)" if is_boosted else "coefficients.estimate"
-    described = models.select(column(group), "classes", F.expr(f"{estimates} AS _estimates"))
-    table = LookupTable(described, [group], MOST_CLASSES)
-    margins = logit_margins("_estimates", "classes", features, table.measure)
-    rows = table.attach(df).withColumn("margins", margins).drop("_estimates")
-    if is_boosted:
-        run_id = column(group).cast("string")
-        trees = TreeScorer(models.select(run_id.alias("run_id"), F.inline("nodes")), features)
-        rows = trees.add_leaves(rows, run_id)
-    return predict_from_margins(rows, F.col("classes"), table.measure)
-
-
-def predict_with_one_of(df: DataFrame, models: Sequence[LogitModel], choice: Column) -> DataFrame:
-    """Score each row with the logit at position ``choice``, adding that model's ``classes`` too.
-
-    The models must have the same features.
-    """
-    estimates = [
-        F.expr(f"array({', '.join(f'{value!r}D' for value in model.estimates.ravel().tolist())})")
-        for model in models
-    ]
-    max_classes = max(len(model.classes) for model in models)
-    chosen = df.withColumns(
-        {
-            "_estimates": F.get(F.array(*estimates), choice),
-            "classes": F.get(F.array(*(class_array(model.classes) for model in models)), choice),
-        }
-    )
-    margins = logit_margins("_estimates", "classes", models[0].features, max_classes)
-    scored = chosen.withColumn("margins", margins).drop("_estimates")
-    return predict_from_margins(scored, F.col("classes"), max_classes)
+        has_inputs = is_complete(self.features)
+        if self.n_params > MAX_INLINED_PARAMS:
+            has_inputs = F.expr(all_of_apart(f"{term} IS NOT NULL" for term in terms))
+        return df.withColumn("margins", F.when(has_inputs, margins))

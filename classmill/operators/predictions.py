@@ -8,16 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.columns import column
-from classmill.functions.probabilities import (
-    code_of,
-    confidence,
-    decode_label,
-    likeliest_code,
-    per_class_sql,
-    sum_over_classes_sql,
-)
+from classmill.functions.probabilities import code_of, confidence, decode_label, likeliest_code
 from classmill.sources.tables import BATCH
 
+# Up to this many classes the softmax is spelt out, as higher-order functions are interpreted.
+MAX_UNROLLED_CLASSES = 12
+
 FRAME_COLUMNS = ("prediction", "label", "model_version", BATCH)
 
 
@@ -27,14 +23,22 @@ def predict_from_margins(df: DataFrame, classes: Column, max_classes: int) -> Da
     They are finite however extreme the margins are, and null where those are null. Each step has
     its own column so that it is computed once per row, not once per class.
     """
-    odds = per_class_sql(lambda code: f"exp(get(margins, {code}) - _top)", max_classes)
-    total = sum_over_classes_sql(lambda code: f"coalesce(get(_odds, {code}), 0D)", max_classes)
-    shares = per_class_sql(lambda code: f"get(_odds, {code}) * confidence", max_classes)
+    if max_classes <= MAX_UNROLLED_CLASSES:
+        codes = range(max_classes)
+        odds = f"array({', '.join(f'exp(get(margins, {code}) - _top)' for code in codes)})"
+        total = " + ".join(f"coalesce(get(_odds, {code}), 0D)" for code in codes)
+        padded = ", ".join(f"get(_odds, {code}) * confidence" for code in codes)
+        shares = f"slice(array({padded}), 1, array_size(margins))"
+    else:
+        # A column that is named only once would be inlined into the lambda.
+        odds = "IF(_top IS NULL, NULL, transform(margins, _margin -> exp(_margin - _top)))"
+        total = "aggregate(_odds, 0D, (_sum, _odd) -> _sum + _odd)"
+        shares = "IF(confidence IS NULL, NULL, transform(_odds, _odd -> _odd * confidence))"
     return (
         df.withColumn("_top", F.array_max("margins"))
         .withColumn("_odds", F.expr(odds))
         .withColumn("confidence", F.expr(f"try_divide(1, {total})"))
-        .withColumn("probabilities", F.expr(f"slice({shares}, 1, array_size(margins))"))
+        .withColumn("probabilities", F.expr(shares))
         .withColumn(
             "prediction", decode_label(F.expr("int(array_position(_odds, 1D))"), classes, base=1)
         )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from classmill.functions.columns import numeric
 from classmill.functions.signatures import signature_inputs
 from classmill.operators.lookups import LookupTable, greatest_as_of, lookup
+from classmill.operators.model_sets import ModelSet
 from classmill.operators.ordering import top_per_group, with_preceding
 from classmill.operators.registry import latest_runs, latest_versions
-from classmill.operators.stored_models import RunScorer, stored_runs
+from classmill.operators.stored_models import stored_runs
 from classmill.sources.tracking import TrackingStore
 
 PREDICTION_COLUMNS = ("request_id", "model_version", "outcome", "prediction", "confidence")
@@ -41,11 +42,11 @@ class LatestVersionScorer:
     def __init__(self, store: TrackingStore, features: Sequence[str]):
         latest = latest_versions(store.read("model_versions")).drop("n_versions")
         self._latest = LookupTable(latest, ["registered_name"])
-        self._runs = RunScorer(store, self._latest.frame, features)
+        self._runs = ModelSet.of_runs(store, self._latest.frame, features)
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add the ``model_version`` and ``run_id`` used, the prediction, and its ``outcome``."""
-        scored = self._runs.predict(self._latest.attach(requests))
+        scored = self._runs.predict(self._latest.attach(requests), F.col("run_id"))
         return scored.withColumn("outcome", F.expr(_OUTCOME))
 
 
@@ -61,9 +62,8 @@ def predict_as_of(store: TrackingStore, requests: DataFrame, features: Sequence[
         value="version",
     )
     routed = in_force.select("*", "version.*").drop("version")
-    return RunScorer(store, versions, features).predict(routed).withColumn(
-        "outcome", F.expr(_OUTCOME)
-    )
+    scored = ModelSet.of_runs(store, versions, features).predict(routed, F.col("run_id"))
+    return scored.withColumn("outcome", F.expr(_OUTCOME))
 
 
 def compare_newest_versions(
@@ -85,12 +85,12 @@ def compare_newest_versions(
         .where("new_version > old_version"),
         ["registered_name"],
     )
-    scorer = RunScorer(
+    scorer = ModelSet.of_runs(
         store, pairs.frame.selectExpr("explode(array(new_run, old_run)) AS run_id"), features
     )
     rows = pairs.attach(requests.where("confirmed_species IS NOT NULL"), "inner")
     for age in ("new", "old"):
-        scored = scorer.predict(rows.withColumn("run_id", F.col(f"{age}_run")))
+        scored = scorer.predict(rows, F.col(f"{age}_run"))
         rows = scored.select(*rows.columns, F.col("prediction").alias(f"{age}_prediction"))
 
     conditions = {

@@ -1,18 +1,13 @@
-"""Reloading models from the tracking store, one at a time or all that a table of rows refers to."""
+"""Finding and reloading the models of the tracking store."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classmill.functions.probabilities import logit_margins
-from classmill.operators.lookups import LookupTable
-from classmill.operators.models import MOST_CLASSES, BoostedModel, Coefficient, LogitModel, Model
+from classmill.operators.models import BoostedModel, Coefficient, LogitModel, Model
 from classmill.operators.partitioning import union_all
-from classmill.operators.predictions import predict_from_margins
-from classmill.operators.tree_scoring import TreeScorer
-from classmill.sources.schemas import INTERCEPT
 from classmill.sources.tracking import TrackingStore
 
 MODEL_TABLES = {BoostedModel.model_type: "tree_nodes", LogitModel.model_type: "logit_coefficients"}
@@ -54,66 +49,3 @@ def load_model(store: TrackingStore, run: StoredRun, features: Sequence[str]) ->
     if run.model_type == BoostedModel.model_type:
         return BoostedModel(tuple(features), tuple(run.classes), rows.drop("run_id"))
     return LogitModel.from_coefficients(run.classes, rows.select(*Coefficient._fields).collect())
-
-
-class RunScorer:
-    """Scores each row with the stored model of the run that the row names.
-
-    Args:
-        wanted: the runs that rows may name, in a ``run_id`` column. Only their models are loaded.
-    """
-
-    def __init__(self, store: TrackingStore, wanted: DataFrame, features: Sequence[str]):
-        self._features = tuple(features)
-        models = (
-            stored_runs(store)
-            .join(wanted.select("run_id").distinct(), "run_id", "left_semi")
-            .join(_logit_estimates(store), ["run_id", "model_type"], "left")
-            .select("run_id", "classes", _flat_estimates(self._features).alias("_estimates"))
-        )
-        self._models = LookupTable(models, ["run_id"], MOST_CLASSES)
-        self._max_classes = self._models.measure
-        nodes = store.read("tree_nodes")
-        of_boosted_runs = self._models.attach(nodes, "inner").where("_estimates IS NULL")
-        self._trees = TreeScorer(of_boosted_runs.select(nodes.columns), features)
-
-    @property
-    def run_ids(self) -> DataFrame:
-        """Those of the wanted runs that have a stored model."""
-        return self._models.frame.select("run_id")
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``classes``, ``probabilities``, ``prediction`` and ``confidence``.
-
-        All are null if ``run_id`` has no stored model, and all but the first if a logit lacks an
-        input.
-        """
-        # A boosted run has no estimates, so this gives the zeros to which its leaves are added.
-        margins = logit_margins("_estimates", "classes", self._features, self._max_classes)
-        started = self._models.attach(rows).withColumn("margins", margins).drop("_estimates")
-        scored = self._trees.add_leaves(started, F.col("run_id"))
-        return predict_from_margins(scored, F.col("classes"), self._max_classes).drop("margins")
-
-
-def _logit_estimates(store: TrackingStore) -> DataFrame:
-    entry = "struct(struct(class_name, term), estimate)"
-    return (
-        store.read("logit_coefficients")
-        .groupBy("run_id")
-        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS estimates"))
-        .withColumn("model_type", F.lit(LogitModel.model_type))
-    )
-
-
-def _flat_estimates(features: Sequence[str]) -> Column:
-    """Per class but the last, the intercept and a slope per feature, null for an unused one."""
-    terms, estimates = F.lit([INTERCEPT, *features]), F.col("estimates")
-    lines = F.transform(
-        F.expr("slice(classes, 1, size(classes) - 1)"),
-        lambda name: F.transform(
-            terms, lambda term: estimates[F.struct(name.alias("class_name"), term.alias("term"))]
-        ),
-    )
-    has_other_terms = F.size(F.array_except(F.map_keys(estimates)["term"], terms)) > 0
-    complaint = F.raise_error(f"A stored logit has a term that is not among {list(features)}")
-    return F.when(has_other_terms, complaint).when(estimates.isNotNull(), F.flatten(lines))

@@ -1,6 +1,9 @@
 """Reading and writing named tables."""
 
+import json
 import re
+import threading
+import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -13,6 +16,9 @@ from classmill.sources.schemas import SCHEMAS
 
 BATCH = "batch_id"
 
+# Spark checks for a table and creates it in two steps, between which another thread could.
+_CREATING_TABLE = threading.Lock()
+
 
 class ColumnMismatch(ValueError):
     """A frame was refused because its columns are not those of the table."""
@@ -62,26 +68,34 @@ def append_table(df: DataFrame, name: str) -> None:
     """Append rows by column name, creating the table if it is absent."""
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
-        _require_columns(spark, name, df.columns)
+        _require_columns(df, name, spark.table(name).columns)
     df.write.mode("append").saveAsTable(name)
 
 
 def append_batch(df: DataFrame, name: str, batch_id: str | int) -> None:
-    """Append rows by column name so that a retry with the same ``batch_id`` adds none twice.
+    """Append rows by column name, all or none, so that a retry of ``batch_id`` adds none twice.
 
-    The table is partitioned by batch, and a retry takes the place of what the failed attempt left.
+    Every attempt writes a new folder, and only then makes it the batch's partition in the catalog.
+    Jobs can therefore append to one table at the same time, and nothing is ever deleted. Read such
+    a table by its name: its folder may also hold abandoned attempts.
     """
-    if not re.fullmatch(r"[\w-]+", str(batch_id)):
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", str(batch_id)):
         raise ValueError(f"A batch id holds only letters, digits, '_' and '-': {batch_id!r}")
     spark = df.sparkSession
     batch_type = "bigint" if isinstance(batch_id, int) else "string"
     columns = f"{df.schema.toNullable().toDDL()}, {BATCH} {batch_type}"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({BATCH})"
-    )
-    _require_columns(spark, name, [*df.columns, BATCH])
+    layout = f"USING parquet PARTITIONED BY ({BATCH})"
+    with _CREATING_TABLE:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {layout}")
+    expected = spark.table(name).drop(BATCH).schema
+    _require_columns(df, name, expected.names)
+
+    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
+    attempt = f"{json.loads(description)['location']}/batch-{batch_id}-{uuid.uuid4().hex}"
+    df.to(expected).write.parquet(attempt)
     partition = f"PARTITION ({BATCH} = '{batch_id}')"
-    spark.sql(f"INSERT OVERWRITE {name} {partition} BY NAME SELECT * FROM {{rows}}", rows=df)
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {{path}}", path=attempt)
+    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {{path}}", path=attempt)
 
 
 def widen_to_match(df: DataFrame, name: str) -> DataFrame:
@@ -97,7 +111,7 @@ def widen_to_match(df: DataFrame, name: str) -> DataFrame:
     return df.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in absent))
 
 
-def _require_columns(spark: SparkSession, name: str, columns: Sequence[str]) -> None:
-    differing = set(spark.table(name).columns) ^ set(columns)
+def _require_columns(df: DataFrame, name: str, expected: Sequence[str]) -> None:
+    differing = set(df.columns) ^ set(expected)
     if differing:
         raise ColumnMismatch(f"{name} and the appended rows differ in {sorted(differing)}")

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.sources.scratch import checkpoint
 from classmill.sources.tables import BATCH, append_batch
 
 DELETED = "is_deleted"
@@ -33,9 +32,7 @@ class KeyedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             earlier = self._changes_up_to(changes.sparkSession, batch_id - 1)
-            merged = self._latest(earlier.unionByName(changes.withColumn(BATCH, F.lit(batch_id))))
-            # Spark does not write to a table in a query that reads it.
-            changes = checkpoint(merged)
+            changes = self._latest(earlier.unionByName(changes.withColumn(BATCH, F.lit(batch_id))))
         append_batch(changes, self.name, batch_id)
 
     def read(self, spark: SparkSession, as_of_batch: int | None = None) -> DataFrame:
@@ -46,8 +43,6 @@ class KeyedTable:
         return self._latest(self._changes_up_to(spark, as_of_batch)).drop(DELETED)
 
     def _changes_up_to(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        # A stream writes from a session of its own, unseen by this session's file listings.
-        spark.catalog.refreshTable(self.name)
         snapshot = batch_id - batch_id % self.snapshot_every
         return spark.table(self.name).where(F.col(BATCH).between(snapshot, batch_id))
 

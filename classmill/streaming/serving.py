@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from classmill.functions.metrics import percent
 from classmill.operators.lookups import LookupTable
 from classmill.operators.serving import PREDICTION_COLUMNS, LatestVersionScorer, unique_requests
-from classmill.sources.scratch import checkpoint
 from classmill.sources.tables import append_batch
 from classmill.sources.tracking import TrackingStore
 from classmill.sources.upserts import KeyedTable
@@ -66,7 +65,7 @@ def track_daily_accuracy(
             touched = LookupTable(days, DAILY_KEY)
             before = touched.attach(table.read(batch.sparkSession, batch_id - 1), "left_semi")
             both = touched.frame.unionByName(before.drop("accuracy")).groupBy(*DAILY_KEY)
-            days = checkpoint(both.agg(*(F.sum(name).alias(name) for name in DAILY_COUNTS)))
+            days = both.agg(*(F.sum(name).alias(name) for name in DAILY_COUNTS))
         table.upsert(
             days.withColumn("accuracy", percent(F.col("n_right"), F.col("n_judged"))), batch_id
         )

@@ -6,10 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from classmill.functions.probabilities import MAX_UNROLLED_CLASSES, class_array
+from classmill.functions.probabilities import class_array
 from classmill.operators import labels
 from classmill.operators.features import Roles
-from classmill.operators.predictions import argmax_class, class_columns, predict_from_margins
+from classmill.operators.predictions import (
+    MAX_UNROLLED_CLASSES,
+    argmax_class,
+    class_columns,
+    predict_from_margins,
+)
 from classmill.sources.tables import literal_frame
 from tests import brute_force
 from tests.support import assert_same_rows

@@ -1,12 +1,15 @@
 """Named tables, retried batches, upserts and scratch space."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
+from classmill.session import concurrently
 from classmill.sources import tables
 from classmill.sources.scratch import RowBuffer, ScratchFolder, shared_folder
 from classmill.sources.tables import literal_frame, read_table
@@ -43,6 +46,22 @@ def test_a_retried_batch_replaces_only_its_own_attempt(spark, schema):
         tables.append_batch(literal_frame(spark, [], "x int"), name, "it's")
 
 
+def test_batches_can_be_appended_at_the_same_time(spark, schema):
+    name = f"{schema}.t"
+    concurrently(spark, [partial(tables.append_batch, spark.range(99), name, n) for n in range(12)])
+    sizes = read_table(spark, name).groupBy(tables.BATCH).count()
+    assert_same_rows(sizes.collect(), [(batch_id, 99) for batch_id in range(12)])
+
+
+def test_a_failed_retry_leaves_the_batch_as_it_was(spark, schema):
+    name = f"{schema}.t"
+    tables.append_batch(spark.range(5), name, "only")
+    failing = spark.range(9).selectExpr("IF(id = 8, raise_error('disk full'), id) AS id")
+    with pytest.raises(PySparkException, match="disk full"):
+        tables.append_batch(failing, name, "only")
+    assert read_table(spark, name).count() == 5
+
+
 def test_widening_keeps_earlier_rows(spark, schema):
     name = f"{schema}.t"
     for batch_id, columns in enumerate(["a int, b int", "`{c.d}` int, a int"]):
