@@ -18,12 +18,12 @@ from classmill.functions.gradients import HOLDOUT, TRAIN
 from classmill.functions.splits import TOP_BIN, to_bins
 from classmill.limits import Limits
 from classmill.operators.blocks import Blocks, ClusterBlocks
+from classmill.operators.distributions import distribution
 from classmill.operators.features import Roles, training_rows
 from classmill.operators.groups import fit_groups
 from classmill.operators.growth import Grower, GrownRound
 from classmill.operators.labels import training_classes
 from classmill.operators.models import BoostedModel
-from classmill.operators.profiles import ranked_values
 from classmill.operators.settings import BoostingSettings
 from classmill.session import concurrently
 from classmill.sources.schemas import NODES
@@ -226,14 +226,15 @@ def fit_boosted_per_group(
 
 
 def quantile_cuts(df: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Per feature, its distinct values if they are few, else exact and evenly spaced quantiles.
+    """Per feature, evenly spaced quantiles of all rows, or every value if there are only few.
 
     Shorter rows of the (feature, cut) matrix repeat their last cut.
     """
+    cells = distribution(df, features, must_be_exact=f"_count * {MAX_QUANTILE_CUTS} > _present")
     step = f"{MAX_QUANTILE_CUTS} DIV greatest(_present, 1)"
-    is_cut = f"_distinct <= {MAX_QUANTILE_CUTS} OR (_below + _count) * {step} > _below * {step}"
-    found = ranked_values(df, features).where(f"_value IS NOT NULL AND ({is_cut})")
-    feature, value = (part.to_numpy() for part in found.select("_column", "_value").toArrow())
+    is_cut = f"_n_cells <= {MAX_QUANTILE_CUTS} OR (_below + _count) * {step} > _below * {step}"
+    found = cells.where(f"_high IS NOT NULL AND ({is_cut})").select("_column", "_high")
+    feature, value = (part.to_numpy() for part in found.toArrow())
     per_feature = [np.sort(value[feature == index]) for index in range(len(features))]
     cuts = np.zeros((len(features), max(1, *map(len, per_feature))))
     for row, own in zip(cuts, per_feature):

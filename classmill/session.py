@@ -36,6 +36,17 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached while several actions read it."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from classmill.session import session_setting
 from classmill.sources.scratch import ScratchFolder
 
 
@@ -22,21 +23,26 @@ def replay(
     Args:
         deliveries_per_start: how many deliveries the job takes in before each of its stops.
     """
-    inbox, checkpoints = ScratchFolder(scan.sparkSession), ScratchFolder(scan.sparkSession)
+    spark = scan.sparkSession
+    inbox, checkpoints = ScratchFolder(spark), ScratchFolder(spark)
     n_deliveries = sum(deliveries_per_start)
-    delivery = F.col("_metadata.row_index") % n_deliveries
-    waiting = (
-        scan.where(delivery == number).select(scan.columns) for number in range(n_deliveries)
-    )
+    numbers = iter(range(n_deliveries))
+    # A stream cannot adapt its number of state partitions later, so it is fitted to the table.
+    n_partitions = max(scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+
+    def deliver() -> None:
+        is_due = F.col("_metadata.row_index") % n_deliveries == next(numbers)
+        scan.where(is_due).write.mode("append").parquet(inbox.path)
 
     for n_taken in deliveries_per_start:
-        next(waiting).write.mode("append").parquet(inbox.path)
-        stream = scan.sparkSession.readStream.schema(scan.schema).parquet(inbox.path)
-        query = job(stream).option("checkpointLocation", checkpoints.path).start()
+        deliver()
+        writer = job(spark.readStream.schema(scan.schema).parquet(inbox.path))
+        with session_setting(spark, "spark.sql.shuffle.partitions", n_partitions):
+            query = writer.start(checkpointLocation=checkpoints.path)
         try:
             query.processAllAvailable()
             for _ in range(n_taken - 1):
-                next(waiting).write.mode("append").parquet(inbox.path)
+                deliver()
                 query.processAllAvailable()
         finally:
             query.stop()

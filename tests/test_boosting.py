@@ -44,6 +44,17 @@ def labelled_arrays(table: pd.DataFrame, classes: list[str]) -> tuple[np.ndarray
     return known[list(MEASUREMENTS)].to_numpy(), known.species.map(classes.index).to_numpy()
 
 
+@pytest.fixture(scope="module")
+def brute_force_trees(small_folder):
+    table = read_pandas(small_folder, "specimens")
+    classes = sorted(table.species.dropna().unique())
+    values, label = labelled_arrays(table, classes)
+    margins = np.zeros((len(label), len(classes)))
+    return brute_force.boost(
+        values, label, margins, MEASUREMENTS, QUARTER_CENTIMETRES, range(1, 4), 0.001
+    )
+
+
 def test_one_round_by_hand(spark):
     rows = [(x, float(x), "abc"[(x - 1) // 4]) for x in range(1, 13)]
     table = literal_frame(spark, rows, "id int, x double, label string")
@@ -70,17 +81,10 @@ def test_one_round_by_hand(spark):
 
 @pytest.mark.parametrize("limits", PLANS.values(), ids=PLANS)
 def test_trees_equal_those_of_a_brute_force_fit(
-    spark, small_folder, set_limits, several_partitions, limits
+    spark, small_folder, set_limits, several_partitions, brute_force_trees, limits
 ):
     set_limits(**limits)
-    table = read_pandas(small_folder, "specimens")
-    classes = sorted(table.species.dropna().unique())
-    values, label = labelled_arrays(table, classes)
-    margins = np.zeros((len(label), len(classes)))
-    expected = brute_force.boost(
-        values, label, margins, MEASUREMENTS, QUARTER_CENTIMETRES, range(1, 4), 0.001
-    )
-    assert_same_rows(boosting.fit_boosted_trees(spark, small_folder).collect(), expected)
+    assert_same_rows(boosting.fit_boosted_trees(spark, small_folder).collect(), brute_force_trees)
 
 
 def test_sampled_deep_trees_depend_neither_on_plan_nor_on_layout(
@@ -200,11 +204,12 @@ def test_wide_table_is_predicted_well(spark, medium_folder):
 
 
 def test_cuts_are_all_values_if_few_and_quantiles_if_many(spark):
-    table = spark.range(1, 2551).selectExpr(
+    table = spark.range(1, 1021).selectExpr(
         "id", "IF(id = 9, 5, 0) AS rare", "double(NULL) AS blank"
     )
-    many, few, none = quantile_cuts(table, table.columns)
-    assert list(many) == list(range(10, 2551, 10))
+    table = table.withColumn("far_off", F.col("id") + 1e12)
+    many, few, none, far_off = quantile_cuts(table, table.columns)
+    assert list(many) == list(far_off - 1e12) == list(range(4, 1021, 4))
     assert set(few) == {0, 5} and len(set(none)) == 1
 
 

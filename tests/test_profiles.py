@@ -44,6 +44,23 @@ def test_quartiles_interpolate_between_sorted_values(spark):
     )
 
 
+@pytest.mark.parametrize("n_rows", [4_000, 4_001])
+def test_quartiles_are_exact_where_values_lie_close_together(spark, set_limits, n_rows):
+    set_limits(task_rows=500)
+    table = spark.range(n_rows).selectExpr(
+        "IF(id % 3 = 0, NULL, 'large') AS site",
+        "randn(1) AS centred",
+        "100 + rand(2) AS narrow",
+        "1e12 + id AS far_off",
+    )
+    rows = table.toPandas().fillna("none")
+    for row in profiles.summarize(table, table.columns[1:], by=["site"]).collect():
+        values = rows[rows.site == (row.site or "none")][row.column_name]
+        expected = values.quantile([0, 0.25, 0.5, 0.75, 1]).tolist()
+        assert [row.min, row.q1, row.median, row.q3, row.max] == pytest.approx(expected, rel=1e-14)
+        assert (row.n, row.mean) == (len(values), pytest.approx(values.mean()))
+
+
 def test_an_empty_table_still_has_its_columns(spark, empty_folder):
     for query in (preparation.summarize_wide_table, preparation.summarize_wide_approx):
         profile = query(spark, empty_folder).select("n", "n_missing", "median")

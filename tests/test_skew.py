@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from classmill.operators import lookups
 from classmill.operators.lookups import greatest_as_of, lookup
 from classmill.operators.ordering import with_preceding
+from classmill.session import session_setting
 from classmill.sources.tables import literal_frame
 from tests.support import assert_same_rows
 
@@ -25,15 +26,11 @@ def skewed(spark):
 @pytest.fixture
 def plain_shuffles(spark):
     """Keeps Spark from broadcasting or merging partitions, as it could not with large tables."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        yield
 
 
 def largest_task_share(df):
