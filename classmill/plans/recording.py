@@ -127,7 +127,8 @@ def _loss_rows(run_id: str, history: Sequence[RoundScore]) -> list[tuple]:
         (run_id, score.round_no, dataset, loss, now)
         for score in history
         for dataset, loss in (
-            (TRAIN_DATASET, score.train_loss), (HOLDOUT_DATASET, score.holdout_loss)
+            (TRAIN_DATASET, score.train_loss),
+            (HOLDOUT_DATASET, score.holdout_loss),
         )
         if loss is not None
     ]

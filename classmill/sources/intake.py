@@ -1,7 +1,6 @@
 """Reading delivered CSV files, each held as one text value, line by line."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # The names that a file's header must hold, in any order.
 MEASUREMENT_FIELDS = ("Sepal.Length", "Sepal.Width", "Petal.Length", "Petal.Width")
@@ -40,13 +39,16 @@ def parse_files(files: DataFrame) -> DataFrame:
                  WHEN size(header) <> {len(FIELDS)} OR array_min(positions) < 0 THEN 'bad_header'
             END AS file_fault""",
     )
+    # Fields are split inside the generator, where no later filter can repeat the work.
+    listed = "IF(file_fault IS NULL, lines, slice(lines, 1, 1))"
+    described = "(line, position) -> struct(position, line, split(line, ','))"
     lines = opened.selectExpr(
         "file_id",
         "positions",
         "file_fault",
-        "posexplode_outer(IF(file_fault IS NULL, lines, slice(lines, 1, 1))) AS (position, line)",
+        f"inline_outer(transform({listed}, {described})) AS (position, line, fields)",
     ).where("file_fault IS NOT NULL OR (position > 0 AND line <> '')")
-    values = lines.withColumn("fields", F.split("line", ",")).selectExpr(
+    values = lines.selectExpr(
         "*",
         *(
             f"nullif(nullif(get(fields, positions[{index}]), ''), 'NA') AS {plain_name(field)}"

@@ -31,6 +31,20 @@ def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     return spark.table(name_or_path)
 
 
+def read_snapshot(spark: SparkSession, name_or_path: str) -> DataFrame:
+    """Scan a table without the batches that come later, so that every pass sees the same rows."""
+    rows = read_table(spark, name_or_path)
+    if "/" in name_or_path or _describe(spark, name_or_path).get("partition_columns") != [BATCH]:
+        return rows
+    return rows.where(F.col(BATCH).cast("string").isin(batch_ids(spark, name_or_path)))
+
+
+def batch_ids(spark: SparkSession, name: str) -> list[str]:
+    """The ids of the batches that the catalog lists for a table."""
+    partitions = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    return [partition.removeprefix(f"{BATCH}=") for (partition,) in partitions]
+
+
 def folder_table_path(folder: str, table: str) -> str:
     """Where a folder of Parquet tables keeps one of them."""
     return f"{folder}/{table}.parquet"
@@ -90,8 +104,7 @@ def append_batch(df: DataFrame, name: str, batch_id: str | int) -> None:
     expected = spark.table(name).drop(BATCH).schema
     _require_columns(df, name, expected.names)
 
-    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
-    attempt = f"{json.loads(description)['location']}/batch-{batch_id}-{uuid.uuid4().hex}"
+    attempt = f"{_describe(spark, name)['location']}/batch-{batch_id}-{uuid.uuid4().hex}"
     df.to(expected).write.parquet(attempt)
     partition = f"PARTITION ({BATCH} = '{batch_id}')"
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {{path}}", path=attempt)
@@ -111,6 +124,10 @@ def widen_to_match(df: DataFrame, name: str) -> DataFrame:
     return df.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in absent))
 
 
+def _describe(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+
+
 def _require_columns(df: DataFrame, name: str, expected: Sequence[str]) -> None:
     differing = set(df.columns) ^ set(expected)
     if differing:

@@ -1,4 +1,4 @@
-"""Scoring requests as they arrive, with the models that were latest when the stream started.
+"""Scoring requests as they arrive, each with the version of its model that is latest by then.
 
 A redelivered request may come at any time, so the ids seen stay in state without a watermark.
 """
@@ -26,11 +26,27 @@ DAILY_COUNTS = {
 }
 
 
+class _FollowingScorer:
+    """Keeps the latest models loaded, and loads them anew when the registry has grown."""
+
+    def __init__(self, store: TrackingStore, features: Sequence[str]):
+        self._store, self._features = store, features
+        self._n_versions: int | None = None
+        self._scorer: LatestVersionScorer | None = None
+
+    def predict(self, requests: DataFrame) -> DataFrame:
+        n_versions = self._store.read("model_versions").count()
+        if n_versions != self._n_versions:
+            self._scorer = LatestVersionScorer(self._store, self._features)
+            self._n_versions = n_versions
+        return self._scorer.predict(requests)
+
+
 def score_requests(
     requests: DataFrame, store: TrackingStore, features: Sequence[str], predictions_table: str
 ) -> DataStreamWriter:
     """Append exactly one version-stamped prediction per request."""
-    scorer = LatestVersionScorer(store, features)
+    scorer = _FollowingScorer(store, features)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_batch(scorer.predict(batch).select(*PREDICTION_COLUMNS), predictions_table, batch_id)
@@ -47,7 +63,7 @@ def track_daily_accuracy(
     requests: DataFrame, store: TrackingStore, features: Sequence[str], table: KeyedTable
 ) -> DataStreamWriter:
     """Keep counts and live accuracy per model and day; a late request corrects its own day."""
-    scorer = LatestVersionScorer(store, features)
+    scorer = _FollowingScorer(store, features)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         days = (

@@ -1,6 +1,6 @@
 """Slow and plain versions of the fits, written from their definitions, to test against."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -24,6 +24,7 @@ def boost(
     eta: float,
     max_depth: int = 5,
     gamma: float = 3.0,
+    sample: Callable[[int, int], np.ndarray] | None = None,
 ) -> list[tuple]:
     """Rows of ``tree_nodes`` found by trying every split on the rows; updates ``margins``."""
 
@@ -46,7 +47,6 @@ def boost(
         top = max((candidate[0] for candidate in candidates), default=-1)
         if top < gamma:
             leaf = -eta * g[rows].sum() / (h[rows].sum() + 1)
-            margins[rows, tree[1]] += leaf
             return [(*tree, node_no, None, None, None, None, h[rows].sum(), leaf)]
         gain, *decision, left, right = next(c for c in candidates if c[0] >= top * (1 - 1e-9))
         return [
@@ -59,7 +59,10 @@ def boost(
     for round_no in rounds:
         for code, p in enumerate(softmax(margins).T):
             gradient, hessian = p - (label == code), 2 * p * (1 - p)
-            nodes += grow((round_no, code), 1, np.arange(len(label)), gradient, hessian)
+            rows = sample(round_no, code) if sample else np.arange(len(label))
+            nodes += grow((round_no, code), 1, rows, gradient, hessian)
+        added = [node for node in nodes if node[0] == round_no]
+        margins += tree_margins(added, values, features, margins.shape[1])
     return nodes
 
 

@@ -10,7 +10,7 @@ from classmill.limits import SETTING_PREFIX
 from classmill.session import session_builder
 from classmill.sources.scratch import scratch_schema
 from classmill.sources.tracking import TrackingStore
-from tests.odd_tables import odd_tables, write_folder
+from tests.odd_tables import learnable_tables, odd_tables, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +45,12 @@ def odd_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_folder(tmp_path_factory.mktemp("odd"), odd_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def learnable_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    tables = odd_tables(seed=7) | learnable_tables(seed=7)
+    return write_folder(tmp_path_factory.mktemp("learnable"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), {name: [] for name in odd_tables(seed=7)})

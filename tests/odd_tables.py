@@ -21,9 +21,12 @@ SPECIES = ["alba", "Alba", "b.e `ta", "label", "", "élan"]
 MAIN = "prod.flora.species_model"
 NAMES = [MAIN, "dev.a.shared", "dev.a.other"]
 
-LEAF_SCANS = (
-    "scan_id bigint, `band.1` double, blank double, veins int, is_waxy boolean, cultivar string"
-)
+UNDECLARED_SCHEMAS = {
+    "leaf_scans": (
+        "scan_id bigint, `band.1` double, blank double, veins int, is_waxy boolean, cultivar string"
+    ),
+    "documents": "doc_id bigint, text string, lang string",
+}
 
 HEADER = "Sepal.Length,Sepal.Width,Petal.Length,Petal.Width,Species"
 CSV_TEXTS = [
@@ -90,10 +93,31 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     }
 
 
+def learnable_tables(seed: int) -> dict[str, list[tuple]]:
+    """Training tables whose features do tell the class, though one value in twenty is missing."""
+    draw = random.Random(seed)
+
+    def patchy(*values: object) -> list:
+        gaps = (draw.choice([None, NAN]) if isinstance(value, float) else None for value in values)
+        return [gap if draw.random() < 0.05 else value for value, gap in zip(values, gaps)]
+
+    tables = {"specimens": [], "leaf_scans": [], "documents": [(-1, "", "x"), (-2, "AEOT🌱", "x")]}
+    for number in range(400):
+        code = draw.randrange(4)
+        name, sizes = SPECIES[code], [round(draw.gauss(2 + 2 * code, 0.5), 1) for _ in range(4)]
+        text = "".join(draw.choices("aeot 🌱" + 6 * "aeot"[code], k=40))
+        tables["specimens"].append((number, *patchy(number % 3, START, *sizes, name), None))
+        tables["leaf_scans"].append(
+            (number, *patchy(sizes[0], 1.0, code // 2, code % 2 == 0, name))
+        )
+        tables["documents"].append((number, *patchy(text, name)))
+    return tables
+
+
 def write_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write tables as a folder of Parquet files. Needs an active session to parse their schemas."""
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(name, LEAF_SCANS)))
+        schema = to_arrow_schema(StructType.fromDDL((SCHEMAS | UNDECLARED_SCHEMAS)[name]))
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)

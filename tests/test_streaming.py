@@ -12,7 +12,7 @@ from classmill.sources.schemas import MEASUREMENTS, SCHEMAS
 from classmill.sources.tables import BATCH, literal_frame, read_folder_table
 from classmill.sources.tracking import TrackingStore
 from classmill.streaming import intake, serving, tracking
-from tests.odd_tables import HEADER
+from tests.odd_tables import HEADER, MAIN
 from tests.support import assert_same_rows, duckdb_over
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 1, 2)
@@ -69,6 +69,30 @@ def test_requests_are_scored_and_counted_once(spark, schema, odd_folder, tmp_pat
         )
 
 
+def test_a_running_stream_picks_up_a_new_version(spark, schema, odd_folder, tmp_path):
+    store, inbox = TrackingStore(spark, schema, odd_folder), tmp_path / "inbox"
+    inbox.mkdir()
+    requests = spark.readStream.schema(SCHEMAS["scoring_requests"]).parquet(str(inbox))
+    writer = serving.score_requests(requests, store, MEASUREMENTS, f"{schema}.scores")
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoints"))
+
+    def ask(request_id):
+        request = (request_id, MAIN, None, EARLY, EARLY, 1.0, 1.0, 1.0, 1.0, None)
+        rows = literal_frame(spark, [request], SCHEMAS["scoring_requests"])
+        rows.write.parquet(str(inbox), "append")
+        query.processAllAvailable()
+
+    try:
+        ask(1)
+        version = literal_frame(spark, [(MAIN, 11, None, LATE)], SCHEMAS["model_versions"])
+        store.append("model_versions", version, "new")
+        ask(2)
+    finally:
+        query.stop()
+    scores = spark.table(f"{schema}.scores").select("request_id", "model_version", "outcome")
+    assert_same_rows(scores.collect(), [(1, 10, "scored"), (2, 11, "no_stored_model")])
+
+
 def test_a_correction_unseats_and_then_removes_a_leader(spark, schema, tmp_path):
     runs = literal_frame(spark, [("a", 1), ("b", 1)], "run_id string, experiment_id bigint")
     leaders = tracking.leader_table(f"{schema}.leaders")

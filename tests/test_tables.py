@@ -62,6 +62,17 @@ def test_a_failed_retry_leaves_the_batch_as_it_was(spark, schema):
     assert read_table(spark, name).count() == 5
 
 
+def test_a_snapshot_does_not_see_later_batches(spark, schema):
+    name = f"{schema}.t"
+    tables.append_batch(spark.range(3), name, 0)
+    snapshot = tables.read_snapshot(spark, name)
+    tables.append_batch(spark.range(4), name, 1)
+    assert (snapshot.count(), tables.read_snapshot(spark, name).count()) == (3, 7)
+
+    snapshot.createOrReplaceTempView("first_batch")
+    assert tables.read_snapshot(spark, "first_batch").count() == 3
+
+
 def test_widening_keeps_earlier_rows(spark, schema):
     name = f"{schema}.t"
     for batch_id, columns in enumerate(["a int, b int", "`{c.d}` int, a int"]):
