@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from classmill.operators.features import Roles
-from classmill.operators.logit import UNWEIGHTED, WEIGHTINGS
+from classmill.operators.newton import UNWEIGHTED, WEIGHTINGS
 from classmill.operators.settings import BoostingSettings
 from classmill.operators.stored_models import stored_runs
 from classmill.plans.experiments import Experiment

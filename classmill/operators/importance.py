@@ -26,9 +26,8 @@ def feature_importance(nodes: DataFrame) -> DataFrame:
         for name in ("gain", "cover", "frequency")
     ]
     by_gain = run.orderBy(F.round("gain_share", RANKING_DECIMALS).desc(), "feature")
-    return totals.select("run_id", "feature", *shares).withColumn(
-        "place", F.row_number().over(by_gain)
-    )
+    place = F.row_number().over(by_gain)
+    return totals.select("run_id", "feature", *shares).withColumn("place", place)
 
 
 def importance_shift(versions: DataFrame, nodes: DataFrame) -> DataFrame:

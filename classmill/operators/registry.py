@@ -47,9 +47,7 @@ def next_versions(store: TrackingStore) -> DataFrame:
         )
     )
     queued = with_rank(winners, ["registered_name"], ["experiment_id"], "place")
-    highest = latest_versions(store.read("model_versions")).select(
-        "registered_name", "model_version"
-    )
+    highest = latest_versions(store.read("model_versions")).drop("run_id", "n_versions")
     return lookup(queued, highest, ["registered_name"]).selectExpr(
         "registered_name", "coalesce(model_version, 0) + place AS model_version", "run_id"
     )
@@ -57,14 +55,10 @@ def next_versions(store: TrackingStore) -> DataFrame:
 
 def audit_registry(store: TrackingStore) -> DataFrame:
     """Flag versions that cannot be loaded, or whose run was beaten before it was registered."""
-    measured = with_accuracy(store.read("training_runs"), store.read("run_metrics"))
+    listed = store.read("training_runs").select("run_id", "experiment_id", "status", "ended_at")
+    measured = with_accuracy(listed, store.read("run_metrics"))
     stored = stored_runs(store).selectExpr("run_id", "true AS is_stored")
-    runs = LookupTable(
-        measured.select("run_id", "experiment_id", "status", "ended_at", "accuracy").join(
-            stored, "run_id", "left"
-        ),
-        ["run_id"],
-    )
+    runs = LookupTable(measured.join(stored, "run_id", "left"), ["run_id"])
     traced = greatest_as_of(
         runs.attach(store.read("model_versions")),
         runs.frame.withColumnRenamed("accuracy", "best_accuracy"),

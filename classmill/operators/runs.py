@@ -95,10 +95,9 @@ def hyperparameter_summary(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     measured = with_accuracy(
         runs.select("run_id", "experiment_id", "model_type", *settings), metrics
     )
-    winners = best_runs(measured).select(measured.columns)
-    entries = measured.withColumn("is_win", F.lit(False)).union(
-        winners.withColumn("is_win", F.lit(True))
-    )
+    # A winner is listed a second time, as a win, which saves joining the winners back to the runs.
+    wins = best_runs(measured).select(*measured.columns, F.lit(True))
+    entries = measured.withColumn("is_win", F.lit(False)).union(wins)
     return (
         entries.where("model_type = 'boosted'")
         .groupBy(*TUNED_PARAMS)

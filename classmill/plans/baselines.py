@@ -37,9 +37,8 @@ def append_version_baselines(
         return []
 
     def append(chosen: DataFrame) -> None:
-        append_table(
-            _with_class_columns(_named_scores(scores, chosen), first.classes), baseline_table
-        )
+        frame = _with_class_columns(_named_scores(scores, chosen), first.classes)
+        append_table(frame, baseline_table)
 
     append(versions.where(F.col("model_version") == first.model_version))
     later = versions.where(F.col("model_version") > first.model_version)
@@ -99,11 +98,7 @@ def _with_class_columns(named: DataFrame, classes: Sequence[str]) -> DataFrame:
 
 def _named_scores(scores: DataFrame, versions: DataFrame) -> DataFrame:
     """Each version's scores, once each, with the names that its ``classes`` give them."""
-    versions = LookupTable(versions, ["run_id"])
-    rows = versions.attach(
-        versions.attach(scores, "left_semi").dropDuplicates(["score_id"]), "inner"
-    )
-    classes = F.col("classes")
-    return argmax_class(rows, classes).withColumn(
-        "label", decode_label(F.col("label_code"), classes)
-    )
+    by_run, classes = LookupTable(versions, ["run_id"]), F.col("classes")
+    unique = by_run.attach(scores, "left_semi").dropDuplicates(["score_id"])
+    named = argmax_class(by_run.attach(unique, "inner"), classes)
+    return named.withColumn("label", decode_label(F.col("label_code"), classes))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from classmill.functions.signatures import signature_json
 from classmill.operators.boosting import BoostedFit, RoundScore
 from classmill.operators.importance import feature_importance
-from classmill.operators.logit import LogitFit
 from classmill.operators.models import BoostedModel, LogitModel, Model
+from classmill.operators.newton import LogitFit
 from classmill.operators.partitioning import union_all
 from classmill.operators.runs import ACCURACY, AIC, BEST_ROUND, LOG_LOSS, WEIGHTING_PARAM
 from classmill.operators.stored_models import StoredRun

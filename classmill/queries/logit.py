@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from classmill.operators import logit
 from classmill.operators.features import Roles
+from classmill.operators.newton import INVERSE_FREQUENCY, UNWEIGHTED, Variant
 from classmill.operators.sampling import split
 from classmill.plans.comparison import cross_validate_logit
 from classmill.plans.recording import Run
@@ -18,12 +19,12 @@ TELLING_LETTERS = ("a", "e", "o", "t")
 
 def fit_logit(spark: SparkSession, folder: str) -> DataFrame:
     """The stored maximum-likelihood coefficients of species on the four measurements."""
-    return _stored_coefficients(spark, folder, logit.UNWEIGHTED)
+    return _stored_coefficients(spark, folder, UNWEIGHTED)
 
 
 def fit_logit_weighted(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficients when rare species count as much as common ones."""
-    return _stored_coefficients(spark, folder, logit.INVERSE_FREQUENCY)
+    return _stored_coefficients(spark, folder, INVERSE_FREQUENCY)
 
 
 def fit_logit_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +52,7 @@ def fit_logit_per_site(spark: SparkSession, folder: str) -> DataFrame:
 def logit_drop_one_aic(spark: SparkSession, folder: str) -> DataFrame:
     """The AIC of the full logit and of the four that each lack a measurement, on the same rows."""
     variants = {
-        dropped: logit.Variant(tuple(name for name in MEASUREMENTS if name != dropped))
+        dropped: Variant(tuple(name for name in MEASUREMENTS if name != dropped))
         for dropped in ("none", *MEASUREMENTS)
     }
     fits = logit.fit_variants(specimens(spark, folder), SPECIMEN_ROLES, list(variants.values()))

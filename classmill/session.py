@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Small batches let Python work on one cached block while the next is being sent.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Streams remember every id that they have seen, which would outgrow state kept on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

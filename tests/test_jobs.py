@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from classmill.operators.features import Roles
 from classmill.operators.labels import TooFewClasses
-from classmill.operators.logit import INVERSE_FREQUENCY
+from classmill.operators.newton import INVERSE_FREQUENCY
 from classmill.operators.runs import best_runs, current_metrics
 from classmill.operators.sampling import holdout
 from classmill.operators.serving import LatestVersionScorer

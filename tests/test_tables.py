@@ -53,6 +53,13 @@ def test_batches_can_be_appended_at_the_same_time(spark, schema):
     assert_same_rows(sizes.collect(), [(batch_id, 99) for batch_id in range(12)])
 
 
+def test_batches_can_lie_in_a_folder_with_an_awkward_name(spark, tmp_path):
+    spark.sql("CREATE SCHEMA awkward LOCATION {path}", path=str(tmp_path / "it's 100% é"))
+    tables.append_batch(spark.range(3), "awkward.t", 0)
+    assert read_table(spark, "awkward.t").count() == 3
+    assert list((tmp_path / "it's 100% é" / "t").glob("batch-0-*/*.parquet"))
+
+
 def test_a_failed_retry_leaves_the_batch_as_it_was(spark, schema):
     name = f"{schema}.t"
     tables.append_batch(spark.range(5), name, "only")
