@@ -1,6 +1,6 @@
 """Small array helpers shared by the training and scoring tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +11,32 @@ from classmill.functions.metrics import PROBABILITY_FLOOR
 Block = dict[str, np.ndarray]
 
 
+def block_of(table: pa.Table | pa.RecordBatch) -> Block:
+    """The flat columns of an Arrow table as a block."""
+    return {name: table[name].to_numpy(zero_copy_only=False) for name in table.column_names}
+
+
 def matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Arrow columns of doubles as a (column, row) matrix in which nulls are NaN."""
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
+def take_rows(block: Block, positions: np.ndarray) -> Block:
+    """The rows of a block at these positions."""
+    return {name: values.take(positions, axis=-1) for name, values in block.items()}
+
+
+def keep_rows(block: Block, is_kept: np.ndarray) -> Block:
+    """Filter every array of a block alike."""
+    return block if is_kept.all() else take_rows(block, np.flatnonzero(is_kept))
+
+
+def concatenate(blocks: Iterable[Block]) -> Block:
+    """The rows of one or more blocks, with the arrays that the first has."""
+    parts = list(blocks)
+    return {name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]}
+
+
 def softmax(margins: np.ndarray) -> np.ndarray:
     """Probabilities from a (class, row) matrix of margins."""
     odds = np.exp(margins - margins.max(axis=0))

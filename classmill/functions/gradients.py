@@ -1,11 +1,11 @@
-"""What boosting computes on one block of rows.
+"""What boosting computes on one block of a table's rows.
 
-A *table block* holds ``bins`` (feature, row), ``probabilities`` (class, row), and per row its
-``label`` code, ``group`` code, ``draw`` hash and ``is_train``. *Tree rows* are what one class's
-trees see of it: the ``node`` that each row has reached, its ``bins`` and its ``derivatives``.
+A block holds ``bins`` (feature, row), ``probabilities`` (class, row), and per row its ``label``
+code, ``group`` code, ``draw`` hash and ``is_train``. Every group has one tree per class and round.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,43 +19,35 @@ HOLDOUT, TRAIN = 0, 1
 FIT = np.dtype([("n", float), ("loss", float), ("right", float)])
 
 
-def tree_row_bytes(n_features: int) -> int:
-    """The size of a tree row: a node number, a bin per feature and two derivatives."""
-    return np.dtype([("", np.int32), ("", np.int16, n_features), ("", complex)]).itemsize
+class Sample(NamedTuple):
+    """What a round's trees see: per class, a salt to draw ``share`` of the rows, and features."""
+
+    share: float
+    salts: np.ndarray
+    features: np.ndarray
 
 
 def tree_rows(
-    router: Router, depth: int, salts: np.ndarray, drawn: np.ndarray, subsample: float, block: Block
+    router: Router, depth: int, places: np.ndarray, sample: Sample, block: Block
 ) -> Iterator[Block]:
-    """Per class, the sampled rows and features, with the softmax loss's gradient and hessian."""
-    sided, first_root = _sided_bins(block), block["group"] * len(salts)
-    for code, (salt, features) in enumerate(zip(salts, drawn)):
-        rows = np.flatnonzero(block["is_train"] & is_drawn(block["draw"], salt, subsample))
+    """Per class, the sampled rows in open nodes, with the softmax loss's gradient and hessian.
+
+    ``places`` holds each node's position in the frontier, or -1.
+    """
+    sided, first_root = _sided_bins(block), block["group"] * len(sample.salts)
+    for code, (salt, features) in enumerate(zip(sample.salts, sample.features)):
+        rows = np.flatnonzero(block["is_train"] & is_drawn(block["draw"], salt, sample.share))
+        node = places.take(router.descend(sided, rows, first_root.take(rows) + code, depth))
+        rows, node = rows[node >= 0], node[node >= 0]
         p = block["probabilities"][code].take(rows)
-        derivatives = np.empty(len(rows), complex)
-        derivatives.real = p - (block["label"].take(rows) == code)
-        derivatives.imag = 2 * p * (1 - p)
         yield {
-            "node": router.descend(sided, rows, first_root.take(rows) + code, depth),
+            "node": node,
             "bins": block["bins"][features].take(rows, axis=1),
-            "derivatives": derivatives,
+            "gradient": p - (block["label"].take(rows) == code),
+            "hessian": 2 * p * (1 - p),
         }
 
 
-def step_down(router: Router, is_open: np.ndarray, rows: Block) -> Block:
-    """Move tree rows one level down, and keep those whose node may still be split."""
-    node = router.descend(_sided_bins(rows), np.arange(len(rows["node"])), rows["node"], 1)
-    return keep_rows(rows | {"node": node}, is_open.take(node))
-
-
-def keep_rows(rows: Block, is_kept: np.ndarray) -> Block:
-    """Filter every array of a block alike."""
-    if is_kept.all():
-        return rows
-    kept = np.flatnonzero(is_kept)
-    return {name: values.take(kept, axis=-1) for name, values in rows.items()}
-
-
 def with_leaves_added(router: Router, depth: int, leaf_values: np.ndarray, block: Block) -> Block:
     """Apply a round to all rows, drawn or not. Adding to a margin multiplies its class's odds."""
     odds, sided, factors = block["probabilities"].copy(), _sided_bins(block), np.exp(leaf_values)
@@ -67,7 +59,7 @@ def with_leaves_added(router: Router, depth: int, leaf_values: np.ndarray, block
 
 
 def add_fit(sums: np.ndarray, block: Block) -> None:
-    """Add a table block to the ``FIT`` sums, which are laid out by group and then by side."""
+    """Add a block to the ``FIT`` sums, which are laid out by group and then by side."""
     fit, cell = sums.view(FIT), 2 * block["group"] + block["is_train"]
     losses, is_right = judge(block["probabilities"], block["label"])
     for field, amounts in (("n", None), ("loss", losses), ("right", is_right)):

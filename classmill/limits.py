@@ -17,7 +17,7 @@ class Limits:
         task_rows: rows of one key, group or ordering beyond which it is split over tasks.
         model_nodes: most tree nodes that one process holds at a time.
         models_per_pass: most models that one pass over a table trains or evaluates.
-        histogram_bytes: largest set of split histograms that one pass builds.
+        histogram_bytes: largest set of split histograms that one task builds at a time.
         subtree_bytes: most bytes of a tree node's rows with which one task grows its subtree.
         collect_bytes: largest volume of partial sums that is collected without merging first.
     """
@@ -27,7 +27,7 @@ class Limits:
     model_nodes: int = 1_000_000
     models_per_pass: int = 256
     histogram_bytes: int = 32 * MEBIBYTE
-    subtree_bytes: int = 32 * MEBIBYTE
+    subtree_bytes: int = 64 * MEBIBYTE
     collect_bytes: int = 64 * MEBIBYTE
 
     @classmethod

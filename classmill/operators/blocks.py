@@ -1,89 +1,81 @@
-"""Training rows packed into blocks of arrays, for fits that pass over them many times.
+"""Training rows stacked into blocks, for fits that pass over them many times.
 
-Both model families learn from sums over rows: histograms for trees, derivatives for the logit. A
-fit is written once against :class:`Blocks`, and runs either on a table spread over the cluster or
-on the small groups that meet in one task.
+A block is one row of a DataFrame whose columns each hold a few thousand values. As in MLlib's
+linear models, stacking lets a pass work on whole arrays. What Spark goes on to aggregate is an array
+column; what only tasks read is a binary column in NumPy's format, which Spark moves in one piece.
+
+Both model families learn from sums over blocks, so one fit serves a table spread over the cluster
+and the small groups that meet in a task.
 """
 
+from __future__ import annotations
+
+import io
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from typing import Any, Protocol, Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from classmill.functions.arrays import Block
+from classmill.functions.arrays import Block, block_of
 from classmill.limits import MEBIBYTE, Limits
-from classmill.operators.partitioning import bucketed
 from classmill.sources.scratch import ScratchFolder
 
-ToBlock = Callable[[pa.RecordBatch], Block]
 AddBlock = Callable[[np.ndarray, Block], None]
 Change = Callable[[Block], Block]
-Batches = Iterator[pa.RecordBatch]
+Transform = Callable[[Iterator[Block]], Iterable[Block]]
+Batches = Iterable[pa.RecordBatch]
 
 MIN_PARTITION_ROWS = 4_096
 PARTITION_BYTES = 128 * MEBIBYTE
 UPDATES_PER_SNAPSHOT = 6
-PIECE_LENGTH = MEBIBYTE // 8
-MERGE_FAN_IN = 64
-
-_BLOCKS = "block binary"
-_PARCELS = "key bigint, content binary"
-
-
-class Blocks(Protocol):
-    """Rows that a fit can sum over and attach state to."""
-
-    def total(self, add: AddBlock, length: int) -> np.ndarray:
-        """The vector of zeros of this length after ``add`` has added every block to it."""
 
-    def update(self, change: Change) -> None:
-        """Replace every block by what ``change`` makes of it."""
-
-
-def totals(blocks: Blocks, adders: Sequence[AddBlock], lengths: Sequence[int]) -> list[np.ndarray]:
-    """Several sums in one pass. An adder whose vector is empty is not called."""
-    bounds = np.cumsum(lengths)[:-1]
 
-    def add_all(sums: np.ndarray, block: Block) -> None:
-        for add, part in zip(adders, np.split(sums, bounds)):
-            if len(part):
-                add(part, block)
+class Layout(NamedTuple):
+    """How a fit stacks a batch of rows, the arrays that this gives, and the bytes of one row."""
 
-    return np.split(blocks.total(add_all, sum(lengths)), bounds)
+    to_block: Callable[[pa.RecordBatch], Block]
+    arrays: tuple[str, ...]
+    row_bytes: int
 
 
 class TaskBlocks:
-    """The rows that one task holds."""
+    """The blocks that one task holds."""
 
     def __init__(self, blocks: Iterable[Block]):
         self._blocks = blocks
 
+    def __iter__(self) -> Iterator[Block]:
+        return iter(self._blocks)
+
     def total(self, add: AddBlock, length: int) -> np.ndarray:
+        """The vector of zeros of this length after ``add`` has added every block to it."""
         sums = np.zeros(length)
         for block in self._blocks:
             add(sums, block)
         return sums
 
     def update(self, change: Change) -> None:
+        """Replace every block by what ``change`` makes of it."""
         self._blocks = [change(block) for block in self._blocks]
 
 
 class ClusterBlocks:
-    """A cached DataFrame with one block per row. Use it in a ``with`` statement to free the cache.
+    """A cached DataFrame of blocks. Use it in a ``with`` statement to free the cache.
 
     Every few updates the blocks are written to the shared folder, so a lost executor costs at most
     that many updates of its own partitions.
     """
 
-    def __init__(self, frame: DataFrame, n_partitions: int):
+    def __init__(self, frame: DataFrame, ddl: str, n_partitions: int):
         self.n_partitions = n_partitions
-        self._frame = frame
+        self._frame, self._ddl = frame, ddl
         self._collect_bytes = Limits.of(frame.sparkSession).collect_bytes
         self._pending: tuple[Change, ...] = ()
         self._n_unsaved = 0
@@ -91,64 +83,67 @@ class ClusterBlocks:
         self._snapshots: list[ScratchFolder] = []
 
     @classmethod
-    def pack(cls, rows: DataFrame, to_block: ToBlock, n_rows: int, row_bytes: int) -> Self:
-        """Spread rows evenly by their ``draw`` column, a hash of the key, and pack them."""
+    def pack(cls, rows: DataFrame, layout: Layout, n_rows: int) -> Self:
+        """Spread the result of ``training_rows`` evenly, and stack it.
+
+        A large table is cut into ranges of similar rows. A partition then meets only a few groups,
+        tree nodes and bins, and has few sums to shuffle. The hash of the key parts equal rows.
+        """
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(
-            math.ceil(n_rows * row_bytes / PARTITION_BYTES),
-            min(cores, n_rows // MIN_PARTITION_ROWS + 1),
-        )
-        packed = rows.repartition(n_partitions, "draw").mapInArrow(
-            lambda batches: _encode(map(to_block, batches)), _BLOCKS
-        )
-        blocks = cls(packed.persist(), n_partitions)
+        n_partitions = math.ceil(n_rows * layout.row_bytes / PARTITION_BYTES)
+        if n_partitions > cores:
+            rows = rows.repartitionByRange(n_partitions, "group", "values", "draw")
+        else:
+            n_partitions = max(n_partitions, min(cores, n_rows // MIN_PARTITION_ROWS + 1))
+            rows = rows.repartition(n_partitions, "draw")
+        ddl = ", ".join(f"{name} binary" for name in layout.arrays)
+        packed = _to_frame(rows, partial(map, layout.to_block), ddl)
+        blocks = cls(packed.persist(), ddl, n_partitions)
         blocks._caches.append(packed)
         return blocks
 
-    def branch(self) -> "ClusterBlocks":
+    def branch(self) -> ClusterBlocks:
         """Blocks that start from the same cache and are updated independently."""
-        self._settle()
-        return ClusterBlocks(self._frame, self.n_partitions)
+        self._cache_updates()
+        return ClusterBlocks(self._frame, self._ddl, self.n_partitions)
+
+    def map(self, transform: Transform, ddl: str) -> DataFrame:
+        """The blocks that ``transform`` makes of each partition's."""
+        changes = self._pending
+
+        def transform_updated(blocks: Iterator[Block]) -> Iterable[Block]:
+            for change in changes:
+                blocks = map(change, blocks)
+            return transform(blocks)
+
+        return map_blocks(self._frame, transform_updated, ddl)
 
     def total(self, add: AddBlock, length: int) -> np.ndarray:
-        def partial_sums(batches: Batches) -> Batches:
-            sums = TaskBlocks(_decode((), batches)).total(add, length)
-            yield _wrap(enumerate(np.split(sums, range(PIECE_LENGTH, length, PIECE_LENGTH))))
+        """The vector of zeros of this length after ``add`` has added every block to it."""
 
-        self._settle()
-        sums = np.zeros(length)
-        partials = self._merged(self._frame.mapInArrow(partial_sums, _PARCELS), length)
-        for piece, amounts in self._collect(partials):
-            sums[piece * PIECE_LENGTH :][:PIECE_LENGTH] += amounts
-        return sums
+        def partial_sums(blocks: Iterator[Block]) -> Iterator[Block]:
+            sums = TaskBlocks(blocks).total(add, length)
+            yield {"position": np.flatnonzero(sums), "amount": sums[sums != 0]}
+
+        self._cache_updates()
+        partials = self.map(partial_sums, "position array<int>, amount array<double>")
+        if self.n_partitions * length * 12 <= self._collect_bytes:
+            parts = collect_blocks(partials)
+        else:
+            merged = unstack(partials).groupBy("position").agg(F.expr("sum(amount) AS amount"))
+            parts = [block_of(merged.toArrow())]
+        self._release(keep=1)
+        total = np.zeros(length)
+        for part in parts:
+            total[part["position"]] += part["amount"]
+        return total
 
     def update(self, change: Change) -> None:
+        """Replace every block by what ``change`` makes of it, as part of the next pass."""
         self._pending += (change,)
         self._n_unsaved += 1
         if self._n_unsaved == UPDATES_PER_SNAPSHOT:
-            self._settle()
-
-    def exchange(
-        self,
-        scatter: Callable[[Block], Iterable[tuple[int, Any]]],
-        gather: Callable[[int, list], Any],
-        n_tasks: int,
-    ) -> dict[int, Any]:
-        """Shuffle the parcels of every block to numbered tasks, and return each task's result."""
-        decode = partial(_decode, self._pending)
-
-        def send(batches: Batches) -> Batches:
-            for block in decode(batches):
-                yield _wrap(scatter(block))
-
-        def receive(parcels: pa.Table) -> pa.Table:
-            task = parcels["key"][0].as_py()
-            return pa.table(
-                _wrap([(task, gather(task, [parcel for _, parcel in _unwrap(parcels)]))])
-            )
-
-        sent = bucketed(self._frame.mapInArrow(send, _PARCELS), F.col("key"), n_tasks)
-        return dict(self._collect(sent.applyInArrow(receive, _PARCELS)))
+            self._cache_updates()
 
     def __enter__(self) -> Self:
         return self
@@ -156,12 +151,11 @@ class ClusterBlocks:
     def __exit__(self, *exception: object) -> None:
         self._release(keep=0)
 
-    def _settle(self) -> None:
+    def _cache_updates(self) -> None:
         """Cache the pending updates, so that the passes to come do not each repeat them."""
         if not self._pending:
             return
-        decode = partial(_decode, self._pending)
-        frame = self._frame.mapInArrow(lambda batches: _encode(decode(batches)), _BLOCKS)
+        frame = self.map(iter, self._ddl)
         if self._n_unsaved == UPDATES_PER_SNAPSHOT:
             frame, self._n_unsaved = self._snapshot(frame), 0
         self._frame, self._pending = frame.persist(), ()
@@ -170,27 +164,10 @@ class ClusterBlocks:
     def _snapshot(self, frame: DataFrame) -> DataFrame:
         spark = frame.sparkSession
         folder = ScratchFolder(spark)
-        self._snapshots.append(folder)
         frame.write.parquet(folder.path)
-        return spark.read.schema(_BLOCKS).parquet(folder.path).coalesce(self.n_partitions)
-
-    def _merged(self, partials: DataFrame, length: int) -> DataFrame:
-        """Add up the tasks' sums on the executors until what is left is safe to collect."""
-        n_sources = self.n_partitions
-        while n_sources > 1 and n_sources * length * 8 > self._collect_bytes:
-            n_sources = math.ceil(n_sources / MERGE_FAN_IN)
-            source = F.col("source") if "source" in partials.columns else F.spark_partition_id()
-            partials = (
-                partials.withColumn("source", source % n_sources)
-                .groupBy("source", "key")
-                .applyInArrow(_merge_piece, f"{_PARCELS}, source int")
-            )
-        return partials
-
-    def _collect(self, parcels: DataFrame) -> Iterator[tuple[int, Any]]:
-        collected = parcels.toArrow()
-        self._release(keep=1)
-        return _unwrap(collected)
+        self._release(keep=0)
+        self._snapshots.append(folder)
+        return spark.read.schema(self._ddl).parquet(folder.path).coalesce(self.n_partitions)
 
     def _release(self, keep: int) -> None:
         while len(self._caches) > keep:
@@ -199,33 +176,67 @@ class ClusterBlocks:
             self._snapshots.pop(0).discard()
 
 
-def _encode(blocks: Iterable[Block]) -> Batches:
-    for block in blocks:
-        yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
+Blocks = TaskBlocks | ClusterBlocks
 
 
-def _decode(changes: Sequence[Change], batches: Batches) -> Iterator[Block]:
-    for batch in batches:
-        for packed in batch["block"]:
-            block = pickle.loads(packed.as_buffer())
-            for change in changes:
-                block = change(block)
-            yield block
+def totals(blocks: Blocks, adders: Sequence[AddBlock], lengths: Sequence[int]) -> list[np.ndarray]:
+    """Several sums in one pass. An adder whose vector is empty is not called."""
+    bounds = np.cumsum(lengths)[:-1]
 
+    def add_all(sums: np.ndarray, block: Block) -> None:
+        for add, part in zip(adders, np.split(sums, bounds)):
+            if len(part):
+                add(part, block)
 
-def _wrap(parcels: Iterable[tuple[int, Any]]) -> pa.RecordBatch:
-    rows = [
-        {"key": key, "content": pickle.dumps(content, pickle.HIGHEST_PROTOCOL)}
-        for key, content in parcels
-    ]
-    return pa.RecordBatch.from_pylist(rows, pa.schema({"key": pa.int64(), "content": pa.binary()}))
+    return np.split(blocks.total(add_all, sum(lengths)), bounds)
+
+
+def map_blocks(frame: DataFrame, transform: Transform, ddl: str) -> DataFrame:
+    """Transform each partition's blocks. A column for which a block has no array is null."""
+    return _to_frame(frame, lambda batches: transform(_from_arrow(batches)), ddl)
+
+
+def collect_blocks(frame: DataFrame) -> list[Block]:
+    """The blocks of a frame whose size is known to be small."""
+    return list(_from_arrow(frame.toArrow().to_batches()))
+
+
+def unstack(frame: DataFrame) -> DataFrame:
+    """The rows of all blocks, as rows of a frame."""
+    return frame.selectExpr("inline(arrays_zip(*))")
 
 
-def _unwrap(parcels: pa.Table) -> Iterator[tuple[int, Any]]:
-    for key, content in zip(parcels["key"].to_pylist(), parcels["content"]):
-        yield key, pickle.loads(content.as_buffer())
+def _to_frame(
+    frame: DataFrame, to_blocks: Callable[[Batches], Iterable[Block]], ddl: str
+) -> DataFrame:
+    schema = StructType.fromDDL(ddl)
+    arrow_schema = to_arrow_schema(schema)
+
+    def to_arrow(batches: Batches) -> Batches:
+        for block in to_blocks(batches):
+            values = [_to_value(block.get(field.name), field.type) for field in arrow_schema]
+            yield pa.record_batch(values, schema=arrow_schema)
+
+    return frame.mapInArrow(to_arrow, schema)
+
+
+def _to_value(values: np.ndarray | int | None, kind: pa.DataType) -> pa.Array:
+    if values is not None and pa.types.is_list(kind):
+        return pa.ListArray.from_arrays([0, len(values)], values).cast(kind)
+    if values is not None and pa.types.is_binary(kind):
+        np.save(saved := io.BytesIO(), values)
+        return pa.array([saved.getvalue()], kind)
+    return pa.array([values], kind)
+
+
+def _from_arrow(batches: Batches) -> Iterator[Block]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            named = zip(batch.column_names, row)
+            yield {name: _from_value(value) for name, value in named if value.is_valid}
 
 
-def _merge_piece(partials: pa.Table) -> pa.Table:
-    merged = _wrap([(partials["key"][0].as_py(), sum(amounts for _, amounts in _unwrap(partials)))])
-    return pa.table(merged).append_column("source", partials["source"].slice(0, 1))
+def _from_value(value: pa.Scalar) -> np.ndarray:
+    if pa.types.is_list(value.type):
+        return value.values.to_numpy(zero_copy_only=False)
+    return np.load(io.BytesIO(value.as_py()))

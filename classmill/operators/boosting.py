@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.arrays import Block, matrix, softmax
+from classmill.functions.arrays import Block, block_of, matrix, softmax
 from classmill.functions.columns import column
 from classmill.functions.gradients import HOLDOUT, TRAIN
 from classmill.functions.splits import TOP_BIN, to_bins
 from classmill.limits import Limits
-from classmill.operators.blocks import Blocks, ClusterBlocks
+from classmill.operators.blocks import Blocks, ClusterBlocks, Layout
 from classmill.operators.distributions import distribution
 from classmill.operators.features import Roles, training_rows
 from classmill.operators.groups import fit_groups
@@ -31,6 +31,9 @@ from classmill.sources.scratch import RowBuffer
 
 MAX_QUANTILE_CUTS = 255
 
+# The columns of training rows that enter a block as they are.
+PLAIN_COLUMNS = ("label", "group", "draw", "is_train")
+
 
 class RoundScore(NamedTuple):
     """Log loss, and accuracy in percent, after a boosting round; None for a side without rows."""
@@ -113,15 +116,7 @@ class BinnedTable:
 
     def _grower(self, settings: BoostingSettings) -> Grower:
         limits = Limits.of(self.spark)
-        return Grower(
-            settings,
-            self.features,
-            self.cuts,
-            len(self.classes),
-            limits.histogram_bytes,
-            limits.subtree_bytes,
-            self.n_rows,
-        )
+        return Grower(settings, self.features, self.cuts, len(self.classes), limits, self.n_rows)
 
 
 @contextmanager
@@ -146,8 +141,7 @@ def binned_table(
     cuts = _cuts(df.where("_is_train"), roles.features, thresholds)
 
     rows = training_rows(scored, roles, classes, *carried)
-    to_block = partial(_to_block, cuts, len(classes))
-    with ClusterBlocks.pack(rows, to_block, n_rows, _row_bytes(roles, classes)) as blocks:
+    with ClusterBlocks.pack(rows, _layout(cuts, len(classes)), n_rows) as blocks:
         yield BinnedTable(
             df.sparkSession, blocks, roles.features, classes, cuts, n_rows, next_round
         )
@@ -212,15 +206,13 @@ def fit_boosted_per_group(
     classes = tuple(training_classes(df, roles.label))
     df = df.where(roles.is_labelled & column(group).isNotNull())
     cuts = _cuts(df, roles.features, thresholds)
-    budget = Limits.of(df.sparkSession).histogram_bytes
-    grower = Grower(settings, roles.features, cuts, len(classes), budget)
+    grower = Grower(settings, roles.features, cuts, len(classes), Limits.of(df.sparkSession))
     carried = [F.lit(True).alias("is_train"), column(group).alias("group_key")]
     models = fit_groups(
         training_rows(df, roles, classes, *carried),
-        partial(_to_block, cuts, len(classes)),
+        _layout(cuts, len(classes)),
         partial(_boost_groups, grower),
         f"n_rows bigint, train_loss double, nodes array<struct<{NODES}>>",
-        _row_bytes(roles, classes),
     )
     return models.withColumnRenamed("group_key", group).withColumn("classes", F.lit(list(classes)))
 
@@ -265,16 +257,16 @@ def _cuts(df: DataFrame, features: Sequence[str], thresholds: Sequence[float] |
     return np.tile(shared, (len(features), 1))
 
 
-def _row_bytes(roles: Roles, classes: Sequence[str]) -> int:
-    """A bin per feature, a probability per class, and the row's label, group and hash."""
-    return 2 * len(roles.features) + 8 * (len(classes) + 3)
+def _layout(cuts: np.ndarray, n_classes: int) -> Layout:
+    return Layout(
+        partial(_to_block, cuts, n_classes),
+        (*PLAIN_COLUMNS, "bins", "probabilities"),
+        row_bytes=24 + 2 * len(cuts) + 8 * n_classes,
+    )
 
 
 def _to_block(cuts: np.ndarray, n_classes: int, batch: pa.RecordBatch) -> Block:
-    block = {
-        name: batch[name].to_numpy(zero_copy_only=False)
-        for name in ("label", "group", "draw", "is_train")
-    }
+    block = block_of(batch.select(PLAIN_COLUMNS))
     margins = np.zeros((n_classes, len(batch)))
     if "margins" in batch.column_names:
         margins += batch["margins"].flatten().to_numpy().reshape(-1, n_classes).T

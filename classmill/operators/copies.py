@@ -1,0 +1,23 @@
+"""Dropping redelivered copies, of which a single row may have any number."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, by a whole-number ``key`` that is never null.
+
+    A copy may come at any time, so the keys seen stay in state without a watermark. Unlike for a
+    table, Spark shuffles every row to find its key there. Copies that are read together are
+    therefore dropped first, so that a flood of them does not reach the one task that has their key.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

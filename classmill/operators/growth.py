@@ -1,12 +1,7 @@
-"""Growing softmax boosted trees, all classes' trees of a round together.
-
-While nodes are large, each pass sums their histograms over the cluster and adds one level. Once
-every open node's rows fit in a task, they are shuffled there and the subtrees are finished side by
-side, as in PLANET (Panda et al., VLDB 2009). Both ways give the same trees.
-"""
+"""Growing softmax boosted trees round by round, the trees of all classes and groups together."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -14,20 +9,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from classmill.functions import gradients, splits
-from classmill.functions.arrays import Block
+from classmill.functions import gradients
+from classmill.functions.arrays import Block, concatenate, keep_rows, take_rows
 from classmill.functions.forests import Router
-from classmill.operators.blocks import Blocks, ClusterBlocks, TaskBlocks, totals
+from classmill.functions.splits import DERIVATIVES, TOP_BIN, SplitRules, children
+from classmill.limits import Limits
+from classmill.operators.blocks import Blocks, TaskBlocks
 from classmill.operators.settings import BoostingSettings
+from classmill.operators.split_search import Frontier, split_in_task, split_level, split_subtrees
 
-# A shuffle of the rows costs about as much as three passes over them.
-MIN_LEVELS_FOR_SHUFFLE = 4
-
-# With more tasks, a block would fall into parcels too small to be worth sending.
-MAX_SUBTREE_TASKS = 128
+MIN_GAIN = 1e-6
+ROUNDING_ERROR = 1e-12
 
-# Histograms are searched in pieces that stay in the processor's cache.
-SEARCH_BYTES = 1 << 18
+# What a node decides while it is a leaf. Its cut is above every bin, so rows stay there.
+LEAF = {"feature": -1, "cut": np.int16(TOP_BIN), "missing_left": False, "gain": 0.0}
 
 
 class GrownRound(NamedTuple):
@@ -50,237 +45,158 @@ class _Trees:
     """A round's trees while they grow.
 
     Attributes:
-        nodes: a node's ``feature`` counts among those drawn for its class.
-        frontier: positions of the nodes that may still be split, all at ``depth``.
-        max_rows: per frontier node, an upper bound of its rows.
-        salts: per class, what selects the rows of its tree.
-        drawn: per class, the features of its tree.
+        nodes: by ascending address. A ``feature`` counts among those drawn for the node's class.
+        open_nodes: the ``address`` of each node that may still be split, and its most ``n_rows``.
     """
 
-    nodes: np.ndarray
-    frontier: np.ndarray
-    max_rows: np.ndarray
-    depth: int
-    salts: np.ndarray
-    drawn: np.ndarray
-
-    def table_features(self) -> np.ndarray:
-        """Each split's feature by its position in the table."""
-        return self.drawn[self.nodes["tree"] % len(self.drawn), self.nodes["feature"]]
+    n_trees: int
+    sample: gradients.Sample
+    nodes: Block
+    open_nodes: Block
 
-    def router(self, features: np.ndarray) -> Router:
-        return Router.of(
-            features, self.nodes["missing_left"], self.nodes["cut"], self.nodes["left"]
-        )
-
-    def slots(self, positions: np.ndarray) -> np.ndarray:
-        """Per node, its index in ``positions`` or -1."""
-        slots = np.full(len(self.nodes), -1)
-        slots[positions] = np.arange(len(positions))
-        return slots
+    @property
+    def depth(self) -> int:
+        return int(self.nodes["address"][-1] // self.n_trees).bit_length() - 1
 
+    def numbering(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's tree, and its number there, where the root is 1."""
+        address = self.nodes["address"]
+        depth = np.log2(address // self.n_trees).astype(np.int64)
+        root = address >> depth
+        return root - self.n_trees, address - ((root - 1) << depth)
 
-# Gives the tree rows of a block.
-_Reader = Callable[[Block], Iterable[Block]]
+    def table_features(self) -> np.ndarray:
+        """Each split's feature by its position in the table."""
+        tree, _ = self.numbering()
+        return self.sample.features[tree % len(self.sample.features), self.nodes["feature"]]
+
+    def router(self) -> Router:
+        address = self.nodes["address"]
+        left = address.searchsorted(np.where(self.nodes["feature"] < 0, address, 2 * address))
+        return Router.of(self.table_features(), self.nodes["missing_left"], self.nodes["cut"], left)
+
+    def frontier(self) -> Frontier:
+        addresses = self.open_nodes["address"]
+        places = np.full(len(self.nodes["address"]), -1, np.int32)
+        places[self.nodes["address"].searchsorted(addresses)] = np.arange(len(addresses))
+        read = partial(gradients.tree_rows, self.router(), self.depth, places, self.sample)
+        # A tree row has a node number, a bin per feature and two derivatives.
+        row_bytes = 4 + 2 * self.sample.features.shape[1] + 16
+        return Frontier(addresses, self.open_nodes["n_rows"] * row_bytes, read)
+
+    def split(self, found: Sequence[Block], rules: SplitRules) -> "_Trees":
+        """Make the worthwhile splits. Open children that were not examined themselves stay open."""
+        if not found:
+            return replace(self, open_nodes=take_rows(self.open_nodes, np.arange(0)))
+        splits = concatenate(found)
+        below = children(splits, rules)
+        nodes = concatenate([self.nodes, _leaves(keep_rows(below, below["is_made"]))])
+        nodes = take_rows(nodes, np.argsort(nodes["address"]))
+        made = keep_rows(splits, below["is_made"][::2])
+        for source, fields in ((splits, DERIVATIVES), (made, LEAF)):
+            positions = nodes["address"].searchsorted(source["address"])
+            for field in fields:
+                nodes[field][positions] = source[field]
+        is_waiting = below["is_open"] & ~np.isin(below["address"], splits["address"])
+        return replace(self, nodes=nodes, open_nodes=keep_rows(below, is_waiting))
 
 
 @dataclass(frozen=True)
 class Grower:
-    """Grows one model per group of rows.
-
-    Attributes:
-        histogram_bytes: most histogram memory of one pass.
-        subtree_bytes: most bytes of a node's rows that are shuffled to a task; 0 for never.
-        n_rows: an upper bound of the training rows.
-    """
+    """Grows one model per group of rows. No group has more than ``n_rows``."""
 
     settings: BoostingSettings
     features: tuple[str, ...]
     cuts: np.ndarray
     n_classes: int
-    histogram_bytes: int
-    subtree_bytes: int = 0
+    limits: Limits
     n_rows: float = math.inf
     n_groups: int = 1
 
     def rounds(self, blocks: Blocks, first_round: int = 1) -> Iterator[GrownRound]:
         """Grow round after round, updating the blocks. The caller may stop at any time."""
         last_round = first_round + self.settings.rounds - 1
-        upcoming, _ = self._step(blocks, self._seedlings(first_round))
+        fit_length = self.n_groups * 2 * len(gradients.FIT)
+        upcoming, _ = self._step(blocks, self._roots(first_round))
         for round_no in range(first_round, last_round + 1):
             trees = upcoming
-            while len(trees.frontier):
+            while len(trees.open_nodes["address"]):
                 trees, _ = self._step(blocks, trees)
-            leaf_values = splits.leaf_values(trees.nodes, self.settings.eta, self.settings.l2)
-            router = trees.router(trees.table_features())
-            blocks.update(partial(gradients.with_leaves_added, router, trees.depth, leaf_values))
+            leaf_values = self._leaf_values(trees.nodes)
+            blocks.update(
+                partial(gradients.with_leaves_added, trees.router(), trees.depth, leaf_values)
+            )
             if round_no < last_round:
-                # The first step of the next round also measures this one.
-                upcoming, fit = self._step(blocks, self._seedlings(round_no + 1))
+                upcoming, fit = self._step(blocks, self._roots(round_no + 1), fit_length)
             else:
-                fit = blocks.total(gradients.add_fit, self._fit_length)
-            yield GrownRound(
-                round_no,
-                self._node_table(round_no, trees, leaf_values),
-                trees.nodes["tree"] // self.n_classes,
-                fit.view(gradients.FIT).reshape(self.n_groups, 2),
-            )
-
-    @property
-    def _fit_length(self) -> int:
-        return self.n_groups * 2 * len(gradients.FIT)
+                fit = blocks.total(gradients.add_fit, fit_length)
+            yield self._finished(round_no, trees, leaf_values, fit)
 
-    def _seedlings(self, round_no: int) -> _Trees:
+    def _roots(self, round_no: int) -> _Trees:
         random = np.random.default_rng([self.settings.seed, round_no])
         n_trees, n_features = self.n_groups * self.n_classes, len(self.features)
         n_drawn = max(1, int(n_features * self.settings.colsample_bytree))
         salts = random.integers(2**63, size=self.n_classes)
         drawn = np.sort([random.permutation(n_features)[:n_drawn] for _ in salts])
-        max_rows = np.full(n_trees, float(self.n_rows))
-        return _Trees(splits.roots(n_trees), np.arange(n_trees), max_rows, 0, salts, drawn)
-
-    def _step(self, blocks: Blocks, trees: _Trees) -> tuple[_Trees, np.ndarray]:
-        """Grow by one level or to the end. At the roots, also sum how well the rows fit."""
-        router = trees.router(trees.table_features())
-        sample = (trees.salts, trees.drawn, self.settings.subsample)
-        read = partial(gradients.tree_rows, router, trees.depth, *sample)
-        fit_length = self._fit_length if trees.depth == 0 else 0
-        node_bytes = trees.max_rows * gradients.tree_row_bytes(trees.drawn.shape[1])
-        if (
-            self.settings.max_depth - trees.depth >= MIN_LEVELS_FOR_SHUFFLE
-            and node_bytes.max() < self.subtree_bytes
-            and node_bytes.sum() < self.subtree_bytes * MAX_SUBTREE_TASKS
-        ):
-            n_tasks = max(math.ceil(node_bytes.sum() / self.subtree_bytes), blocks.n_partitions)
-            shares = _even_shares(trees, min(n_tasks, MAX_SUBTREE_TASKS))
-            return self._finish_in_tasks(blocks, trees, read, fit_length, shares)
-        return self._add_level(blocks, trees, read, fit_length)
-
-    def _add_level(
-        self, blocks: Blocks, trees: _Trees, read: _Reader, fit_length: int = 0
-    ) -> tuple[_Trees, np.ndarray]:
-        """Split the frontier, in as many passes as the size of its histograms needs."""
-        settings, best, sizes = self.settings, [], []
-        shape = (trees.drawn.shape[1], self.cuts.shape[1] + 2)
-        node_bytes = np.dtype((complex, shape)).itemsize
-        for positions in _pieces(trees.frontier, self.histogram_bytes // node_bytes):
-            level = _Level(read, trees.slots(positions), (len(positions), *shape))
-            adders = [level.add_block, gradients.add_fit]
-            sums, fit = totals(blocks, adders, [level.length, fit_length])
-            histograms, n_rows = level.unpack(sums)
-            sizes.append(n_rows)
-            for piece in _pieces(histograms, SEARCH_BYTES // node_bytes):
-                best.append(splits.best_splits(piece, settings.l2, settings.min_child_cover))
-        return self._split(trees, np.concatenate(best), np.concatenate(sizes)), fit
-
-    def _split(self, trees: _Trees, best: np.ndarray, n_rows: np.ndarray) -> _Trees:
-        """Make the worthwhile splits; children that could be split again are the new frontier."""
-        nodes = splits.apply_splits(trees.nodes, trees.frontier, best, self.settings.gamma)
-        children, depth = np.arange(len(trees.nodes), len(nodes)), trees.depth + 1
-        is_parent = nodes["feature"][trees.frontier] != splits.LEAF
-        is_open = nodes["sums"][children].imag >= 2 * self.settings.min_child_cover
-        is_open &= depth < self.settings.max_depth
-        frontier, max_rows = children[is_open], n_rows[is_parent].repeat(2)[is_open]
-        return replace(trees, nodes=nodes, frontier=frontier, max_rows=max_rows, depth=depth)
-
-    def _finish_in_tasks(
-        self,
-        blocks: ClusterBlocks,
-        trees: _Trees,
-        read: _Reader,
-        fit_length: int,
-        shares: list[np.ndarray],
-    ) -> tuple[_Trees, np.ndarray]:
-        """Send each task the rows of its share of the frontier; one more task sums the fit."""
-        fit_task = len(shares)
-        task_of, slot_of = np.full(len(trees.nodes), -1), np.zeros(len(trees.nodes), np.int32)
-        for task, share in enumerate(shares):
-            task_of[share], slot_of[share] = task, np.arange(len(share))
-
-        def scatter(block: Block) -> Iterator[tuple[int, Block | np.ndarray]]:
-            for rows in read(block):
-                tasks, renumbered = task_of[rows["node"]], rows | {"node": slot_of[rows["node"]]}
-                for task in np.flatnonzero(np.bincount(tasks + 1)[1:]):
-                    yield task, gradients.keep_rows(renumbered, tasks == task)
-            if fit_length:
-                yield fit_task, TaskBlocks([block]).total(gradients.add_fit, fit_length)
-
-        def gather(task: int, parcels: list) -> np.ndarray:
-            if task == fit_task:
-                return sum(parcels)
-            roots = splits.detach(trees.nodes[shares[task]])
-            return self._finish(
-                replace(trees, nodes=roots, frontier=np.arange(len(roots))), parcels
-            )
-
-        results = blocks.exchange(scatter, gather, len(shares) + 1)
-        fit, nodes = results.pop(fit_task, np.zeros(fit_length)), trees.nodes
-        for task, subtrees in sorted(results.items()):
-            nodes = splits.graft(nodes, shares[task], subtrees)
-        depth = int(nodes["node_no"].max()).bit_length() - 1
-        return replace(trees, nodes=nodes, frontier=np.arange(0), depth=depth), fit
+        roots = {name: np.zeros(n_trees) for name in DERIVATIVES} | {
+            "address": np.arange(n_trees, 2 * n_trees),
+            "n_rows": np.full(n_trees, max(self.n_rows, 1)),
+        }
+        sample = gradients.Sample(self.settings.subsample, salts, drawn)
+        return _Trees(n_trees, sample, _leaves(roots), roots)
+
+    def _step(
+        self, blocks: Blocks, trees: _Trees, fit_length: int = 0
+    ) -> tuple[_Trees, np.ndarray | None]:
+        """Grow by one level or to the end. With a ``fit_length``, also sum how well rows fit."""
+        frontier, rules, task_bytes = trees.frontier(), self._rules(), self.limits.subtree_bytes
+        is_in_task = isinstance(blocks, TaskBlocks)
+        if not is_in_task and frontier.n_bytes.max() < task_bytes:
+            found, fit = split_subtrees(blocks, frontier, rules, task_bytes, fit_length)
+            return trees.split(found, rules), fit
+        fit = blocks.total(gradients.add_fit, fit_length) if fit_length else None
+        if is_in_task:
+            return trees.split(split_in_task(blocks, frontier, rules), rules), fit
+        return trees.split([split_level(blocks, frontier, rules)], rules), fit
+
+    def _rules(self) -> SplitRules:
+        return SplitRules(
+            n_cuts=self.cuts.shape[1],
+            end_address=(self.n_groups * self.n_classes) << self.settings.max_depth,
+            min_gain=max(self.settings.gamma - ROUNDING_ERROR, MIN_GAIN),
+            l2=float(self.settings.l2),
+            min_child_cover=float(self.settings.min_child_cover),
+            histogram_bytes=self.limits.histogram_bytes,
+        )
 
-    def _finish(self, trees: _Trees, parcels: list[Block]) -> np.ndarray:
-        """Grow to the end in one task, where rows can remember the node that they have reached."""
-        rows = TaskBlocks(parcels)
-        while True:
-            trees, _ = self._add_level(rows, trees, lambda parcel: [parcel])
-            if not len(trees.frontier):
-                return trees.nodes
-            router = trees.router(trees.nodes["feature"])
-            rows.update(partial(gradients.step_down, router, trees.slots(trees.frontier) >= 0))
+    def _leaf_values(self, nodes: Block) -> np.ndarray:
+        """What each node adds to its class's margin if it is a leaf."""
+        values = -self.settings.eta * nodes["gradient"] / (nodes["hessian"] + self.settings.l2)
+        return np.where(np.abs(values) < ROUNDING_ERROR, 0.0, values)
 
-    def _node_table(self, round_no: int, trees: _Trees, leaf_values: np.ndarray) -> pa.Table:
-        nodes, features = trees.nodes, trees.table_features()
-        is_leaf = nodes["feature"] == splits.LEAF
+    def _finished(
+        self, round_no: int, trees: _Trees, leaf_values: np.ndarray, fit: np.ndarray
+    ) -> GrownRound:
+        nodes, features, (tree, node_no) = trees.nodes, trees.table_features(), trees.numbering()
+        is_leaf = nodes["feature"] < 0
         thresholds = self.cuts[features, np.where(is_leaf, 0, nodes["cut"] - 1)]
-        return pa.table(
+        table = pa.table(
             {
-                "round_no": np.full(len(nodes), round_no, np.int32),
-                "class_code": nodes["tree"] % self.n_classes,
-                "node_no": nodes["node_no"].copy(),
+                "round_no": np.full(len(tree), round_no, np.int32),
+                "class_code": (tree % self.n_classes).astype(np.int32),
+                "node_no": node_no,
                 "feature": pa.array(self.features).take(pa.array(features, mask=is_leaf)),
                 "threshold": pa.array(thresholds, mask=is_leaf),
-                "missing_left": pa.array(nodes["missing_left"].copy(), mask=is_leaf),
-                "gain": pa.array(nodes["gain"].copy(), mask=is_leaf),
-                "cover": nodes["sums"].imag.copy(),
+                "missing_left": pa.array(nodes["missing_left"], mask=is_leaf),
+                "gain": pa.array(nodes["gain"], mask=is_leaf),
+                "cover": nodes["hessian"],
                 "leaf_value": pa.array(leaf_values, mask=~is_leaf),
             }
         )
+        by_group_and_side = fit.view(gradients.FIT).reshape(self.n_groups, 2)
+        return GrownRound(round_no, table, tree // self.n_classes, by_group_and_side)
 
 
-def _even_shares(trees: _Trees, n_shares: int) -> list[np.ndarray]:
-    """Cut the frontier into at most so many runs of similar size, keeping each tree's together."""
-    order = np.argsort(trees.nodes["tree"][trees.frontier], kind="stable")
-    sizes = trees.max_rows[order] + 1
-    share = (sizes.cumsum() - sizes / 2) * n_shares // sizes.sum()
-    return np.split(trees.frontier[order], np.flatnonzero(np.diff(share)) + 1)
-
-
-class _Level(NamedTuple):
-    """The sums of one pass: a (feature, bin) histogram per node, then each node's row count."""
-
-    read: _Reader
-    slots: np.ndarray
-    shape: tuple[int, int, int]
-
-    @property
-    def length(self) -> int:
-        return 2 * math.prod(self.shape) + self.shape[0]
-
-    def unpack(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        histograms, n_rows = np.split(sums, [-self.shape[0]])
-        return histograms.view(complex).reshape(self.shape), n_rows
-
-    def add_block(self, sums: np.ndarray, block: Block) -> None:
-        histograms, n_rows = self.unpack(sums)
-        for rows in self.read(block):
-            slot = self.slots.take(rows["node"])
-            wanted = gradients.keep_rows(rows | {"node": slot}, slot >= 0)
-            splits.add_histograms(histograms, **wanted)
-            n_rows += np.bincount(wanted["node"], minlength=len(n_rows))
-
-
-def _pieces(array: np.ndarray, length: int) -> list[np.ndarray]:
-    length = max(length, 1)
-    return np.split(array, range(length, len(array), length))
+def _leaves(nodes: Block) -> Block:
+    decisions = {field: np.full(len(nodes["address"]), value) for field, value in LEAF.items()}
+    return {field: nodes[field] for field in ("address", *DERIVATIVES)} | decisions

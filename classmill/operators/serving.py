@@ -28,9 +28,7 @@ _OUTCOME = """
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """Drop redelivered copies, from a table or a stream."""
-    if requests.isStreaming:
-        return requests.dropDuplicates(["request_id"])
+    """Drop redelivered copies from a table."""
     # Copies agree in every column. With the texts in the key Spark hashes instead of sorting.
     texts = [name for name, kind in requests.dtypes if kind == "string"]
     return requests.dropDuplicates(["request_id", *texts])

@@ -16,7 +16,7 @@ def plain_name(field: str) -> str:
 
 
 def unique_files(files: DataFrame) -> DataFrame:
-    """Drop redelivered copies, from a table or a stream."""
+    """Drop redelivered copies from a table."""
     return files.select("file_id", "csv_text").dropDuplicates(["file_id"])
 
 

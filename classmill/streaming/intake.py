@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from classmill.operators.copies import first_arrivals
 from classmill.operators.features import Roles
 from classmill.operators.labels import TooFewClasses, unify_spellings
 from classmill.operators.sampling import split
@@ -20,7 +21,7 @@ from classmill.plans.promotion import promote
 from classmill.plans.recording import Execution
 from classmill.plans.training import PRODUCTION_SETTINGS, record_sweep
 from classmill.session import cached
-from classmill.sources.intake import accepted_lines, parse_files, rejected_lines, unique_files
+from classmill.sources.intake import accepted_lines, parse_files, rejected_lines
 from classmill.sources.schemas import MEASUREMENTS
 from classmill.sources.tables import BATCH, append_batch
 from classmill.sources.tracking import TrackingStore
@@ -31,12 +32,9 @@ LINE_ROLES = Roles(("file_id", "line_no"), "species", MEASUREMENTS)
 
 
 def load_files(files: DataFrame, training_table: str, quarantine_table: str) -> DataStreamWriter:
-    """Append each file's accepted and rejected lines exactly once.
-
-    A copy may come at any time, so the ids of the files seen stay in state without a watermark.
-    """
+    """Append each file's accepted and rejected lines exactly once."""
     write = partial(_append_lines, training_table, quarantine_table)
-    return unique_files(files).writeStream.foreachBatch(write)
+    return first_arrivals(files, "file_id").writeStream.foreachBatch(write)
 
 
 def retrain_and_promote(
@@ -73,7 +71,7 @@ def retrain_and_promote(
             execution, stored_runs(execution.store), holdout, LINE_ROLES, allow_new_classes=True
         )
 
-    return unique_files(files).writeStream.foreachBatch(handle)
+    return first_arrivals(files, "file_id").writeStream.foreachBatch(handle)
 
 
 def _append_lines(

@@ -1,7 +1,4 @@
-"""Scoring requests as they arrive, each with the version of its model that is latest by then.
-
-A redelivered request may come at any time, so the ids seen stay in state without a watermark.
-"""
+"""Scoring requests as they arrive, each with the version of its model that is latest by then."""
 
 from collections.abc import Sequence
 
@@ -10,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from classmill.functions.metrics import percent
+from classmill.operators.copies import first_arrivals
 from classmill.operators.lookups import LookupTable
-from classmill.operators.serving import PREDICTION_COLUMNS, LatestVersionScorer, unique_requests
+from classmill.operators.serving import PREDICTION_COLUMNS, LatestVersionScorer
 from classmill.sources.tables import append_batch
 from classmill.sources.tracking import TrackingStore
 from classmill.sources.upserts import KeyedTable
@@ -51,7 +49,7 @@ def score_requests(
     def write(batch: DataFrame, batch_id: int) -> None:
         append_batch(scorer.predict(batch).select(*PREDICTION_COLUMNS), predictions_table, batch_id)
 
-    return unique_requests(requests).writeStream.foreachBatch(write)
+    return first_arrivals(requests, "request_id").writeStream.foreachBatch(write)
 
 
 def daily_accuracy_table(name: str) -> KeyedTable:
@@ -87,4 +85,4 @@ def track_daily_accuracy(
         )
 
     named = requests.where("registered_name IS NOT NULL")
-    return unique_requests(named).writeStream.foreachBatch(write)
+    return first_arrivals(named, "request_id").writeStream.foreachBatch(write)

@@ -28,15 +28,15 @@ ONE_FEATURE = Roles(("id",), "label", ("x",))
 PLANS = {
     "subtrees in tasks": {},
     "levels, then subtrees": {"subtree_bytes": 45_000},
-    "levels in several passes": {"subtree_bytes": 0, "histogram_bytes": 60_000, "collect_bytes": 1},
+    "level by level": {"subtree_bytes": 0, "histogram_bytes": 10_000, "collect_bytes": 1},
 }
 
 
 @pytest.fixture
-def several_partitions(monkeypatch):
-    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 700)
-    monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
-    monkeypatch.setattr(blocks, "PIECE_LENGTH", 2_000)
+def several_partitions(spark, monkeypatch):
+    """Partitions so small that a few thousand rows are cut into ranges, as a large table is."""
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(blocks, "PARTITION_BYTES", 150_000 // cores)
 
 
 def labelled_arrays(table: pd.DataFrame, classes: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -165,14 +165,17 @@ def test_the_kept_model_scores_as_its_best_round_was_measured(spark, odd_folder)
     )
 
 
-@pytest.mark.parametrize("max_depth", [2, 4])
-def test_a_fit_outlives_the_loss_of_its_cached_blocks(spark, odd_folder, monkeypatch, max_depth):
+@pytest.mark.parametrize(("max_depth", "plan"), [(2, "level by level"), (4, "subtrees in tasks")])
+def test_a_fit_outlives_the_loss_of_its_cached_blocks(
+    spark, odd_folder, monkeypatch, set_limits, max_depth, plan
+):
     class LosingEveryCache(RoundLog):
         def add(self, grown):
             super().add(grown)
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
 
+    set_limits(**PLANS[plan])
     monkeypatch.setattr(blocks, "UPDATES_PER_SNAPSHOT", 2)
     table = flora.specimens(spark, odd_folder)
     settings = BoostingSettings(eta=0.3, max_depth=max_depth, gamma=0, rounds=6)
