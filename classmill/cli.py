@@ -1,11 +1,13 @@
-"""Run classmill's batch jobs. Tables are given by their qualified name or as a Parquet path."""
+"""Run classmill's jobs. Tables are given by their qualified name or as a Parquet path."""
 
 import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from classmill.operators.features import Roles
 from classmill.operators.newton import UNWEIGHTED, WEIGHTINGS
@@ -13,14 +15,16 @@ from classmill.operators.settings import BoostingSettings
 from classmill.operators.stored_models import stored_runs
 from classmill.plans.experiments import Experiment
 from classmill.plans.intake import create_training_table
+from classmill.plans.monitoring import monitor
 from classmill.plans.promotion import Promotion, promote
 from classmill.plans.recording import Execution
 from classmill.plans.serving import score_requests
 from classmill.plans.training import PRODUCTION_SETTINGS, train_boosted, train_logit
 from classmill.session import session_builder
-from classmill.sources.schemas import MEASUREMENTS
-from classmill.sources.tables import read_table
+from classmill.sources.schemas import MEASUREMENTS, SCHEMAS
+from classmill.sources.tables import overwrite_table, read_table
 from classmill.sources.tracking import TrackingStore
+from classmill.streaming import intake, serving
 
 log = logging.getLogger(__name__)
 
@@ -70,12 +74,61 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> str:
     return arguments.predictions_table
 
 
+def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    """Report a model's drift and live accuracy against its training and baseline tables."""
+    monitor(
+        _store(spark, arguments),
+        _experiment(arguments),
+        read_table(spark, arguments.table),
+        _roles(spark, arguments),
+        read_table(spark, arguments.requests),
+        arguments.report_schema,
+    )
+    return arguments.report_schema
+
+
+def _stream_load(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    """Append delivered CSV files to a training table as they arrive, each once."""
+    files = _arriving(spark, arguments, "intake_files")
+    _run(intake.load_files(files, arguments.training_table, arguments.quarantine_table), arguments)
+    return arguments.training_table
+
+
+def _stream_score(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    """Score requests as they arrive, each once, and append the predictions."""
+    requests, table = _arriving(spark, arguments, "scoring_requests"), arguments.predictions_table
+    _run(serving.score_requests(requests, _store(spark, arguments), MEASUREMENTS, table), arguments)
+    return table
+
+
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    """Run a ready-made query over a folder of tables, and store its result."""
+    overwrite_table(arguments.query(spark, arguments.folder), arguments.output_table)
+    return arguments.output_table
+
+
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return resolve_name(f"classmill.queries.{name.replace('.', ':')}")
+    except (AttributeError, ImportError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+
+
+def _arriving(spark: SparkSession, arguments: argparse.Namespace, table: str) -> DataFrame:
+    return spark.readStream.schema(SCHEMAS[table]).parquet(arguments.inbox)
+
+
+def _run(writer: DataStreamWriter, arguments: argparse.Namespace) -> None:
+    trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
+    writer.trigger(**trigger).start(checkpointLocation=arguments.checkpoint).awaitTermination()
+
+
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> TrackingStore:
     return TrackingStore(spark, arguments.tracking_schema, arguments.history)
 
 
-def _execution(spark: SparkSession, arguments: argparse.Namespace) -> Execution:
-    experiment = Experiment(
+def _experiment(arguments: argparse.Namespace) -> Experiment:
+    return Experiment(
         arguments.experiment,
         arguments.catalog,
         arguments.schema,
@@ -83,7 +136,10 @@ def _execution(spark: SparkSession, arguments: argparse.Namespace) -> Execution:
         arguments.baseline_table,
         arguments.monitoring_mode,
     )
-    execution = Execution(_store(spark, arguments), experiment, arguments.execution_id)
+
+
+def _execution(spark: SparkSession, arguments: argparse.Namespace) -> Execution:
+    execution = Execution(_store(spark, arguments), _experiment(arguments), arguments.execution_id)
     log.info("If this job is stopped, restart it with --execution-id %s", execution.id)
     return execution
 
@@ -118,6 +174,18 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--monitoring-mode", default=Experiment.monitoring_mode)
     model.add_argument("--execution-id", help="id of a stopped execution to finish")
 
+    loaded = argparse.ArgumentParser(add_help=False)
+    loaded.add_argument("--training-table", required=True)
+    loaded.add_argument("--quarantine-table", required=True)
+
+    scored = argparse.ArgumentParser(add_help=False, parents=[store])
+    scored.add_argument("--predictions-table", required=True)
+
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's state")
+    stream.add_argument("--every", help="such as '1 minute'; default: take what is there and end")
+
     parser = argparse.ArgumentParser(prog="classmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
 
@@ -126,10 +194,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    load = command("load", _load)
-    load.add_argument("--files", required=True)
-    load.add_argument("--training-table", required=True)
-    load.add_argument("--quarantine-table", required=True)
+    command("load", _load, loaded).add_argument("--files", required=True)
 
     boosted = command("train-boosted", _train_boosted, model)
     boosted.add_argument("--rounds", type=int, default=BoostingSettings.rounds, help="round limit")
@@ -140,8 +205,19 @@ def _parser() -> argparse.ArgumentParser:
 
     command("promote", _promote, model)
 
-    score = command("score", _score, store)
+    score = command("score", _score, scored)
     score.add_argument("--requests", required=True)
-    score.add_argument("--predictions-table", required=True)
     score.add_argument("--features", nargs="+", default=MEASUREMENTS)
+
+    watch = command("monitor", _monitor, model)
+    watch.add_argument("--requests", required=True)
+    watch.add_argument("--report-schema", required=True)
+
+    command("stream-load", _stream_load, stream, loaded)
+    command("stream-score", _stream_score, stream, scored)
+
+    report = command("report", _report)
+    report.add_argument("query", type=_query, help="module and name, such as tracking.best_run")
+    report.add_argument("--folder", required=True)
+    report.add_argument("--output-table", required=True)
     return parser

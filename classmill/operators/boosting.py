@@ -130,17 +130,20 @@ def binned_table(
     """Prepare a table for boosting; see :func:`fit_boosted` for the arguments."""
     df = df.withColumn("_is_train", F.lit(True) if is_train is None else is_train)
     carried = [F.col("_is_train").alias("is_train")]
-    if start is None:
-        sizes = training_classes(df, roles.label)
-        df = scored = df.where(roles.is_labelled)
-        classes, n_rows, next_round = tuple(sizes), sum(sizes.values()), 1
-    else:
-        df = df.where(roles.class_name.isin(*start.classes))
-        scored, carried = start.with_margins(df), [*carried, F.col("margins")]
-        classes, n_rows, next_round = start.classes, df.count(), start.last_round() + 1
-    cuts = _cuts(df.where("_is_train"), roles.features, thresholds)
-
-    rows = training_rows(scored, roles, classes, *carried)
+    df = df.where(roles.is_labelled if start is None else roles.class_name.isin(*start.classes))
+    sizes, cuts = concurrently(
+        df.sparkSession,
+        [
+            partial(training_classes, df, roles.label, at_least=2 if start is None else 0),
+            partial(_cuts, df.where("_is_train"), roles.features, thresholds),
+        ],
+    )
+    classes, n_rows, next_round = tuple(sizes), sum(sizes.values()), 1
+    if start is not None:
+        df, carried = start.with_margins(df), [*carried, F.col("margins")]
+        classes, next_round = start.classes, start.last_round() + 1
+
+    rows = training_rows(df, roles, classes, *carried)
     with ClusterBlocks.pack(rows, _layout(cuts, len(classes)), n_rows) as blocks:
         yield BinnedTable(
             df.sparkSession, blocks, roles.features, classes, cuts, n_rows, next_round

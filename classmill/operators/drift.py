@@ -1,6 +1,7 @@
 """How far live requests have moved from the training table and from a model's baseline."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from classmill.functions import metrics
 from classmill.functions.columns import month_of, numeric_sql
 from classmill.operators.baselines import accuracy_by_run, coded_scores
-from classmill.operators.lookups import lookup
+from classmill.operators.lookups import LookupTable
 from classmill.operators.ordering import with_preceding
 from classmill.operators.profiles import summarize_approx
 from classmill.operators.serving import LatestVersionScorer, predict_as_of
+from classmill.session import concurrently
 from classmill.sources.tracking import TrackingStore
 
 
@@ -62,18 +64,6 @@ def prediction_drift(
     store: TrackingStore, requests: DataFrame, scores: DataFrame, features: Sequence[str]
 ) -> DataFrame:
     """Per name and month, the total variation distance between predicted and baseline classes."""
-    predicted = (
-        LatestVersionScorer(store, features)
-        .predict(requests)
-        .where("prediction IS NOT NULL")
-        .groupBy(
-            "registered_name",
-            "run_id",
-            month_of("requested_at").alias("request_month"),
-            "prediction",
-        )
-        .agg(F.expr("count(1) AS n"))
-    )
     baselines = (
         coded_scores(scores)
         .groupBy("run_id", "predicted_code")
@@ -88,11 +78,24 @@ def prediction_drift(
             F.expr("sum(count) AS n_baseline"),
         )
     )
+    scorer, by_run = concurrently(
+        store.spark,
+        [
+            partial(LatestVersionScorer, store, features),
+            partial(LookupTable, baselines, ["run_id"]),
+        ],
+    )
+    predicted = (
+        scorer.predict(requests.withColumn("request_month", month_of("requested_at")))
+        .where("prediction IS NOT NULL")
+        .groupBy("registered_name", "run_id", "request_month", "prediction")
+        .agg(F.expr("count(1) AS n"))
+    )
     month = Window.partitionBy("registered_name", "request_month")
     # Both mixes sum to 1, so half their absolute difference is the sum of the positive differences.
     excess = "n / n_requests - coalesce(baseline[prediction], 0) / n_baseline"
     return (
-        lookup(predicted, baselines, ["run_id"])
+        by_run.attach(predicted)
         .withColumn("n_requests", F.sum("n").over(month))
         .groupBy("registered_name", "request_month", "n_requests")
         .agg(
@@ -108,17 +111,23 @@ def live_accuracy_vs_baseline(
     store: TrackingStore, requests: DataFrame, scores: DataFrame, features: Sequence[str]
 ) -> DataFrame:
     """Each version's accuracy on the labelled requests that it served, beside its baseline's."""
-    is_right = F.expr("prediction = confirmed_species")
-    live = (
-        predict_as_of(store, requests.where("confirmed_species IS NOT NULL"), features)
-        .groupBy("registered_name", "model_version")
-        .agg(F.count(is_right).alias("n_live"), metrics.accuracy(is_right).alias("live_accuracy"))
-    )
     baseline = accuracy_by_run(scores).selectExpr(
         "run_id", "n AS n_baseline", "accuracy AS baseline_accuracy"
     )
+    labelled = requests.where("confirmed_species IS NOT NULL")
+    scored, by_run = concurrently(
+        store.spark,
+        [
+            partial(predict_as_of, store, labelled, features),
+            partial(LookupTable, baseline, ["run_id"]),
+        ],
+    )
+    is_right = F.expr("prediction = confirmed_species")
+    live = scored.groupBy("registered_name", "model_version").agg(
+        F.count(is_right).alias("n_live"), metrics.accuracy(is_right).alias("live_accuracy")
+    )
     return (
-        lookup(store.read("model_versions"), baseline, ["run_id"])
+        by_run.attach(store.read("model_versions"))
         .join(live, ["registered_name", "model_version"], "left")
         .select(*live.columns, "n_baseline", "baseline_accuracy")
         .fillna(0, ["n_live", "n_baseline"])

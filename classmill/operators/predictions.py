@@ -15,6 +15,7 @@ from classmill.sources.tables import BATCH
 MAX_UNROLLED_CLASSES = 12
 
 FRAME_COLUMNS = ("prediction", "label", "model_version", BATCH)
+SUFFIX_DIGITS = 8
 
 
 def predict_from_margins(df: DataFrame, classes: Column, max_classes: int) -> DataFrame:
@@ -68,7 +69,7 @@ def class_columns(classes: Sequence[str], key: Sequence[str] = ()) -> list[str]:
     or column, gets a suffix that depends on nothing but its exact name.
     """
     uses = Counter(name.casefold() for name in (*classes, *key, *FRAME_COLUMNS, ""))
-    digests = (hashlib.sha256(name.encode()).hexdigest()[:8] for name in classes)
+    digests = (hashlib.sha256(name.encode()).hexdigest()[:SUFFIX_DIGITS] for name in classes)
     return [
         name if uses[name.casefold()] == 1 else f"{name}_{digest}"
         for name, digest in zip(classes, digests)
@@ -86,6 +87,18 @@ def prediction_frame(
     return scored.select(*map(column, key), *named, "prediction", label.alias("label"))
 
 
+def probabilities_of(classes: Column, frame_columns: Sequence[str], key: Sequence[str]) -> Column:
+    """From the columns of a :func:`prediction_frame`, the probabilities of a row's own classes."""
+    names = [name for name in frame_columns if name not in (*key, *FRAME_COLUMNS)]
+    by_column = F.map_from_arrays(F.lit(names), F.array(*map(column, names)))
+
+    def probability(name: Column) -> Column:
+        suffixed = F.concat_ws("_", name, F.sha2(name, 256).substr(1, SUFFIX_DIGITS))
+        return F.coalesce(by_column[suffixed], by_column[name])
+
+    return F.transform(classes, probability)
+
+
 def with_probability_list(
     frame: DataFrame, classes: Sequence[str], key: Sequence[str]
 ) -> DataFrame:

@@ -4,6 +4,7 @@ Except for :func:`unique_requests`, everything here expects each request to come
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from classmill.operators.model_sets import ModelSet
 from classmill.operators.ordering import top_per_group, with_preceding
 from classmill.operators.registry import latest_runs, latest_versions
 from classmill.operators.stored_models import stored_runs
+from classmill.session import concurrently
 from classmill.sources.tracking import TrackingStore
 
 PREDICTION_COLUMNS = ("request_id", "model_version", "outcome", "prediction", "confidence")
@@ -51,7 +53,8 @@ class LatestVersionScorer:
 def predict_as_of(store: TrackingStore, requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Score each request with the highest version that was registered by the time it was made."""
     versions = store.read("model_versions")
-    in_force = greatest_as_of(
+    find_versions = partial(
+        greatest_as_of,
         requests,
         versions.withColumn("version", F.struct("model_version", "run_id")),
         key="registered_name",
@@ -59,8 +62,10 @@ def predict_as_of(store: TrackingStore, requests: DataFrame, features: Sequence[
         event_time="registered_at",
         value="version",
     )
-    routed = in_force.select("*", "version.*").drop("version")
-    scored = ModelSet.of_runs(store, versions, features).predict(routed, F.col("run_id"))
+    in_force, models = concurrently(
+        store.spark, [find_versions, partial(ModelSet.of_runs, store, versions, features)]
+    )
+    scored = models.predict(in_force.select("*", "version.*").drop("version"), F.col("run_id"))
     return scored.withColumn("outcome", F.expr(_OUTCOME))
 
 

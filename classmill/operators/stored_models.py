@@ -22,14 +22,15 @@ class StoredRun(NamedTuple):
 
 
 def stored_runs(store: TrackingStore, model_type: str | None = None) -> DataFrame:
-    """The runs that have classes, and rows in the table that holds models of their type."""
+    """The runs that have classes and a model, with its number of rows as ``model_size``."""
     with_rows = [
         store.read(table).select("run_id", F.lit(kind).alias("model_type"))
         for kind, table in MODEL_TABLES.items()
         if model_type in (None, kind)
     ]
     runs = store.read("training_runs").where("classes IS NOT NULL")
-    return runs.join(union_all(with_rows).distinct(), ["run_id", "model_type"], "left_semi")
+    key = ["run_id", "model_type"]
+    return runs.join(union_all(with_rows).groupBy(key).agg(F.expr("count(1) AS model_size")), key)
 
 
 def latest_stored_run(

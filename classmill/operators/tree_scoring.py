@@ -22,13 +22,16 @@ class TreeScorer:
     Trees that fit in one process go to every task, and the rows stay where they are. If there are
     too many models for that, rows and trees meet in a shuffle instead. If a single model is too
     large, its rounds are applied a range at a time, which is exact because margins are sums.
+
+    Args:
+        n_nodes: the number of nodes, if it is known; that saves trying to fetch too many.
     """
 
-    def __init__(self, nodes: DataFrame, features: Sequence[str]):
+    def __init__(self, nodes: DataFrame, features: Sequence[str], n_nodes: int = 0):
         self._nodes = nodes.drop("gain", "cover")
         self._features = list(features)
         self._limits = Limits.of(nodes.sparkSession)
-        self._whole = self._collect(self._nodes)
+        self._whole = self._collect(self._nodes) if n_nodes <= self._limits.model_nodes else None
 
     def add_leaves(self, rows: DataFrame, run_id: Column) -> DataFrame:
         """Update the ``margins`` column. Null margins and runs without trees are left alone."""

@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fits and streams repeat the same plans, whose generated code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Small batches let Python work on one cached block while the next is being sent.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Streams remember every id that they have seen, which would outgrow state kept on the heap.

@@ -20,7 +20,7 @@ from classmill.plans.experiments import Experiment
 from classmill.plans.promotion import promote
 from classmill.plans.recording import Execution
 from classmill.plans.training import PRODUCTION_SETTINGS, record_sweep
-from classmill.session import cached
+from classmill.session import cached, concurrently
 from classmill.sources.intake import accepted_lines, parse_files, rejected_lines
 from classmill.sources.schemas import MEASUREMENTS
 from classmill.sources.tables import BATCH, append_batch
@@ -78,5 +78,10 @@ def _append_lines(
     training_table: str, quarantine_table: str, files: DataFrame, batch_id: int
 ) -> None:
     with cached(parse_files(files)) as parsed:
-        append_batch(accepted_lines(parsed), training_table, batch_id)
-        append_batch(rejected_lines(parsed), quarantine_table, batch_id)
+        concurrently(
+            files.sparkSession,
+            [
+                partial(append_batch, accepted_lines(parsed), training_table, batch_id),
+                partial(append_batch, rejected_lines(parsed), quarantine_table, batch_id),
+            ],
+        )

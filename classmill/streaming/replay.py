@@ -28,7 +28,7 @@ def replay(
     n_deliveries = sum(deliveries_per_start)
     numbers = iter(range(n_deliveries))
     # A stream cannot adapt its number of state partitions later, so it is fitted to the table.
-    n_partitions = max(scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    n_partitions = 2 * min(scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
 
     def deliver() -> None:
         is_due = F.col("_metadata.row_index") % n_deliveries == next(numbers)

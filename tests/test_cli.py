@@ -1,9 +1,16 @@
-"""The command line, from delivered files to scored requests."""
+"""The command line, from delivered files to scored and monitored requests."""
+
+import shutil
+
+import pytest
 
 from classmill.cli import main
+from classmill.queries import expected_sql
+from classmill.sources.tables import BATCH
+from tests.support import assert_same_rows, duckdb_over
 
 
-def test_load_train_promote_and_score(spark, schema, small_folder, capsys):
+def test_load_train_promote_score_and_monitor(spark, schema, small_folder, capsys):
     store = f"--tracking-schema {schema}"
     model = (
         f"{store} --table {schema}.plants --key file_id line_no --label species --experiment /cli "
@@ -29,3 +36,59 @@ def test_load_train_promote_and_score(spark, schema, small_folder, capsys):
     assert stamped.collect() == [(3, spark.table(f"{schema}.plants").count())]
     outcomes = spark.table(f"{schema}.scores").select("outcome", "model_version").distinct()
     assert set(outcomes.collect()) == {("scored", 3), ("unknown_model", None)}
+
+    requests = f"{small_folder}/scoring_requests.parquet"
+    main(f"monitor {model} --requests {requests} --report-schema {schema}".split())
+    n_scored = spark.table(f"{schema}.scores").where("outcome = 'scored'").count()
+    months = spark.table(f"{schema}.prediction_drift").toPandas()
+    assert months.n_requests.sum() == n_scored and set(months.n_baseline) == {stamped.first()[1]}
+    assert spark.table(f"{schema}.feature_drift").count() == 4 * len(months)
+    of_baseline = "count(label), 100 * avg(int(prediction = label))"
+    live = spark.table(f"{schema}.live_accuracy").where("model_version = 3")
+    assert_same_rows(
+        live.select("n_baseline", "baseline_accuracy").collect(),
+        spark.sql(f"SELECT {of_baseline} FROM {schema}.baseline").collect(),
+    )
+
+
+@pytest.mark.parametrize(
+    ("source", "command", "query"),
+    [
+        (
+            "intake_files",
+            "stream-load --training-table {schema}.result --quarantine-table {schema}.rejects",
+            "create_training_table",
+        ),
+        (
+            "scoring_requests",
+            "stream-score --predictions-table {schema}.result --tracking-schema {schema} "
+            "--history {folder}",
+            "batch_scoring_job",
+        ),
+    ],
+)
+def test_a_stream_takes_what_has_arrived_once(
+    spark, schema, small_folder, tmp_path, source, command, query
+):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    command = command.format(schema=schema, folder=small_folder)
+    for delivery in ("first", "again"):
+        shutil.copy(f"{small_folder}/{source}.parquet", inbox / f"{delivery}.parquet")
+        main(f"{command} --inbox {inbox} --checkpoint {tmp_path}/state".split())
+    assert_same_rows(
+        spark.table(f"{schema}.result").drop(BATCH).collect(),
+        duckdb_over(small_folder).sql(expected_sql(query)).fetchall(),
+    )
+
+
+def test_a_report_is_stored_and_an_unknown_one_refused(spark, schema, small_folder, capsys):
+    options = f"--folder {small_folder} --output-table {schema}.latest".split()
+    main(["report", "tracking.latest_version", *options])
+    assert_same_rows(
+        spark.table(f"{schema}.latest").collect(),
+        duckdb_over(small_folder).sql(expected_sql("latest_version")).fetchall(),
+    )
+    with pytest.raises(SystemExit):
+        main(["report", "tracking.nothing", *options])
+    assert "there is no query tracking.nothing" in capsys.readouterr().err

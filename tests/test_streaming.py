@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from classmill.operators.copies import first_arrivals
 from classmill.operators.settings import BoostingSettings
 from classmill.plans.experiments import Experiment
 from classmill.queries import expected_sql, streams
@@ -69,6 +70,17 @@ def test_requests_are_scored_and_counted_once(spark, schema, odd_folder, tmp_pat
         )
 
 
+def test_a_flood_of_copies_is_dropped_before_the_shuffle(spark, tmp_path):
+    inbox, seen = str(tmp_path / "inbox"), []
+    spark.range(0, 30_000, 1, 4).selectExpr("IF(id % 3 = 0, 0, id) AS id").write.parquet(inbox)
+    unique = first_arrivals(spark.readStream.schema("id bigint").parquet(inbox), "id")
+    writer = unique.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state"))
+    query.awaitTermination()
+    assert seen == [20_001]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_stream_picks_up_a_new_version(spark, schema, odd_folder, tmp_path):
     store, inbox = TrackingStore(spark, schema, odd_folder), tmp_path / "inbox"
     inbox.mkdir()
