@@ -1,7 +1,7 @@
 """What boosting computes on one block of a table's rows.
 
-A block holds ``bins`` (feature, row), ``probabilities`` (class, row), and per row its ``label``
-code, ``group`` code, ``draw`` hash and ``is_train``. Every group has one tree per class and round.
+A block holds ``bins`` (feature, row), ``margins`` (class, row), and per row its ``label`` code,
+``group`` code, ``draw`` hash and ``is_train``. Every group has one tree per class and round.
 """
 
 from collections.abc import Iterator
@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from classmill.functions.arrays import Block, is_drawn, judge
+from classmill.functions.arrays import Block, is_drawn, judge, softmax
 from classmill.functions.forests import Router, sided_matrix
 from classmill.functions.splits import MISSING_BIN, TOP_BIN
 
@@ -35,11 +35,12 @@ def tree_rows(
     ``places`` holds each node's position in the frontier, or -1.
     """
     sided, first_root = _sided_bins(block), block["group"] * len(sample.salts)
+    probabilities = softmax(block["margins"])
     for code, (salt, features) in enumerate(zip(sample.salts, sample.features)):
         rows = np.flatnonzero(block["is_train"] & is_drawn(block["draw"], salt, sample.share))
         node = places.take(router.descend(sided, rows, first_root.take(rows) + code, depth))
         rows, node = rows[node >= 0], node[node >= 0]
-        p = block["probabilities"][code].take(rows)
+        p = probabilities[code].take(rows)
         yield {
             "node": node,
             "bins": block["bins"][features].take(rows, axis=1),
@@ -49,19 +50,19 @@ def tree_rows(
 
 
 def with_leaves_added(router: Router, depth: int, leaf_values: np.ndarray, block: Block) -> Block:
-    """Apply a round to all rows, drawn or not. Adding to a margin multiplies its class's odds."""
-    odds, sided, factors = block["probabilities"].copy(), _sided_bins(block), np.exp(leaf_values)
-    n_classes, n_rows = odds.shape
+    """Apply a round to all rows, drawn or not."""
+    margins, sided = block["margins"].copy(), _sided_bins(block)
+    n_classes, n_rows = margins.shape
     rows, first_root = np.arange(n_rows), block["group"] * n_classes
     for code in range(n_classes):
-        odds[code] *= factors.take(router.descend(sided, rows, first_root + code, depth))
-    return block | {"probabilities": odds / odds.sum(axis=0)}
+        margins[code] += leaf_values.take(router.descend(sided, rows, first_root + code, depth))
+    return block | {"margins": margins}
 
 
 def add_fit(sums: np.ndarray, block: Block) -> None:
     """Add a block to the ``FIT`` sums, which are laid out by group and then by side."""
     fit, cell = sums.view(FIT), 2 * block["group"] + block["is_train"]
-    losses, is_right = judge(block["probabilities"], block["label"])
+    losses, is_right = judge(softmax(block["margins"]), block["label"])
     for field, amounts in (("n", None), ("loss", losses), ("right", is_right)):
         fit[field] += np.bincount(cell, amounts, len(fit))
 

@@ -73,8 +73,8 @@ class ClusterBlocks:
     that many updates of its own partitions.
     """
 
-    def __init__(self, frame: DataFrame, ddl: str, n_partitions: int):
-        self.n_partitions = n_partitions
+    def __init__(self, frame: DataFrame, ddl: str, n_rows: int, n_partitions: int):
+        self.n_rows, self.n_partitions = n_rows, n_partitions
         self._frame, self._ddl = frame, ddl
         self._collect_bytes = Limits.of(frame.sparkSession).collect_bytes
         self._pending: tuple[Change, ...] = ()
@@ -98,14 +98,14 @@ class ClusterBlocks:
             rows = rows.repartition(n_partitions, "draw")
         ddl = ", ".join(f"{name} binary" for name in layout.arrays)
         packed = _to_frame(rows, partial(map, layout.to_block), ddl)
-        blocks = cls(packed.persist(), ddl, n_partitions)
+        blocks = cls(packed.persist(), ddl, n_rows, n_partitions)
         blocks._caches.append(packed)
         return blocks
 
     def branch(self) -> ClusterBlocks:
         """Blocks that start from the same cache and are updated independently."""
         self._cache_updates()
-        return ClusterBlocks(self._frame, self._ddl, self.n_partitions)
+        return ClusterBlocks(self._frame, self._ddl, self.n_rows, self.n_partitions)
 
     def map(self, transform: Transform, ddl: str) -> DataFrame:
         """The blocks that ``transform`` makes of each partition's."""

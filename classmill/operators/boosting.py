@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.arrays import Block, block_of, matrix, softmax
+from classmill.functions.arrays import Block, block_of, matrix
 from classmill.functions.columns import column
 from classmill.functions.gradients import HOLDOUT, TRAIN
 from classmill.functions.splits import TOP_BIN, to_bins
@@ -97,14 +97,14 @@ class BinnedTable:
     features: tuple[str, ...]
     classes: tuple[str, ...]
     cuts: np.ndarray
-    n_rows: int
     next_round: int
 
     def fit(self, settings: BoostingSettings, log: RoundLog) -> BoostedFit:
         """Boost until the log holds ``settings.rounds`` rounds or the holdout loss has stalled."""
         n_missing = settings.rounds - len(log.history)
         if n_missing > 0 and not _has_stalled(log.history, settings.patience):
-            grower = self._grower(replace(settings, rounds=n_missing))
+            remaining, limits = replace(settings, rounds=n_missing), Limits.of(self.spark)
+            grower = Grower(remaining, self.features, self.cuts, len(self.classes), limits)
             with self.blocks.branch() as blocks:
                 for grown in grower.rounds(blocks, self.next_round):
                     log.add(grown)
@@ -114,10 +114,6 @@ class BinnedTable:
         best = _best_round(log.history, settings.patience)
         return BoostedFit(settings, model, tuple(log.history), best)
 
-    def _grower(self, settings: BoostingSettings) -> Grower:
-        limits = Limits.of(self.spark)
-        return Grower(settings, self.features, self.cuts, len(self.classes), limits, self.n_rows)
-
 
 @contextmanager
 def binned_table(
@@ -145,9 +141,7 @@ def binned_table(
 
     rows = training_rows(df, roles, classes, *carried)
     with ClusterBlocks.pack(rows, _layout(cuts, len(classes)), n_rows) as blocks:
-        yield BinnedTable(
-            df.sparkSession, blocks, roles.features, classes, cuts, n_rows, next_round
-        )
+        yield BinnedTable(df.sparkSession, blocks, roles.features, classes, cuts, next_round)
 
 
 def fit_boosted(
@@ -263,7 +257,7 @@ def _cuts(df: DataFrame, features: Sequence[str], thresholds: Sequence[float] |
 def _layout(cuts: np.ndarray, n_classes: int) -> Layout:
     return Layout(
         partial(_to_block, cuts, n_classes),
-        (*PLAIN_COLUMNS, "bins", "probabilities"),
+        (*PLAIN_COLUMNS, "bins", "margins"),
         row_bytes=24 + 2 * len(cuts) + 8 * n_classes,
     )
 
@@ -274,7 +268,7 @@ def _to_block(cuts: np.ndarray, n_classes: int, batch: pa.RecordBatch) -> Block:
     if "margins" in batch.column_names:
         margins += batch["margins"].flatten().to_numpy().reshape(-1, n_classes).T
     bins = to_bins(matrix(batch["values"].flatten()), cuts)
-    return block | {"bins": bins, "probabilities": softmax(margins)}
+    return block | {"bins": bins, "margins": margins}
 
 
 def _boost_groups(grower: Grower, blocks: Blocks, n_groups: int) -> pa.Table:

@@ -1,6 +1,5 @@
 """Growing softmax boosted trees round by round, the trees of all classes and groups together."""
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -14,7 +13,7 @@ from classmill.functions.arrays import Block, concatenate, keep_rows, take_rows
 from classmill.functions.forests import Router
 from classmill.functions.splits import DERIVATIVES, TOP_BIN, SplitRules, children
 from classmill.limits import Limits
-from classmill.operators.blocks import Blocks, TaskBlocks
+from classmill.operators.blocks import Blocks, ClusterBlocks
 from classmill.operators.settings import BoostingSettings
 from classmill.operators.split_search import Frontier, split_in_task, split_level, split_subtrees
 
@@ -103,21 +102,21 @@ class _Trees:
 
 @dataclass(frozen=True)
 class Grower:
-    """Grows one model per group of rows. No group has more than ``n_rows``."""
+    """Grows one model per group of rows."""
 
     settings: BoostingSettings
     features: tuple[str, ...]
     cuts: np.ndarray
     n_classes: int
     limits: Limits
-    n_rows: float = math.inf
     n_groups: int = 1
 
     def rounds(self, blocks: Blocks, first_round: int = 1) -> Iterator[GrownRound]:
         """Grow round after round, updating the blocks. The caller may stop at any time."""
         last_round = first_round + self.settings.rounds - 1
         fit_length = self.n_groups * 2 * len(gradients.FIT)
-        upcoming, _ = self._step(blocks, self._roots(first_round))
+        n_rows = blocks.n_rows if isinstance(blocks, ClusterBlocks) else 0
+        upcoming, _ = self._step(blocks, self._roots(first_round, n_rows))
         for round_no in range(first_round, last_round + 1):
             trees = upcoming
             while len(trees.open_nodes["address"]):
@@ -127,12 +126,12 @@ class Grower:
                 partial(gradients.with_leaves_added, trees.router(), trees.depth, leaf_values)
             )
             if round_no < last_round:
-                upcoming, fit = self._step(blocks, self._roots(round_no + 1), fit_length)
+                upcoming, fit = self._step(blocks, self._roots(round_no + 1, n_rows), fit_length)
             else:
                 fit = blocks.total(gradients.add_fit, fit_length)
             yield self._finished(round_no, trees, leaf_values, fit)
 
-    def _roots(self, round_no: int) -> _Trees:
+    def _roots(self, round_no: int, n_rows: int) -> _Trees:
         random = np.random.default_rng([self.settings.seed, round_no])
         n_trees, n_features = self.n_groups * self.n_classes, len(self.features)
         n_drawn = max(1, int(n_features * self.settings.colsample_bytree))
@@ -140,7 +139,7 @@ class Grower:
         drawn = np.sort([random.permutation(n_features)[:n_drawn] for _ in salts])
         roots = {name: np.zeros(n_trees) for name in DERIVATIVES} | {
             "address": np.arange(n_trees, 2 * n_trees),
-            "n_rows": np.full(n_trees, max(self.n_rows, 1)),
+            "n_rows": np.full(n_trees, max(n_rows, 1)),
         }
         sample = gradients.Sample(self.settings.subsample, salts, drawn)
         return _Trees(n_trees, sample, _leaves(roots), roots)
@@ -150,14 +149,14 @@ class Grower:
     ) -> tuple[_Trees, np.ndarray | None]:
         """Grow by one level or to the end. With a ``fit_length``, also sum how well rows fit."""
         frontier, rules, task_bytes = trees.frontier(), self._rules(), self.limits.subtree_bytes
-        is_in_task = isinstance(blocks, TaskBlocks)
-        if not is_in_task and frontier.n_bytes.max() < task_bytes:
+        is_spread = isinstance(blocks, ClusterBlocks)
+        if is_spread and frontier.n_bytes.max() < task_bytes:
             found, fit = split_subtrees(blocks, frontier, rules, task_bytes, fit_length)
             return trees.split(found, rules), fit
         fit = blocks.total(gradients.add_fit, fit_length) if fit_length else None
-        if is_in_task:
-            return trees.split(split_in_task(blocks, frontier, rules), rules), fit
-        return trees.split([split_level(blocks, frontier, rules)], rules), fit
+        if is_spread:
+            return trees.split([split_level(blocks, frontier, rules)], rules), fit
+        return trees.split(split_in_task(blocks, frontier, rules), rules), fit
 
     def _rules(self) -> SplitRules:
         return SplitRules(

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from classmill.operators.copies import first_arrivals
 from classmill.operators.features import Roles
 from classmill.operators.labels import TooFewClasses, unify_spellings
 from classmill.operators.sampling import split
@@ -25,6 +24,7 @@ from classmill.sources.intake import accepted_lines, parse_files, rejected_lines
 from classmill.sources.schemas import MEASUREMENTS
 from classmill.sources.tables import BATCH, append_batch
 from classmill.sources.tracking import TrackingStore
+from classmill.streaming.copies import first_arrivals
 
 log = logging.getLogger(__name__)
 

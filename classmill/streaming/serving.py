@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from classmill.functions.metrics import percent
-from classmill.operators.copies import first_arrivals
 from classmill.operators.lookups import LookupTable
 from classmill.operators.serving import PREDICTION_COLUMNS, LatestVersionScorer
 from classmill.sources.tables import append_batch
 from classmill.sources.tracking import TrackingStore
 from classmill.sources.upserts import KeyedTable
+from classmill.streaming.copies import first_arrivals
 
 DAILY_KEY = ("registered_name", "request_date")
 DAILY_COUNTS = {

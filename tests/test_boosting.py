@@ -14,10 +14,11 @@ from classmill.operators.boosting import RoundLog, fit_boosted, quantile_cuts
 from classmill.operators.evaluation import predict_and_judge, quality_measures
 from classmill.operators.features import Roles
 from classmill.operators.labels import TooFewClasses
+from classmill.operators.models import BoostedModel
 from classmill.operators.settings import BoostingSettings
 from classmill.queries import boosting, flora
 from classmill.queries.flora import QUARTER_CENTIMETRES, SPECIMEN_ROLES
-from classmill.sources.schemas import MEASUREMENTS
+from classmill.sources.schemas import MEASUREMENTS, NODES
 from classmill.sources.tables import literal_frame
 from tests import brute_force
 from tests.support import assert_same_rows, read_pandas
@@ -184,6 +185,19 @@ def test_a_fit_outlives_the_loss_of_its_cached_blocks(
     assert_same_rows(disturbed.model.nodes.collect(), undisturbed.model.nodes.collect())
 
 
+def test_a_confidently_wrong_model_is_corrected_without_overflow(spark):
+    table = spark.range(3_000).selectExpr("id", "1D AS x", "IF(id < 10, 'a', 'b') AS label")
+    leaves = [(1, code, 1, None, None, None, None, 1.0, -900.0 * code) for code in (0, 1)]
+    wrong = BoostedModel(("x",), ("a", "b"), literal_frame(spark, leaves, NODES))
+    settings = BoostingSettings(eta=1, subsample=1, rounds=2)
+    fit = fit_boosted(table, ONE_FEATURE, settings, thresholds=[1], start=wrong)
+
+    label, margins = (np.arange(3_000) >= 10).astype(int), np.tile([0, -900.0], (3_000, 1))
+    expected = brute_force.boost(np.ones((3_000, 1)), label, margins, ["x"], [1], range(2, 4), 1)
+    assert_same_rows(fit.model.nodes.collect(), expected)
+    assert fit.best.train_loss == pytest.approx(-math.log(1e-15) * 10 / 3_000)
+
+
 def test_a_fit_leaves_nothing_cached(spark, odd_folder):
     settings = BoostingSettings(max_depth=2, rounds=2)
     fit_boosted(flora.specimens(spark, odd_folder), SPECIMEN_ROLES, settings)

@@ -5,7 +5,6 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from classmill.operators.copies import first_arrivals
 from classmill.operators.settings import BoostingSettings
 from classmill.plans.experiments import Experiment
 from classmill.queries import expected_sql, streams
@@ -13,6 +12,7 @@ from classmill.sources.schemas import MEASUREMENTS, SCHEMAS
 from classmill.sources.tables import BATCH, literal_frame, read_folder_table
 from classmill.sources.tracking import TrackingStore
 from classmill.streaming import intake, serving, tracking
+from classmill.streaming.copies import first_arrivals
 from tests.odd_tables import HEADER, MAIN
 from tests.support import assert_same_rows, duckdb_over
 
