@@ -1,8 +1,8 @@
 """Training rows stacked into blocks, for fits that pass over them many times.
 
 A block is one row of a DataFrame whose columns each hold a few thousand values. As in MLlib's
-linear models, stacking lets a pass work on whole arrays. What Spark goes on to aggregate is an array
-column; what only tasks read is a binary column in NumPy's format, which Spark moves in one piece.
+linear models, stacking lets a pass work on whole arrays. What Spark aggregates is an array column.
+What only tasks read is a binary column in NumPy's format, which Spark moves in one piece.
 
 Both model families learn from sums over blocks, so one fit serves a table spread over the cluster
 and the small groups that meet in a task.
@@ -36,6 +36,9 @@ MIN_PARTITION_ROWS = 4_096
 PARTITION_BYTES = 128 * MEBIBYTE
 UPDATES_PER_SNAPSHOT = 6
 
+# Further features would hardly order the rows, but would enlarge the bounds that every task gets.
+RANGE_FEATURES = 3
+
 
 class Layout(NamedTuple):
     """How a fit stacks a batch of rows, the arrays that this gives, and the bytes of one row."""
@@ -92,7 +95,9 @@ class ClusterBlocks:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         n_partitions = math.ceil(n_rows * layout.row_bytes / PARTITION_BYTES)
         if n_partitions > cores:
-            rows = rows.repartitionByRange(n_partitions, "group", "values", "draw")
+            leading = rows.schema["values"].dataType.names[:RANGE_FEATURES]
+            order = ["group", *(f"values.{name}" for name in leading), "draw"]
+            rows = rows.repartitionByRange(n_partitions, *order)
         else:
             n_partitions = max(n_partitions, min(cores, n_rows // MIN_PARTITION_ROWS + 1))
             rows = rows.repartition(n_partitions, "draw")

@@ -40,13 +40,16 @@ def rows():
     }
 
 
-def test_sql_picks_the_splits_that_a_task_picks(spark, rows):
+@pytest.mark.parametrize("min_gain", [-np.inf, 0.1])
+def test_sql_picks_the_splits_that_a_task_picks(spark, rows, min_gain):
+    rules = RULES._replace(min_gain=min_gain)
     partitions = [keep_rows(rows, np.arange(len(rows["node"])) % 3 == part) for part in range(3)]
     cells = concatenate(
-        piece for part in partitions for piece in histogram_cells(part, FRONTIER, RULES)
+        piece for part in partitions for piece in histogram_cells(part, FRONTIER, rules)
     )
-    found = best_splits(spark.createDataFrame(pa.table(cells)), RULES).toPandas()
-    expected = pa.table(concatenate(grow_subtrees(rows, FRONTIER, RULES))).to_pandas()
+    found = best_splits(spark.createDataFrame(pa.table(cells)), rules).toPandas()
+    expected = pa.table(concatenate(grow_subtrees(rows, FRONTIER, rules))).to_pandas()
+    expected["gain"] = expected.gain.where(expected.gain >= min_gain, -np.inf)
 
     sums = ["address", "gradient", "hessian", "gain"]
     assert_same_rows(*(table[sums].itertuples(index=False) for table in (found, expected)))
