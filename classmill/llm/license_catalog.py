@@ -1,9 +1,12 @@
 """The licence texts and one-line notices that are known unless a caller brings others."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from classmill.sources.tables import literal_frame
 
+_RESERVATION = "All rights reserved."
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification,
 are permitted provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions
@@ -106,15 +109,16 @@ _FAMILIES = [
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id`` and ``text`` of each known wording."""
-    wordings = [*TEXTS.items(), ("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
+    wordings = [("LicenseRef-All-Rights-Reserved", _RESERVATION)]
     for license_id, names in _names().items():
         wordings.append((license_id, f"SPDX-License-Identifier: {license_id}"))
         for name in names:
             for ending in ("", "License", "International License", '(the "License")'):
                 wordings.append((license_id, f"Licensed under {name} {ending}"))
-            if license_id in TEXTS:
-                for title in (f"{name} License", f"The {name} License ({license_id})"):
-                    wordings.append((license_id, f"{title}\n{TEXTS[license_id]}"))
+        if license_id in TEXTS:
+            titles = ("", f"{names[0]} License", f"The {names[0]} License ({license_id})")
+            for heading in product(titles, ("", _RESERVATION)):
+                wordings.append((license_id, "\n".join([*heading, TEXTS[license_id]])))
     return literal_frame(spark, wordings, "license_id string, text string")
 
 

@@ -18,6 +18,7 @@ EQUIVALENT_SPELLINGS = {
     " & ": " and ",
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
+    "copyright owner": "copyright holder",
     "favour": "favor",
     "https:": "http:",
     "licenc": "licens",
@@ -96,7 +97,5 @@ def _units(lines: Column) -> Column:
 
 
 def _digest(unit: Column) -> Column:
-    """Line breaks do not count, nor does a reservation of rights before a licence's own words."""
-    joined = F.replace(unit, F.lit("\n"))
-    joined = F.replace(joined, F.lit("copyrightowner"), F.lit("copyrightholder"))
-    return F.sha2(F.replace(joined, F.lit("allrightsreservedredis"), F.lit("redis")), 256)
+    """Where lines are broken does not count."""
+    return F.sha2(F.replace(unit, F.lit("\n")), 256)

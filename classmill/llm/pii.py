@@ -28,10 +28,12 @@ from classmill.sources.scratch import checkpoint
 
 TRAINING_CHARS = 80
 TRAINING_STEPS = 400
+MAX_REST_CHARS = 32
 
 _SPAN = "kind: string, start: bigint, end: bigint"
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
 _DIGIT = re.compile("[0-9]")
+_REST_OF_WORD = re.compile(f"[A-Za-z0-9]{{,{MAX_REST_CHARS}}}")
 
 
 def find_pii(docs: DataFrame, tagger: Tagger, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -132,7 +134,9 @@ def _all_spans(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[list[Span], se
     strings = texts.to_pylist()
     tagged: list[list[Span]] = [[] for _ in strings]
     for row, start, tag, end in tagger.spans(strings):
-        if is_plausible(KINDS[tag - 1], strings[row][start:end]):
+        start, end = _whole_words(strings[row], start, end)
+        is_new = not tagged[row] or tagged[row][-1][2] <= start
+        if is_new and is_plausible(KINDS[tag - 1], strings[row][start:end]):
             tagged[row].append((start, tag - 1, end))
     for text, may_match, proposed in zip(strings, _may_match(texts), tagged):
         base = pattern_spans(text) if may_match else []
@@ -140,6 +144,14 @@ def _all_spans(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[list[Span], se
         yield base, {span for span in proposed if reach[bisect_left(base, span[2:])] <= span[0]}
 
 
+def _whole_words(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span without blanks at its ends, widened by what is left of the words that it cuts."""
+    value = text[start:end]
+    start, end = end - len(value.lstrip()), start + len(value.rstrip())
+    before = _REST_OF_WORD.match(text[max(start - MAX_REST_CHARS, 0) : start][::-1])
+    return start - before.end(), _REST_OF_WORD.match(text, end).end()
+
+
 def _excerpts(text: str, may_match: bool) -> list[tuple]:
     if not text:
         return []

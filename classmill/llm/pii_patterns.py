@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections.abc import Iterable
 
 import regex
@@ -25,6 +26,7 @@ _SPELLED_EMAIL = re.compile(r"\w(?: ?@ ?| at | ?[\[(]at[\])] ?)[\w-]+(?:\.| ?\W?
 _AT_SIGNS = (" [at] ", "[at]", " (at) ", "(at)", " at ", " @ ")
 _DOTS = (".", " dot ", " [dot] ", "[dot]", "(dot)", "[.]")
 _DIGIT_SEPARATORS = (" ", "-", ".")
+_TOP_DOMAINS = ("com", "org", "net", "edu", "io", "de", "es", "fr")
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -58,9 +60,15 @@ def passes_luhn(digits: str) -> bool:
 
 
 def respell(kind: str, value: str, draws: random.Random) -> str:
-    """The same datum written in a way that the patterns miss."""
+    """A datum of the same kind, written in a way that the patterns miss.
+
+    Half of the addresses get random names and hosts, lest a tagger learn only the corpus's own.
+    """
     if kind == "email":
         name, domain = value.split("@")
+        if draws.random() < 0.5:
+            name = draws.choice("._").join(_random_words(draws))
+            domain = ".".join([*_random_words(draws), draws.choice(_TOP_DOMAINS)])
         return name + draws.choice(_AT_SIGNS) + domain.replace(".", draws.choice(_DOTS))
     if kind == "ip":
         return value.replace(".", draws.choice(_DOTS[1:]))
@@ -73,6 +81,11 @@ def respell(kind: str, value: str, draws: random.Random) -> str:
     return draws.choice([f"({area}) {exchange}-{line}", *local_forms])
 
 
+def _random_words(draws: random.Random) -> list[str]:
+    sizes = draws.choices(range(3, 9), k=draws.randint(1, 2))
+    return ["".join(draws.choices(string.ascii_lowercase + "aeio" * 3, k=size)) for size in sizes]
+
+
 def redacted(text: str, spans: Iterable[Span]) -> str:
     """The text with each span replaced by its kind's mark; overlapping spans leave one mark."""
     parts, done = [], 0

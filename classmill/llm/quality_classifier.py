@@ -133,7 +133,7 @@ def fit_quality_classifier(
     )
     drawn = targets.where(F.col("draw") * n_targets < max_examples).orderBy("draw").limit(max_examples)
 
-    shared, n_inputs = broadcast_model(docs.sparkSession, vectors), vectors.table.shape[1] + 2
+    shared, n_inputs = broadcast_model(docs.sparkSession, vectors), vectors.n_pooled
 
     def pool(part: pa.Array) -> pa.Array:
         return lists_of(shared.value.pooled(part).ravel(), np.full(len(part), n_inputs))

@@ -8,6 +8,7 @@ number of rows, so the table's size does not depend on the corpus.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +29,27 @@ class WordVectors:
 
     table: np.ndarray
 
+    @property
+    def n_pooled(self) -> int:
+        """The length of a text's pooled vector."""
+        return self.table.shape[1] + 3
+
     def pooled(self, texts: pa.Array) -> np.ndarray:
-        """Per text: its words' mean vector, their variance about it, and their log number."""
+        """Per text: its mean vector, the variance about that, neighbours' mean cosine, log length."""
         words = split_words(texts)
-        rows, offsets = words.hashes() % np.uint64(len(self.table)), offsets_of(words.counts).tolist()
-        sums = np.zeros((len(texts), self.table.shape[1]))
+        rows = (words.hashes() % np.uint64(len(self.table))).view(np.int64)
+        sums, cosines = np.zeros((len(texts), self.table.shape[1])), np.zeros(len(texts))
         ones = np.ones(POOLED_WORDS, np.float32)
-        for total, start, end in zip(sums, offsets, offsets[1:]):
+        for number, (start, end) in enumerate(pairwise(offsets_of(words.counts).tolist())):
             for first in range(start, end, POOLED_WORDS):
-                part = rows[first : min(first + POOLED_WORDS, end)].view(np.int64)
-                total += ones[: len(part)] @ self.table.take(part, axis=0)
-        means = sums / np.maximum(words.counts, 1)[:, None]
+                vectors = self.table.take(rows[first : min(first + POOLED_WORDS + 1, end)], axis=0)
+                sums[number] += ones[: len(vectors)] @ vectors[:POOLED_WORDS]
+                cosines[number] += np.vdot(vectors[1:], vectors[:-1])
+        n_words = np.maximum(words.counts, 1)
+        means = sums / n_words[:, None]
         variances = (1 - np.square(means).sum(axis=1)) * (words.counts > 0)
-        return np.column_stack([means, variances, np.log1p(words.counts)]).astype(np.float32)
+        parts = means, variances, cosines / n_words, np.log1p(words.counts)
+        return np.column_stack(parts).astype(np.float32)
 
 
 def fit_word_vectors(
