@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from classmill.operators.lookups import LookupTable
 
 SHELLS_PER_E = 24
-NORMAL_QUARTILE_RANGE = 1.349
+NORMAL_QUARTILE = 0.6745
 REWEIGHTING_QUANTILE = 0.975
 CONVERGED_GAIN = 0.01
 
@@ -73,8 +73,10 @@ def _consistency_factor(share: float, n_dimensions: int) -> float:
 
 
 def _from_quartiles(points: DataFrame, resolutions: Sequence[float], min_points: int) -> DataFrame:
+    """Spreads are taken from the nearer quartile, which a cluster of outliers cannot reach."""
     axes = range(len(resolutions))
-    scales = [f"hypot((q{i}[2] - q{i}[0]) / {NORMAL_QUARTILE_RANGE}, {resolutions[i]})" for i in axes]
+    spreads = [f"least(q{i}[1] - q{i}[0], q{i}[2] - q{i}[1]) / {NORMAL_QUARTILE}" for i in axes]
+    scales = [f"hypot({spreads[i]}, {resolutions[i]})" for i in axes]
     whitening = [f"1 / {scales[i]}" if i == j else "0D" for i in axes for j in axes]
     quartiles = [f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75), 1000) AS q{i}" for i in axes]
     return (
