@@ -21,7 +21,7 @@ from classmill.sources.scratch import checkpoint, measured_checkpoint
 
 MAX_WORD_CHARS = 20
 UNKNOWN_CHAR_SCORE = -math.log(26)
-SMOOTHING = 0.1
+PRIOR_WORDS = 10
 
 # Words in the names of gambling, pharmacy, adult, advertising and spam sites.
 SUSPECT_WORDS = tuple(
@@ -180,24 +180,28 @@ def _suspected(addresses: DataFrame, tokens: DataFrame, suspect_words: Sequence[
 
 
 def _block_log_odds(labelled: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Multinomial naive Bayes, from how often each address is an example to allow and to block."""
+    """Multinomial naive Bayes, from how often each address is an example to allow and to block.
+
+    Each verdict's word shares are smoothed towards those of all examples. Smoothing towards equal
+    shares would make every rare word look like one of the much smaller class to block.
+    """
     sums = "coalesce(sum(allow), 0), coalesce(sum(block), 0)"
     labelled, (n_allowed, n_blocked) = measured_checkpoint(
         labelled.select("address", "allow", "block"), f"struct({sums})"
     )
-    counts, (allow_words, block_words, n_distinct) = measured_checkpoint(
+    counts, (allow_words, block_words) = measured_checkpoint(
         tokens.join(labelled.where("allow + block > 0"), "address")
         .groupBy("part", "word")
         .agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")),
-        f"struct({sums}, count(1))",
+        f"struct({sums})",
     )
 
     def log_share(name: str, total: int) -> Column:
-        return F.log((F.col(name) + SMOOTHING) / (total + SMOOTHING * n_distinct))
+        overall = F.expr("allow + block") / max(allow_words + block_words, 1)
+        return F.log((F.col(name) + PRIOR_WORDS * overall) / (total + PRIOR_WORDS))
 
     weight = log_share("block", block_words) - log_share("allow", allow_words)
-    # With examples of only one verdict, words say nothing.
-    weights = counts.select("part", "word", (weight * min(n_allowed, n_blocked, 1)).alias("weight"))
+    weights = counts.select("part", "word", weight.alias("weight"))
     prior = F.lit(math.log((n_blocked + 1) / (n_allowed + 1)))
     return (
         lookup(tokens, weights, ["part", "word"], "inner")
