@@ -155,7 +155,7 @@ def viterbi_words(name: str, counts: Sequence[tuple[str, float]] | None, total:
 
 
 def _tokens(addresses: DataFrame, lexicon: DataFrame, suspect_words: Sequence[str]) -> DataFrame:
-    """Each ``word`` of each ``address``, with the ``part`` that it stands in."""
+    """Each ``word`` of each ``address`` and ``part``, once, so that repeating it gains nothing."""
     runs = addresses.selectExpr(
         "address", "stack(2, 'host', host, 'path', lower(path)) AS (part, text)"
     ).selectExpr("address", "part", "explode(regexp_extract_all(text, '[a-z]+', 0)) AS name")
@@ -164,7 +164,8 @@ def _tokens(addresses: DataFrame, lexicon: DataFrame, suspect_words: Sequence[st
         F.explode(_words_literal(suspect_words)).alias("word"), "n"
     )
     segmented = segment_names(runs.select("name"), lexicon.select("word", "n").union(suspects))
-    return lookup(runs, segmented, ["name"]).selectExpr("address", "part", "explode(words) AS word")
+    words = lookup(runs, segmented, ["name"]).selectExpr("address", "part", "explode(words) AS word")
+    return words.distinct()
 
 
 def _words_literal(words: Sequence[str]) -> Column:
