@@ -9,14 +9,45 @@ from classmill.functions.columns import column
 from classmill.limits import Limits
 from classmill.operators.ordering import with_preceding
 from classmill.operators.partitioning import row_hash
-from classmill.sources.scratch import checkpoint, measured_checkpoint
-
-# Any key beyond the most frequent thousand holds less than a thousandth of the rows.
-MAX_SALTED_KEYS = 1_000
+from classmill.sources.scratch import measured_checkpoint
 
 PAGE_SIZE = 256
 
 
+class Salting:
+    """Splits every key that has more rows than a task should get, from one count of the keys.
+
+    At most one in ``task_rows`` of the rows can start such a key, which bounds their broadcast.
+
+    Attributes:
+        n_rows: how many rows were counted.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys, task_rows = list(keys), Limits.of(rows.sparkSession).task_rows
+        # All other keys fall together in one row, which only adds to the total.
+        hot_key = F.when(F.col("_n") > task_rows, F.struct(*map(column, keys))).alias("_key")
+        counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_n"))
+        sizes, self.n_rows = measured_checkpoint(
+            counts.groupBy(hot_key).agg(F.sum("_n").alias("_n")), "coalesce(sum(_n), 0)"
+        )
+        hot_keys = sizes.where("_key IS NOT NULL")
+        self._hot_keys = F.broadcast(hot_keys.selectExpr("_key.*", f"ceil(_n / {task_rows}) AS _n"))
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Give each row one ``_salt`` of its key."""
+        # A row with a null key matches nothing, so any task will do for it.
+        has_null_key = F.array_max(F.array(*(column(key).isNull() for key in self._keys)))
+        own = F.pmod(row_hash(rows), F.expr("coalesce(_n, 1)"))
+        salt = F.when(has_null_key, row_hash(rows)).otherwise(own)
+        return rows.join(self._hot_keys, self._keys, "left").withColumn("_salt", salt).drop("_n")
+
+    def copied(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every ``_salt`` of its key."""
+        salts = F.expr("explode(sequence(0, coalesce(_n, 1) - 1))")
+        return table.join(self._hot_keys, self._keys, "left").withColumn("_salt", salts).drop("_n")
+
+
 class LookupTable:
     """A table to join larger ones with, computed and measured once.
 
@@ -26,41 +57,30 @@ class LookupTable:
     Attributes:
         frame: the table's rows, from a checkpoint.
         measure: the value of the SQL aggregate that was asked for, computed along with the size.
+        is_small: whether it is broadcast.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], measure: str = "count(1)"):
         self._keys = list(keys)
-        self._limits = Limits.of(table.sparkSession)
-        self.frame, (self._n_bytes, self.measure) = measured_checkpoint(
+        self.frame, (n_bytes, self.measure) = measured_checkpoint(
             table, f"struct(coalesce(sum(octet_length(to_json(struct(*)))), 0), {measure})"
         )
+        self.is_small = n_bytes <= Limits.of(table.sparkSession).broadcast_bytes
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` with the table; ``how`` is left, inner, left_semi or left_anti."""
-        if self._n_bytes <= self._limits.broadcast_bytes:
-            return rows.join(F.broadcast(self.frame), self._keys, how)
+    def attach(
+        self, rows: DataFrame, how: str = "left", like: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``rows`` with the table; ``how`` is left, inner, left_semi or left_anti.
 
-        hot_keys = F.broadcast(checkpoint(self._hot_keys(rows)))
-        n_salts = F.expr("coalesce(_n_salts, 1)")
-        # A row with a null key matches nothing, so any task will do for it.
-        has_null_key = F.array_max(F.array(*(column(key).isNull() for key in self._keys)))
-        salt = F.when(has_null_key, row_hash(rows)).otherwise(F.pmod(row_hash(rows), n_salts))
-        salted = rows.join(hot_keys, self._keys, "left").withColumn("_salt", salt)
-        copies = self.frame.join(hot_keys, self._keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
-        )
-        joined = salted.drop("_n_salts").join(copies.drop("_n_salts"), [*self._keys, "_salt"], how)
+        Frequent keys are looked for in ``like`` if it is given, a cheaper frame with the same keys
+        at least as often, such as the rows before their copies were dropped.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.frame), self._keys, how)
+        salting = Salting(rows if like is None else like, self._keys)
+        joined = salting.salted(rows).join(salting.copied(self.frame), [*self._keys, "_salt"], how)
         return joined.drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*map(column, self._keys))
-            .agg(F.expr(f"ceil(count(1) / {self._limits.task_rows}) AS _n_salts"))
-            .where("_n_salts > 1")
-            .orderBy(F.desc("_n_salts"))
-            .limit(MAX_SALTED_KEYS)
-        )
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with a :class:`LookupTable` that is needed only once."""

@@ -10,7 +10,8 @@ from classmill.functions.columns import column
 from classmill.limits import Limits
 from classmill.sources.scratch import checkpoint, measured_checkpoint
 
-MAX_SLICES = 20_000
+# Range bounds are collected and broadcast, so past this number slices grow instead; they spill.
+MAX_SLICES = 200_000
 
 Named = Mapping[str, Column]
 Order = Sequence[Column | str]

@@ -1,6 +1,6 @@
 """Session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -12,6 +12,14 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 6
 
+# Streams remember every id that they have seen, which would outgrow state kept on the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -21,12 +29,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Small batches let Python work on one cached block while the next is being sent.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
-    # Streams remember every id that they have seen, which would outgrow state kept on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+} | STREAM_SETTINGS
 
 
 def session_builder(app_name: str = "classmill") -> SparkSession.Builder:
@@ -41,15 +44,15 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change a setting for the length of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like the given one but for some settings, so that no other job sees them."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in (inherited | dict(settings)).items():
+        session.conf.set(name, str(value))
+    session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return session
 
 
 @contextmanager

@@ -1,10 +1,9 @@
 """Dropping redelivered copies, of which a single row may have any number."""
 
-from collections.abc import Iterator
-
-import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -13,11 +12,11 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     A copy may come at any time, so the keys seen stay in state without a watermark. Unlike for a
     table, Spark shuffles every row to find its key there. Copies that are read together are
     therefore dropped first, so that a flood of them does not reach the one task that has their key.
+    Only the keys pass through Python for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pa.array(~pd.Index(keys.to_numpy()).duplicated())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return stream.where(is_first.asNondeterministic()(key)).dropDuplicates([key])

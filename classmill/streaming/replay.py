@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from classmill.session import session_setting
+from classmill.session import STREAM_SETTINGS, session_with
 from classmill.sources.scratch import ScratchFolder
 
 
@@ -18,7 +18,7 @@ def replay(
     """Deliver all rows of a Parquet scan to a job, stopping and restarting the job on the way.
 
     Rows are dealt out to the deliveries by their position in their file, so neighbours and copies
-    arrive in different batches and out of order.
+    arrive in different batches and out of order. The stream runs in a session of its own.
 
     Args:
         deliveries_per_start: how many deliveries the job takes in before each of its stops.
@@ -29,6 +29,7 @@ def replay(
     numbers = iter(range(n_deliveries))
     # A stream cannot adapt its number of state partitions later, so it is fitted to the table.
     n_partitions = 2 * min(scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    session = session_with(spark, STREAM_SETTINGS | {"spark.sql.shuffle.partitions": n_partitions})
 
     def deliver() -> None:
         is_due = F.col("_metadata.row_index") % n_deliveries == next(numbers)
@@ -36,9 +37,8 @@ def replay(
 
     for n_taken in deliveries_per_start:
         deliver()
-        writer = job(spark.readStream.schema(scan.schema).parquet(inbox.path))
-        with session_setting(spark, "spark.sql.shuffle.partitions", n_partitions):
-            query = writer.start(checkpointLocation=checkpoints.path)
+        writer = job(session.readStream.schema(scan.schema).parquet(inbox.path))
+        query = writer.start(checkpointLocation=checkpoints.path)
         try:
             query.processAllAvailable()
             for _ in range(n_taken - 1):

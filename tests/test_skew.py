@@ -7,9 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from classmill.operators import lookups
-from classmill.operators.lookups import greatest_as_of, lookup
+from classmill.operators.lookups import Salting, greatest_as_of, lookup
 from classmill.operators.ordering import with_preceding
-from classmill.session import session_setting
 from classmill.sources.tables import literal_frame
 from tests.support import assert_same_rows
 
@@ -26,11 +25,15 @@ def skewed(spark):
 @pytest.fixture
 def plain_shuffles(spark):
     """Keeps Spark from broadcasting or merging partitions, as it could not with large tables."""
-    with (
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
-    ):
-        yield
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
 
 
 def largest_task_share(df):
@@ -70,6 +73,15 @@ def test_salted_lookup_equals_a_join(spark, skewed, set_limits, plain_shuffles,
     assert largest_task_share(result) < 0.25
 
 
+def test_every_frequent_key_is_salted_however_many_there_are(spark, set_limits):
+    set_limits(task_rows=10)
+    rows = spark.range(45_005).selectExpr("id", "id DIV 30 AS key")
+    salting = Salting(rows, ["key"])
+    copies = salting.copied(rows.select("key").distinct()).groupBy("key").count()
+    assert dict(copies.groupBy("count").count().collect()) == {3: 1_500, 1: 1}
+    assert salting.n_rows == 45_005
+
+
 @pytest.mark.parametrize("page_size", [3, lookups.PAGE_SIZE])
 def test_as_of_lookup_equals_comparing_all_pairs(spark, monkeypatch, page_size):
     monkeypatch.setattr(lookups, "PAGE_SIZE", page_size)
