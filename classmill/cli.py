@@ -11,12 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from classmill.operators.features import Roles
 from classmill.operators.newton import UNWEIGHTED, WEIGHTINGS
+from classmill.operators.runs import TUNED_PARAMS
 from classmill.operators.settings import BoostingSettings
-from classmill.operators.stored_models import stored_runs
 from classmill.plans.experiments import Experiment
 from classmill.plans.intake import create_training_table
 from classmill.plans.monitoring import monitor
-from classmill.plans.promotion import Promotion, promote
+from classmill.plans.promotion import Promotion, loadable_runs, promote
 from classmill.plans.recording import Execution
 from classmill.plans.serving import score_requests
 from classmill.plans.training import PRODUCTION_SETTINGS, train_boosted, train_logit
@@ -46,7 +46,9 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> str:
 
 def _train_boosted(spark: SparkSession, arguments: argparse.Namespace) -> str:
     """Train three boosted models, register the best run and append its baseline."""
-    settings = [replace(each, rounds=arguments.rounds) for each in PRODUCTION_SETTINGS]
+    given = {name: getattr(arguments, name) for name in ("rounds", *TUNED_PARAMS)}
+    overrides = {name: value for name, value in given.items() if value is not None}
+    settings = list(dict.fromkeys(replace(each, **overrides) for each in PRODUCTION_SETTINGS))
     execution, roles = _execution(spark, arguments), _roles(spark, arguments)
     return _model_uri(train_boosted(execution, arguments.table, roles, settings).promotion)
 
@@ -63,7 +65,7 @@ def _train_logit(spark: SparkSession, arguments: argparse.Namespace) -> str:
 def _promote(spark: SparkSession, arguments: argparse.Namespace) -> str:
     """Register the best stored run, with the whole table as the holdout of its baseline."""
     execution, holdout = _execution(spark, arguments), read_table(spark, arguments.table)
-    candidates = stored_runs(execution.store)
+    candidates = loadable_runs(execution.store, execution.experiment)
     return _model_uri(promote(execution, candidates, holdout, _roles(spark, arguments)))
 
 
@@ -198,6 +200,10 @@ def _parser() -> argparse.ArgumentParser:
 
     boosted = command("train-boosted", _train_boosted, model)
     boosted.add_argument("--rounds", type=int, default=BoostingSettings.rounds, help="round limit")
+    for option, kind in (("--eta", float), ("--max-depth", int), ("--gamma", float)):
+        boosted.add_argument(
+            option, type=kind, help="for all settings; equal ones are trained once"
+        )
 
     logit = command("train-logit", _train_logit, model)
     logit.add_argument("--sample-weighting", choices=WEIGHTINGS, default=UNWEIGHTED)

@@ -1,10 +1,11 @@
 """What boosting computes on one block of a table's rows.
 
-A block holds ``bins`` (feature, row), ``margins`` (class, row), and per row its ``label`` code,
-``group`` code, ``draw`` hash and ``is_train``. Every group has one tree per class and round.
+A block holds ``bins`` (feature, row), ``margins`` (member, class, row), and per row its ``label``
+code, ``group`` code, ``draw`` hash and ``is_train``. A member is one of the settings that are
+trained on the same blocks. Every member and group has one tree per class and round.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ FIT = np.dtype([("n", float), ("loss", float), ("right", float)])
 class Sample(NamedTuple):
     """What a round's trees see: per class, a salt to draw ``share`` of the rows, and features."""
 
+    member: int
     share: float
     salts: np.ndarray
     features: np.ndarray
@@ -35,7 +37,7 @@ def tree_rows(
     ``places`` holds each node's position in the frontier, or -1.
     """
     sided, first_root = _sided_bins(block), block["group"] * len(sample.salts)
-    probabilities = softmax(block["margins"])
+    probabilities = softmax(block["margins"][sample.member])
     for code, (salt, features) in enumerate(zip(sample.salts, sample.features)):
         rows = np.flatnonzero(block["is_train"] & is_drawn(block["draw"], salt, sample.share))
         node = places.take(router.descend(sided, rows, first_root.take(rows) + code, depth))
@@ -49,22 +51,33 @@ def tree_rows(
         }
 
 
-def with_leaves_added(router: Router, depth: int, leaf_values: np.ndarray, block: Block) -> Block:
-    """Apply a round to all rows, drawn or not."""
+class Leaves(NamedTuple):
+    """A member's finished round."""
+
+    member: int
+    router: Router
+    depth: int
+    values: np.ndarray
+
+
+def with_leaves_added(rounds: Sequence[Leaves], block: Block) -> Block:
+    """Apply a round of some members to all rows, drawn or not."""
     margins, sided = block["margins"].copy(), _sided_bins(block)
-    n_classes, n_rows = margins.shape
+    _, n_classes, n_rows = margins.shape
     rows, first_root = np.arange(n_rows), block["group"] * n_classes
-    for code in range(n_classes):
-        margins[code] += leaf_values.take(router.descend(sided, rows, first_root + code, depth))
+    for member, router, depth, values in rounds:
+        for code, of_class in enumerate(margins[member]):
+            of_class += values.take(router.descend(sided, rows, first_root + code, depth))
     return block | {"margins": margins}
 
 
-def add_fit(sums: np.ndarray, block: Block) -> None:
-    """Add a block to the ``FIT`` sums, which are laid out by group and then by side."""
-    fit, cell = sums.view(FIT), 2 * block["group"] + block["is_train"]
-    losses, is_right = judge(softmax(block["margins"]), block["label"])
-    for field, amounts in (("n", None), ("loss", losses), ("right", is_right)):
-        fit[field] += np.bincount(cell, amounts, len(fit))
+def add_fit(members: Sequence[int], sums: np.ndarray, block: Block) -> None:
+    """Add a block to the ``FIT`` sums, which are laid out by member, group and side."""
+    cell = 2 * block["group"] + block["is_train"]
+    for member, fit in zip(members, sums.view(FIT).reshape(len(members), -1)):
+        losses, is_right = judge(softmax(block["margins"][member]), block["label"])
+        for field, amounts in (("n", None), ("loss", losses), ("right", is_right)):
+            fit[field] += np.bincount(cell, amounts, len(fit))
 
 
 def _sided_bins(block: Block) -> np.ndarray:

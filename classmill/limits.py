@@ -15,7 +15,7 @@ class Limits:
     Attributes:
         broadcast_bytes: largest lookup table that is sent to every executor.
         task_rows: rows of one key, group or ordering beyond which it is split over tasks.
-        model_nodes: most tree nodes that one process holds at a time.
+        model_nodes: most tree nodes that one process holds at a time; a larger tree is held alone.
         models_per_pass: most models that one pass over a table trains or evaluates.
         histogram_bytes: largest set of split histograms that one task builds at a time.
         subtree_bytes: most bytes of a tree node's rows with which one task grows its subtree.

@@ -15,11 +15,16 @@ from classmill.operators.registry import latest_versions
 from classmill.sources.tracking import TrackingStore
 
 
+def baseline_key(scores: DataFrame) -> list[str]:
+    """What tells baselines apart: the run, and the version where scores are stamped with one."""
+    return [name for name in ("run_id", "model_version") if name in scores.columns]
+
+
 def coded_scores(scores: DataFrame) -> DataFrame:
     """Each score once, with its ``confidence`` and ``predicted_code`` among the entries present."""
     return scores.select(
         "score_id",
-        "run_id",
+        *baseline_key(scores),
         "label_code",
         likeliest_code("probabilities").alias("predicted_code"),
         confidence("probabilities").alias("confidence"),
@@ -35,7 +40,7 @@ def judged_scores(scores: DataFrame) -> DataFrame:
     is_usable = of_label.isNotNull()
     return scores.select(
         "score_id",
-        "run_id",
+        *baseline_key(scores),
         F.when(is_usable, likeliest_code("probabilities") == F.col("label_code")).alias("is_right"),
         of_label.alias("label_probability"),
         F.when(is_usable, F.array_max("probabilities")).alias("confidence"),
@@ -59,10 +64,10 @@ def named_predictions(scores: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def accuracy_by_run(scores: DataFrame) -> DataFrame:
-    """Each run's accuracy in percent over its usable scores."""
+    """Each baseline's accuracy in percent over its usable scores."""
     return (
         judged_scores(scores)
-        .groupBy("run_id")
+        .groupBy(*baseline_key(scores))
         .agg(
             F.expr("count(is_right) AS n"),
             F.expr("count_if(is_right IS NULL) AS n_skipped"),

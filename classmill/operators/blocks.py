@@ -8,8 +8,6 @@ Both model families learn from sums over blocks, so one fit serves a table sprea
 and the small groups that meet in a task.
 """
 
-from __future__ import annotations
-
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -101,17 +99,26 @@ class ClusterBlocks:
         else:
             n_partitions = max(n_partitions, min(cores, n_rows // MIN_PARTITION_ROWS + 1))
             rows = rows.repartition(n_partitions, "draw")
+        return cls._of(rows, layout, n_rows, n_partitions)
+
+    @classmethod
+    def stack(cls, rows: DataFrame, layout: Layout, n_rows: int) -> Self:
+        """Stack rows where they are, for sums that need no order. Too few splits are spread."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_splits = rows.rdd.getNumPartitions()
+        n_useful = min(cores, n_rows // MIN_PARTITION_ROWS + 1)
+        if 2 * n_splits > n_useful:
+            return cls._of(rows, layout, n_rows, n_splits)
+        return cls._of(rows.repartition(n_useful, "draw"), layout, n_rows, n_useful)
+
+    @classmethod
+    def _of(cls, rows: DataFrame, layout: Layout, n_rows: int, n_partitions: int) -> Self:
         ddl = ", ".join(f"{name} binary" for name in layout.arrays)
         packed = _to_frame(rows, partial(map, layout.to_block), ddl)
         blocks = cls(packed.persist(), ddl, n_rows, n_partitions)
         blocks._caches.append(packed)
         return blocks
 
-    def branch(self) -> ClusterBlocks:
-        """Blocks that start from the same cache and are updated independently."""
-        self._cache_updates()
-        return ClusterBlocks(self._frame, self._ddl, self.n_rows, self.n_partitions)
-
     def map(self, transform: Transform, ddl: str) -> DataFrame:
         """The blocks that ``transform`` makes of each partition's."""
         changes = self._pending

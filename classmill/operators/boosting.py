@@ -1,5 +1,6 @@
 """Multiclass gradient-boosted trees, which MLlib lacks, trained with the rows left in Spark."""
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from classmill.functions.arrays import Block, block_of, matrix
 from classmill.functions.columns import column
 from classmill.functions.gradients import HOLDOUT, TRAIN
+from classmill.functions.signatures import input_types
 from classmill.functions.splits import TOP_BIN, to_bins
 from classmill.limits import Limits
 from classmill.operators.blocks import Blocks, ClusterBlocks, Layout
 from classmill.operators.distributions import distribution
 from classmill.operators.features import Roles, training_rows
-from classmill.operators.groups import fit_groups
-from classmill.operators.growth import Grower, GrownRound
+from classmill.operators.groups import GroupMethod, fit_groups
+from classmill.operators.growth import Grower, GrownRound, grow_rounds
 from classmill.operators.labels import training_classes
 from classmill.operators.models import BoostedModel
 from classmill.operators.settings import BoostingSettings
@@ -34,6 +36,8 @@ MAX_QUANTILE_CUTS = 255
 # The columns of training rows that enter a block as they are.
 PLAIN_COLUMNS = ("label", "group", "draw", "is_train")
 
+_GROUP_MODEL = f"n_rows bigint, train_loss double, nodes array<struct<{NODES}>>"
+
 
 class RoundScore(NamedTuple):
     """Log loss, and accuracy in percent, after a boosting round; None for a side without rows."""
@@ -88,29 +92,42 @@ class RoundLog:
         return self._nodes.frame()
 
 
+Trial = tuple[BoostingSettings, RoundLog]
+
+
 @dataclass(frozen=True)
 class BinnedTable:
-    """A table's labelled rows, binned and cached once for any number of fits."""
+    """A table's labelled rows, binned and cached, with margins for each setting to be tried."""
 
-    spark: SparkSession
     blocks: ClusterBlocks
     features: tuple[str, ...]
+    input_types: dict[str, str]
     classes: tuple[str, ...]
     cuts: np.ndarray
     next_round: int
-
-    def fit(self, settings: BoostingSettings, log: RoundLog) -> BoostedFit:
-        """Boost until the log holds ``settings.rounds`` rounds or the holdout loss has stalled."""
-        n_missing = settings.rounds - len(log.history)
-        if n_missing > 0 and not _has_stalled(log.history, settings.patience):
-            remaining, limits = replace(settings, rounds=n_missing), Limits.of(self.spark)
-            grower = Grower(remaining, self.features, self.cuts, len(self.classes), limits)
-            with self.blocks.branch() as blocks:
-                for grown in grower.rounds(blocks, self.next_round):
-                    log.add(grown)
-                    if _has_stalled(log.history, settings.patience):
-                        break
-        model = BoostedModel(self.features, self.classes, log.nodes())
+    limits: Limits
+
+    def fit(self, trials: Sequence[Trial]) -> list[BoostedFit]:
+        """Boost until each log holds its setting's rounds or its holdout loss has stalled."""
+        unfinished = [
+            (replace(settings, rounds=settings.rounds - len(log.history)), log)
+            for settings, log in trials
+            if len(log.history) < settings.rounds and not _has_stalled(settings, log)
+        ]
+        if unfinished:
+            growers = [
+                Grower(settings, self.features, self.cuts, len(self.classes), self.limits)
+                for settings, _ in unfinished
+            ]
+            rounds = grow_rounds(
+                growers, self.blocks, self.next_round, lambda own: _has_stalled(*unfinished[own])
+            )
+            for member, grown in rounds:
+                unfinished[member][1].add(grown)
+        return [self._result(*trial) for trial in trials]
+
+    def _result(self, settings: BoostingSettings, log: RoundLog) -> BoostedFit:
+        model = BoostedModel(self.features, self.classes, log.nodes(), input_types=self.input_types)
         best = _best_round(log.history, settings.patience)
         return BoostedFit(settings, model, tuple(log.history), best)
 
@@ -122,6 +139,7 @@ def binned_table(
     is_train: Column | None,
     thresholds: Sequence[float] | None,
     start: BoostedModel | None,
+    n_settings: int = 1,
 ) -> Iterator[BinnedTable]:
     """Prepare a table for boosting; see :func:`fit_boosted` for the arguments."""
     df = df.withColumn("_is_train", F.lit(True) if is_train is None else is_train)
@@ -140,8 +158,9 @@ def binned_table(
         classes, next_round = start.classes, start.last_round() + 1
 
     rows = training_rows(df, roles, classes, *carried)
-    with ClusterBlocks.pack(rows, _layout(cuts, len(classes)), n_rows) as blocks:
-        yield BinnedTable(df.sparkSession, blocks, roles.features, classes, cuts, next_round)
+    types, limits = input_types(df.schema, roles.features), Limits.of(df.sparkSession)
+    with ClusterBlocks.pack(rows, _layout(cuts, len(classes), n_settings), n_rows) as blocks:
+        yield BinnedTable(blocks, roles.features, types, classes, cuts, next_round, limits)
 
 
 def fit_boosted(
@@ -168,7 +187,7 @@ def fit_boosted(
     elif log.history:
         start = start.with_rounds(log.nodes())
     with binned_table(df, roles, is_train, thresholds, start) as table:
-        return table.fit(settings, log)
+        return table.fit([(settings, log)])[0]
 
 
 def sweep(
@@ -178,15 +197,15 @@ def sweep(
     is_train: Column | None = None,
     logs: Sequence[RoundLog] | None = None,
 ) -> list[BoostedFit]:
-    """Fit one model per entry of ``settings``, side by side over the same cached rows."""
+    """Fit one model per entry of ``settings``, in the same passes over the same cached rows."""
     spark = df.sparkSession
     trials = list(zip(settings, logs or [RoundLog(spark) for _ in settings], strict=True))
     if any(log.history for _, log in trials):
         # Fits that were stopped each go on from margins of their own, so they share no cache.
         resume = partial(fit_boosted, df, roles, is_train=is_train)
         return concurrently(spark, [partial(resume, each, log=log) for each, log in trials])
-    with binned_table(df, roles, is_train, thresholds=None, start=None) as table:
-        return concurrently(spark, [partial(table.fit, *trial) for trial in trials])
+    with binned_table(df, roles, is_train, None, None, n_settings=len(trials)) as table:
+        return table.fit(trials)
 
 
 def fit_boosted_per_group(
@@ -203,17 +222,49 @@ def fit_boosted_per_group(
     classes = tuple(training_classes(df, roles.label))
     df = df.where(roles.is_labelled & column(group).isNotNull())
     cuts = _cuts(df, roles.features, thresholds)
-    grower = Grower(settings, roles.features, cuts, len(classes), Limits.of(df.sparkSession))
+    limits = Limits.of(df.sparkSession)
+    method = _group_method(Grower(settings, roles.features, cuts, len(classes), limits))
     carried = [F.lit(True).alias("is_train"), column(group).alias("group_key")]
+    most_nodes = (settings.rounds * len(classes)) << (settings.max_depth + 1)
     models = fit_groups(
         training_rows(df, roles, classes, *carried),
-        _layout(cuts, len(classes)),
-        partial(_boost_groups, grower),
-        f"n_rows bigint, train_loss double, nodes array<struct<{NODES}>>",
+        lambda _: method,
+        _GROUP_MODEL,
+        most_at_once=limits.model_nodes // most_nodes,
     )
     return models.withColumnRenamed("group_key", group).withColumn("classes", F.lit(list(classes)))
 
 
+def fit_boosted_as_planned(
+    df: DataFrame,
+    roles: Roles,
+    group: str,
+    classes: Column,
+    settings: Column,
+    thresholds: Sequence[float],
+) -> DataFrame:
+    """Fit a model on each group's labelled rows, with that group's own classes and settings.
+
+    ``settings`` is a struct with fields of :class:`BoostingSettings`; it and ``classes`` must be
+    constant within a group. Returns ``n_rows``, ``train_loss`` and an array of ``nodes`` per group.
+    """
+    cuts, limits = _cuts(df, roles.features, thresholds), Limits.of(df.sparkSession)
+
+    def method_of(recipe: str) -> GroupMethod:
+        own, n_classes = json.loads(recipe).values()
+        return _group_method(
+            Grower(BoostingSettings(**own), roles.features, cuts, n_classes, limits)
+        )
+
+    carried = [
+        F.lit(True).alias("is_train"),
+        column(group).alias("group_key"),
+        F.to_json(F.struct(settings, F.size(classes))).alias("recipe"),
+    ]
+    models = fit_groups(training_rows(df, roles, classes, *carried), method_of, _GROUP_MODEL)
+    return models.withColumnRenamed("group_key", group)
+
+
 def quantile_cuts(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     """Per feature, evenly spaced quantiles of all rows, or every value if there are only few.
 
@@ -239,7 +290,8 @@ def _best_round(history: Sequence[RoundScore], patience: int | None) -> RoundSco
     return min(history, key=lambda score: score.holdout_loss)
 
 
-def _has_stalled(history: Sequence[RoundScore], patience: int | None) -> bool:
+def _has_stalled(settings: BoostingSettings, log: RoundLog) -> bool:
+    history, patience = log.history, settings.patience
     if not history or patience is None:
         return False
     return history[-1].round_no - _best_round(history, patience).round_no >= patience
@@ -254,17 +306,21 @@ def _cuts(df: DataFrame, features: Sequence[str], thresholds: Sequence[float] |
     return np.tile(shared, (len(features), 1))
 
 
-def _layout(cuts: np.ndarray, n_classes: int) -> Layout:
+def _layout(cuts: np.ndarray, n_classes: int, n_settings: int = 1) -> Layout:
     return Layout(
-        partial(_to_block, cuts, n_classes),
+        partial(_to_block, cuts, n_classes, n_settings),
         (*PLAIN_COLUMNS, "bins", "margins"),
-        row_bytes=24 + 2 * len(cuts) + 8 * n_classes,
+        row_bytes=24 + 2 * len(cuts) + 8 * n_classes * n_settings,
     )
 
 
-def _to_block(cuts: np.ndarray, n_classes: int, batch: pa.RecordBatch) -> Block:
+def _group_method(grower: Grower) -> GroupMethod:
+    return GroupMethod(_layout(grower.cuts, grower.n_classes), partial(_boost_groups, grower))
+
+
+def _to_block(cuts: np.ndarray, n_classes: int, n_settings: int, batch: pa.RecordBatch) -> Block:
     block = block_of(batch.select(PLAIN_COLUMNS))
-    margins = np.zeros((n_classes, len(batch)))
+    margins = np.zeros((n_settings, n_classes, len(batch)))
     if "margins" in batch.column_names:
         margins += batch["margins"].flatten().to_numpy().reshape(-1, n_classes).T
     bins = to_bins(matrix(batch["values"].flatten()), cuts)
@@ -272,7 +328,7 @@ def _to_block(cuts: np.ndarray, n_classes: int, batch: pa.RecordBatch) -> Block:
 
 
 def _boost_groups(grower: Grower, blocks: Blocks, n_groups: int) -> pa.Table:
-    rounds = list(replace(grower, n_groups=n_groups).rounds(blocks))
+    rounds = [grown for _, grown in grow_rounds([replace(grower, n_groups=n_groups)], blocks)]
     group = np.concatenate([grown.group for grown in rounds])
     order = np.argsort(group, kind="stable")
     nodes = pa.concat_tables(grown.nodes for grown in rounds).take(order)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions import metrics
 from classmill.functions.columns import month_of, numeric_sql
-from classmill.operators.baselines import accuracy_by_run, coded_scores
+from classmill.operators.baselines import accuracy_by_run, baseline_key, coded_scores
 from classmill.operators.lookups import LookupTable
 from classmill.operators.ordering import with_preceding
 from classmill.operators.profiles import summarize_approx
@@ -64,13 +64,14 @@ def prediction_drift(
     store: TrackingStore, requests: DataFrame, scores: DataFrame, features: Sequence[str]
 ) -> DataFrame:
     """Per name and month, the total variation distance between predicted and baseline classes."""
+    key = baseline_key(scores)
     baselines = (
         coded_scores(scores)
-        .groupBy("run_id", "predicted_code")
+        .groupBy(*key, "predicted_code")
         .count()
         .join(store.read("training_runs"), "run_id")
         .where("predicted_code < array_size(classes)")
-        .groupBy("run_id")
+        .groupBy(*key)
         .agg(
             F.expr(
                 "map_from_entries(collect_list(struct(classes[predicted_code], count))) AS baseline"
@@ -82,13 +83,13 @@ def prediction_drift(
         store.spark,
         [
             partial(LatestVersionScorer, store, features),
-            partial(LookupTable, baselines, ["run_id"]),
+            partial(LookupTable, baselines, key),
         ],
     )
     predicted = (
         scorer.predict(requests.withColumn("request_month", month_of("requested_at")))
         .where("prediction IS NOT NULL")
-        .groupBy("registered_name", "run_id", "request_month", "prediction")
+        .groupBy("registered_name", *key, "request_month", "prediction")
         .agg(F.expr("count(1) AS n"))
     )
     month = Window.partitionBy("registered_name", "request_month")
@@ -111,15 +112,16 @@ def live_accuracy_vs_baseline(
     store: TrackingStore, requests: DataFrame, scores: DataFrame, features: Sequence[str]
 ) -> DataFrame:
     """Each version's accuracy on the labelled requests that it served, beside its baseline's."""
+    key = baseline_key(scores)
     baseline = accuracy_by_run(scores).selectExpr(
-        "run_id", "n AS n_baseline", "accuracy AS baseline_accuracy"
+        *key, "n AS n_baseline", "accuracy AS baseline_accuracy"
     )
     labelled = requests.where("confirmed_species IS NOT NULL")
     scored, by_run = concurrently(
         store.spark,
         [
             partial(predict_as_of, store, labelled, features),
-            partial(LookupTable, baseline, ["run_id"]),
+            partial(LookupTable, baseline, key),
         ],
     )
     is_right = F.expr("prediction = confirmed_species")

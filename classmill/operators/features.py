@@ -71,14 +71,18 @@ def feature_struct(features: Sequence[str]) -> Column:
 def training_rows(
     df: DataFrame,
     roles: Roles,
-    classes: Sequence[str],
+    classes: Sequence[str] | Column,
     *carried: Column,
     group: Column | None = None,
 ) -> DataFrame:
-    """What a fit reads of each row: its ``values``, ``label`` code, ``draw`` hash and ``group``."""
+    """What a fit reads of each row: its ``values``, ``label`` code, ``draw`` hash and ``group``.
+
+    ``classes`` is a column where they differ from row to row.
+    """
+    classes = classes if isinstance(classes, Column) else class_array(classes)
     return df.select(
         feature_struct(roles.features).alias("values"),
-        code_of(roles.class_name, class_array(classes)).alias("label"),
+        code_of(roles.class_name, classes).alias("label"),
         F.xxhash64(*map(column, roles.key)).alias("draw"),
         (F.lit(0) if group is None else group).cast("bigint").alias("group"),
         *carried,

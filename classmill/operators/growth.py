@@ -1,8 +1,9 @@
-"""Growing softmax boosted trees round by round, the trees of all classes and groups together."""
+"""Growing softmax boosted trees round by round, for all settings, classes and groups together."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,13 @@ from classmill.functions.splits import DERIVATIVES, TOP_BIN, SplitRules, childre
 from classmill.limits import Limits
 from classmill.operators.blocks import Blocks, ClusterBlocks
 from classmill.operators.settings import BoostingSettings
-from classmill.operators.split_search import Frontier, split_in_task, split_level, split_subtrees
+from classmill.operators.split_search import (
+    Frontier,
+    Rider,
+    split_in_task,
+    split_level,
+    split_subtrees,
+)
 
 MIN_GAIN = 1e-6
 ROUNDING_ERROR = 1e-12
@@ -50,9 +57,14 @@ class _Trees:
 
     n_trees: int
     sample: gradients.Sample
+    rules: SplitRules
     nodes: Block
     open_nodes: Block
 
+    @property
+    def is_open(self) -> bool:
+        return len(self.open_nodes["address"]) > 0
+
     @property
     def depth(self) -> int:
         return int(self.nodes["address"][-1] // self.n_trees).bit_length() - 1
@@ -80,15 +92,16 @@ class _Trees:
         places[self.nodes["address"].searchsorted(addresses)] = np.arange(len(addresses))
         read = partial(gradients.tree_rows, self.router(), self.depth, places, self.sample)
         # A tree row has a node number, a bin per feature and two derivatives.
-        row_bytes = 4 + 2 * self.sample.features.shape[1] + 16
-        return Frontier(addresses, self.open_nodes["n_rows"] * row_bytes, read)
+        n_features = self.sample.features.shape[1]
+        n_bytes = self.open_nodes["n_rows"] * (4 + 2 * n_features + 16)
+        return Frontier(addresses, n_bytes, read, n_features, self.rules)
 
-    def split(self, found: Sequence[Block], rules: SplitRules) -> "_Trees":
+    def split(self, found: Sequence[Block]) -> "_Trees":
         """Make the worthwhile splits. Open children that were not examined themselves stay open."""
         if not found:
             return replace(self, open_nodes=take_rows(self.open_nodes, np.arange(0)))
         splits = concatenate(found)
-        below = children(splits, rules)
+        below = children(splits, self.rules)
         nodes = concatenate([self.nodes, _leaves(keep_rows(below, below["is_made"]))])
         nodes = take_rows(nodes, np.argsort(nodes["address"]))
         made = keep_rows(splits, below["is_made"][::2])
@@ -102,7 +115,7 @@ class _Trees:
 
 @dataclass(frozen=True)
 class Grower:
-    """Grows one model per group of rows."""
+    """How one setting's model of each group of rows begins and ends its rounds."""
 
     settings: BoostingSettings
     features: tuple[str, ...]
@@ -111,27 +124,8 @@ class Grower:
     limits: Limits
     n_groups: int = 1
 
-    def rounds(self, blocks: Blocks, first_round: int = 1) -> Iterator[GrownRound]:
-        """Grow round after round, updating the blocks. The caller may stop at any time."""
-        last_round = first_round + self.settings.rounds - 1
-        fit_length = self.n_groups * 2 * len(gradients.FIT)
-        n_rows = blocks.n_rows if isinstance(blocks, ClusterBlocks) else 0
-        upcoming, _ = self._step(blocks, self._roots(first_round, n_rows))
-        for round_no in range(first_round, last_round + 1):
-            trees = upcoming
-            while len(trees.open_nodes["address"]):
-                trees, _ = self._step(blocks, trees)
-            leaf_values = self._leaf_values(trees.nodes)
-            blocks.update(
-                partial(gradients.with_leaves_added, trees.router(), trees.depth, leaf_values)
-            )
-            if round_no < last_round:
-                upcoming, fit = self._step(blocks, self._roots(round_no + 1, n_rows), fit_length)
-            else:
-                fit = blocks.total(gradients.add_fit, fit_length)
-            yield self._finished(round_no, trees, leaf_values, fit)
-
-    def _roots(self, round_no: int, n_rows: int) -> _Trees:
+    def roots(self, member: int, round_no: int, n_rows: int) -> _Trees:
+        """A round's trees before any split."""
         random = np.random.default_rng([self.settings.seed, round_no])
         n_trees, n_features = self.n_groups * self.n_classes, len(self.features)
         n_drawn = max(1, int(n_features * self.settings.colsample_bytree))
@@ -141,22 +135,8 @@ class Grower:
             "address": np.arange(n_trees, 2 * n_trees),
             "n_rows": np.full(n_trees, max(n_rows, 1)),
         }
-        sample = gradients.Sample(self.settings.subsample, salts, drawn)
-        return _Trees(n_trees, sample, _leaves(roots), roots)
-
-    def _step(
-        self, blocks: Blocks, trees: _Trees, fit_length: int = 0
-    ) -> tuple[_Trees, np.ndarray | None]:
-        """Grow by one level or to the end. With a ``fit_length``, also sum how well rows fit."""
-        frontier, rules, task_bytes = trees.frontier(), self._rules(), self.limits.subtree_bytes
-        is_spread = isinstance(blocks, ClusterBlocks)
-        if is_spread and frontier.n_bytes.max() < task_bytes:
-            found, fit = split_subtrees(blocks, frontier, rules, task_bytes, fit_length)
-            return trees.split(found, rules), fit
-        fit = blocks.total(gradients.add_fit, fit_length) if fit_length else None
-        if is_spread:
-            return trees.split([split_level(blocks, frontier, rules)], rules), fit
-        return trees.split(split_in_task(blocks, frontier, rules), rules), fit
+        sample = gradients.Sample(member, self.settings.subsample, salts, drawn)
+        return _Trees(n_trees, sample, self._rules(), _leaves(roots), roots)
 
     def _rules(self) -> SplitRules:
         return SplitRules(
@@ -168,14 +148,13 @@ class Grower:
             histogram_bytes=self.limits.histogram_bytes,
         )
 
-    def _leaf_values(self, nodes: Block) -> np.ndarray:
+    def leaf_values(self, nodes: Block) -> np.ndarray:
         """What each node adds to its class's margin if it is a leaf."""
         values = -self.settings.eta * nodes["gradient"] / (nodes["hessian"] + self.settings.l2)
         return np.where(np.abs(values) < ROUNDING_ERROR, 0.0, values)
 
-    def _finished(
-        self, round_no: int, trees: _Trees, leaf_values: np.ndarray, fit: np.ndarray
-    ) -> GrownRound:
+    def finished(self, round_no: int, trees: _Trees, fit: np.ndarray) -> GrownRound:
+        """A round as it is stored."""
         nodes, features, (tree, node_no) = trees.nodes, trees.table_features(), trees.numbering()
         is_leaf = nodes["feature"] < 0
         thresholds = self.cuts[features, np.where(is_leaf, 0, nodes["cut"] - 1)]
@@ -189,13 +168,74 @@ class Grower:
                 "missing_left": pa.array(nodes["missing_left"], mask=is_leaf),
                 "gain": pa.array(nodes["gain"], mask=is_leaf),
                 "cover": nodes["hessian"],
-                "leaf_value": pa.array(leaf_values, mask=~is_leaf),
+                "leaf_value": pa.array(self.leaf_values(nodes), mask=~is_leaf),
             }
         )
         by_group_and_side = fit.view(gradients.FIT).reshape(self.n_groups, 2)
         return GrownRound(round_no, table, tree // self.n_classes, by_group_and_side)
 
 
+def grow_rounds(
+    growers: Sequence[Grower],
+    blocks: Blocks,
+    first_round: int = 1,
+    has_stalled: Callable[[int], bool] = lambda member: False,
+) -> Iterator[tuple[int, GrownRound]]:
+    """Each finished round with its member, which is its grower's position; the blocks are updated.
+
+    The members grow in step and share every pass. One leaves after its last round or once it has
+    stalled. How well a round fits is summed in the first pass of the next.
+    """
+    n_rows = blocks.n_rows if isinstance(blocks, ClusterBlocks) else 0
+    fit_length = growers[0].n_groups * 2 * len(gradients.FIT)
+
+    def step(growing: dict[int, _Trees], measured: Sequence[int] = ()) -> np.ndarray:
+        rider = Rider(partial(gradients.add_fit, measured), len(measured) * fit_length)
+        return _step(blocks, growing, rider, growers[0].limits.subtree_bytes)
+
+    growing = {member: own.roots(member, first_round, n_rows) for member, own in enumerate(growers)}
+    for round_no in count(first_round):
+        while any(trees.is_open for trees in growing.values()):
+            step(growing)
+        leaves = [
+            gradients.Leaves(
+                member, own.router(), own.depth, growers[member].leaf_values(own.nodes)
+            )
+            for member, own in growing.items()
+        ]
+        blocks.update(partial(gradients.with_leaves_added, leaves))
+        upcoming = {
+            member: growers[member].roots(member, round_no + 1, n_rows)
+            for member in growing
+            if round_no + 1 < first_round + growers[member].settings.rounds
+        }
+        fits = step(upcoming, list(growing)).reshape(len(growing), fit_length)
+        for (member, trees), fit in zip(growing.items(), fits):
+            yield member, growers[member].finished(round_no, trees, fit)
+        growing = {member: trees for member, trees in upcoming.items() if not has_stalled(member)}
+        if not growing:
+            return
+
+
+def _step(blocks: Blocks, growing: dict[int, _Trees], rider: Rider, task_bytes: int) -> np.ndarray:
+    """Grow the trees in place, by one level or to the end, and return the rider's sums.
+
+    Trees whose nodes already fit in tasks wait for the others, and then all share one shuffle.
+    """
+    frontiers = {member: trees.frontier() for member, trees in growing.items() if trees.is_open}
+    large = {member: own for member, own in frontiers.items() if own.n_bytes.max() >= task_bytes}
+    if not isinstance(blocks, ClusterBlocks):
+        search = split_in_task
+    elif large or not frontiers:
+        search, frontiers = split_level, large
+    else:
+        search = partial(split_subtrees, task_bytes=task_bytes)
+    found, sums = search(blocks, list(frontiers.values()), rider)
+    for member, splits in zip(frontiers, found):
+        growing[member] = growing[member].split(splits)
+    return sums
+
+
 def _leaves(nodes: Block) -> Block:
     decisions = {field: np.full(len(nodes["address"]), value) for field, value in LEAF.items()}
     return {field: nodes[field] for field in ("address", *DERIVATIVES)} | decisions

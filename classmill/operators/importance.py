@@ -30,6 +30,27 @@ def feature_importance(nodes: DataFrame) -> DataFrame:
     return totals.select("run_id", "feature", *shares).withColumn("place", place)
 
 
+def describe_inputs(runs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every input in each run's signature, used or not, with its splits and its share of gain."""
+    inputs = "from_json(signature, 'inputs array<struct<type: string, name: string>>').inputs"
+    listed = runs.selectExpr("run_id", f"posexplode({inputs}) AS (position, input)")
+    totals = nodes.groupBy("run_id", "feature").agg(
+        F.count("*").alias("n"), F.sum("gain").alias("gain")
+    )
+    return (
+        listed.withColumn("feature", F.col("input.name"))
+        .join(totals, ["run_id", "feature"], "left")
+        .selectExpr(
+            "run_id",
+            "feature AS input_name",
+            "position + 1 AS input_no",
+            "input.type AS input_type",
+            "coalesce(n, 0) AS n_splits",
+            "coalesce(try_divide(gain, sum(gain) OVER (PARTITION BY run_id)), 0) AS gain_share",
+        )
+    )
+
+
 def importance_shift(versions: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each feature's share of gain in a version with splits, and in the previous such version."""
     shares = (

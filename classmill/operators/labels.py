@@ -1,15 +1,15 @@
 """Classes, their codes and their weights. Codes follow the code point order of the names."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classmill.functions.columns import column
+from classmill.limits import Limits
 from classmill.operators.lookups import lookup
 from classmill.operators.ordering import with_preceding, with_rank
 
-# A model keeps a margin per row and class; a label with more values than this is no class.
-MAX_CLASSES = 1_000
-
 
 class TooFewClasses(ValueError):
     """There is nothing to tell apart."""
@@ -61,19 +61,29 @@ def unify_spellings(df: DataFrame, label: str) -> DataFrame:
 def training_classes(df: DataFrame, label: str, at_least: int = 2) -> dict[str, int]:
     """The classes that a model of this table has, in code order, with their sizes.
 
+    Their number has no limit of its own. They are fetched partition by partition.
+
     Raises:
         TooFewClasses: with fewer than ``at_least``.
-        ValueError: with more than ``MAX_CLASSES``.
+        MemoryError: if their names alone exceed ``collect_bytes``, as those of a key column would.
     """
     counts = _label_counts(df, label).selectExpr("string(label) AS label", "n")
-    sizes = dict(counts.orderBy("label").take(MAX_CLASSES + 1))
+    sizes, room = {}, max(Limits.of(df.sparkSession).collect_bytes, Limits.collect_bytes)
+    for name, size in counts.toLocalIterator():
+        sizes[name], room = size, room - sys.getsizeof(name)
+        if room < 0:
+            raise MemoryError(f"The values of {label} exceed the collect_bytes limit")
     if len(sizes) < at_least:
         raise TooFewClasses(
             f"Training needs at least {at_least} classes, and {label} has {len(sizes)}"
         )
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values and cannot be a class label")
-    return sizes
+    return dict(sorted(sizes.items()))
+
+
+def classes_per_group(df: DataFrame, group: str, label: str) -> DataFrame:
+    """Each group with its own ``_classes``, in code order."""
+    pairs = df.select(column(group), column(label).cast("string").alias("_class")).distinct()
+    return pairs.groupBy(column(group)).agg(F.expr("sort_array(collect_list(_class)) AS _classes"))
 
 
 def _label_counts(df: DataFrame, label: str) -> DataFrame:

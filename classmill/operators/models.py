@@ -1,8 +1,8 @@
 """Fitted models, which score any table that has their features."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from classmill.functions.columns import all_of_apart, is_complete, numeric_sql
 from classmill.functions.probabilities import class_array
+from classmill.functions.signatures import DOUBLE, signature_json
 from classmill.operators.predictions import predict_from_margins
 from classmill.operators.tree_scoring import TreeScorer
 from classmill.sources.schemas import INTERCEPT
@@ -24,11 +25,20 @@ MAX_INLINED_PARAMS = 30
 
 @dataclass(frozen=True)
 class Model(ABC):
-    """A classifier that gives every row one margin per class."""
+    """A classifier that gives every row one margin per class.
+
+    ``input_types`` holds the types that its features had in the training table, where known.
+    """
 
     model_type: ClassVar[str]
     features: tuple[str, ...]
     classes: tuple[str, ...]
+    input_types: Mapping[str, str] = field(default_factory=dict, kw_only=True)
+
+    def signature(self) -> str:
+        """The JSON that says what the model takes and gives."""
+        inputs = {name: self.input_types.get(name, DOUBLE) for name in self.features}
+        return signature_json(inputs, self.classes)
 
     @abstractmethod
     def with_margins(self, df: DataFrame) -> DataFrame:

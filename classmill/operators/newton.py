@@ -5,7 +5,7 @@ rows share each pass. A block holds ``values`` (feature, row), and per row its `
 its ``group``, by which it is sorted.
 """
 
-from collections.abc import Sequence, Sized
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -13,7 +13,12 @@ from typing import NamedTuple
 import numpy as np
 
 from classmill.functions.arrays import Block
-from classmill.functions.likelihood import NewtonSearch, add_derivatives, derivatives_length
+from classmill.functions.likelihood import (
+    NewtonSearch,
+    QuasiNewtonSearch,
+    Search,
+    add_derivatives,
+)
 from classmill.functions.metrics import logit_aic
 from classmill.operators.blocks import Blocks, totals
 from classmill.operators.models import LogitModel
@@ -23,6 +28,7 @@ INVERSE_FREQUENCY = "inverse_number_of_samples"
 WEIGHTINGS = (UNWEIGHTED, INVERSE_FREQUENCY)
 
 # A pass sums a square matrix per model; together they are no larger than one of this many rows.
+# A model with more coefficients is fitted without its matrix, to the same tolerance.
 MAX_PARAMS = 2_000
 
 
@@ -94,12 +100,13 @@ class _Problem(NamedTuple):
         scale = np.sqrt(np.maximum(squares / n_rows - center**2, 1e-14 * center**2))
         return cls(selection, sizes, weights, center, np.where(scale > 0, scale, 1))
 
-    def start(self) -> NewtonSearch:
+    def start(self) -> Search:
         """A search that begins at the best model without features."""
         weights = (self.class_sizes * self.class_weights)[self.class_sizes > 0]
         estimates = np.zeros((len(weights) - 1, len(self.center) + 1))
         estimates[:, 0] = np.log(weights[:-1] / weights[-1])
-        return NewtonSearch(estimates, weights.sum())
+        method = NewtonSearch if estimates.size <= MAX_PARAMS else QuasiNewtonSearch
+        return method(estimates, weights.sum())
 
     def add_block(self, estimates: np.ndarray, sums: np.ndarray, block: Block) -> None:
         values, label = self.selection.take(block)
@@ -114,11 +121,6 @@ class _Problem(NamedTuple):
         return np.column_stack([estimates[:, 0] - slopes @ self.center, slopes])
 
 
-def count_params(features: Sized, classes: Sized) -> int:
-    """An intercept and a slope per feature, for each class but the baseline."""
-    return (len(classes) - 1) * (len(features) + 1)
-
-
 def solve(
     blocks: Blocks,
     features: tuple[str, ...],
@@ -126,12 +128,7 @@ def solve(
     variants: Sequence[Variant],
     weighting: str,
 ) -> list[LogitFit]:
-    """Fit each variant: one pass finds its classes and scales, the others take Newton steps."""
-    n_params = max(count_params(features, classes), 1)
-    if n_params > MAX_PARAMS:
-        raise ValueError(
-            f"Logits that share passes have at most {MAX_PARAMS} coefficients, not {n_params}"
-        )
+    """Fit each variant: one pass finds its classes and scales, the others take steps."""
     selections = [
         _Selection([features.index(name) for name in used], only_group, without_group)
         for used, only_group, without_group in variants
@@ -145,11 +142,12 @@ def solve(
     searches = [problem.start() for problem in problems]
 
     while running := [pair for pair in zip(problems, searches) if not pair[1].is_done]:
-        running = running[: MAX_PARAMS**2 // n_params**2]
+        n_sums = np.cumsum([search.n_sums for _, search in running])
+        running = running[: max(n_sums.searchsorted(MAX_PARAMS**2), 1)]
         derivatives = totals(
             blocks,
             [partial(problem.add_block, search.trial) for problem, search in running],
-            [derivatives_length(search.trial.size) for _, search in running],
+            [search.n_sums for _, search in running],
         )
         for (_, search), sums in zip(running, derivatives):
             search.observe(sums)

@@ -1,5 +1,6 @@
 """Spreading rows evenly over tasks, and putting parts together again."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from classmill.functions.columns import column
+from classmill.limits import MEBIBYTE, Limits
+
+SHUFFLE_PARTITION_BYTES = 512 * MEBIBYTE
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -16,10 +20,13 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*map(column, plain))
 
 
-def bucketed(rows: DataFrame, number: Column, n_buckets: int) -> GroupedData:
-    """Group rows into buckets by ``number``, with one task for each bucket."""
+def bucketed(rows: DataFrame, number: Column, n_buckets: int, row_bytes: int) -> GroupedData:
+    """Group rows into buckets by ``number``. A task takes as many as make a full partition."""
+    spark = rows.sparkSession
+    n_full = math.ceil(n_buckets * Limits.of(spark).task_rows * row_bytes / SHUFFLE_PARTITION_BYTES)
+    n_tasks = min(max(n_full, spark.sparkContext.defaultParallelism), n_buckets)
     numbered = rows.withColumn("_bucket", F.pmod(number, F.lit(n_buckets)).cast("int"))
-    return numbered.repartitionById(n_buckets, "_bucket").groupBy("_bucket")
+    return numbered.repartitionById(n_tasks, "_bucket").groupBy("_bucket")
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ AIC = "AIC"
 RES_SS = "ResSS"
 LOG_LOSS = "mlogloss"
 BEST_ROUND = "best_round"
+HAS_CONVERGED = "has_converged"
 
 TUNED_PARAMS = ("eta", "max_depth", "gamma")
 WEIGHTING_PARAM = "sample_weighting"
@@ -46,6 +47,11 @@ def param(name: str) -> Column:
     return F.get(entries, 0)["param_value"]
 
 
+def numeric_param(name: str) -> Column:
+    """A run's parameter as a number; null if it is absent or anything but an unsigned number."""
+    return F.when(param(name).rlike(UNSIGNED_NUMBER), param(name)).cast("double")
+
+
 def search_runs(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every run with its parameters, metrics and ``place`` by accuracy in its experiment."""
     current = current_metrics(metrics, {"accuracy": ACCURACY, "aic": AIC, "res_ss": RES_SS})
@@ -88,10 +94,7 @@ def best_logit_runs(runs: DataFrame, metrics: DataFrame, k: int) -> DataFrame:
 
 def hyperparameter_summary(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """Per boosted setting, read as numbers: its runs, their accuracy and the experiments it won."""
-    settings = [
-        F.when(param(name).rlike(UNSIGNED_NUMBER), param(name)).cast("double").alias(name)
-        for name in TUNED_PARAMS
-    ]
+    settings = [numeric_param(name).alias(name) for name in TUNED_PARAMS]
     measured = with_accuracy(
         runs.select("run_id", "experiment_id", "model_type", *settings), metrics
     )

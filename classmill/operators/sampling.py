@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from classmill.functions.columns import column
 from classmill.limits import Limits
 from classmill.operators.features import Roles
+from classmill.operators.ordering import with_preceding
 
 TRAIN_FRACTION = 0.75
 SEED = 123
@@ -56,6 +57,20 @@ def holdout(
     return split(df, key, fraction, seed).where("NOT is_train").drop("is_train")
 
 
+def split_per_group(
+    df: DataFrame, group: str, key: Sequence[
+        str
+    ], fraction: float = TRAIN_FRACTION, seed: int = SEED
+) -> DataFrame:
+    """Add the ``is_train`` that :func:`split` would give each group's rows on their own."""
+    share, order = Fraction(str(fraction)), [F.xxhash64(F.lit(seed), *map(column, key))]
+    ranked = with_preceding(
+        df, [group], [*order, *map(column, key)], sums={"_rank": F.lit(1)}, totals={"_n": F.lit(1)}
+    )
+    is_train = F.expr(f"_rank < _n * {share.numerator} DIV {share.denominator}")
+    return ranked.withColumn("is_train", is_train).drop("_rank", "_n")
+
+
 def assign_folds(df: DataFrame, key: Sequence[str], n_folds: int, seed: int = SEED) -> DataFrame:
     """Add a random ``fold`` from 1 to ``n_folds``; fold sizes differ by at most one."""
     if n_folds < 2:

@@ -40,13 +40,15 @@ class LatestVersionScorer:
     """Scores requests with the latest version of their model, as the registry stood at creation."""
 
     def __init__(self, store: TrackingStore, features: Sequence[str]):
-        latest = latest_versions(store.read("model_versions")).drop("n_versions")
-        self._latest = LookupTable(latest, ["registered_name"])
-        self._runs = ModelSet.of_runs(store, self._latest.frame, features)
+        latest = latest_versions(store.read("model_versions"))
+        self._models = ModelSet.of_versions(store, latest, features)
 
-    def predict(self, requests: DataFrame) -> DataFrame:
-        """Add the ``model_version`` and ``run_id`` used, the prediction, and its ``outcome``."""
-        scored = self._runs.predict(self._latest.attach(requests), F.col("run_id"))
+    def predict(self, requests: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
+        """Add the ``model_version`` and ``run_id`` used, the prediction, and its ``outcome``.
+
+        Busy models are looked for among the ``delivered`` requests, copies and all, if given.
+        """
+        scored = self._models.predict(requests, F.col("registered_name"), delivered)
         return scored.withColumn("outcome", F.expr(_OUTCOME))
 
 

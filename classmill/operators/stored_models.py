@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.operators.models import BoostedModel, Coefficient, LogitModel, Model
@@ -11,6 +11,7 @@ from classmill.operators.partitioning import union_all
 from classmill.sources.tracking import TrackingStore
 
 MODEL_TABLES = {BoostedModel.model_type: "tree_nodes", LogitModel.model_type: "logit_coefficients"}
+MAX_LISTED_RUNS = 200
 
 
 class StoredRun(NamedTuple):
@@ -21,10 +22,26 @@ class StoredRun(NamedTuple):
     classes: Sequence[str]
 
 
-def stored_runs(store: TrackingStore, model_type: str | None = None) -> DataFrame:
-    """The runs that have classes and a model, with its number of rows as ``model_size``."""
+def run_filter(candidates: DataFrame) -> Column:
+    """A condition that the candidates' runs meet, which lets a scan skip the other runs' models.
+
+    It lists their ids if they are few. More would lie in nearly every file anyway.
+    """
+    ids = candidates.select("run_id").distinct().take(MAX_LISTED_RUNS + 1)
+    if len(ids) > MAX_LISTED_RUNS:
+        return F.lit(True)
+    return F.col("run_id").isin([run_id for (run_id,) in ids if run_id is not None])
+
+
+def stored_runs(
+    store: TrackingStore, model_type: str | None = None, wanted: Column | str = "true"
+) -> DataFrame:
+    """The runs that have classes and a model, with its number of rows as ``model_size``.
+
+    ``wanted`` is a condition on ``run_id``, such as a :func:`run_filter`.
+    """
     with_rows = [
-        store.read(table).select("run_id", F.lit(kind).alias("model_type"))
+        store.read(table).where(wanted).select("run_id", F.lit(kind).alias("model_type"))
         for kind, table in MODEL_TABLES.items()
         if model_type in (None, kind)
     ]
@@ -39,7 +56,7 @@ def latest_stored_run(
     """The run behind a name's highest version that has a stored model of this type."""
     versions = store.read("model_versions").where(F.col("registered_name") == registered_name)
     per_run = versions.groupBy("run_id").agg(F.expr("max(model_version) AS model_version"))
-    loadable = per_run.join(stored_runs(store, model_type), "run_id")
+    loadable = per_run.join(stored_runs(store, model_type, run_filter(versions)), "run_id")
     row = loadable.orderBy(F.desc("model_version")).select(*StoredRun._fields).first()
     return StoredRun(*row) if row else None
 

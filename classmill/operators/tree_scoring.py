@@ -4,16 +4,18 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from classmill.functions.arrays import matrix
 from classmill.functions.forests import Forest
 from classmill.limits import Limits
 from classmill.operators.features import feature_struct
-from classmill.operators.lookups import LookupTable
-from classmill.operators.partitioning import bucketed, row_hash
-from classmill.sources.scratch import checkpoint, measured_checkpoint
+from classmill.operators.lookups import Salting
+from classmill.operators.partitioning import bucketed
+from classmill.sources.scratch import checkpoint
 
 
 class TreeScorer:
@@ -21,35 +23,62 @@ class TreeScorer:
 
     Trees that fit in one process go to every task, and the rows stay where they are. If there are
     too many models for that, rows and trees meet in a shuffle instead. If a single model is too
-    large, its rounds are applied a range at a time, which is exact because margins are sums.
+    large, its trees are applied a range at a time, which is exact because margins are sums.
 
     Args:
         n_nodes: the number of nodes, if it is known; that saves trying to fetch too many.
+        largest: that of the largest model, if it is known too; that saves measuring each tree.
     """
 
-    def __init__(self, nodes: DataFrame, features: Sequence[str], n_nodes: int = 0):
+    def __init__(
+        self, nodes: DataFrame, features: Sequence[str], n_nodes: int = 0, largest: float = math.inf
+    ):
+        self._n_nodes, self._largest = n_nodes, largest
         self._nodes = nodes.drop("gain", "cover")
         self._features = list(features)
         self._limits = Limits.of(nodes.sparkSession)
-        self._whole = self._collect(self._nodes) if n_nodes <= self._limits.model_nodes else None
+        self._whole = None
+        if n_nodes <= self._limits.model_nodes:
+            table = self._nodes.limit(self._limits.model_nodes + 1).toArrow()
+            if len(table) <= self._limits.model_nodes:
+                self._whole = Forest.from_nodes(table, self._features)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether all trees go to every task."""
+        return self._whole is not None
+
+    def add_leaves(
+        self,
+        rows: DataFrame,
+        run_id: Column,
+        like: DataFrame | None = None,
+        runs: DataFrame | None = None,
+    ) -> DataFrame:
+        """Update the ``margins`` column. Null margins and runs without trees are left alone.
 
-    def add_leaves(self, rows: DataFrame, run_id: Column) -> DataFrame:
-        """Update the ``margins`` column. Null margins and runs without trees are left alone."""
+        Args:
+            like: a cheaper frame in which to count the runs' rows, as for a lookup.
+            runs: for trees that are not small, a table too large to broadcast from which each row
+                first takes its run's other columns, ``margins`` among them, in the same shuffle.
+        """
         if self._whole is not None:
             return self.add_forest(rows, run_id, self._whole)
-        for nodes, n_nodes in self._round_ranges():
-            if n_nodes <= self._limits.model_nodes:
+        for nodes, n_nodes, is_one_run in self._tree_ranges():
+            if runs is None and (n_nodes <= self._limits.model_nodes or is_one_run):
                 rows = checkpoint(self.add_forest(rows, run_id, self._collect(nodes)))
-            else:
-                rows = self._add_by_shuffle(rows, run_id, nodes, n_nodes)
+                continue
+            if like is None:
+                like = rows = checkpoint(rows)
+            rows, runs = self._add_by_shuffle(rows, run_id, like, runs, nodes, n_nodes), None
         return rows
 
     def forests(self) -> Iterator[Forest]:
-        """A single model's trees in round order, in parts that each fit in one process."""
+        """A single model's trees by round and class, in parts that each fit in one process."""
         if self._whole is not None:
             yield self._whole
         else:
-            yield from (self._collect(nodes) for nodes, _ in self._round_ranges())
+            yield from (self._collect(nodes) for nodes, *_ in self._tree_ranges())
 
     def add_forest(self, rows: DataFrame, run_id: Column, forest: Forest) -> DataFrame:
         """Update the ``margins`` column with trees that every task receives."""
@@ -62,64 +91,76 @@ class TreeScorer:
         once = add_leaves.asNondeterministic()
         return rows.withColumn("margins", once(run_id, feature_struct(self._features), "margins"))
 
-    def _collect(self, nodes: DataFrame) -> Forest | None:
-        table = nodes.limit(self._limits.model_nodes + 1).toArrow()
-        if len(table) > self._limits.model_nodes:
-            return None
-        return Forest.from_nodes(table, self._features)
+    def _collect(self, nodes: DataFrame) -> Forest:
+        return Forest.from_nodes(nodes.toArrow(), self._features)
+
+    def _tree_ranges(self) -> Iterator[tuple[DataFrame, int, bool]]:
+        """Consecutive trees of which no run has more than the limit of nodes, or a single tree.
 
-    def _round_ranges(self) -> Iterator[tuple[DataFrame, int]]:
-        """Consecutive rounds in which no run exceeds the limit, with their nodes over all runs."""
+        Each range comes with its number of nodes, and whether each of its trees is of one run.
+        """
+        if self._largest <= self._limits.model_nodes:
+            yield self._nodes, self._n_nodes, False
+            return
+        place = F.shiftleft(F.col("round_no").cast("bigint"), 32) + F.col("class_code")
         sizes = (
-            self._nodes.groupBy("round_no", "run_id")
+            self._nodes.groupBy(place.alias("place"), "run_id")
             .count()
-            .groupBy("round_no")
+            .groupBy("place")
             .agg(F.max("count"), F.sum("count"))
         )
         first, largest, total = None, 0, 0
-        for round_no, round_largest, round_total in sizes.orderBy("round_no").toLocalIterator():
-            if round_largest > self._limits.model_nodes:
-                raise ValueError(f"Round {round_no} of a model alone exceeds the model_nodes limit")
-            if largest + round_largest > self._limits.model_nodes:
-                yield self._nodes.where(F.col("round_no").between(first, round_no - 1)), total
+        for own, own_largest, own_total in sizes.orderBy("place").toLocalIterator():
+            if first is not None and largest + own_largest > self._limits.model_nodes:
+                yield self._nodes.where(place.between(first, own - 1)), total, total == largest
                 first, largest, total = None, 0, 0
-            first = round_no if first is None else first
-            largest, total = largest + round_largest, total + round_total
-        yield self._nodes.where(F.col("round_no") >= first), total
+            first = own if first is None else first
+            largest, total = largest + own_largest, total + own_total
+        yield self._nodes.where(place >= first), total, total == largest
 
     def _add_by_shuffle(
-        self, rows: DataFrame, run_id: Column, nodes: DataFrame, n_nodes: int
+        self,
+        rows: DataFrame,
+        run_id: Column,
+        like: DataFrame,
+        runs: DataFrame | None,
+        nodes: DataFrame,
+        n_nodes: int,
     ) -> DataFrame:
         """Cut each run's rows into bounded slices, and send a copy of its trees to each slice."""
-        features, task_rows = self._features, self._limits.task_rows
-        schema = rows.schema.toNullable()
-        rows, n_rows = measured_checkpoint(
-            rows.withColumn("_run", F.coalesce(run_id, F.lit(""))), "count(1)"
-        )
-        slices = LookupTable(
-            rows.groupBy("_run").agg(F.expr(f"ceil(count(1) / {task_rows}) AS _n_slices")), ["_run"]
-        )
-        sliced = slices.attach(rows).withColumns(
-            {"_slice": F.pmod(row_hash(rows), "_n_slices"), "_values": feature_struct(features)}
-        )
-        copies = slices.attach(nodes.withColumn("_run", F.col("run_id")), "inner").withColumn(
-            "_slice", F.expr("explode(sequence(0L, _n_slices - 1))")
-        )
-
-        def add_leaves(bucket: pa.Table, trees: pa.Table) -> pa.Table:
+        features, own = self._features, rows.columns
+        taken = [] if runs is None else runs.drop("run_id").schema.fields
+        schema = StructType([*rows.schema, *taken]).toNullable()
+        models = nodes if runs is None else nodes.unionByName(runs, allowMissingColumns=True)
+        salting = Salting(like.select(run_id.alias("_run")), ["_run"])
+        sides = [
+            salting.salted(rows.withColumns({"_run": run_id, "_values": feature_struct(features)})),
+            salting.copied(models.withColumn("_run", F.col("run_id"))),
+        ]
+
+        def add_leaves(bucket: pa.Table, model_rows: pa.Table) -> pa.Table:
+            described = model_rows.filter(model_rows["node_no"].is_null())
+            position = pc.index_in(bucket["_run"], described["_run"], skip_nulls=True)
+            columns = {name: bucket[name] for name in own}
+            columns |= {field.name: described[field.name].take(position) for field in taken}
+            forest = Forest.from_nodes(
+                model_rows.filter(model_rows["node_no"].is_valid()), features
+            )
             run_ids, values, margins = (
-                bucket[name].combine_chunks() for name in ("_run", "_values", "margins")
+                part.combine_chunks() for part in (
+                    bucket["_run"],
+                    bucket["_values"],
+                    columns["margins"],
+                )
             )
-            forest = Forest.from_nodes(trees, features)
             margins = forest.add_leaves(run_ids, matrix(values.flatten()), margins)
-            kept = {name: bucket[name] for name in schema.names}
-            return pa.table(kept | {"margins": margins})
+            return pa.table(columns | {"margins": margins})
 
         # No run has more slices than there are buckets, so no bucket gets the same trees twice.
         n_buckets = max(
-            math.ceil((n_rows + n_nodes) / task_rows),
+            math.ceil((salting.n_rows + n_nodes) / self._limits.task_rows),
             rows.sparkSession.sparkContext.defaultParallelism,
         )
-        number = F.hash("_run") + F.col("_slice")
-        meeting = bucketed(sliced, number, n_buckets).cogroup(bucketed(copies, number, n_buckets))
-        return meeting.applyInArrow(add_leaves, schema)
+        number, row_bytes = F.hash("_run") + F.col("_salt") % n_buckets, 16 * len(schema)
+        sliced, copies = (bucketed(side, number, n_buckets, row_bytes) for side in sides)
+        return sliced.cogroup(copies).applyInArrow(add_leaves, schema)

@@ -1,7 +1,7 @@
 """Filling baseline tables from the raw holdout scores that runs have left."""
 
-import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +15,24 @@ from classmill.sources.scratch import checkpoint
 from classmill.sources.tables import append_table
 from classmill.sources.tracking import TrackingStore
 
-log = logging.getLogger(__name__)
+
+class AppendedBaselines(NamedTuple):
+    """The classes that a baseline table has columns for, and the versions that were refused.
+
+    ``refused`` has each one's ``run_id``, ``model_version`` and ``classes``.
+    """
+
+    classes: list[str]
+    refused: DataFrame
 
 
 def append_version_baselines(
     store: TrackingStore, scores: DataFrame, registered_name: str, baseline_table: str
-) -> list[str]:
+) -> AppendedBaselines:
     """Append the baseline of every version of a name, with one probability column per class.
 
-    The lowest version with classes sets the columns; its classes are returned. Later versions are
-    matched to them by name and appended together, and those with other classes are refused whole.
+    The lowest version with classes sets the columns. Later versions are matched to them by name
+    and appended together, and those with other classes are refused whole.
     """
     versions = checkpoint(
         store.read("model_versions")
@@ -34,7 +42,7 @@ def append_version_baselines(
     )
     first = versions.orderBy("model_version").first()
     if first is None:
-        return []
+        return AppendedBaselines([], versions)
 
     def append(chosen: DataFrame) -> None:
         frame = _with_class_columns(_named_scores(scores, chosen), first.classes)
@@ -44,14 +52,7 @@ def append_version_baselines(
     later = versions.where(F.col("model_version") > first.model_version)
     has_same_classes = F.sort_array("classes") == class_array(sorted(first.classes))
     append(later.where(has_same_classes))
-    if n_refused := later.where(~has_same_classes).count():
-        log.warning(
-            "Refused %d versions of %s whose classes are not %s",
-            n_refused,
-            registered_name,
-            first.classes,
-        )
-    return first.classes
+    return AppendedBaselines(first.classes, later.where(~has_same_classes))
 
 
 def append_monitored_baselines(

@@ -61,6 +61,7 @@ def baseline_scores(store: TrackingStore, experiment: Experiment, key: Sequence[
     return lookup(baseline, versions, ["model_version"], "inner").select(
         F.struct(*map(column, key)).alias("score_id"),
         F.col("_run_id").alias("run_id"),
+        "model_version",
         probabilities_of(F.col("_classes"), baseline.columns, key).alias("probabilities"),
         code_of(F.col("label"), F.col("_classes")).alias("label_code"),
     )

@@ -10,13 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.functions.signatures import signature_json
 from classmill.operators.boosting import BoostedFit, RoundScore
 from classmill.operators.importance import feature_importance
 from classmill.operators.models import BoostedModel, LogitModel, Model
 from classmill.operators.newton import LogitFit
 from classmill.operators.partitioning import union_all
-from classmill.operators.runs import ACCURACY, AIC, BEST_ROUND, LOG_LOSS, WEIGHTING_PARAM
+from classmill.operators.runs import (
+    ACCURACY,
+    AIC,
+    BEST_ROUND,
+    HAS_CONVERGED,
+    LOG_LOSS,
+    WEIGHTING_PARAM,
+)
 from classmill.operators.stored_models import StoredRun
 from classmill.plans.experiments import Experiment, new_execution_id, open_experiment
 from classmill.session import concurrently
@@ -51,10 +57,9 @@ class Run:
 
     @classmethod
     def of_logit(cls, fit: LogitFit, metrics: Mapping[str, float] | None = None) -> "Run":
-        """A logit's run, with its weighting and AIC."""
-        return cls(
-            fit.model, {WEIGHTING_PARAM: fit.weighting}, {AIC: fit.aic} | dict(metrics or {})
-        )
+        """A logit's run, with its weighting, its AIC, and 1 or 0 for whether it converged."""
+        own = {AIC: fit.aic, HAS_CONVERGED: float(fit.has_converged)}
+        return cls(fit.model, {WEIGHTING_PARAM: fit.weighting}, own | dict(metrics or {}))
 
 
 class Execution:
@@ -116,7 +121,7 @@ class Execution:
             f"tables:/{self.store.schema}/{run_id}",
             [(name, str(value)) for name, value in run.params.items()],
             list(run.model.classes),
-            signature_json(run.model.features, run.model.classes),
+            run.model.signature(),
         )
 
 

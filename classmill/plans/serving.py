@@ -18,7 +18,7 @@ def score_requests(
     store: TrackingStore, requests: DataFrame, features: Sequence[str], predictions_table: str
 ) -> None:
     """Create or replace the predictions table; a request that gets none stays, with the reason."""
-    scored = LatestVersionScorer(store, features).predict(unique_requests(requests))
+    scored = LatestVersionScorer(store, features).predict(unique_requests(requests), requests)
     overwrite_table(scored.select(*PREDICTION_COLUMNS), predictions_table)
 
 

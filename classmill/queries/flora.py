@@ -18,6 +18,7 @@ from classmill.sources.tracking import TrackingStore
 
 MAIN_EXPERIMENT = Experiment("/flora/species", "prod", "flora", "species_model")
 SPECIMEN_ROLES = Roles(("specimen_id",), "species", MEASUREMENTS)
+REQUEST_ROLES = Roles(("request_id",), "confirmed_species", MEASUREMENTS)
 
 # Candidate thresholds for fits that must not depend on the table's quantiles: 0.25 to 12 cm.
 QUARTER_CENTIMETRES = tuple(step / 4 for step in range(1, 49))

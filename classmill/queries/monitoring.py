@@ -16,7 +16,7 @@ from classmill.sources.tables import literal_frame, read_table
 def append_baseline_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the main model's baseline table from its versions; show a row per score and class."""
     table = f"{scratch_schema(spark)}.baseline"
-    classes = append_version_baselines(
+    classes, _ = append_version_baselines(
         history(spark, folder),
         holdout_scores(spark, folder),
         MAIN_EXPERIMENT.registered_name,

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from classmill.operators.lookups import LookupTable
+
 # The names that a file's header must hold, in any order.
 MEASUREMENT_FIELDS = ("Sepal.Length", "Sepal.Width", "Petal.Length", "Petal.Width")
 LABEL_FIELD = "Species"
@@ -16,8 +18,12 @@ def plain_name(field: str) -> str:
 
 
 def unique_files(files: DataFrame) -> DataFrame:
-    """Drop redelivered copies from a table."""
-    return files.select("file_id", "csv_text").dropDuplicates(["file_id"])
+    """Drop redelivered copies from a table. Only the files that have any are shuffled."""
+    files = files.select("file_id", "csv_text")
+    ids = files.groupBy("file_id").count().where("count > 1").drop("count")
+    repeated = LookupTable(ids, ["file_id"])
+    copied = repeated.attach(files, "left_semi").dropDuplicates(["file_id"])
+    return repeated.attach(files, "left_anti").union(copied)
 
 
 def parse_files(files: DataFrame) -> DataFrame:

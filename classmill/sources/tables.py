@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from classmill.sources.schemas import SCHEMAS
 
@@ -36,7 +36,15 @@ def read_snapshot(spark: SparkSession, name_or_path: str) -> DataFrame:
     rows = read_table(spark, name_or_path)
     if "/" in name_or_path or _describe(spark, name_or_path).get("partition_columns") != [BATCH]:
         return rows
-    return rows.where(F.col(BATCH).cast("string").isin(batch_ids(spark, name_or_path)))
+    if rows.schema[BATCH].dataType == LongType():
+        return rows.where(F.col(BATCH) <= last_batch_no(spark, name_or_path))
+    return rows.where(F.col(BATCH).isin(batch_ids(spark, name_or_path)))
+
+
+def last_batch_no(spark: SparkSession, name: str) -> int:
+    """The highest number among a stream's batches, which can be very many, or -1 without any."""
+    number = F.substring_index("partition", "=", -1).cast("bigint")
+    return spark.sql(f"SHOW PARTITIONS {name}").agg(F.coalesce(F.max(number), F.lit(-1))).first()[0]
 
 
 def batch_ids(spark: SparkSession, name: str) -> list[str]:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classmill.sources.tables import BATCH, append_batch, batch_ids
+from classmill.sources.tables import BATCH, append_batch, last_batch_no
 
 DELETED = "is_deleted"
 
@@ -38,7 +38,7 @@ class KeyedTable:
     def read(self, spark: SparkSession, as_of_batch: int | None = None) -> DataFrame:
         """The current rows, or those after an earlier batch."""
         if as_of_batch is None:
-            as_of_batch = max(map(int, batch_ids(spark, self.name)), default=0)
+            as_of_batch = last_batch_no(spark, self.name)
         return self._latest(self._changes_up_to(spark, as_of_batch)).drop(DELETED)
 
     def _changes_up_to(self, spark: SparkSession, batch_id: int) -> DataFrame:

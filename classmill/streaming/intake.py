@@ -14,9 +14,8 @@ from classmill.operators.features import Roles
 from classmill.operators.labels import TooFewClasses, unify_spellings
 from classmill.operators.sampling import split
 from classmill.operators.settings import BoostingSettings
-from classmill.operators.stored_models import stored_runs
 from classmill.plans.experiments import Experiment
-from classmill.plans.promotion import promote
+from classmill.plans.promotion import loadable_runs, promote
 from classmill.plans.recording import Execution
 from classmill.plans.training import PRODUCTION_SETTINGS, record_sweep
 from classmill.session import cached, concurrently
@@ -44,12 +43,13 @@ def retrain_and_promote(
     store: TrackingStore,
     experiment: Experiment,
     settings: Sequence[BoostingSettings] = PRODUCTION_SETTINGS,
+    unify_labels: bool = False,
 ) -> DataStreamWriter:
     """Load files and, after each batch that adds labelled lines, retrain and promote the best run.
 
     Each batch is one execution, so a batch that is repeated after a stop adds no line, run, version
-    or baseline twice. Nobody reviews the labels in between, so spellings that differ only in case
-    or padding count as one class, and a truly new class adds a column to the baseline table.
+    or baseline twice. A new class adds a column to the baseline table. Labels are compared exactly,
+    unless ``unify_labels`` makes one class of spellings that differ only in case or padding.
     """
     stream_id = hashlib.sha256(training_table.encode()).hexdigest()[:12]
 
@@ -60,16 +60,16 @@ def retrain_and_promote(
         if lines.where((F.col(BATCH) == batch_id) & LINE_ROLES.is_labelled).isEmpty():
             return
         execution = Execution(replace(store, spark=spark), experiment, f"{stream_id}-{batch_id}")
-        rows = unify_spellings(split(lines, LINE_ROLES.key), LINE_ROLES.label)
+        rows = split(lines, LINE_ROLES.key)
+        if unify_labels:
+            rows = unify_spellings(rows, LINE_ROLES.label)
         try:
             record_sweep(execution, rows, LINE_ROLES, settings)
         except TooFewClasses as reason:
             log.warning("Batch %d is loaded but not trained on: %s", batch_id, reason)
             return
-        holdout = rows.where("NOT is_train")
-        promote(
-            execution, stored_runs(execution.store), holdout, LINE_ROLES, allow_new_classes=True
-        )
+        candidates, holdout = loadable_runs(execution.store, experiment), rows.where("NOT is_train")
+        promote(execution, candidates, holdout, LINE_ROLES, allow_new_classes=True)
 
     return first_arrivals(files, "file_id").writeStream.foreachBatch(handle)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from classmill.functions.arrays import is_drawn
 from classmill.operators import blocks
 from classmill.operators.boosting import RoundLog, fit_boosted, quantile_cuts
-from classmill.operators.evaluation import predict_and_judge, quality_measures
+from classmill.operators.evaluation import predict_and_judge, quality_measures, staged_quality
 from classmill.operators.features import Roles
 from classmill.operators.labels import TooFewClasses
 from classmill.operators.models import BoostedModel
@@ -220,6 +220,30 @@ def test_wide_table_is_predicted_well(spark, medium_folder):
     assert (holdout.prediction == holdout.label).mean() >= 0.78
 
 
+def test_inputs_are_described_with_their_declared_types(spark, medium_folder):
+    inputs = boosting.describe_model_inputs(spark, medium_folder).toPandas().sort_values("input_no")
+    assert list(inputs.input_name) == list(read_pandas(medium_folder, "leaf_scans").columns[1:-1])
+    assert list(inputs.input_type) == [*21 * ["double"], "integer", "integer", "logical"]
+    assert inputs.gain_share.sum() == pytest.approx(1) and inputs.gain_share.max() <= 0.35
+    assert ((inputs.gain_share == 0) == (inputs.n_splits == 0)).all()
+    without_signal = ["spot_count", *(f"band_{number:02}" for number in range(3, 20, 3))]
+    assert inputs.gain_share[inputs.input_name.isin(without_signal)].sum() < 0.12
+
+
+def test_a_round_too_large_for_one_process_scores_the_same(spark, small_folder, set_limits):
+    table = flora.specimens(spark, small_folder)
+    model = fit_boosted(table, SPECIMEN_ROLES, BoostingSettings(eta=0.3, rounds=2)).model
+
+    def results():
+        scored = model.predict(table).select("specimen_id", "confidence")
+        return scored.collect(), staged_quality(model, table, SPECIMEN_ROLES).collect()
+
+    whole = results()
+    set_limits(model_nodes=model.nodes.where("round_no = 1").count() * 3 // 4)
+    for in_parts, expected in zip(results(), whole):
+        assert_same_rows(in_parts, expected)
+
+
 def test_cuts_are_all_values_if_few_and_quantiles_if_many(spark):
     table = spark.range(1, 1021).selectExpr(
         "id", "IF(id = 9, 5, 0) AS rare", "double(NULL) AS blank"

@@ -1,5 +1,6 @@
 """The command line, from delivered files to scored and monitored requests."""
 
+import json
 import shutil
 
 import pytest
@@ -82,6 +83,20 @@ def test_a_stream_takes_what_has_arrived_once(
     )
 
 
+def test_overrides_and_column_types_are_recorded_with_the_run(spark, schema):
+    columns = "id", "id / 7 AS size", "int(id % 5) AS veins", "id % 2 = 0 AS waxy", "id % 3 AS kind"
+    spark.range(60).selectExpr(*columns).write.saveAsTable(f"{schema}.plants")
+    main(
+        f"train-boosted --tracking-schema {schema} --table {schema}.plants --key id --label kind "
+        "--experiment /cli --model-name plants --monitoring-mode disabled "
+        "--rounds 1 --eta 0.5 --max-depth 2 --gamma 0".split()
+    )
+    (run,) = spark.table(f"{schema}.training_runs").collect()
+    assert {("eta", "0.5"), ("max_depth", "2"), ("gamma", "0.0")} <= set(map(tuple, run.params))
+    inputs = [(entry["name"], entry["type"]) for entry in json.loads(run.signature)["inputs"]]
+    assert inputs == [("size", "double"), ("veins", "integer"), ("waxy", "logical")]
+
+
 def test_a_report_is_stored_and_an_unknown_one_refused(spark, schema, small_folder, capsys):
     options = f"--folder {small_folder} --output-table {schema}.latest".split()
     main(["report", "tracking.latest_version", *options])

@@ -45,11 +45,10 @@ def test_spellings_give_way_to_the_most_frequent(spark):
     assert_same_rows(unified.collect(), [*4 * [("Élan",)], ("b",), (None,)])
 
 
-def test_training_refuses_too_few_or_too_many_classes(spark):
+def test_training_refuses_too_few_classes_and_takes_any_number_more(spark):
     with pytest.raises(labels.TooFewClasses):
         labels.training_classes(labelled(spark, "a", "a", None), "the.class")
-    with pytest.raises(ValueError, match="cannot be a class label"):
-        labels.training_classes(spark.range(labels.MAX_CLASSES + 1), "id")
+    assert list(labels.training_classes(spark.range(3_000), "id")) == sorted(map(str, range(3_000)))
 
 
 def test_features_come_from_the_schema(spark):

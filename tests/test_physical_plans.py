@@ -4,8 +4,16 @@ import re
 
 import pytest
 
+from classmill.operators import newton, stored_models
+from classmill.operators.features import Roles
+from classmill.operators.logit import fit_logit
 from classmill.operators.sampling import split
-from classmill.queries import flora, monitoring, serving, tracking
+from classmill.operators.serving import PREDICTION_COLUMNS, LatestVersionScorer, unique_requests
+from classmill.plans.promotion import loadable_runs
+from classmill.queries import expected_sql, flora, monitoring, serving, tracking
+from classmill.sources.schemas import MEASUREMENTS
+from classmill.sources.tables import read_folder_table
+from tests.support import assert_same_rows, duckdb_over, read_pandas
 
 
 @pytest.fixture
@@ -21,6 +29,60 @@ def operators(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def shuffles_above(df, scanned: str) -> list[int]:
+    """For each scan whose description holds ``scanned``, the shuffles between it and the result."""
+    found, path = [], []
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        node = line.lstrip(" :+-")
+        path = [step for step in path if step[0] < len(line) - len(node)]
+        path.append((len(line) - len(node), node.startswith("Exchange")))
+        if node.startswith("FileScan") and scanned in node:
+            found.append(sum(is_shuffle for _, is_shuffle in path))
+    return found
+
+
+@pytest.mark.parametrize("exceeded", ["broadcast_bytes", "model_nodes", "both"])
+def test_requests_are_read_once_and_shuffled_once_after_their_copies_go(
+    spark, odd_folder, set_limits, exceeded
+):
+    largest_model = read_pandas(odd_folder, "tree_nodes").run_id.value_counts().max()
+    limits = {"broadcast_bytes": 0, "model_nodes": int(largest_model)}
+    set_limits(task_rows=20, **(limits if exceeded == "both" else {exceeded: limits[exceeded]}))
+    delivered = read_folder_table(spark, odd_folder, "scoring_requests")
+    scorer = LatestVersionScorer(flora.history(spark, odd_folder), MEASUREMENTS)
+    scored = scorer.predict(unique_requests(delivered), delivered).select(*PREDICTION_COLUMNS)
+    assert shuffles_above(scored, "request_id") == [2]
+    expected = duckdb_over(odd_folder).sql(expected_sql("batch_scoring_job"))
+    assert_same_rows(scored.collect(), expected.fetchall())
+
+
+def test_a_well_split_table_is_not_shuffled_for_a_logit(spark, plan_of, monkeypatch):
+    plans, solve = [], newton.solve
+
+    def explained(blocks, *arguments):
+        plans.append(plan_of(blocks.map(iter, "label binary")))
+        return solve(blocks, *arguments)
+
+    monkeypatch.setattr(newton, "solve", explained)
+    table = spark.range(40_000).selectExpr("id", "id % 7 AS x", "id % 3 AS label")
+    fit_logit(table, Roles(("id",), "label", ("x",)))
+    assert operators(plans[0], "Range") == 1 and operators(plans[0], "Exchange") == 0
+
+
+def test_finding_a_model_reads_only_the_candidates_trees(spark, small_folder, plan_of, monkeypatch):
+    store, stored_runs = flora.history(spark, small_folder), stored_models.stored_runs
+    plans = [plan_of(loadable_runs(store, flora.MAIN_EXPERIMENT, "boosted"))]
+
+    def explained(*arguments):
+        plans.append(plan_of(stored_runs(*arguments)))
+        return stored_runs(*arguments)
+
+    monkeypatch.setattr(stored_models, "stored_runs", explained)
+    flora.main_model(spark, small_folder, "boosted")
+    pushed = r"tree_nodes.parquet\]\nPushedFilters: \[.*In\(run_id"
+    assert len(plans) == 2 and all(re.search(pushed, plan) for plan in plans)
+
+
 def test_a_split_is_a_predicate_on_the_scan(spark, small_folder, plan_of):
     rows = split(flora.specimens(spark, small_folder), ["specimen_id"])
     plan = plan_of(rows.select("specimen_id", "is_train"))

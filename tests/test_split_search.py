@@ -7,7 +7,7 @@ import pytest
 from classmill.functions.arrays import concatenate, keep_rows
 from classmill.functions.splits import SPLIT_FIELDS, SplitRules, grow_subtrees, histogram_cells
 from classmill.operators import blocks, growth
-from classmill.operators.boosting import binned_table, fit_boosted
+from classmill.operators.boosting import binned_table, fit_boosted, sweep
 from classmill.operators.features import Roles
 from classmill.operators.settings import BoostingSettings
 from classmill.operators.split_search import best_splits
@@ -66,9 +66,9 @@ def test_sql_picks_the_splits_that_a_task_picks(spark, rows, min_gain):
 def test_a_level_takes_one_pass_however_large_its_histograms_are(spark, set_limits, monkeypatch):
     widths, split_level = [], growth.split_level
 
-    def counted(table, frontier, rules):
-        widths.append(len(frontier.addresses))
-        return split_level(table, frontier, rules)
+    def counted(table, frontiers, rider):
+        widths.extend(len(frontier.addresses) for frontier in frontiers)
+        return split_level(table, frontiers, rider)
 
     monkeypatch.setattr(growth, "split_level", counted)
     set_limits(subtree_bytes=0, histogram_bytes=1)
@@ -78,6 +78,34 @@ def test_a_level_takes_one_pass_however_large_its_histograms_are(spark, set_limi
     assert fit.model.nodes.where("node_no >= 8").count() > 0
 
 
+@pytest.mark.parametrize(
+    ("limits", "n_passes"),
+    [({}, 3), ({"subtree_bytes": 0}, 6), ({"subtree_bytes": 0, "histogram_bytes": 1}, 6)],
+    ids=["subtrees", "narrow levels", "wide levels"],
+)
+def test_settings_share_their_passes_and_only_the_last_loss_needs_its_own(
+    spark, set_limits, monkeypatch, limits, n_passes
+):
+    table = spark.range(400).selectExpr("id", "id AS x", "id DIV 100 % 2 AS label")
+    settings = [
+        BoostingSettings(eta=0.3, rounds=1, max_depth=3, gamma=0.5),
+        BoostingSettings(eta=0.1, rounds=2, max_depth=2, l2=3),
+    ]
+    alone = [fit_boosted(table, ROLES, each) for each in settings]
+    passes, read = [], blocks.ClusterBlocks.map
+
+    def counted(self, transform, ddl):
+        passes.append(transform is not iter)
+        return read(self, transform, ddl)
+
+    monkeypatch.setattr(blocks.ClusterBlocks, "map", counted)
+    set_limits(**limits)
+    for fit, expected in zip(sweep(table, ROLES, settings), alone, strict=True):
+        assert_same_rows(fit.model.nodes.collect(), expected.model.nodes.collect())
+        assert_same_rows(fit.history, expected.history)
+    assert sum(passes) == n_passes
+
+
 def test_equal_rows_are_spread_and_similar_ones_kept_together(spark, monkeypatch):
     monkeypatch.setattr(blocks, "PARTITION_BYTES", 100_000 // spark.sparkContext.defaultParallelism)
     table = spark.range(24_000).selectExpr(

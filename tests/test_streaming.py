@@ -1,18 +1,22 @@
 """Streams that are killed between writing a batch and committing it, and late corrections."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 from pyspark.sql import SparkSession
 
 from classmill.operators.settings import BoostingSettings
 from classmill.plans.experiments import Experiment
 from classmill.queries import expected_sql, streams
+from classmill.session import concurrently
 from classmill.sources.schemas import MEASUREMENTS, SCHEMAS
 from classmill.sources.tables import BATCH, literal_frame, read_folder_table
 from classmill.sources.tracking import TrackingStore
 from classmill.streaming import intake, serving, tracking
 from classmill.streaming.copies import first_arrivals
+from classmill.streaming.replay import replay
 from tests.odd_tables import HEADER, MAIN
 from tests.support import assert_same_rows, duckdb_over
 
@@ -140,7 +144,7 @@ def test_retraining_adds_one_version_per_useful_batch(spark, schema, store, tmp_
         tmp_path,
         "intake_files",
         lambda files: intake.retrain_and_promote(
-            files, lines, rejects, store, experiment, settings
+            files, lines, rejects, store, experiment, settings, unify_labels=True
         ),
     )
     one_class = csv_file(1, *30 * ["fern"], "FERN", "fern ")
@@ -160,6 +164,32 @@ def test_retraining_adds_one_version_per_useful_batch(spark, schema, store, tmp_
     assert_same_rows(spark.sql(stamped).collect(), [(1, 16, 0), (2, 66, 66)])
 
 
+def test_labels_are_compared_exactly_unless_asked_otherwise(spark, schema, store, tmp_path):
+    experiment = Experiment("/stream", *schema.split("."), "model")
+    job = (f"{schema}.lines", f"{schema}.rejects", store, experiment, [BoostingSettings(rounds=1)])
+    feed = Feed(
+        spark, tmp_path, "intake_files", lambda files: intake.retrain_and_promote(files, *job)
+    )
+    feed.deliver([csv_file(1, *9 * ["fern"], "FERN", "fern ")])
+    assert store.read("training_runs").first().classes == ["FERN", "fern", "fern "]
+
+
+def test_overlapping_replays_leave_the_session_alone(spark, odd_folder):
+    before, both_running, seen = spark.conf.getAll, Barrier(2, timeout=120), []
+
+    def note(batch, _):
+        batch.count()
+        both_running.wait()
+        seen.append(
+            (spark.conf.getAll, batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        )
+
+    versions = read_folder_table(spark, odd_folder, "model_versions")
+    job = partial(replay, versions, lambda rows: rows.writeStream.foreachBatch(note), [1])
+    concurrently(spark, [job, job])
+    assert seen == 2 * [(before, "2")] and spark.conf.getAll == before
+
+
 def test_the_main_model_is_promoted_after_every_delivery(spark, small_folder):
     versions = streams.stream_retrain_and_promote(spark, small_folder).toPandas()
     versions = versions.sort_values("model_version")
