@@ -7,8 +7,11 @@ spanning forest of their links:
 
 1. Each node goes to a cell of its home, the largest of its buckets, together with the first node of
    each of its buckets. This is linear, and it connects a group of near copies however large.
-2. A bucket is still open if it holds several components in several cells. There, the cells with
-   nodes outside the bucket's main component meet the bucket's other cells.
+2. A bucket is still open if it holds several components in several cells. Its nodes' private
+   shingles are counted, which rules out, exactly and in linear time, texts that only share a
+   passage or that stray too far from a group.
+3. What is left outside a bucket's main component visits the bucket's other cells. Only this step
+   can grow faster than the input: with many texts that are alike without being linked.
 """
 
 import numpy as np
@@ -28,6 +31,8 @@ from classmill.sources.scratch import checkpoint, measured_checkpoint
 CELL_NODES = 256
 SHINGLES_PER_NODE = 1024
 
+_IS_OPEN = "min(root) != max(root) AND min(cell) != max(cell) AS is_open"
+
 
 def mark_near_duplicates(
     docs: DataFrame,
@@ -79,7 +84,9 @@ def _components(
 ) -> DataFrame:
     texts = spread(keyed_texts(docs, key, text)).withColumn("digest", _digest(F.col("text")))
     sketch = sliced_udf(similarity.band_keys, "n_shingles bigint, buckets array<bigint>")
-    rows = checkpoint(texts.withColumn("sketch", sketch("text")).select("doc_id", "digest", "sketch.*"))
+    rows = checkpoint(
+        texts.withColumn("sketch", sketch("text")).select("doc_id", "digest", "sketch.*")
+    )
     nodes = checkpoint(
         rows.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "buckets")
@@ -109,7 +116,7 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     """The components of the verified links between nodes."""
     members = checkpoint(
         with_totals(
-            nodes.selectExpr("explode(buckets) AS bucket", "node", "load"),
+            nodes.selectExpr("explode(buckets) AS bucket", "node", "load", "n_shingles"),
             "bucket",
             "node",
             ["count(1) AS size", "min(node) AS pivot", "ceil(sum(load)) AS n_cells"],
@@ -117,14 +124,13 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         )
     )
     homes = checkpoint(
-        members.groupBy("node", "load")
+        members.groupBy("node")
         .agg(
             F.expr("max(struct(size, bucket, n_cells)) AS home"),
             F.collect_set("pivot").alias("pivots"),
         )
         .selectExpr(
             "node",
-            "load",
             "pivots",
             "home.bucket AS home",
             "xxhash64(home.bucket, pmod(xxhash64(node), home.n_cells)) AS cell",
@@ -143,50 +149,66 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     roots = connected_components(_verified_links(seats, node_texts, similarity))
 
     unsettled, n_unsettled = measured_checkpoint(_open_buckets(members, homes, roots), "count(1)")
-    if n_unsettled == 0:
+    if n_unsettled:
+        viable = _viable(unsettled, node_texts, similarity)
+        unsettled, n_unsettled = measured_checkpoint(viable, "count(1)")
+    if not n_unsettled:
         return roots
-    links = _verified_links(_meetings(unsettled), node_texts, similarity)
+    links = _verified_links(_visits(unsettled), node_texts, similarity)
     return connected_components(roots.union(links))
 
 
 def _open_buckets(members: DataFrame, homes: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets in which two nodes may be neither compared nor connected yet."""
-    placed = (
-        members.where("node != pivot AND size > 2")
-        .select("bucket", "node")
-        .join(_with_roots(homes.drop("pivots"), roots), "node")
+    others = members.where("node != pivot AND size > 2").drop("size", "pivot", "n_cells")
+    placed = others.join(_with_roots(homes.select("node", "cell"), roots), "node")
+    totals = [_IS_OPEN, "min(n_shingles) AS least_shingles"]
+    return with_totals(placed, "bucket", "node", totals, having="is_open").drop("is_open")
+
+
+def _viable(unsettled: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop members that would miss the threshold even if they shared all that is not private."""
+    shingle = sliced_udf(similarity.shingle_lists, "array<bigint>")
+    private = (
+        node_texts.join(unsettled, "node", "left_semi")
+        .select("node", shingle("text").alias("shingles"))
+        .selectExpr("node", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("n"))
+        .where("n = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_private"))
+    )
+    least_union = "n_shingles + greatest(least_shingles - most_shared, 0)"
+    return (
+        unsettled.join(private, "node", "left")
+        .withColumn("most_shared", F.expr("n_shingles - coalesce(n_private, 0)"))
+        .where(f"100 * most_shared >= {similarity.percent} * ({least_union})")
+        .selectExpr("bucket", "node", "load", "cell", "root", "xxhash64(bucket, root) AS party")
     )
-    is_open = "min(root) != max(root) AND min(cell) != max(cell) AS is_open"
-    return with_totals(placed, "bucket", "node", [is_open], having="is_open").drop("cell")
-
 
-def _meetings(unsettled: DataFrame) -> DataFrame:
-    """Seats at which the open buckets' cells meet, two cells at a time.
 
-    Cells are drawn anew, so that a component which fills cells has its own, and these need not meet
-    one another.
-    """
-    nodes = unsettled.selectExpr("node", "load", "home", "root").distinct()
-    nodes = with_totals(nodes, "root", "node", ["sum(load) >= 1 AS is_large"])
-    nodes = nodes.withColumn("block", F.expr("xxhash64(is_large, if(is_large, root, home))"))
-    cells = checkpoint(
-        with_totals(nodes, "block", "node", ["ceil(sum(load)) AS n_cells"]).selectExpr(
-            "node",
-            "xxhash64(block, pmod(xxhash64(node), n_cells)) AS cell",
-            "if(is_large, struct(n_cells, root), NULL) AS owner",
-        )
-    )
-    present = unsettled.select("bucket", "node").join(cells, "node").drop("node").distinct()
-    present = checkpoint(with_totals(present, "bucket", "cell", ["max(owner) AS main_owner"]))
-    outside = present.where("owner IS NULL OR owner != main_owner")
-    sides = (
-        outside.selectExpr("bucket", "cell AS visitor")
-        .join(present, "bucket")
-        .selectExpr("sort_array(array(visitor, cell)) AS pair")
+def _visits(viable: DataFrame) -> DataFrame:
+    """Seats at which a cell receives all its visitors, a cell's worth of them at a time."""
+    parties = with_totals(viable, "party", "node", ["count(1) AS party_size"])
+    totals = [_IS_OPEN, "max_by(root, struct(party_size, root)) AS main_root"]
+    members = checkpoint(with_totals(parties, "bucket", "node", totals, having="is_open"))
+    wishes = (
+        members.where("root != main_root")
+        .selectExpr("bucket", "node", "load", "cell AS own_cell")
+        .join(members.select("bucket", "cell").distinct(), "bucket")
+        .where("cell != own_cell")
+        .select("cell", "node", "load")
         .distinct()
-        .selectExpr("xxhash64(pair) AS meeting", "posexplode(pair) AS (side, cell)")
     )
-    return sides.join(cells, "cell").selectExpr("meeting AS cell", "node", "side = 0 AS is_probe")
+    visitors = with_totals(wishes, "cell", "node", ["ceil(sum(load)) AS n_turns"]).selectExpr(
+        "cell", "xxhash64(cell, pmod(xxhash64(node), n_turns)) AS turn", "node"
+    )
+    visitors = checkpoint(visitors)
+    hosts = visitors.drop("node").distinct().join(members.select("cell", "node").distinct(), "cell")
+    return visitors.selectExpr("turn AS cell", "node", "true AS is_probe").union(
+        hosts.selectExpr("turn", "node", "false")
+    )
 
 
 def _verified_links(seats: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,7 +219,9 @@ def _verified_links(seats: DataFrame, node_texts: DataFrame, similarity: Similar
             cells = batch["seats"]
             n_bytes = byte_lengths(cells.flatten().field("text"))
             ends = np.cumsum(run_sums(n_bytes, cells.value_lengths().to_numpy()))
-            _, starts, counts = np.unique(ends // SLICE_BYTES, return_index=True, return_counts=True)
+            _, starts, counts = np.unique(
+                ends // SLICE_BYTES, return_index=True, return_counts=True
+            )
             for start, count in zip(starts, counts):
                 yield _forests(cells.slice(start, count), similarity)
 

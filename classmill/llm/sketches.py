@@ -45,6 +45,11 @@ class Similarity:
         is_first = ~pd.Index(within_runs(hashes, counts)).duplicated()
         return hashes[is_first], run_sums(is_first, counts)
 
+    def shingle_lists(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's set, as a list."""
+        shingles, sizes = self.shingle_sets(texts)
+        return lists_of(shingles.view(np.int64), sizes)
+
     def band_keys(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``n_shingles``, and its ``buckets``: a hash of each band of its sketch."""
         shingles, sizes = self.shingle_sets(texts)
@@ -56,7 +61,7 @@ class Similarity:
         return struct_of(n_shingles=sizes, buckets=buckets)
 
     def links(self, shingles: np.ndarray, sizes: np.ndarray, probes: np.ndarray) -> np.ndarray:
-        """Which of the sets at positions ``probes`` reach the threshold with which sets, exactly."""
+        """Which of the sets at ``probes`` reach the threshold with which sets, exactly."""
         order = np.argsort(shingles)
         same = np.diff(shingles[order]) == 0
         follows, leads = np.append(False, same), np.append(same, False)
