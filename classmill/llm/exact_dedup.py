@@ -183,5 +183,7 @@ def _with_ranges(keyed: DataFrame, splitters: list[bytes]) -> DataFrame:
     own = F.substring(key, 1, CONTENT_BYTES)
     return keyed.withColumn("range", F.aggregate(steps, F.lit(0), advance)).withColumn(
         "at_splitter",
-        F.exists(F.array(number, number + 1), lambda at: own.eqNullSafe(splitter(at, CONTENT_BYTES))),
+        F.exists(
+            F.array(number, number + 1), lambda at: own.eqNullSafe(splitter(at, CONTENT_BYTES))
+        ),
     )

@@ -42,7 +42,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Per ``doc_id``: its sorted ``licenses``, ``n_matches``, and ``is_license_text``.
 
-    ``known`` has a ``license_id`` and a ``text`` per wording and defaults to the built-in catalogue.
+    ``known`` has a ``license_id`` and a ``text`` per wording; the default is the catalogue.
     ``n_matches`` counts the matching lines, paragraphs and whole texts; ``is_license_text`` tells
     whether the whole text is one. A wording known under several ids reports all of them.
 
@@ -81,7 +81,9 @@ def _canonical_lines(text: Column) -> Column:
     text = F.lower(text)
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(standard))
-    text = F.regexp_replace(text, f"{_MARGIN}(?:{_COPYRIGHT_LINE}{_UP_TO_TERMS}|{_LIST_MARKER})", "")
+    text = F.regexp_replace(
+        text, f"{_MARGIN}(?:{_COPYRIGHT_LINE}{_UP_TO_TERMS}|{_LIST_MARKER})", ""
+    )
     text = F.regexp_replace(text, _MARGIN + _NOTICE_OPENING, "licensed under ")
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]++", "")
 

@@ -42,7 +42,9 @@ def pack_documents(
         spread(keyed_texts(docs, key, text))
         .select("doc_id", ids.alias("ids"))
         .selectExpr(
-            "*", f"length(ids) DIV {ID_BYTES} AS doc_tokens", "monotonically_increasing_id() AS item"
+            "*",
+            f"length(ids) DIV {ID_BYTES} AS doc_tokens",
+            "monotonically_increasing_id() AS item",
         )
     )
     return tokens.join(lay_out(tokens.select("item", "doc_tokens"), capacity), "item").selectExpr(
@@ -158,9 +160,8 @@ def _in_patterns(pieces: DataFrame, slot_table: DataFrame) -> DataFrame:
     return (
         pieces.withColumn("slot", F.expr("slot_base + rank"))
         .join(F.broadcast(slot_table), has_slot)
-        .selectExpr(
-            "item", "start", "length", "first_sequence + (slot - first_slot) DIV each AS sequence_id"
-        )
+        .withColumn("sequence_id", F.expr("first_sequence + (slot - first_slot) DIV each"))
+        .select("item", "start", "length", "sequence_id")
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
     )
 

@@ -26,7 +26,6 @@ from sentencepiece import SentencePieceProcessor
 from classmill.llm.batches import (
     binaries_of,
     broadcast_model,
-    byte_lengths,
     joined_bytes,
     lists_of,
     offsets_of,
@@ -106,7 +105,9 @@ class PieceModel:
             self._byte_ids[list(char.encode())] if len(self._byte_ids) else self._library.unk_id()
             for char in parts.filter(is_unknown).to_pylist()
         ]
-        return pc.replace_with_mask(encoded, is_unknown, pa.array(map(id_bytes, spelled), pa.binary()))
+        return pc.replace_with_mask(
+            encoded, is_unknown, pa.array(map(id_bytes, spelled), pa.binary())
+        )
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, without the space that encoding puts in front."""
@@ -197,7 +198,9 @@ class PieceCodec:
         @F.arrow_udf("array<bigint>")
         def overhangs(documents: pa.Array) -> pa.Array:
             states = (
-                boundary_states([[tuple(cell.values()) for cell in cells] for cells in chunks.as_py()])
+                boundary_states(
+                    [[tuple(cell.values()) for cell in cells] for cells in chunks.as_py()]
+                )
                 for chunks in documents
             )
             return pa.array((np.array(path) % OVERHANGS for path in states), pa.list_(pa.int64()))
@@ -223,7 +226,9 @@ class PieceCodec:
         return (
             chunks.withColumn("place", F.struct(*document, "position"))
             .join(bounds, "place")
-            .withColumn("ids", backtrace(F.expr("substr(chunk[1] || left(chunk[2], extras), skips + 1)")))
+            .withColumn(
+                "ids", backtrace(F.expr("substr(chunk[1] || left(chunk[2], extras), skips + 1)"))
+            )
             .groupBy(*document, "n_rows")
             .agg(F.expr("flatten(sort_array(collect_list(struct(position, ids))).ids) AS ids"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))

@@ -87,7 +87,7 @@ class PieceLattice:
         return Edges(*map(np.concatenate, zip(*found)))
 
     def search(self, texts: Sequence[str], after: np.ndarray, limits: np.ndarray) -> Paths:
-        """The best paths that follow the pieces ``after`` and start no piece at or past ``limits``."""
+        """The best paths that follow the pieces ``after`` and start no piece from ``limits`` on."""
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         firsts = offsets_of(lengths + 1)[:-1]
         chars = np.insert(code_points("".join(texts)), np.cumsum(lengths), SEPARATOR)
@@ -141,7 +141,9 @@ class _NeighbourFit:
         for piece, number in ids.items():
             symbols = list(piece)
             for step in range(len(piece)):
-                self._lefts[number, step], self._rights[number, step] = ids[symbols[0]], ids[symbols[-1]]
+                self._lefts[number, step], self._rights[number, step] = ids[symbols[0]], ids[
+                    symbols[-1]
+                ]
                 options = [score_of.get(a + b, -np.inf) for a, b in zip(symbols, symbols[1:])]
                 if (best := max(options, default=-np.inf)) == -np.inf:
                     break
@@ -172,7 +174,9 @@ class _NeighbourFit:
         fits, undecided = np.ones(len(left), bool), np.arange(len(left))
         left, right = left * self._lefts.shape[1], right * self._lefts.shape[1]
         while len(undecided):
-            touching = self._rights.take(left).astype(np.int64) << PIECE_BITS | self._lefts.take(right)
+            touching = self._rights.take(left).astype(np.int64) << PIECE_BITS | self._lefts.take(
+                right
+            )
             across = self._join_scores[self._joins.get_indexer(touching)]
             in_left, in_right = self._next_scores.take(left), self._next_scores.take(right)
             joined = (across > in_left) & (across >= in_right)

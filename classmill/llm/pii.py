@@ -48,7 +48,10 @@ def find_pii(docs: DataFrame, tagger: Tagger, key: str = "doc_id", text: str = "
 
     def find(texts: pa.Array) -> pa.Array:
         found = [
-            [(KINDS[span[1]], span[0], span[2], span not in added) for span in sorted([*base, *added])]
+            [
+                (KINDS[span[1]], span[0], span[2], span not in added)
+                for span in sorted([*base, *added])
+            ]
             for base, added in _all_spans(texts, shared.value)
         ]
         return pa.array(found, pa.list_(pa.struct([*_SPAN_FIELDS, ("by_pattern", pa.bool_())])))
@@ -69,10 +72,12 @@ def redact_pii(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame
     return spread(docs).withColumn(text, F.when(column(text).isNotNull(), cleaned))
 
 
-def fit_tagger(labelled: DataFrame, max_windows: int = 6000, n_steps: int = TRAINING_STEPS) -> Tagger:
+def fit_tagger(
+    labelled: DataFrame, max_windows: int = 6000, n_steps: int = TRAINING_STEPS
+) -> Tagger:
     """Train on rows of a ``text`` and its ``spans``, each with ``kind``, ``start`` and ``end``.
 
-    All texts are cut into windows, of which at most ``max_windows`` distinct ones are drawn by hash.
+    All distinct rows are cut into windows, of which at most ``max_windows`` are drawn by hash.
     Each kind gets an equal share, and so do windows without spans, with and without digits. Null
     spans and unknown kinds are ignored. Without any span to learn from, the tagger finds nothing.
     """
@@ -85,8 +90,8 @@ def fit_tagger(labelled: DataFrame, max_windows: int = 6000, n_steps: int = TRAI
 
     windows = checkpoint(
         labelled.select(text_of("text").alias("text"), "spans")
-        .mapInArrow(cut, "stratum int, symbols binary, tags binary")
         .distinct()
+        .mapInArrow(cut, "stratum int, symbols binary, tags binary")
     )
     tagger = Tagger(len(KINDS) + 1)
     sizes = dict(windows.groupBy("stratum").count().collect())
@@ -112,7 +117,7 @@ def pattern_labels(docs: DataFrame, text: str = "text") -> DataFrame:
     """Labelled excerpts of a corpus, for :func:`fit_tagger`.
 
     Each pattern match gives an excerpt as it stands and one in which it is spelled differently.
-    Each text also gives its start or end, a place at random, and a place near a digit if it has one.
+    Each text also gives its start or end, a place at random, and one near a digit if it has any.
     """
 
     def label(texts: pa.Array) -> pa.Array:
@@ -181,7 +186,9 @@ def _excerpt(
         return max(position - first, 0) + (len(middle) - (end - start) if position > start else 0)
 
     nearby = spans[max(bisect_left(spans, (first,)) - 1, 0) : bisect_left(spans, (last,))]
-    labels = [(KINDS[kind], moved(begin), moved(stop)) for begin, kind, stop in nearby if stop > first]
+    labels = [
+        (KINDS[kind], moved(begin), moved(stop)) for begin, kind, stop in nearby if stop > first
+    ]
     return text[first:start] + middle + text[end:last], labels
 
 

@@ -12,7 +12,7 @@ KINDS = ("email", "ip", "card", "phone")
 # A span is its start, its kind's position in KINDS and its end, so that spans sort as reported.
 Span = tuple[int, int, int]
 
-# (*SKIP) changes no match. It keeps a long run from being scanned again from each of its characters.
+# (*SKIP) changes no match. It keeps a long run from being scanned again from each character.
 _PATTERNS = {
     "email": regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
     "ip": regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]++){3}"),

@@ -76,7 +76,9 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good, learned without the labels of a held-out fifth."""
     docs, held_out = _documents(spark, folder), _in_fold(0)
-    classifier = fit_quality_classifier(docs, read_folder_table(spark, folder, "labels").where(~held_out))
+    classifier = fit_quality_classifier(
+        docs, read_folder_table(spark, folder, "labels").where(~held_out)
+    )
     return classifier.score(docs).select(
         "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.3D) AS predicted")
     )
@@ -145,7 +147,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's pattern matches, counted and digested, and all its spans with the tagger's."""
+    """Each document's pattern matches, counted and digested, and all spans with the tagger's."""
     docs = _documents(spark, folder)
 
     def listed(spans: str) -> str:

@@ -32,7 +32,7 @@ PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, rang
 PLAIN_MARKS = '!"#$%&()*+,-./:;=?@[]_|'
 MAX_PLAIN_BYTES = 64
 
-_PROBE = f" It's  Two\twords,\n\nthen 3 more.\r\n{'n '.join(PLAIN_LETTERS)} {' to'.join(PLAIN_MARKS)}"
+_PROBE = f" It's  Two\twords,\n\n3 more.\r\n{'n '.join(PLAIN_LETTERS)} {' to'.join(PLAIN_MARKS)}"
 
 
 class SubwordTokenizer:
@@ -126,7 +126,9 @@ class _Merges:
             for left in (at - 1, at):
                 rows = np.flatnonzero((left >= 0) & (left < length - 2))
                 cells = rows * (length - 1) + left[rows]
-                ranks.ravel()[cells - rows] = self._ranks(symbols.take(cells), symbols.take(cells + 1))
+                ranks.ravel()[cells - rows] = self._ranks(
+                    symbols.take(cells), symbols.take(cells + 1)
+                )
         ids[offsets[runs]], counts[runs] = symbols[:, 0], 1
         return ids[ranges(offsets[:-1], counts)], counts
 

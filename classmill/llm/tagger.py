@@ -44,7 +44,9 @@ class Tagger:
         self.weights["gates"][:, HIDDEN : 2 * HIDDEN, -1] += 1
         self.weights["transitions"] -= 2 * (1 - np.eye(n_tags))
 
-    def fit(self, symbols: np.ndarray, tags: np.ndarray, n_steps: int, batch_size: int = 48) -> None:
+    def fit(
+        self, symbols: np.ndarray, tags: np.ndarray, n_steps: int, batch_size: int = 48
+    ) -> None:
         """Maximise the likelihood of the tags of windows, which are given as rows."""
         optimiser = Adam(self.weights)
         for step in range(n_steps if len(symbols) else 0):
@@ -65,7 +67,9 @@ class Tagger:
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         n_windows, pad = -(-lengths // OWN_CHARS), bytes([PADDING])
         extents = n_windows * OWN_CHARS + MARGIN_CHARS
-        stream = pad * MARGIN_CHARS + b"".join(map(bytes.ljust, encoded, extents, [pad] * len(texts)))
+        stream = pad * MARGIN_CHARS + b"".join(
+            map(bytes.ljust, encoded, extents, [pad] * len(texts))
+        )
         if not n_windows.any():
             return
         windows = np.lib.stride_tricks.sliding_window_view(
@@ -154,7 +158,9 @@ class Tagger:
             d_cell *= keep[step]
 
         d_inputs = d_states[:-1, 0, HIDDEN:-1] + d_states[-2::-1, 1, HIDDEN:-1]
-        by_symbol = [np.bincount(symbols.ravel(), row.ravel(), 256) for row in d_inputs.swapaxes(0, 1)]
+        by_symbol = [
+            np.bincount(symbols.ravel(), row.ravel(), 256) for row in d_inputs.swapaxes(0, 1)
+        ]
         return loss, {
             "embedding": np.stack(by_symbol, axis=1),
             "gates": (d_gates @ states[:-1].mT).sum(axis=0),

@@ -75,10 +75,15 @@ class UnigramModel:
             partial.selectExpr("row", "explode(others) AS word")
             .join(self.counts.where(F.col("n") < least_frequent), "word")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.expr(f"sum(log10(1 + n / {SMOOTHING}D)) AS rare_gain"))
+            .agg(
+                F.count("*").alias("n_rare"),
+                F.expr(f"sum(log10(1 + n / {SMOOTHING}D)) AS rare_gain"),
+            )
         )
         has_end = min(self.n_texts, 1)
-        unseen = math.log10(SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_distinct + has_end + 1)))
+        unseen = math.log10(
+            SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_distinct + has_end + 1))
+        )
         gain = F.col("gain") + F.zeroifnull("rare_gain") + math.log10(1 + self.n_texts / SMOOTHING)
         return partial.join(rare, "row", "left").select(
             "doc_id",

@@ -2,8 +2,8 @@
 
 Hosts run words together, as in ``bestcasinobonus``. Each run of letters is therefore split into the
 likeliest words of a unigram lexicon by the Viterbi algorithm. The lexicon and the classifier's
-weights stay tables of any size: a run meets the lexicon by joining its substrings to it. All of this
-happens once per distinct run or address, so a host with a third of the pages costs no more than any.
+weights stay tables of any size: a run meets the lexicon by joining its substrings to it. All this
+happens once per distinct run or address, so a host with a third of the pages is split only once.
 """
 
 import math
@@ -33,7 +33,7 @@ SUSPECT_WORDS = tuple(
 
 
 def split_urls(pages: DataFrame, key: str = "page_id", url: str = "url") -> DataFrame:
-    """``page_id``, the ``host`` with A to Z lower-cased, and the ``path`` without query or fragment.
+    """``page_id``, the ``host`` with A to Z lower-cased, and the ``path`` up to query or fragment.
 
     Both are empty for a null URL and for one without ``://``.
     """
@@ -46,7 +46,9 @@ def page_lexicon(pages: DataFrame, html: str = "html") -> DataFrame:
     """Each ``word`` of the letters a to z in all pages, with its number ``n`` of occurrences."""
     return (
         word_counts(pages, text_of(html))
-        .selectExpr(r"explode(split(regexp_replace(word, '<[^<>]*>', ' '), '\\P{L}+')) AS word", "n")
+        .selectExpr(
+            r"explode(split(regexp_replace(word, '<[^<>]*>', ' '), '\\P{L}+')) AS word", "n"
+        )
         .where("word RLIKE '^[a-z]+$'")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
@@ -106,7 +108,7 @@ def judge_urls(
 
 
 def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each distinct ``name`` with its likeliest ``words``; what no word covers stays in one piece."""
+    """Each distinct ``name`` with its likeliest ``words``; what no word covers stays whole."""
     lexicon, total = measured_checkpoint(
         lexicon.where("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "coalesce(sum(n), 1)"
     )
@@ -119,7 +121,9 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
     names = checkpoint(names.distinct().withColumn("number", F.monotonically_increasing_id()))
     substrings = names.selectExpr(
         "number", f"explode(regexp_extract_all(name, '(?=(.{{1,{MAX_WORD_CHARS}}}))')) AS rest"
-    ).selectExpr("number", "explode(transform(sequence(1, length(rest)), n -> left(rest, n))) AS word")
+    ).selectExpr(
+        "number", "explode(transform(sequence(1, length(rest)), n -> left(rest, n))) AS word"
+    )
     substrings = checkpoint(substrings.distinct())
     used = lexicon.join(substrings.select("word").distinct(), "word")
     known = lookup(substrings, used, ["word"], "inner").groupBy("number")
@@ -159,12 +163,14 @@ def _tokens(addresses: DataFrame, lexicon: DataFrame, suspect_words: Sequence[st
     runs = addresses.selectExpr(
         "address", "stack(2, 'host', host, 'path', lower(path)) AS (part, text)"
     ).selectExpr("address", "part", "explode(regexp_extract_all(text, '[a-z]+', 0)) AS name")
-    # Suspect words are rare in prose, but must be found in names: each counts as one word in 10,000.
+    # Suspect words are rare in prose, but must be found in names: each counts as 1 word in 10,000.
     suspects = lexicon.agg(F.expr("1 + coalesce(sum(n), 0) DIV 10000 AS n")).select(
         F.explode(_words_literal(suspect_words)).alias("word"), "n"
     )
     segmented = segment_names(runs.select("name"), lexicon.select("word", "n").union(suspects))
-    words = lookup(runs, segmented, ["name"]).selectExpr("address", "part", "explode(words) AS word")
+    words = lookup(runs, segmented, ["name"]).selectExpr(
+        "address", "part", "explode(words) AS word"
+    )
     return words.distinct()
 
 

@@ -35,7 +35,7 @@ class WordVectors:
         return self.table.shape[1] + 3
 
     def pooled(self, texts: pa.Array) -> np.ndarray:
-        """Per text: its mean vector, the variance about that, neighbours' mean cosine, log length."""
+        """Per text: mean vector, variance about it, neighbours' mean cosine and log length."""
         words = split_words(texts)
         rows = (words.hashes() % np.uint64(len(self.table))).view(np.int64)
         sums, cosines = np.zeros((len(texts), self.table.shape[1])), np.zeros(len(texts))
