@@ -5,13 +5,15 @@ checkpoint folder and read back as the next stage's ``docs``, so that losing an
 repeats an earlier stage. All stages but the last keep the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classmill.llm.exact_dedup import drop_exact_duplicates
 from classmill.llm.frames import stored
 from classmill.llm.near_dedup import drop_near_duplicates
-from classmill.llm.packing import pack_documents
+from classmill.llm.packing import assemble_sequences, pack_documents
 from classmill.llm.pii import fit_tagger, pattern_labels, redact_pii
 from classmill.llm.quality_rules import drop_low_quality
 from classmill.llm.queries import (
@@ -21,6 +23,7 @@ from classmill.llm.queries import (
     tokenizer_file,
     with_checksums,
 )
+from classmill.session import session_builder
 from classmill.sources.tables import read_folder_table
 
 
@@ -66,3 +69,17 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, folder))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write its sequences padded with the end id."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    pieces = run(session_builder("corpus-pipeline").getOrCreate(), arguments.folder)
+    assemble_sequences(pieces, END_ID, SEQUENCE_TOKENS).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
