@@ -1,10 +1,10 @@
 """The licence texts and one-line notices that are known unless a caller brings others."""
 
+import json
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-
-from classmill.sources.tables import literal_frame
+from pyspark.sql import functions as F
 
 _RESERVATION = "All rights reserved."
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification,
@@ -119,7 +119,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
             titles = ("", f"{names[0]} License", f"The {names[0]} License ({license_id})")
             for heading in product(titles, ("", _RESERVATION)):
                 wordings.append((license_id, "\n".join([*heading, TEXTS[license_id]])))
-    return literal_frame(spark, wordings, "license_id string, text string")
+    pairs = spark.tvf.explode(F.from_json(F.lit(json.dumps(wordings)), "array<array<string>>"))
+    return pairs.selectExpr("col[0] AS license_id", "col[1] AS text")
 
 
 def _names() -> dict[str, list[str]]:

@@ -14,6 +14,8 @@ spanning forest of their links:
    can grow faster than the input: with many texts that are alike without being linked.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -132,7 +134,6 @@ def _roots(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         .selectExpr(
             "node",
             "pivots",
-            "home.bucket AS home",
             "xxhash64(home.bucket, pmod(xxhash64(node), home.n_cells)) AS cell",
         )
     )
@@ -214,7 +215,7 @@ def _visits(viable: DataFrame) -> DataFrame:
 def _verified_links(seats: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each cell's probes with all of its nodes, and return a forest of the links."""
 
-    def verify(batches):
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = batch["seats"]
             n_bytes = byte_lengths(cells.flatten().field("text"))

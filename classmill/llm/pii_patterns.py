@@ -44,13 +44,15 @@ def is_plausible(kind: str, value: str) -> bool:
     """Whether a value, however its parts are separated, has the parts that its kind needs."""
     if kind == "email":
         return _SPELLED_EMAIL.search(value.lower()) is not None
+    if any(map(str.isalpha, value.replace("dot", "") if kind == "ip" else value)):
+        return False
     numbers = _NUMBER.findall(value)
     digits = "".join(numbers)
     if kind == "ip":
         return len(numbers) == 4 and all(int(part.lstrip("0")[:4] or 0) <= 255 for part in numbers)
     if kind == "card":
         return 14 <= len(digits) <= 19 and passes_luhn(digits)
-    return 10 <= len(digits) <= 15 and not any(map(str.isalpha, value))
+    return 10 <= len(digits) <= 15
 
 
 def passes_luhn(digits: str) -> bool:
