@@ -17,9 +17,11 @@ LARGE_SLICE_BYTES = 12 << 20
 ROW_BYTES = 256
 
 
-def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+def slices(
+    values: pa.Array, max_bytes: int = SLICE_BYTES, row_bytes: int = ROW_BYTES
+) -> Iterator[pa.Array]:
     """Consecutive runs of strings or binaries, each within ``max_bytes`` plus one value."""
-    ends = np.cumsum(byte_lengths(values) + ROW_BYTES)
+    ends = np.cumsum(byte_lengths(values) + row_bytes)
     cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(values)]):
         yield values[start:end]

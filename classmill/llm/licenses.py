@@ -27,6 +27,7 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
+# A margin is the start of a line up to its first word, such as a comment marker or a bullet.
 _MARGIN = r"(?md)^[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT_LINE = r"(?:copyright[ :]*+(?:\(c\)|©|\d{4}|[<\[])|©|\(c\) *+\d{4})"
 _UP_TO_TERMS = r"[^\n]*?(?=all rights reserved|(?:licensed|released) under|$)"
@@ -81,9 +82,8 @@ def _canonical_lines(text: Column) -> Column:
     text = F.lower(text)
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(standard))
-    text = F.regexp_replace(
-        text, f"{_MARGIN}(?:{_COPYRIGHT_LINE}{_UP_TO_TERMS}|{_LIST_MARKER})", ""
-    )
+    ignored = f"{_MARGIN}(?:{_COPYRIGHT_LINE}{_UP_TO_TERMS}|{_LIST_MARKER})"
+    text = F.regexp_replace(text, ignored, "")
     text = F.regexp_replace(text, _MARGIN + _NOTICE_OPENING, "licensed under ")
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]++", "")
 

@@ -141,9 +141,8 @@ class _NeighbourFit:
         for piece, number in ids.items():
             symbols = list(piece)
             for step in range(len(piece)):
-                self._lefts[number, step], self._rights[number, step] = ids[symbols[0]], ids[
-                    symbols[-1]
-                ]
+                self._lefts[number, step] = ids[symbols[0]]
+                self._rights[number, step] = ids[symbols[-1]]
                 options = [score_of.get(a + b, -np.inf) for a, b in zip(symbols, symbols[1:])]
                 if (best := max(options, default=-np.inf)) == -np.inf:
                     break
@@ -174,10 +173,8 @@ class _NeighbourFit:
         fits, undecided = np.ones(len(left), bool), np.arange(len(left))
         left, right = left * self._lefts.shape[1], right * self._lefts.shape[1]
         while len(undecided):
-            touching = self._rights.take(left).astype(np.int64) << PIECE_BITS | self._lefts.take(
-                right
-            )
-            across = self._join_scores[self._joins.get_indexer(touching)]
+            last, first = self._rights.take(left).astype(np.int64), self._lefts.take(right)
+            across = self._join_scores[self._joins.get_indexer(last << PIECE_BITS | first)]
             in_left, in_right = self._next_scores.take(left), self._next_scores.take(right)
             joined = (across > in_left) & (across >= in_right)
             fits[undecided[joined]] = False

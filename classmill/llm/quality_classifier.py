@@ -131,9 +131,8 @@ def fit_quality_classifier(
         .withColumn("draw", unit_hash("doc_id")),
         "count(1)",
     )
-    drawn = targets.where(
-        F.col("draw") * n_targets < max_examples
-    ).orderBy("draw").limit(max_examples)
+    is_drawn = F.col("draw") * n_targets < max_examples
+    drawn = targets.where(is_drawn).orderBy("draw").limit(max_examples)
 
     shared, n_inputs = broadcast_model(docs.sparkSession, vectors), vectors.n_pooled
 

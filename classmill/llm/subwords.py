@@ -126,9 +126,7 @@ class _Merges:
             for left in (at - 1, at):
                 rows = np.flatnonzero((left >= 0) & (left < length - 2))
                 cells = rows * (length - 1) + left[rows]
-                ranks.ravel()[cells - rows] = self._ranks(
-                    symbols.take(cells), symbols.take(cells + 1)
-                )
+                ranks.put(cells - rows, self._ranks(symbols.take(cells), symbols.take(cells + 1)))
         ids[offsets[runs]], counts[runs] = symbols[:, 0], 1
         return ids[ranges(offsets[:-1], counts)], counts
 

@@ -67,9 +67,8 @@ class Tagger:
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         n_windows, pad = -(-lengths // OWN_CHARS), bytes([PADDING])
         extents = n_windows * OWN_CHARS + MARGIN_CHARS
-        stream = pad * MARGIN_CHARS + b"".join(
-            map(bytes.ljust, encoded, extents, [pad] * len(texts))
-        )
+        padded = (own.ljust(extent, pad) for own, extent in zip(encoded, extents))
+        stream = pad * MARGIN_CHARS + b"".join(padded)
         if not n_windows.any():
             return
         windows = np.lib.stride_tricks.sliding_window_view(

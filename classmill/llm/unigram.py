@@ -81,9 +81,8 @@ class UnigramModel:
             )
         )
         has_end = min(self.n_texts, 1)
-        unseen = math.log10(
-            SMOOTHING / (self.n_tokens + SMOOTHING * (self.n_distinct + has_end + 1))
-        )
+        n_outcomes = self.n_distinct + has_end + 1
+        unseen = math.log10(SMOOTHING / (self.n_tokens + SMOOTHING * n_outcomes))
         gain = F.col("gain") + F.zeroifnull("rare_gain") + math.log10(1 + self.n_texts / SMOOTHING)
         return partial.join(rare, "row", "left").select(
             "doc_id",

@@ -119,11 +119,9 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
         return pa.array((viterbi_words(*row, total) for row in rows), pa.list_(pa.string()))
 
     names = checkpoint(names.distinct().withColumn("number", F.monotonically_increasing_id()))
-    substrings = names.selectExpr(
-        "number", f"explode(regexp_extract_all(name, '(?=(.{{1,{MAX_WORD_CHARS}}}))')) AS rest"
-    ).selectExpr(
-        "number", "explode(transform(sequence(1, length(rest)), n -> left(rest, n))) AS word"
-    )
+    rests = f"explode(regexp_extract_all(name, '(?=(.{{1,{MAX_WORD_CHARS}}}))')) AS rest"
+    prefixes = "explode(transform(sequence(1, length(rest)), n -> left(rest, n))) AS word"
+    substrings = names.selectExpr("number", rests).selectExpr("number", prefixes)
     substrings = checkpoint(substrings.distinct())
     used = lexicon.join(substrings.select("word").distinct(), "word")
     known = lookup(substrings, used, ["word"], "inner").groupBy("number")
@@ -168,10 +166,8 @@ def _tokens(addresses: DataFrame, lexicon: DataFrame, suspect_words: Sequence[st
         F.explode(_words_literal(suspect_words)).alias("word"), "n"
     )
     segmented = segment_names(runs.select("name"), lexicon.select("word", "n").union(suspects))
-    words = lookup(runs, segmented, ["name"]).selectExpr(
-        "address", "part", "explode(words) AS word"
-    )
-    return words.distinct()
+    split_runs = lookup(runs, segmented, ["name"])
+    return split_runs.selectExpr("address", "part", "explode(words) AS word").distinct()
 
 
 def _words_literal(words: Sequence[str]) -> Column:
