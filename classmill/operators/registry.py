@@ -27,10 +27,24 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def latest_runs(store: TrackingStore) -> DataFrame:
-    """Each name's latest version with the columns of its run, which are null if that is unknown."""
-    latest = latest_versions(store.read("model_versions"))
-    return latest.join(store.read("training_runs"), "run_id", "left")
+def with_run_columns(
+    store: TrackingStore, versions: DataFrame, *columns: Column | str
+) -> DataFrame:
+    """Add columns of each version's run, null if that is unknown. Any number may share a run."""
+    return lookup(versions, store.read("training_runs").select("run_id", *columns), ["run_id"])
+
+
+def latest_runs(store: TrackingStore, *columns: Column | str) -> DataFrame:
+    """Each name's latest version with some columns of its run."""
+    latest = latest_versions(store.read("model_versions")).drop("n_versions")
+    return with_run_columns(store, latest, *columns)
+
+
+def versions_with_classes(store: TrackingStore, registered_name: str) -> DataFrame:
+    """The ``run_id``, ``model_version`` and ``classes`` of a name's versions that have classes."""
+    own = store.read("model_versions").where(F.col("registered_name") == registered_name)
+    described = with_run_columns(store, own.select("run_id", "model_version"), "classes")
+    return described.where("classes IS NOT NULL")
 
 
 def next_versions(store: TrackingStore) -> DataFrame:

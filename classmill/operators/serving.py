@@ -122,9 +122,7 @@ def validate_requests(
     store: TrackingStore, requests: DataFrame, features: Sequence[str]
 ) -> DataFrame:
     """Add a ``verdict`` against the latest version's signature, and the first ``bad_input``."""
-    signatures = latest_runs(store).select(
-        "registered_name", "model_version", signature_inputs("signature").alias("inputs")
-    )
+    signatures = latest_runs(store, signature_inputs("signature").alias("inputs")).drop("run_id")
     unknown = F.get(F.array_except("inputs", F.lit(list(features))), 0)
     absent = F.array(*(F.when(numeric(name).isNull(), name) for name in features))
     checked = lookup(requests, signatures.withColumn("unknown", unknown), ["registered_name"])
@@ -141,7 +139,7 @@ def validate_requests(
 
 def unseen_labels(store: TrackingStore, requests: DataFrame) -> DataFrame:
     """Confirmed labels that a name's latest version has no class for, and their share."""
-    classes = latest_runs(store).where("classes IS NOT NULL").select("registered_name", "classes")
+    classes = latest_runs(store, "classes").select("registered_name", "classes").dropna()
     labelled = lookup(
         requests.where("confirmed_species IS NOT NULL"), classes, ["registered_name"], "inner"
     )

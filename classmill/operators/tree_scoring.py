@@ -143,17 +143,12 @@ class TreeScorer:
             position = pc.index_in(bucket["_run"], described["_run"], skip_nulls=True)
             columns = {name: bucket[name] for name in own}
             columns |= {field.name: described[field.name].take(position) for field in taken}
-            forest = Forest.from_nodes(
-                model_rows.filter(model_rows["node_no"].is_valid()), features
+            trees = model_rows.filter(model_rows["node_no"].is_valid())
+            margins = Forest.from_nodes(trees, features).add_leaves(
+                bucket["_run"].combine_chunks(),
+                matrix(bucket["_values"].flatten()),
+                columns["margins"].combine_chunks(),
             )
-            run_ids, values, margins = (
-                part.combine_chunks() for part in (
-                    bucket["_run"],
-                    bucket["_values"],
-                    columns["margins"],
-                )
-            )
-            margins = forest.add_leaves(run_ids, matrix(values.flatten()), margins)
             return pa.table(columns | {"margins": margins})
 
         # No run has more slices than there are buckets, so no bucket gets the same trees twice.

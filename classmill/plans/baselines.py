@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from classmill.functions.probabilities import class_array, code_of, decode_label
 from classmill.operators.lookups import LookupTable
 from classmill.operators.predictions import argmax_class, class_columns
-from classmill.operators.registry import in_experiment_schema, latest_runs
+from classmill.operators.registry import in_experiment_schema, latest_runs, versions_with_classes
 from classmill.plans.experiments import MONITORING_ENABLED
 from classmill.sources.scratch import checkpoint
 from classmill.sources.tables import append_table
@@ -34,12 +34,7 @@ def append_version_baselines(
     The lowest version with classes sets the columns. Later versions are matched to them by name
     and appended together, and those with other classes are refused whole.
     """
-    versions = checkpoint(
-        store.read("model_versions")
-        .where(F.col("registered_name") == registered_name)
-        .join(store.read("training_runs").where("classes IS NOT NULL"), "run_id")
-        .select("run_id", "model_version", "classes")
-    )
+    versions = checkpoint(versions_with_classes(store, registered_name))
     first = versions.orderBy("model_version").first()
     if first is None:
         return AppendedBaselines([], versions)
@@ -72,7 +67,7 @@ def append_monitored_baselines(
             in_experiment_schema("baseline_table").alias("target_table"),
         )
     )
-    latest = latest_runs(store).select("registered_name", "model_version", "run_id", "classes")
+    latest = latest_runs(store, "classes")
     rows = _named_scores(scores, monitored.join(latest, "registered_name")).select(
         "experiment_id",
         "score_id",

@@ -12,6 +12,7 @@ from classmill.operators.drift import feature_drift, live_accuracy_vs_baseline,
 from classmill.operators.features import Roles
 from classmill.operators.lookups import lookup
 from classmill.operators.predictions import probabilities_of
+from classmill.operators.registry import versions_with_classes
 from classmill.operators.serving import unique_requests
 from classmill.plans.experiments import Experiment
 from classmill.session import concurrently
@@ -52,11 +53,8 @@ def monitor(
 def baseline_scores(store: TrackingStore, experiment: Experiment, key: Sequence[str]) -> DataFrame:
     """An experiment's baseline table as raw holdout scores, the form that baseline reports take."""
     baseline = read_snapshot(store.spark, experiment.qualified_baseline_table)
-    versions = (
-        store.read("model_versions")
-        .where(F.col("registered_name") == experiment.registered_name)
-        .join(store.read("training_runs"), "run_id")
-        .selectExpr("model_version", "run_id AS _run_id", "classes AS _classes")
+    versions = versions_with_classes(store, experiment.registered_name).selectExpr(
+        "model_version", "run_id AS _run_id", "classes AS _classes"
     )
     return lookup(baseline, versions, ["model_version"], "inner").select(
         F.struct(*map(column, key)).alias("score_id"),

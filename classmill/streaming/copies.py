@@ -1,10 +1,14 @@
 """Dropping redelivered copies, of which a single row may have any number."""
 
+import logging
+
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each row of a stream once, by a whole-number ``key`` that is never null.
@@ -14,6 +18,9 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     therefore dropped first, so that a flood of them does not reach the one task that has their key.
     Only the keys pass through Python for that.
     """
+    provider = stream.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass")
+    if "RocksDB" not in provider:
+        log.warning("Every key seen will stay on the heap; see classmill.session.STREAM_SETTINGS")
 
     @F.arrow_udf("boolean")
     def is_first(keys: pa.Array) -> pa.Array:

@@ -1,7 +1,7 @@
 """Reports on a few rows against results worked out by hand: ties, nulls, copies, refusals."""
 
 import json
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -15,43 +15,11 @@ from classmill.queries import flora, monitoring, preparation, serving, tracking
 from classmill.sources.schemas import MEASUREMENTS, SCHEMAS
 from tests.odd_tables import HEADER, MAIN, write_folder
 from tests.support import assert_same_rows
+from tests.typed_rows import accuracy, day, request, run, stump, version
 
 NAN = float("nan")
 
 
-def day(number: int) -> datetime:
-    return datetime(2025, 7, number)
-
-
-def run(run_id, classes=("a", "b"), experiment=1, status="FINISHED", ended=1, **fields):
-    params = list(fields.get("params", {}).items())
-    kind, signature = fields.get("kind", "boosted"), fields.get("signature")
-    return run_id, experiment, kind, status, day(1), ended and day(
-        ended
-    ), "", params, classes, signature
-
-
-def version(number, run_id, name=MAIN, registered=9):
-    return name, number, run_id, day(registered)
-
-
-def request(number, name=MAIN, label=None, values=(1.0, 1.0, 1.0, 1.0), asked=20):
-    return number, name, None, day(asked), day(asked), *values, label
-
-
-def accuracy(entry_id, run_id, value, logged=1):
-    return entry_id, run_id, "accuracy", value, day(logged)
-
-
-def stump(run_id, feature="sepal_length", threshold=5.0, gain=1.0, round_no=1):
-    """A round that predicts the first of two classes up to the threshold, and else the second."""
-    leaves = [(0, 2, 1.0), (0, 3, -1.0), (1, 1, 0.0)]
-    return [(run_id, round_no, 0, 1, feature, threshold, False, gain, 1.0, None)] + [
-        (run_id, round_no, code, node, None, None, None, None, 1.0, value)
-        for code, node, value in leaves
-    ]
-
-
 @pytest.fixture
 def folder_of(spark, tmp_path):
     return lambda **tables: write_folder(tmp_path, dict.fromkeys(SCHEMAS, []) | tables)

@@ -15,7 +15,7 @@ from classmill.queries.flora import QUARTER_CENTIMETRES, REQUEST_ROLES
 from classmill.sources.schemas import MEASUREMENTS, SCHEMAS
 from tests.odd_tables import write_folder
 from tests.support import assert_same_rows
-from tests.test_reports_by_hand import request, run, stump, version
+from tests.typed_rows import request, run, stump, version
 
 EXPECTED_SETTINGS = {
     "large": BoostingSettings(eta=0.5, max_depth=2, gamma=0, rounds=2, patience=None),
@@ -32,6 +32,7 @@ def folder(spark, tmp_path):
         request(number, name, label, (ord(label or "a") % 4 + draw.random() * 2, None, 1.0, 1.0))
         for number, (name, label) in enumerate(listed)
     ]
+    served = zip(labels, ["tuned", "plain", "plain", "purged"])
     tables = {
         "training_runs": [
             run("tuned", params={"eta": "5e-1", "max_depth": "2.0", "gamma": "0"}),
@@ -39,11 +40,7 @@ def folder(spark, tmp_path):
             run("purged"),
         ],
         "tree_nodes": stump("tuned") + stump("tuned", round_no=2) + stump("plain"),
-        "model_versions": [
-            version(4, run_id, name) for name, run_id in zip(
-                labels, ["tuned", "plain", "plain", "purged"]
-            )
-        ],
+        "model_versions": [version(4, run_id, name) for name, run_id in served],
         "scoring_requests": requests + requests[:5],
     }
     return write_folder(tmp_path, dict.fromkeys(SCHEMAS, []) | tables)
@@ -57,10 +54,8 @@ def test_each_name_gets_the_model_of_its_own_requests_once(spark, folder, set_li
         retrain_served(store, requests, REQUEST_ROLES, QUARTER_CENTIMETRES, baselines, "nightly")
 
     added = store.read("model_versions").where("model_version > 4")
-    runs = added.join(store.read("training_runs"), "run_id").join(
-        store.read("run_metrics"), "run_id"
-    )
-    runs = {row.registered_name: row for row in runs.collect()}
+    measured = store.read("training_runs").join(store.read("run_metrics"), "run_id")
+    runs = {row.registered_name: row for row in added.join(measured, "run_id").collect()}
     assert added.count() == 2 and runs.keys() == EXPECTED_SETTINGS.keys()
     for name, settings in EXPECTED_SETTINGS.items():
         own = requests.where((F.col("registered_name") == name) & REQUEST_ROLES.is_labelled)
