@@ -49,9 +49,8 @@ def test_a_large_group_of_copies_is_split_over_ranges(skewed):
 
 
 def test_normalised_texts_are_compared(spark):
-    docs = documents(spark, [(3, "A  b\n"), (2, " a B"), (1, "ab")]).toDF(
-        "id", "the.body", *(f"other{n}" for n in range(len(documents(spark, []).columns) - 2))
-    )
+    docs = documents(spark, [(3, "A  b\n"), (2, " a B"), (1, "ab")])
+    docs = docs.withColumnsRenamed({"doc_id": "id", "text": "the.body"})
     marked = mark_exact_duplicates(docs, "id", "the.body", exact_dedup.fold_case_and_space)
     expected = [(3, 2, 2, False), (2, 2, 2, True), (1, 1, 1, True)]
     assert_same_rows(marked.drop("text_sha256").collect(), expected)

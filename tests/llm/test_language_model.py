@@ -37,9 +37,8 @@ def weights():
 def test_odd_rows_are_scored_by_both_models(spark, tmp_path):
     rows = [*odd_texts(), *((key, f"Only {key} has this") for key in range(10, 30))]
     training = [row for row in rows if row[0] is None or zlib.crc32(b"%d" % row[0]) % 5 != 1]
-    found = queries.language_model_scores(
-        spark, folder_of(documents(spark, rows), tmp_path)
-    ).collect()
+    folder = folder_of(documents(spark, rows), tmp_path)
+    found = queries.language_model_scores(spark, folder).collect()
     baseline = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in found]
     assert_same_rows(baseline, plain_baseline(rows, training))
     assert sum(row.held_out for row in found) == len(rows) - len(training) > 0
@@ -98,9 +97,7 @@ def test_gradients_equal_finite_differences(weights):
     for name, gradient in attention.gradients(weights, inputs, classes, is_real).items():
         step = 1e-6 * random.normal(size=gradient.shape)
         up, down = (
-            -np.log(
-                attention.class_probabilities(weights | {name: moved}, inputs, classes)
-            )[is_real].sum()
+            attention.class_probabilities(weights | {name: moved}, inputs, classes)[is_real]
             for moved in (weights[name] + step, weights[name] - step)
         )
-        assert (up - down) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4), name
+        assert np.log(down / up).sum() / 2 == pytest.approx((gradient * step).sum(), rel=1e-4), name

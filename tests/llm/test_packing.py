@@ -53,11 +53,9 @@ def test_column_generation_reaches_a_known_optimum():
 
 
 def test_the_rounded_plan_beats_filling_one_sequence_after_another():
+    sizes, demand = np.array([19, 34, 35, 40]), np.array([500, 700, 400, 100])
     rounded, greedy = (
-        sum(
-            uses
-            for _, uses in plan(np.array([19, 34, 35, 40]), np.array([500, 700, 400, 100]), 100)
-        )
+        sum(uses for _, uses in plan(sizes, demand, 100))
         for plan in (cutting_stock.cutting_plan, cutting_stock._greedy_plan)
     )
     assert rounded < 0.97 * greedy
@@ -79,10 +77,8 @@ def test_every_id_lies_in_one_piece_with_little_padding_and_few_cuts(spark, smal
     ids = {key: [*library_ids(text), 2] for key, text in texts.items()}
     for piece in pieces.itertuples():
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
-        assert (piece.ids_crc32, piece.doc_tokens) == (
-            zlib.crc32(id_bytes(own)),
-            len(ids[piece.doc_id]),
-        )
+        assert piece.ids_crc32 == zlib.crc32(id_bytes(own))
+        assert piece.doc_tokens == len(ids[piece.doc_id])
     assert pieces.groupby("doc_id").length.sum().to_dict() == {key: len(ids[key]) for key in ids}
     assert_gapless(pieces, "doc_id", "start")
     assert_gapless(pieces, "sequence_id", "offset")

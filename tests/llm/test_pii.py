@@ -4,6 +4,7 @@ Every address and number here is made up for the tests.
 """
 
 import hashlib
+import os
 import re
 from itertools import product
 
@@ -30,25 +31,23 @@ PLAIN_PATTERNS = (
 FRAGMENTS = [*"a@.-_+ (é", "1.", "25", "256", "007.", "b@c.d", "+1 555", CARD, "4111 "]
 
 
+def passes(kind: str, value: str) -> bool:
+    digits = [int(char) for char in reversed(value) if char.isdigit()]
+    if kind == "ip":
+        return all(int(part) <= 255 for part in value.split("."))
+    if kind == "card":
+        total = sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])
+        return 14 <= len(digits) <= 19 and total % 10 == 0
+    return kind == "email" or 10 <= len(digits) <= 15
+
+
 def plain_spans(text: str) -> list[tuple]:
-    def passes(kind: int, value: str) -> bool:
-        digits = [int(char) for char in reversed(value) if char.isdigit()]
-        total = sum(
-            d if at % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for at, d in enumerate(digits)
-        )
-        if kind == 1:
-            return all(int(part) <= 255 for part in value.split("."))
-        return [
-            True,
-            None,
-            14 <= len(digits) <= 19 and total % 10 == 0,
-            10 <= len(digits) <= 15,
-        ][kind]
-
-    matches = (
-        (kind, own) for kind, rule in enumerate(PLAIN_PATTERNS) for own in re.finditer(rule, text)
+    return sorted(
+        (match.start(), kind, match.end())
+        for kind, pattern in enumerate(PLAIN_PATTERNS)
+        for match in re.finditer(pattern, text)
+        if passes(KINDS[kind], match[0])
     )
-    return sorted((own.start(), kind, own.end()) for kind, own in matches if passes(kind, own[0]))
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +87,14 @@ def test_odd_rows_are_reported_with_their_digests(spark, tmp_path):
     assert_same_rows(found, [report(*row) for row in rows])
 
 
+def test_the_tagger_alone_finds_the_matches_in_texts_that_it_never_saw(trained, medium_folder):
+    larger = read_pandas(os.path.join(os.path.dirname(medium_folder), "sf0.1"), "documents")
+    texts = [text for text in larger.text[2_000:5_000] if pattern_spans(text)]
+    expected = {(row, *span) for row, text in enumerate(texts) for span in pattern_spans(text)}
+    found = {(row, start, tag - 1, end) for row, start, tag, end in trained.spans(texts)}
+    assert len(found & expected) >= 0.85 * len(expected) > 100
+
+
 def test_other_spellings_are_redacted_also_across_windows(spark, trained, small_folder):
     filler = re.sub("[0-9@]", "", read_pandas(small_folder, "documents").text[2])
     hidden = {
