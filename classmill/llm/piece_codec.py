@@ -14,7 +14,7 @@ An ordinary document is a single chunk whose states are known, so it needs only
 
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,7 @@ from classmill.operators.partitioning import spread
 from classmill.sources.scratch import checkpoint
 
 ENCODING_SLICE_BYTES = 6 << 20
+SEARCH_BYTES = 1 << 18
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # A boundary state is (piece + 1) * OVERHANGS + the characters by which the piece overhangs.
@@ -85,7 +86,7 @@ class PieceModel:
         data = joined_bytes(pa.array(normalised, pa.string()))
         parts = pc.dictionary_encode(binaries_of(data, offsets_of(np.concatenate(sizes))))
         distinct = parts.dictionary.cast(pa.string())
-        encoded = [self._encode_parts(some) for some in slices(distinct, ENCODING_SLICE_BYTES)]
+        encoded = [self._encode_parts(some) for some in slices(distinct, SEARCH_BYTES, row_bytes=1)]
         words = Words(distinct, parts.indices.to_numpy(), np.array(list(map(len, sizes))))
         ids, counts = read_ids(ids_of_texts(words, pa.concat_arrays(encoded)))
         return lists_of(ids.view(np.int32), counts)
@@ -242,38 +243,47 @@ def transfer_matrices(lattice: PieceLattice, chunks: Sequence[Sequence[str]]) ->
     All paths share whatever lies between a chunk's first and last cut, so that stretch only adds a
     constant. The matrix is then the outer sum of the ways to the first cut and from the last.
     """
-    searches, plans = [], []
-    for before, own, after in chunks:
+    searches, plans = [], {}
+    for before, own, after in set(map(tuple, chunks)):
         starts, ends, pieces = lattice.edges(code_points(before + (own + after)[: lattice.longest]))
         enters = (starts < len(before)) & (ends >= len(before))
         entries = [*zip(pieces[enters].tolist(), (ends[enters] - len(before)).tolist())]
         cuts = lattice.cuts(code_points(own)).tolist()
         head, limit = (own[: cuts[0]], cuts[0]) if cuts else (own + after, len(own))
-        plans.append((entries or [(NO_PIECE, 0)], len(searches), bool(cuts)))
-        searches += [(head[skip:], piece, limit - skip) for piece, skip in plans[-1][0]]
+        entries = entries or [(NO_PIECE, 0)]
+        plans[before, own, after] = entries, len(searches), bool(cuts)
+        searches += [(head[skip:], piece, limit - skip) for piece, skip in entries]
         if cuts:
             searches.append((own[cuts[-1] :] + after, NO_PIECE, len(own) - cuts[-1]))
-    texts, pieces, limits = zip(*searches)
-    paths = lattice.search(texts, np.array(pieces), np.array(limits))
-
-    def exits(search: int) -> list[tuple[int, float]]:
-        first, limit = paths.firsts[search], limits[search]
-        return [
-            (_state(paths.pieces[first + end], end - limit), paths.scores[first + end])
-            for end in range(max(limit, 0), paths.lengths[search] + 1)
-            if paths.scores[first + end] > -np.inf
-        ]
+    exits = list(_exits(lattice, searches))
 
     def matrix(entries: list[tuple[int, int]], first: int, has_cut: bool) -> Matrix:
-        tail = exits(first + len(entries)) if has_cut else None
+        tail = exits[first + len(entries)] if has_cut else None
         return [
             (_state(*entry), state, score + rest)
             for search, entry in enumerate(entries, first)
-            for reached, score in exits(search)
+            for reached, score in exits[search]
             for state, rest in tail or [(reached, 0.0)]
         ]
 
-    return [matrix(*plan) for plan in plans]
+    matrices = {chunk: matrix(*plan) for chunk, plan in plans.items()}
+    return [matrices[tuple(chunk)] for chunk in chunks]
+
+
+def _exits(
+    lattice: PieceLattice, searches: Sequence[tuple[str, int, int]]
+) -> Iterator[list[tuple[int, float]]]:
+    """For each text, the piece before it and a limit: the states there, with their scores."""
+    pending = iter(searches)
+    for part in slices(pa.array(text for text, *_ in searches), SEARCH_BYTES, row_bytes=1):
+        texts, pieces, limits = zip(*islice(pending, len(part)))
+        paths = lattice.search(texts, np.array(pieces), np.array(limits))
+        for first, length, limit in zip(paths.firsts.tolist(), paths.lengths.tolist(), limits):
+            yield [
+                (_state(paths.pieces[first + end], end - limit), paths.scores[first + end])
+                for end in range(max(limit, 0), length + 1)
+                if paths.scores[first + end] > -np.inf
+            ]
 
 
 def _state(piece: int, overhang: int) -> int:
