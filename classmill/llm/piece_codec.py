@@ -12,7 +12,7 @@ reaches or crosses it, and by how much. Then:
 An ordinary document is a single chunk whose states are known, so it needs only the last step.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import islice, pairwise
 
@@ -40,6 +40,7 @@ from classmill.operators.partitioning import spread
 from classmill.sources.scratch import checkpoint
 
 ENCODING_SLICE_BYTES = 6 << 20
+DECODING_SLICE_ROWS = 64
 SEARCH_BYTES = 1 << 18
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -146,22 +147,25 @@ class PieceCodec:
         self._giant_bytes = giant_bytes
         self._chunk_chars = chunk_chars
 
-    def encode(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def encode(
+        self, docs: DataFrame, key: str = "doc_id", text: str = "text", verify: bool = False
+    ) -> DataFrame:
         """Per row: ``doc_id``, the ``text_sha256`` of its text, and its ``ids``.
 
+        With ``verify`` the ids are decoded again in the same pass, which adds ``decoded_sha256``.
+
         A null or empty text has no ids, and a very long one is encoded whole. Repeated rows and
         null keys give a row each. Other columns are ignored, and no rows give no rows.
         """
-        model, texts = self._model, spread(keyed_texts(docs, key, text))
-        texts = texts.withColumn("text_sha256", F.sha2("text", 256))
+        texts = spread(keyed_texts(docs, key, text)).withColumn("text_sha256", F.sha2("text", 256))
         is_giant = F.octet_length("text") > self._giant_bytes
-        encode = sliced_udf(
-            lambda part: model.value.encode(model.value.normalised(part)),
-            "array<int>",
-            ENCODING_SLICE_BYTES,
+        giants = self._encode_in_chunks(texts.where(is_giant))
+        encoded = self._encode_whole(texts.where(~is_giant), verify).union(
+            giants.withColumn("decoded", self.decode(F.col("ids")))
         )
-        whole = texts.where(~is_giant).select("doc_id", "text_sha256", encode("text").alias("ids"))
-        return whole.union(self._encode_in_chunks(texts.where(is_giant)))
+        if verify:
+            encoded = encoded.withColumn("decoded_sha256", F.sha2("decoded", 256))
+        return encoded.drop("decoded")
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids, and null for null.
@@ -173,10 +177,28 @@ class PieceCodec:
 
         @F.arrow_udf("binary")
         def surface(values: pa.Array) -> pa.Array:
-            return model.value.decode(values)
+            firsts = range(0, len(values) + 1, DECODING_SLICE_ROWS)
+            parts = (values.slice(first, DECODING_SLICE_ROWS) for first in firsts)
+            return pa.concat_arrays(list(map(model.value.decode, parts)))
 
         return F.make_valid_utf8(surface(ids).cast("string"))
 
+    def _encode_whole(self, texts: DataFrame, verify: bool) -> DataFrame:
+        model = self._model
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.drop_columns("text")
+                for part in slices(batch["text"], ENCODING_SLICE_BYTES):
+                    ids = model.value.encode(model.value.normalised(part))
+                    decoded = model.value.decode(ids) if verify else pa.nulls(len(ids), pa.binary())
+                    own, keys = keys[: len(ids)], keys[len(ids) :]
+                    yield own.append_column("ids", ids).append_column("decoded", decoded)
+
+        ddl = f"{texts.drop('text').schema.toNullable().toDDL()}, ids array<int>, decoded binary"
+        decoded = F.make_valid_utf8(F.col("decoded").cast("string"))
+        return texts.mapInArrow(encode, ddl).withColumn("decoded", decoded)
+
     def _encode_in_chunks(self, giants: DataFrame) -> DataFrame:
         model, size, document = self._model, self._chunk_chars, ["doc_id", "text_sha256"]
 

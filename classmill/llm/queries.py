@@ -122,16 +122,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL))
-    return (
-        codec.encode(_documents(spark, folder))
-        .withColumn("decoded_sha256", F.sha2(codec.decode(F.col("ids")), 256))
-        .selectExpr(
-            "doc_id",
-            "bigint(size(ids)) AS n_tokens",
-            "ids",
-            "decoded_sha256",
-            "decoded_sha256 = text_sha256 AS round_trips",
-        )
+    return codec.encode(_documents(spark, folder), verify=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "ids",
+        "decoded_sha256",
+        "decoded_sha256 = text_sha256 AS round_trips",
     )
 
 
