@@ -26,6 +26,7 @@ WINDOWS_PER_BATCH = 128
 _DISTANCES = np.arange(OVERLAP, WINDOW)[:, None] - np.arange(WINDOW)
 _IS_VISIBLE = _DISTANCES >= 0
 _MAX_LOGIT = 40
+_N_TILES = 8
 
 
 class Windows(NamedTuple):
@@ -46,19 +47,22 @@ class Windows(NamedTuple):
         rows = rows[ranges(firsts[:-1], n_windows, OWN)]
         return cls(rows[:, :-1], rows[:, -OWN:], rows[:, -OWN:] != start)
 
-    def batches(self, order: np.ndarray | None = None) -> Iterator["Windows"]:
+    def shuffled(self, random: np.random.Generator) -> "Windows":
+        """The same windows in random order."""
+        order = random.permutation(len(self.inputs))
+        return Windows(*(field.take(order, axis=0) for field in self))
+
+    def batches(self) -> Iterator["Windows"]:
         """Parts that are small enough for the processor's cache."""
         for first in range(0, len(self.inputs), WINDOWS_PER_BATCH):
-            part = slice(first, first + WINDOWS_PER_BATCH)
-            yield Windows(*(field[part if order is None else order[part]] for field in self))
+            yield Windows(*(field[first : first + WINDOWS_PER_BATCH] for field in self))
 
 
 class _Pass(NamedTuple):
     keys: np.ndarray
-    own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    context: np.ndarray
+    seen: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
 
@@ -70,70 +74,95 @@ def initial_weights(n_tokens: int, n_classes: int, seed: int = 0) -> Weights:
         "embedding": random_matrix(random, (n_tokens, WIDTH), WIDTH),
         "query": random_matrix(random, (WIDTH, WIDTH), WIDTH),
         "distance": -0.5 * np.arange(WINDOW, dtype=np.float32),
-        "from_token": random_matrix(random, (HIDDEN, WIDTH), WIDTH),
-        "from_context": random_matrix(random, (HIDDEN, WIDTH), WIDTH),
-        "output": np.zeros((n_classes, HIDDEN), np.float32),
+        "hidden": random_matrix(random, (2 * WIDTH, HIDDEN), WIDTH),
+        "output": np.zeros((HIDDEN, n_classes), np.float32),
     }
 
 
 def class_probabilities(weights: Weights, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The probability of the given class at each predicted position."""
     odds = _forward(weights, inputs).odds
-    return (odds.ravel()[_cells(classes)] / odds.sum(axis=0)).reshape(classes.shape)
+    return (odds.take(_cells(classes, odds)) / _row_sums(odds).ravel()).reshape(classes.shape)
 
 
 def gradients(
     weights: Weights, inputs: np.ndarray, classes: np.ndarray, is_real: np.ndarray
 ) -> Weights:
     """The gradients of the summed negative log probability of the real positions' classes."""
-    keys, own, queries, attention, context, hidden, d_logits = _forward(weights, inputs)
-    d_logits *= is_real.ravel() / d_logits.sum(axis=0)
-    d_logits.ravel()[_cells(classes)] -= is_real.ravel()
-    d_output = d_logits @ hidden.T
-    d_hidden = weights["output"].T @ d_logits
+    keys, queries, attention, seen, hidden, d_logits = _forward(weights, inputs)
+    d_logits *= is_real[:, :, None] / _row_sums(d_logits)
+    d_logits.ravel()[_cells(classes, d_logits)] -= is_real.ravel()
+    d_output = _outer_sum(hidden, d_logits)
+    d_hidden = _times(d_logits, weights["output"].T)
     d_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
 
-    d_context = (d_hidden.T @ weights["from_context"]).reshape(queries.shape)
+    d_own = _times(d_hidden, weights["hidden"][:WIDTH].T)
+    d_context = _times(d_hidden, weights["hidden"][WIDTH:].T)
     d_scores = d_context @ keys.mT
-    d_scores -= np.einsum("wpd,wpd->wp", d_context, context.reshape(queries.shape))[:, :, None]
+    d_scores -= _row_sums(d_scores * attention)
     d_scores *= attention
-    d_queries = (d_scores @ keys).reshape(own.shape)
-    d_own = d_hidden.T @ weights["from_token"] + d_queries @ weights["query"].T
+    d_queries = d_scores @ keys
+    d_own += _times(d_queries, weights["query"].T)
     d_keys = attention.mT @ d_context
     d_keys += d_scores.mT @ queries
-    d_keys[:, OVERLAP:] += d_own.reshape(queries.shape)
-
-    tokens, n_tokens = inputs.astype(np.intp).ravel(), len(weights["embedding"])
-    by_token = [np.bincount(tokens, part, n_tokens) for part in d_keys.reshape(-1, WIDTH).T]
+    d_keys[:, OVERLAP:] += d_own
     return {
-        "embedding": np.array(by_token, own.dtype).T,
-        "query": own.T @ d_queries,
+        "embedding": _summed_by_token(inputs, d_keys, len(weights["embedding"])),
+        "query": _outer_sum(seen[:, :, :WIDTH], d_queries),
         "distance": np.bincount(_DISTANCES[_IS_VISIBLE], d_scores.sum(axis=0)[_IS_VISIBLE]),
-        "from_token": d_hidden @ own,
-        "from_context": d_hidden @ context,
+        "hidden": _outer_sum(seen, d_hidden),
         "output": d_output,
     }
 
 
 def _forward(weights: Weights, inputs: np.ndarray) -> _Pass:
-    """From the hidden layer on, positions are columns, which makes sums over classes cheap."""
+    """The hidden layer sees each position's own embedding beside what it attends to."""
     keys = weights["embedding"].take(inputs, axis=0)
-    own = keys[:, OVERLAP:].reshape(-1, WIDTH)
-    queries = (own @ weights["query"]).reshape(-1, OWN, WIDTH)
+    seen = np.empty((len(inputs), OWN, 2 * WIDTH), keys.dtype)
+    seen[:, :, :WIDTH] = keys[:, OVERLAP:]
+    queries = _times(seen[:, :, :WIDTH], weights["query"])
     attention = _bounded_exp(queries @ keys.mT)
     attention *= np.exp(weights["distance"])[_DISTANCES] * _IS_VISIBLE
-    attention /= (attention.reshape(-1, WINDOW) @ np.ones(WINDOW, own.dtype)).reshape(-1, OWN, 1)
-    context = (attention @ keys).reshape(-1, WIDTH)
-    hidden = weights["from_token"] @ own.T
-    hidden += weights["from_context"] @ context.T
+    attention *= 1 / _row_sums(attention)
+    np.matmul(attention, keys, out=seen[:, :, WIDTH:])
+    hidden = _times(seen, weights["hidden"])
     np.tanh(hidden, out=hidden)
-    odds = _bounded_exp(weights["output"] @ hidden)
-    return _Pass(keys, own, queries, attention, context, hidden, odds)
+    odds = _bounded_exp(_times(hidden, weights["output"]))
+    return _Pass(keys, queries, attention, seen, hidden, odds)
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+        logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
+def _cells(classes: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    return classes.ravel() + np.arange(0, odds.size, odds.shape[-1])
+
+
+def _tiles(vectors: np.ndarray) -> np.ndarray:
+    """Positions in a few stacks, each small enough for BLAS to multiply it without repacking."""
+    return vectors.reshape(_N_TILES, -1, vectors.shape[-1])
+
+
+def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_tiles(vectors) @ np.ascontiguousarray(matrix)).reshape(len(vectors), OWN, -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_tiles(left).mT @ _tiles(right)).sum(axis=0)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    ones = np.ones(values.shape[-1], values.dtype)
+    return (values.reshape(-1, len(ones)) @ ones).reshape(-1, OWN, 1)
 
 
-def _cells(classes: np.ndarray) -> np.ndarray:
-    return classes.ravel() * classes.size + np.arange(classes.size)
+def _summed_by_token(tokens: np.ndarray, vectors: np.ndarray, n_tokens: int) -> np.ndarray:
+    """Read as complex numbers, two coordinates are added in each scattered step."""
+    pairs = vectors.view(np.result_type(vectors, np.complex64))
+    sums = np.zeros((n_tokens, WIDTH // 2), pairs.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(tokens, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
+    return sums.view(vectors.dtype)

@@ -12,7 +12,7 @@ once, by local SGD: each task trains on its own rows, and the tasks' weights are
 rounds. All three factors sum to one, so a score is a true log probability.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,7 +24,7 @@ from classmill.llm.attention import Windows, class_probabilities, gradients, ini
 from classmill.llm.batches import broadcast_model, offsets_of, run_sums, sliced_udf, slices
 from classmill.llm.frames import keyed_texts, stored, unit_hash
 from classmill.llm.learning import Adam, Weights
-from classmill.llm.subwords import SubwordTokenizer, read_ids
+from classmill.llm.subwords import ID_TYPE, SubwordTokenizer, read_ids
 from classmill.operators.partitioning import spread
 
 # Per round of training, the share of the texts read by its end, and its learning rate. The first
@@ -33,10 +33,13 @@ ROUNDS = ((0.1, 0.02), (0.4, 0.01), (1.0, 0.004))
 SHARED_SLOT_SHARE = 1 / 8
 BACK_OFF_WEIGHT = 8.0
 
+# A task's texts, some at a time: their ids end to end, and how many each has.
+TaskTexts = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class TokenizedCorpus:
-    """Rows of ``doc_id``, ``text_hash``, binary ``ids`` below ``n_ids``, and a training ``round``."""
+    """Rows of ``doc_id``, ``text_hash``, binary ``ids`` below ``n_ids``, and a ``round``."""
 
     rows: DataFrame
     n_ids: int
@@ -97,7 +100,7 @@ class LanguageModel:
         return corpus.rows.select(
             "doc_id",
             "text_hash",
-            F.expr("length(ids) DIV 4 AS n_subwords"),
+            F.expr(f"length(ids) DIV {ID_TYPE.itemsize} AS n_subwords"),
             sliced_udf(total, "double")("ids").alias("score"),
         )
 
@@ -156,16 +159,18 @@ def fit_language_model(
 
 
 def _frequency_classes(slot_counts: np.ndarray, n_classes: int) -> np.ndarray:
-    """Runs of slots with about equal sums of root counts, which makes frequent slots' classes small."""
+    """Runs of slots with about equal sums of root counts, so frequent slots get small classes."""
     roots = np.sqrt(slot_counts)
     quantiles = np.ceil(np.cumsum(roots) / roots.sum() * n_classes - 1e-9)
     return np.unique(quantiles, return_inverse=True)[1]
 
 
-def _counted(corpus: TokenizedCorpus, n_cells: int, cells_of) -> np.ndarray:
+def _counted(
+    corpus: TokenizedCorpus, n_cells: int, cells_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
     """How often each cell occurs, where ``cells_of`` maps consecutive texts' ids to cells."""
 
-    def count(texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def count(texts: TaskTexts) -> np.ndarray:
         counts = (np.bincount(cells_of(*part), minlength=n_cells) for part in texts)
         return sum(counts, np.zeros(n_cells))
 
@@ -176,15 +181,16 @@ def _trained(model: LanguageModel, corpus: TokenizedCorpus, rate: float) -> Lang
     """One round: the mean of the weights that the tasks reach, by their numbers of tokens."""
     shared = broadcast_model(corpus.rows.sparkSession, model)
 
-    def train(texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def train(texts: TaskTexts) -> np.ndarray:
         start, random, n_tokens = shared.value, np.random.default_rng(0), 0
         weights = {name: value.copy() for name, value in start.weights.items()}
         optimiser = Adam(weights)
         for ids, counts in texts:
-            windows = start.windows(ids, counts)
             n_tokens += len(ids)
-            for inputs, targets, is_real in windows.batches(random.permutation(len(windows.inputs))):
-                optimiser.step(gradients(weights, inputs, start.classes.take(targets), is_real), rate)
+            for inputs, targets, is_real in start.windows(ids, counts).shuffled(random).batches():
+                optimiser.step(
+                    gradients(weights, inputs, start.classes.take(targets), is_real), rate
+                )
         return n_tokens * np.concatenate([[1.0], *(value.ravel() for value in weights.values())])
 
     ends = offsets_of([1, *(value.size for value in model.weights.values())])[1:]
@@ -198,7 +204,9 @@ def _trained(model: LanguageModel, corpus: TokenizedCorpus, rate: float) -> Lang
     return replace(model, weights=means)
 
 
-def _summed_over_tasks(corpus: TokenizedCorpus, n_cells: int, vector_of) -> np.ndarray:
+def _summed_over_tasks(
+    corpus: TokenizedCorpus, n_cells: int, vector_of: Callable[[TaskTexts], np.ndarray]
+) -> np.ndarray:
     """Add up, in Spark, the vector that ``vector_of`` makes of each task's texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

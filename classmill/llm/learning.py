@@ -26,11 +26,17 @@ class Adam:
         """Move against the gradients."""
         self._n_steps += 1
         first, second = self._decays
-        rate *= math.sqrt(1 - second**self._n_steps) / (1 - first**self._n_steps)
+        # The averages are kept as decaying sums; the rate makes up for that and for their start.
+        rate *= (1 - first) / (1 - first**self._n_steps)
+        rate /= math.sqrt((1 - second) / (1 - second**self._n_steps))
         for name, gradient in gradients.items():
-            # The offset keeps averages of zeros from decaying into slow subnormal numbers.
-            gradient = gradient + 1e-15
-            mean, square = self._means[name], self._squares[name]
-            mean += (1 - first) * (gradient - mean)
-            square += (1 - second) * (gradient * gradient - square)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-7)
+            # The offset keeps sums of zeros from decaying into slow subnormal numbers.
+            work, mean, square = gradient + 1e-15, self._means[name], self._squares[name]
+            mean *= first
+            mean += work
+            square *= second
+            square += np.square(work, out=work)
+            np.sqrt(square, out=work)
+            work += 1e-6
+            np.divide(mean, work, out=work)
+            self._weights[name] -= np.multiply(work, rate, out=work)
