@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from classmill.operators.lookups import LookupTable
 
 SHELLS_PER_E = 24
+GRID_STEPS_PER_RESOLUTION = 4
 NORMAL_QUARTILE = 0.6745
 REWEIGHTING_QUANTILE = 0.975
 CONVERGED_GAIN = 0.01
@@ -73,15 +74,26 @@ def _consistency_factor(share: float, n_dimensions: int) -> float:
 
 
 def _from_quartiles(points: DataFrame, resolutions: Sequence[float], min_points: int) -> DataFrame:
-    """Spreads are taken from the nearer quartile, which a cluster of outliers cannot reach."""
+    """Spreads are taken from the nearer quartile, which a cluster of outliers cannot reach.
+
+    Quartiles come from counts on a grid, so what a group gathers does not grow with its size.
+    """
     axes = range(len(resolutions))
     spreads = [f"least(q{i}[1] - q{i}[0], q{i}[2] - q{i}[1]) / {NORMAL_QUARTILE}" for i in axes]
     scales = [f"hypot({spreads[i]}, {resolutions[i]})" for i in axes]
     whitening = [f"1 / {scales[i]}" if i == j else "0D" for i in axes for j in axes]
-    quartiles = [f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75), 1000) AS q{i}" for i in axes]
+    steps = [f"{resolution / GRID_STEPS_PER_RESOLUTION}D" for resolution in resolutions]
+    on_grid = [f"rint(x[{i}] / {steps[i]}) * {steps[i]}" for i in axes]
+    quartiles = [
+        f"percentile(value, array(0.25, 0.5, 0.75), count) FILTER (WHERE axis = {i}) AS q{i}"
+        for i in axes
+    ]
     return (
-        points.groupBy("group")
-        .agg(F.count("*").alias("n"), *map(F.expr, quartiles))
+        points.selectExpr("group", f"posexplode(array({', '.join(on_grid)})) AS (axis, value)")
+        .groupBy("group", "axis", "value")
+        .count()
+        .groupBy("group")
+        .agg(F.expr("sum(count) FILTER (WHERE axis = 0) AS n"), *map(F.expr, quartiles))
         .where(F.col("n") >= min_points)
         .selectExpr(
             "group",
