@@ -2,36 +2,52 @@
 
 A softmax over fifty thousand subwords would cost a hundred times as much as the rest of the model,
 so the output is factored by class (Goodman, "Classes for Fast Maximum Entropy Training", 2001).
-Subword ids share a bounded number of slots, and slots form classes of about equal frequency::
+Subword ids form classes of about equal frequency::
 
-    P(id | context) = P(class | attention over the context)
-                      * P(slot | class, previous slot) * P(id | slot)
+    P(id | context) = P(class | attention over the context) * P(id | class, previous id)
 
-The last two factors are counted over all training tokens. The network sees every training token
-once, by local SGD: each task trains on its own rows, and the tasks' weights are averaged between
-rounds. All three factors sum to one, so a score is a true log probability.
+    P(id | class, previous id) = (n(previous id, id) + BACK_OFF_WEIGHT * P(id | class))
+                                 / (n(previous id, class) + BACK_OFF_WEIGHT)
+
+Pairs are counted exactly over all training tokens, in a table that grows with the corpus. The most
+frequent are looked up inside the scan, and the occurrences of the others meet theirs in a join.
+
+The network has an embedding for every id seen in training. It sees every training token once, by
+local SGD: each task trains on its own rows, and the tasks' weights are averaged between rounds.
+Both factors sum to one, so a score is a true log probability.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classmill.llm.attention import Windows, class_probabilities, gradients, initial_weights
-from classmill.llm.batches import broadcast_model, offsets_of, run_sums, sliced_udf, slices
+from classmill.llm.batches import (
+    LARGE_SLICE_BYTES,
+    broadcast_model,
+    lists_of,
+    offsets_of,
+    run_sums,
+    sliced_udf,
+    slices,
+    struct_of,
+)
 from classmill.llm.frames import keyed_texts, stored, unit_hash
-from classmill.llm.learning import Adam, Weights
+from classmill.llm.learning import Adam, RowAdam, Weights
 from classmill.llm.subwords import ID_TYPE, SubwordTokenizer, read_ids
 from classmill.operators.partitioning import spread
+from classmill.sources.scratch import checkpoint
 
 # Per round of training, the share of the texts read by its end, and its learning rate. The first
 # round is short because averaging helps only once the tasks agree on what each unit is for.
 ROUNDS = ((0.1, 0.02), (0.4, 0.01), (1.0, 0.004))
-SHARED_SLOT_SHARE = 1 / 8
 BACK_OFF_WEIGHT = 8.0
+PAIR_BYTES = 12
 
 # A task's texts, some at a time: their ids end to end, and how many each has.
 TaskTexts = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -68,52 +84,34 @@ def tokenize_corpus(
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The three factors. The slot after the last stands for the start of a text.
+class BackOffModel:
+    """The part of the model whose size the tokenizer's vocabulary bounds: all but the pairs.
+
+    Each id seen in training has a slot of its own. Two more slots follow: one for the ids never
+    seen, which nothing tells apart, and one for the start of a text.
 
     Attributes:
         slots: the slot of each id.
-        id_scores: log10 P(id | slot).
+        id_scores: log10 P(id | class).
         classes: the class of each slot.
-        slot_probabilities: P(slot | class, previous slot), with a row per previous slot.
-        weights: those of the attention network.
+        shares: per previous slot and class, the share of probability that goes by P(id | class).
+        weights: those of the attention network, with an embedding per slot.
     """
 
     slots: np.ndarray
     id_scores: np.ndarray
     classes: np.ndarray
-    slot_probabilities: np.ndarray
+    shares: np.ndarray
     weights: Weights
 
-    def score(self, corpus: TokenizedCorpus) -> DataFrame:
-        """Per row: ``doc_id``, ``text_hash``, ``n_subwords`` and the log10 probability ``score``.
-
-        A null or empty text is its end token, and a very long one is scored whole. Equal texts get
-        equal scores, whatever their keys, and no rows give no rows.
-        """
-        shared = broadcast_model(corpus.rows.sparkSession, self)
-
-        def total(values: pa.Array) -> pa.Array:
-            ids, counts = read_ids(values)
-            return pa.array(run_sums(shared.value.token_scores(ids, counts), counts))
-
-        return corpus.rows.select(
-            "doc_id",
-            "text_hash",
-            F.expr(f"length(ids) DIV {ID_TYPE.itemsize} AS n_subwords"),
-            sliced_udf(total, "double")("ids").alias("score"),
-        )
-
     def token_scores(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token of consecutive texts."""
+        """The log10 probability of each token of consecutive texts, less the gain of its pair."""
         windows = self.windows(ids, counts)
         previous = windows.inputs[:, -windows.targets.shape[1] :]
-        probabilities = self.slot_probabilities.take(previous * len(self.classes) + windows.targets)
+        windows = windows._replace(targets=self.classes.take(windows.targets))
+        probabilities = self.shares.take(previous * self.shares.shape[1] + windows.targets)
         probabilities *= np.concatenate(
-            [
-                class_probabilities(self.weights, batch.inputs, self.classes.take(batch.targets))
-                for batch in windows.batches()
-            ]
+            [class_probabilities(self.weights, inputs, own) for inputs, own, _ in windows.batches()]
         )
         return np.log10(probabilities[windows.is_real]) + self.id_scores.take(ids)
 
@@ -122,40 +120,159 @@ class LanguageModel:
         return Windows.over(self.slots.take(ids), counts, start=len(self.classes) - 1)
 
 
-def fit_language_model(
-    corpus: TokenizedCorpus, n_slots: int = 768, n_classes: int = 32
-) -> LanguageModel:
+@dataclass(frozen=True)
+class LanguageModel:
+    """A back-off model, and what the pairs seen in training add to it.
+
+    Attributes:
+        back_off: scores a token that never followed the one before it.
+        pairs: each ``pair`` seen, its count ``n``, and the ``gain`` in log10 probability from it.
+    """
+
+    back_off: BackOffModel
+    pairs: DataFrame
+
+    @property
+    def slots(self) -> np.ndarray:
+        """The row of each id among the embeddings."""
+        return self.back_off.slots
+
+    def score(self, corpus: TokenizedCorpus, frequent_bytes: int = 8 << 20) -> DataFrame:
+        """Per row: ``doc_id``, ``text_hash``, ``n_subwords`` and the log10 probability ``score``.
+
+        A null or empty text is its end token, and a very long one is scored whole. Equal texts get
+        equal scores, whatever their keys, and no rows give no rows. ``frequent_bytes`` bounds the
+        pairs that are broadcast, and changes no result.
+        """
+        is_frequent = F.col("n") >= self._least_frequent(frequent_bytes // PAIR_BYTES)
+        shared = broadcast_model(
+            corpus.rows.sparkSession, (self.back_off, _Gains(self.pairs.where(is_frequent)))
+        )
+        look_up = sliced_udf(
+            lambda values: _frequent_part(values, *shared.value),
+            "score double, others array<bigint>",
+        )
+        partial = checkpoint(
+            corpus.rows.withColumn("part", look_up("ids")).selectExpr(
+                "monotonically_increasing_id() AS row",
+                "doc_id",
+                "text_hash",
+                f"length(ids) DIV {ID_TYPE.itemsize} AS n_subwords",
+                "part.*",
+            )
+        )
+        rare = (
+            partial.selectExpr("row", "explode(others) AS pair")
+            .join(self.pairs.where(~is_frequent), "pair")
+            .groupBy("row")
+            .agg(F.sum("gain").alias("rare_gain"))
+        )
+        return partial.join(rare, "row", "left").selectExpr(
+            "doc_id", "text_hash", "n_subwords", "score + zeroifnull(rare_gain) AS score"
+        )
+
+    def token_scores(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token of consecutive texts. Spark fetches their pairs."""
+        pairs = _pairs(ids, counts, len(self.slots))
+        wanted = self.pairs.sparkSession.createDataFrame(pa.table({"pair": np.unique(pairs)}))
+        gains = _Gains(self.pairs.join(wanted, "pair", "semi"))
+        return self.back_off.token_scores(ids, counts) + gains.of(pairs)
+
+    def _least_frequent(self, max_pairs: int) -> int:
+        """A count that at most ``max_pairs`` pairs reach."""
+        levels = self.pairs.groupBy(F.floor(4 * F.log2("n"))).agg(
+            F.max("n").alias("most"), F.count("*").alias("n_pairs")
+        )
+        for most, n_pairs in sorted(levels.select("most", "n_pairs").collect(), reverse=True):
+            max_pairs -= n_pairs
+            if max_pairs < 0:
+                return most + 1
+        return 1
+
+
+class _Gains:
+    """Some rows of the table of pairs, held in memory."""
+
+    def __init__(self, pairs: DataFrame):
+        # Entered first, the most frequent pairs are found without collisions and stay in the cache.
+        held = pairs.toArrow().sort_by([("n", "descending")])
+        self._index = pd.Index(held["pair"].to_numpy())
+        self._gains = np.append(held["gain"].to_numpy(), np.float32(0))
+
+    def of(self, pairs: np.ndarray) -> np.ndarray:
+        """The gain of each pair, which is positive if it is held here and 0 otherwise."""
+        return self._gains.take(self._index.get_indexer(pairs))
+
+
+def fit_language_model(corpus: TokenizedCorpus, n_classes: int = 32) -> LanguageModel:
     """Fit on every token of every row. Repeated rows count again; no rows give an untrained model.
 
     The network's weights depend a little on how the rows are partitioned.
     """
-    id_counts = _counted(corpus, corpus.n_ids, lambda ids, _: ids) + 1 / 32
+    pairs = checkpoint(_pair_counts(corpus))
+    id_counts = _totals(pairs.selectExpr("id AS cell", "n AS value"), corpus.n_ids)
+    seen = np.flatnonzero(id_counts)
+    id_counts += 1 / 32
     ranks = np.argsort(np.argsort(-id_counts, kind="stable"))
-    n_shared = max(int(n_slots * SHARED_SLOT_SHARE), 1)
-    slots = np.minimum(ranks, n_slots - n_shared + ranks % n_shared).astype(np.int32)
-    slot_counts = np.bincount(slots, id_counts, n_slots + 1)
-    classes = _frequency_classes(slot_counts, n_classes)
-
-    def pairs(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        following = slots.take(ids)
-        previous = np.roll(following, 1)
-        previous[offsets_of(counts)[:-1]] = n_slots
-        return previous * (n_slots + 1) + following
-
-    within_class = slot_counts / np.bincount(classes, slot_counts)[classes]
-    smoothed = _counted(corpus, (n_slots + 1) ** 2, pairs).reshape(n_slots + 1, -1)
-    smoothed += BACK_OFF_WEIGHT * within_class
-    class_totals = (smoothed @ np.eye(n_classes)[classes])[:, classes]
-    model = LanguageModel(
+    slots, n_slots = np.minimum(ranks, len(seen)).astype(np.int32), len(seen) + 2
+    classes = _frequency_classes(np.bincount(slots, id_counts, n_slots), n_classes)
+    id_classes = classes[slots]
+    within_class = id_counts / np.bincount(id_classes, id_counts)[id_classes]
+
+    vocabulary = corpus.rows.sparkSession.createDataFrame(
+        pa.table({"id": seen, "class": id_classes[seen], "within_class": within_class[seen]})
+    )
+    pairs = pairs.join(F.broadcast(vocabulary), "id")
+    cells = pairs.selectExpr(f"previous * {n_classes} + class AS cell", "n AS value")
+    by_previous_id = _totals(cells, (corpus.n_ids + 1) * n_classes).reshape(-1, n_classes)
+    class_counts = np.zeros((n_slots, n_classes))
+    class_counts[np.append(slots, n_slots - 1)] = by_previous_id
+    model = BackOffModel(
         slots,
-        np.log10(id_counts / slot_counts[slots]).astype(np.float32),
+        np.log10(within_class).astype(np.float32),
         classes,
-        (smoothed / class_totals).astype(np.float32, order="C"),
-        initial_weights(n_slots + 1, int(classes.max()) + 1),
+        (BACK_OFF_WEIGHT / (class_counts + BACK_OFF_WEIGHT)).astype(np.float32),
+        initial_weights(n_slots, int(classes.max()) + 1),
     )
     for number, (_, rate) in enumerate(ROUNDS):
         model = _trained(model, corpus.where(F.col("round") == number), rate)
-    return model
+    gain = f"float(log10(1 + n / ({BACK_OFF_WEIGHT}D * within_class))) AS gain"
+    return LanguageModel(model, pairs.selectExpr("pair", "n", gain))
+
+
+def _pairs(ids: np.ndarray, counts: np.ndarray, n_ids: int) -> np.ndarray:
+    """Each id and the one before it as one number. ``n_ids`` stands before the first of a text."""
+    previous = np.roll(ids, 1).astype(np.int64)
+    previous[offsets_of(counts)[:-1]] = n_ids
+    return previous * n_ids + ids
+
+
+def _pair_counts(corpus: TokenizedCorpus) -> DataFrame:
+    """Each ``pair`` that occurs, with its count ``n`` and its parts ``previous`` and ``id``."""
+    n_ids = corpus.n_ids
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["ids"], LARGE_SLICE_BYTES):
+                pairs, counts = np.unique(_pairs(*read_ids(part), n_ids), return_counts=True)
+                yield pa.record_batch({"pair": pairs, "n": counts})
+
+    partial = corpus.rows.select("ids").mapInArrow(count, "pair bigint, n bigint")
+    totals = partial.groupBy("pair").agg(F.sum("n").alias("n"))
+    return totals.selectExpr("*", f"pair DIV {n_ids} AS previous", f"pair % {n_ids} AS id")
+
+
+def _frequent_part(values: pa.Array, model: BackOffModel, frequent: _Gains) -> pa.StructArray:
+    """Each text's score with the gains of its frequent pairs, and the text's other pairs."""
+    ids, counts = read_ids(values)
+    scores = run_sums(model.token_scores(ids, counts), counts)
+    pairs = _pairs(ids, counts, len(model.slots))
+    gains = frequent.of(pairs)
+    is_other = gains == 0
+    return struct_of(
+        score=scores + run_sums(gains, counts),
+        others=lists_of(pairs[is_other], run_sums(is_other, counts)),
+    )
 
 
 def _frequency_classes(slot_counts: np.ndarray, n_classes: int) -> np.ndarray:
@@ -165,45 +282,50 @@ def _frequency_classes(slot_counts: np.ndarray, n_classes: int) -> np.ndarray:
     return np.unique(quantiles, return_inverse=True)[1]
 
 
-def _counted(
-    corpus: TokenizedCorpus, n_cells: int, cells_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """How often each cell occurs, where ``cells_of`` maps consecutive texts' ids to cells."""
-
-    def count(texts: TaskTexts) -> np.ndarray:
-        counts = (np.bincount(cells_of(*part), minlength=n_cells) for part in texts)
-        return sum(counts, np.zeros(n_cells))
-
-    return _summed_over_tasks(corpus, n_cells, count)
+def _trained(model: BackOffModel, corpus: TokenizedCorpus, rate: float) -> BackOffModel:
+    """One round: the mean of the weights that the tasks reach, by their numbers of tokens.
 
-
-def _trained(model: LanguageModel, corpus: TokenizedCorpus, rate: float) -> LanguageModel:
-    """One round: the mean of the weights that the tasks reach, by their numbers of tokens."""
+    Tasks report changes, so the embeddings of ids that a task never met are not shuffled.
+    """
     shared = broadcast_model(corpus.rows.sparkSession, model)
 
     def train(texts: TaskTexts) -> np.ndarray:
         start, random, n_tokens = shared.value, np.random.default_rng(0), 0
         weights = {name: value.copy() for name, value in start.weights.items()}
-        optimiser = Adam(weights)
+        layers = dict(weights)
+        embedding = layers.pop("embedding")
+        optimiser, row_optimiser = Adam(layers), RowAdam(embedding)
         for ids, counts in texts:
             n_tokens += len(ids)
             for inputs, targets, is_real in start.windows(ids, counts).shuffled(random).batches():
-                optimiser.step(
-                    gradients(weights, inputs, start.classes.take(targets), is_real), rate
-                )
-        return n_tokens * np.concatenate([[1.0], *(value.ravel() for value in weights.values())])
+                rows, positions = _distinct(inputs, len(embedding))
+                in_use = layers | {"embedding": embedding.take(rows, axis=0)}
+                found = gradients(in_use, positions, start.classes.take(targets), is_real)
+                row_optimiser.step(rows, found.pop("embedding"), rate)
+                optimiser.step(found, rate)
+        changes = ((weights[name] - value).ravel() for name, value in start.weights.items())
+        return n_tokens * np.concatenate([[1.0], *changes])
 
     ends = offsets_of([1, *(value.size for value in model.weights.values())])[1:]
     (n_tokens,), *sums = np.split(_summed_over_tasks(corpus, ends[-1], train), ends[:-1])
     if n_tokens == 0:
         return model
     means = {
-        name: (total / n_tokens).astype(np.float32).reshape(value.shape)
+        name: value + (total / n_tokens).astype(np.float32).reshape(value.shape)
         for (name, value), total in zip(model.weights.items(), sums)
     }
     return replace(model, weights=means)
 
 
+def _distinct(slots: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots, and the position of each given one among them, without sorting."""
+    occurs, positions = np.zeros(n_slots, bool), np.empty(n_slots, np.intp)
+    occurs.put(slots, True)
+    distinct = np.flatnonzero(occurs)
+    positions[distinct] = np.arange(len(distinct))
+    return distinct, positions.take(slots)
+
+
 def _summed_over_tasks(
     corpus: TokenizedCorpus, n_cells: int, vector_of: Callable[[TaskTexts], np.ndarray]
 ) -> np.ndarray:
@@ -215,7 +337,12 @@ def _summed_over_tasks(
         yield pa.record_batch({"cell": cells, "value": vector[cells]})
 
     partial = corpus.rows.select("ids").mapInArrow(run, "cell bigint, value double")
-    totals = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    return _totals(partial, n_cells)
+
+
+def _totals(values: DataFrame, n_cells: int) -> np.ndarray:
+    """The sum of ``value`` for each ``cell``, as a vector."""
+    totals = values.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     summed = np.zeros(n_cells)
     summed[totals["cell"].to_numpy()] = totals["value"].to_numpy()
     return summed

@@ -40,3 +40,43 @@ class Adam:
             work += 1e-6
             np.divide(mean, work, out=work)
             self._weights[name] -= np.multiply(work, rate, out=work)
+
+
+class RowAdam:
+    """Adam for a table of which a step uses few rows, at a cost that follows only those rows.
+
+    Each row moves as if the steps that use it were the only ones. The table changes in place.
+    """
+
+    def __init__(self, table: np.ndarray, decays: tuple[float, float] = (0.9, 0.99)):
+        self._table = table
+        self._decays = decays
+        self._means = np.zeros_like(table)
+        self._squares = np.zeros_like(table)
+        self._n_steps = np.zeros(len(table), table.dtype)
+
+    def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        """Move the given distinct rows against their gradient."""
+        self._n_steps[rows] = n_steps = self._n_steps.take(rows) + 1
+        first, second = self._decays
+        rates = rate * (first - 1) / np.expm1(n_steps * math.log(first))
+        rates /= np.sqrt((second - 1) / np.expm1(n_steps * math.log(second)))
+        work = gradient + 1e-15
+        mean, square = self._means.take(rows, axis=0), self._squares.take(rows, axis=0)
+        mean *= first
+        mean += work
+        square *= second
+        square += np.square(work, out=work)
+        np.sqrt(square, out=work)
+        work += 1e-6
+        np.divide(mean, work, out=work)
+        work *= rates[:, None]
+        _put_rows(self._means, rows, mean)
+        _put_rows(self._squares, rows, square)
+        _put_rows(self._table, rows, self._table.take(rows, axis=0) - work)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Read as one opaque value, a row is copied in a single scattered step."""
+    row = np.dtype((np.void, table.strides[0]))
+    table.view(row).put(rows, values.astype(table.dtype, copy=False).view(row))

@@ -8,8 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from classmill.llm import attention, queries
-from classmill.llm.language_model import fit_language_model, tokenize_corpus
+from classmill.llm import attention, learning, queries
+from classmill.llm.language_model import TokenizedCorpus, fit_language_model, tokenize_corpus
+from classmill.llm.subwords import id_bytes
 from classmill.llm.unigram import fit_unigram
 from tests.llm.corpus import documents, folder_of, lowered_words, odd_texts
 from tests.support import assert_same_rows
@@ -25,6 +26,12 @@ def plain_baseline(rows: list[tuple], training: list[tuple]) -> list[tuple]:
     ]
 
 
+def corpus_of(spark, texts: list[list[int]], n_ids: int) -> TokenizedCorpus:
+    rows = [(key, key, id_bytes(ids), key % 3) for key, ids in enumerate(texts)]
+    ddl = "doc_id bigint, text_hash bigint, ids binary, round int"
+    return TokenizedCorpus(spark.createDataFrame(rows, ddl).coalesce(2), n_ids)
+
+
 @pytest.fixture
 def weights():
     random = np.random.default_rng(0)
@@ -73,6 +80,67 @@ def test_attention_learns_what_the_previous_token_cannot_tell_and_sums_to_one(sp
     assert (10.0**following).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_each_of_thousands_of_ids_has_its_own_successor_and_embedding(spark):
+    n = 2_000
+    model = fit_language_model(corpus_of(spark, 6 * [list(range(n))], n + 50))
+
+    followers = np.arange(1_400, 1_800)
+    ids = np.column_stack([np.full(len(followers), 1_500), followers]).ravel()
+    scores = model.token_scores(ids, np.full(len(followers), 2))[1::2]
+    assert scores[followers == 1_501] > scores[followers != 1_501].max() + 1
+
+    assert len(set(model.slots[:n])) == n
+    trained = model.back_off.weights["embedding"]
+    has_moved = (trained != attention.initial_weights(len(trained), 1)["embedding"]).any(axis=1)
+    assert has_moved[model.slots[: n - 1]].all()
+
+
+def test_scores_follow_exact_pair_counts_whether_broadcast_or_joined(spark):
+    draw, n_ids = random.Random(2), 70_000
+    used, odds = draw.sample(range(n_ids), 3_000), [1 / rank for rank in range(1, 3_001)]
+    texts = [draw.choices(used, odds, k=draw.choice([1, 17, 600])) for _ in range(60)]
+    model = fit_language_model(corpus_of(spark, texts[:45], n_ids))
+
+    network, classes = model.back_off, model.back_off.classes[model.slots]
+    pairs = Counter(pair for text in texts[:45] for pair in zip([None, *text], text))
+    after = Counter((previous, classes[own]) for previous, own in pairs.elements())
+    id_counts = np.bincount([own for _, own in pairs.elements()], minlength=n_ids) + 1 / 32
+    within = id_counts / np.bincount(classes, id_counts)[classes]
+
+    def plain_score(text: list[int]) -> float:
+        inputs, targets, is_real = network.windows(np.array(text), np.array([len(text)]))
+        of_class = attention.class_probabilities(network.weights, inputs, network.classes[targets])
+        of_id = [
+            (pairs[previous, own] + 8 * within[own]) / (after[previous, classes[own]] + 8)
+            for previous, own in zip([None, *text], text)
+        ]
+        return np.log10(of_class[is_real] * of_id).sum()
+
+    assert model.pairs.count() == len(pairs)
+    for frequent_bytes in (0, 3_000, 1 << 20):
+        scores = model.score(corpus_of(spark, texts, n_ids), frequent_bytes).collect()
+        found = [row.score for row in sorted(scores)]
+        assert found == pytest.approx(list(map(plain_score, texts)), rel=1e-6)
+
+
+def test_a_model_of_no_rows_finds_all_ids_equally_likely(spark):
+    model = fit_language_model(corpus_of(spark, [], 100))
+    assert model.score(corpus_of(spark, [[3, 99, 0]], 100)).first().score == pytest.approx(-6)
+
+
+def test_a_row_moves_as_under_adam_with_only_its_own_steps():
+    random = np.random.default_rng(3)
+    table = random.normal(size=(5, 4))
+    expected = table.copy()
+    optimiser, plain = learning.RowAdam(table), [learning.Adam({"row": row}) for row in expected]
+    for _ in range(20):
+        rows, gradient = random.choice(4, 2, replace=False), random.normal(size=(2, 4))
+        optimiser.step(rows, gradient, 0.1)
+        for row, own in zip(rows, gradient):
+            plain[row].step({"row": own}, 0.1)
+    assert table == pytest.approx(expected)
+
+
 def test_windows_overlap_but_predict_each_token_once():
     counts = np.array([1, 16, 40])
     windows = attention.Windows.over(np.arange(57), counts, start=99)
