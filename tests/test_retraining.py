@@ -70,6 +70,22 @@ def test_each_name_gets_the_model_of_its_own_requests_once(spark, folder, set_li
     assert dict(sizes.collect()) == {"large": 30, "small": 8}
 
 
+@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0}], ids=["few names", "many names"])
+def test_holdouts_are_scored_alike_when_the_trees_exceed_one_process(
+    spark, folder, set_limits, limits
+):
+    store, requests = flora.working_copy(spark, folder), flora.requests(spark, folder)
+
+    def baselines(table):
+        retrain_served(store, requests, REQUEST_ROLES, QUARTER_CENTIMETRES, table, "nightly")
+        return spark.table(table).collect()
+
+    expected = baselines(f"{store.schema}.whole")
+    set_limits(model_nodes=store.read_batch("tree_nodes", "nightly").count() - 1, **limits)
+    assert len(expected) == 38
+    assert_same_rows(baselines(f"{store.schema}.shuffled"), expected)
+
+
 def test_only_holdout_requests_are_predicted_and_most_of_them_right(spark, medium_folder):
     rows = jobs.retrain_served_models(spark, medium_folder).toPandas()
     names = rows.groupby("registered_name").is_train
