@@ -209,6 +209,21 @@ def test_own_models_win_where_groups_contradict_each_other(spark):
     )
 
 
+def test_groups_are_judged_when_their_trees_exceed_one_process(spark, set_limits):
+    rows = spark.range(400).selectExpr(
+        "id", "id DIV 200 AS site", "id % 2 AS x", "IF(id % 2 = site, 'a', 'b') AS kind"
+    )
+    roles = replace(ROLES, features=("x",))
+    # Each site's model is two stumps, so either fits in a process and both together do not.
+    set_limits(model_nodes=6)
+    report = compare_group_models(rows, roles, "site", QUICK[0])
+    sizes = holdout(rows, roles.key).groupBy("site").count().collect()
+    assert_same_rows(
+        report.select("site", "n", "own_boosted_accuracy").collect(),
+        [(site, n, 100.0) for site, n in sizes],
+    )
+
+
 def test_sites_without_training_rows_have_no_own_accuracy(spark, small_folder):
     sites = jobs.compare_site_models(spark, small_folder).toPandas().set_index("site_id")
     drawn = preparation.train_holdout_split(spark, small_folder).toPandas()
