@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from classmill.limits import SETTING_PREFIX
+from classmill.operators import blocks, split_search
 from classmill.session import session_builder
 from classmill.sources.scratch import scratch_schema
 from classmill.sources.tracking import TrackingStore
@@ -80,3 +81,19 @@ def set_limits(spark: SparkSession) -> Iterator[Callable[..., None]]:
     yield apply
     for setting in changed:
         spark.conf.unset(setting)
+
+
+@pytest.fixture
+def collected_bytes(set_limits: Callable[..., None], monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Grows trees level by level, as on a large table, and lists the bytes each pass collects."""
+    sizes, collect = [], blocks.collect_blocks
+
+    def measured(frame):
+        found = collect(frame)
+        sizes.append(sum(values.nbytes for block in found for values in block.values()))
+        return found
+
+    for module in (blocks, split_search):
+        monkeypatch.setattr(module, "collect_blocks", measured)
+    set_limits(subtree_bytes=0)
+    return sizes
